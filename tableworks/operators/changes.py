@@ -92,9 +92,12 @@ def conform(rows: DataFrame, spec: TableSpec, fill_defaults: bool = True) -> Dat
     return rows.select(*cols)
 
 
-def assign_identity(rows: DataFrame, column: str, last_key: int, step: int = 1) -> DataFrame:
+def assign_identity(rows: DataFrame, column: str, last_key: int | Column, step: int = 1) -> DataFrame:
     """Give ``rows`` the keys ``last_key + step``, ``last_key + 2*step``, ... without gaps.
 
+    ``last_key`` is the last key issued, a number or a scalar column such as
+    ``table.agg(max(key)).scalar()``.
+
     Each partition counts its rows (a partial aggregate, one row per
     partition); a window over those few counts gives every partition its
     offset, which is broadcast back. No row moves and no single task sees
@@ -114,7 +117,8 @@ def assign_identity(rows: DataFrame, column: str, last_key: int, step: int = 1)
         ).alias("_id_off"),
     )
     keyed = tagged.withColumn("_id_p", part).join(F.broadcast(offsets), "_id_p")
-    key = F.lit(last_key) + (F.col("_id_off") + pos + 1) * F.lit(step)
+    base = last_key if isinstance(last_key, Column) else F.lit(last_key)
+    key = base + (F.col("_id_off") + pos + 1) * F.lit(step)
     other = [c for c in rows.columns if c != column]
     out = keyed.select(key.cast("bigint").alias(column), *other)
     return out.select(*([column] + other) if column not in rows.columns else rows.columns)

@@ -9,6 +9,7 @@ enforce these rules with Spark jobs.
 
 from __future__ import annotations
 
+import json
 from dataclasses import dataclass, field, replace
 from typing import Any
 
@@ -251,3 +252,45 @@ ALL_TABLES: dict[str, TableSpec] = {
         ASSIGNMENTS,
     )
 }
+
+
+def spec_to_json(spec: TableSpec) -> str:
+    """The spec as one JSON line, to keep beside the table it describes."""
+    return json.dumps(
+        {
+            "name": spec.name,
+            "columns": [
+                {
+                    "name": c.name,
+                    "type": c.dtype.simpleString(),
+                    "nullable": c.nullable,
+                    "default": c.default,
+                    "max_length": c.max_length,
+                }
+                for c in spec.columns
+            ],
+            "key": list(spec.key),
+            "identity": spec.identity,
+            "foreign_keys": [
+                {"columns": list(f.columns), "parent": f.parent, "parent_columns": list(f.parent_columns)}
+                for f in spec.foreign_keys
+            ],
+        }
+    )
+
+
+def spec_from_json(text: str) -> TableSpec:
+    """Inverse of :func:`spec_to_json`."""
+    d = json.loads(text)
+    return TableSpec(
+        d["name"],
+        tuple(
+            ColumnSpec(c["name"], T._parse_datatype_string(c["type"]), c["nullable"], c["default"], c["max_length"])
+            for c in d["columns"]
+        ),
+        key=tuple(d["key"]),
+        identity=d["identity"],
+        foreign_keys=tuple(
+            ForeignKey(tuple(f["columns"]), f["parent"], tuple(f["parent_columns"])) for f in d["foreign_keys"]
+        ),
+    )
