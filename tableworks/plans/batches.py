@@ -23,6 +23,7 @@ failed batch consumes none.
 from __future__ import annotations
 
 import json
+import uuid
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field, replace
 
@@ -168,6 +169,8 @@ class TableStore:
         self.versions = dict(versions)
         self.serial = serial
         self.history: list[BatchOutcome] = []
+        self._attempt = uuid.uuid4().hex[:8]
+        self._tries = 0
 
     # -- opening
     @classmethod
@@ -197,7 +200,7 @@ class TableStore:
     @classmethod
     def open(cls, spark: SparkSession, root: str) -> "TableStore":
         """Open a store at its latest committed manifest."""
-        manifests = spark.read.text(f"{root.rstrip('/')}/manifest")
+        manifests = spark.read.option("recursiveFileLookup", "true").text(f"{root.rstrip('/')}/manifest")
         latest = manifests.select(F.get_json_object("value", "$.serial").cast("int").alias("s"), "value").orderBy(
             F.col("s").desc()
         ).first()
@@ -232,13 +235,16 @@ class TableStore:
         """Apply one batch all-or-nothing; a failure is returned, not raised."""
         batch = Batch(self)
         serial = self.serial + 1
+        self._tries += 1
+        attempt = f"v{serial:06d}-{self._attempt}-{self._tries:04d}"
         try:
             steps(batch)
             counts = self._count(batch)
             written: dict[str, DataFrame] = {}
             paths: dict[str, str] = {}
             for table in batch.changed:
-                path = f"{self.root}/tables/{table}/v{serial:06d}"
+                # Each attempt writes its own folder; a failed one is never referenced.
+                path = f"{self.root}/tables/{table}/{attempt}"
                 batch.table(table).write.parquet(path)
                 paths[table] = path
                 written[table] = self.spark.read.parquet(path)

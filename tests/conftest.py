@@ -18,8 +18,13 @@ TABLES = [
 ]
 
 
-def data_dir(sf: str) -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], sf)
+def data_dir(name: str) -> str:
+    """A data set under TEST_DATA_DIR: sf0.001, sf0.01, sf0.1, or the odd tables beside them."""
+    root = os.environ["TEST_DATA_DIR"]
+    path = os.path.join(root, name)
+    if not os.path.isdir(path) and name == "odd":
+        path = os.path.join(os.path.dirname(root.rstrip("/")), name)
+    return path
 
 
 @pytest.fixture(scope="session")
