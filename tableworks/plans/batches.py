@@ -5,9 +5,12 @@ folder that is never written again. A batch is a Python function that
 reads tables through a :class:`Batch` and records changes to them (lazy
 DataFrames). Committing a batch
 
-1. writes every changed table to a new version folder -- this runs the whole
-   plan, so errors that Spark raises lazily (integer overflow, a scalar
-   subquery with several rows) surface here and cut the lineage;
+1. writes every changed table -- this runs the whole plan, so errors that
+   Spark raises lazily (integer overflow, a scalar subquery with several
+   rows) surface here and cut the lineage. A table that only gained rows
+   gets one new folder holding just those rows, added to its version; any
+   other change writes the table's next state to a new folder. Row counts
+   of each change are observed during these writes, not by extra jobs;
 2. runs the batch's checks (key collisions, orphaned references) against
    the written versions;
 3. only then writes one manifest line naming the new versions.
@@ -27,7 +30,7 @@ import uuid
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field, replace
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tableworks.operators import changes
@@ -42,8 +45,10 @@ class BatchRejected(RuntimeError):
 
 @dataclass(frozen=True)
 class TableVersion:
+    """A committed table: the Parquet folders whose union is its rows."""
+
     spec: TableSpec
-    path: str
+    paths: tuple[str, ...]
     last_key: int | None = None
 
 
@@ -65,7 +70,11 @@ class Batch:
         self._last_keys: dict[str, int | None] = {n: v.last_key for n, v in store.versions.items()}
         self._specs: dict[str, TableSpec] = {n: v.spec for n, v in store.versions.items()}
         self._checks: list[tuple[str, Callable[[Mapping[str, DataFrame]], DataFrame]]] = []
-        self._counted: list[tuple[str, str, DataFrame]] = []
+        self._observed: list[tuple[str, str, Observation]] = []
+        self._inserted_counts: list[tuple[str, int]] = []
+        # Rows appended to each table so far; tables with any other change are rewritten whole.
+        self._appended: dict[str, DataFrame] = {}
+        self._rewritten: set[str] = set()
 
     # -- reading
     def table(self, name: str) -> DataFrame:
@@ -80,8 +89,19 @@ class Batch:
         return list(self._pending)
 
     # -- changing
+    def _observe(self, name: str, kind: str, df: DataFrame, hit: Column) -> DataFrame:
+        obs = Observation(f"{kind}_{name}_{uuid.uuid4().hex[:8]}")
+        self._observed.append((name, kind, obs))
+        return df.observe(obs, F.count_if(hit).alias("n"))
+
+    def _rewrite(self, name: str, state: DataFrame) -> None:
+        self._pending[name] = state
+        self._rewritten.add(name)
+
     def replace(self, name: str, df: DataFrame) -> None:
-        self._pending[name] = df.select(*self.table(name).columns)
+        """Set the table's next state to ``df`` (any transformation of the tables)."""
+        self._observed = [o for o in self._observed if o[0] != name]
+        self._rewrite(name, df.select(*self.table(name).columns))
 
     def insert(self, name: str, rows: DataFrame) -> None:
         """Append rows; omitted identity, default and nullable columns are filled."""
@@ -90,33 +110,37 @@ class Batch:
         if spec.identity and spec.identity not in rows.columns:
             last = self._last_keys.get(name) or 0
             n = rows.count()
-            self._pending[name] = changes.insert(current, rows, spec, last_key=last)
+            keyed = changes.conform(changes.assign_identity(rows, spec.identity, last), spec)
             self._last_keys[name] = last + n
+            self._inserted_counts.append((name, n))
         else:
-            shaped = changes.conform(rows, spec)
-            self._pending[name] = current.unionByName(shaped)
+            keyed = changes.conform(rows, spec)
             if spec.key:
-                self._require_new_keys(name, shaped, current, list(spec.key))
+                self._require_new_keys(name, keyed, current, list(spec.key))
             if spec.identity:
-                top = shaped.agg(F.max(spec.identity)).first()[0]
+                top = keyed.agg(F.max(spec.identity)).first()[0]
                 if top is not None:
                     self._last_keys[name] = max(self._last_keys.get(name) or 0, int(top))
-        self._counted.append((name, "inserted", rows))
+            keyed = self._observe(name, "inserted", keyed, F.lit(True))
+        self._pending[name] = current.unionByName(keyed)
+        before = self._appended.get(name)
+        self._appended[name] = keyed if before is None else before.unionByName(keyed)
 
     def update(self, name: str, assignments: Mapping[str, Column], where: Column | None = None) -> None:
-        current = self.table(name)
-        self._counted.append((name, "updated", current.where(changes.hit(where))))
-        self._pending[name] = changes.update(current, assignments, where)
+        current = self._observe(name, "updated", self.table(name), changes.hit(where))
+        self._rewrite(name, changes.update(current, assignments, where))
 
     def delete(self, name: str, where: Column) -> None:
-        current = self.table(name)
-        self._counted.append((name, "deleted", current.where(changes.hit(where))))
-        self._pending[name] = changes.delete(current, where)
+        current = self._observe(name, "deleted", self.table(name), changes.hit(where))
+        self._rewrite(name, changes.delete(current, where))
 
     def delete_matching(self, name: str, keys: DataFrame, on: list[str]) -> None:
-        current = self.table(name)
-        self._counted.append((name, "deleted", changes.keep_matching(current, keys, on)))
-        self._pending[name] = changes.delete_matching(current, keys, on)
+        """Delete rows whose ``on`` columns match a row of ``keys`` (an anti join)."""
+        marked = self.table(name).join(
+            keys.select(*on).distinct().withColumn("_dm_hit", F.lit(True)), on, "left"
+        )
+        marked = self._observe(name, "deleted", marked, F.col("_dm_hit").isNotNull())
+        self._rewrite(name, marked.where(F.col("_dm_hit").isNull()).select(*self.table(name).columns))
 
     # -- rules checked at commit
     def require_empty(self, description: str, violations: Callable[[Mapping[str, DataFrame]], DataFrame]) -> None:
@@ -194,7 +218,7 @@ class TableStore:
             last = None
             if spec.identity:
                 last = df.agg(F.max(spec.identity)).first()[0] or 0
-            versions[name] = TableVersion(spec, path, last)
+            versions[name] = TableVersion(spec, (path,), last)
         return versions
 
     @classmethod
@@ -206,7 +230,8 @@ class TableStore:
         ).first()
         doc = json.loads(latest["value"])
         versions = {
-            n: TableVersion(spec_from_json(v["spec"]), v["path"], v["last_key"]) for n, v in doc["tables"].items()
+            n: TableVersion(spec_from_json(v["spec"]), tuple(v["paths"]), v["last_key"])
+            for n, v in doc["tables"].items()
         }
         return cls(spark, root, versions, doc["serial"])
 
@@ -214,7 +239,7 @@ class TableStore:
         doc = {
             "serial": self.serial,
             "tables": {
-                n: {"path": v.path, "spec": spec_to_json(v.spec), "last_key": v.last_key}
+                n: {"paths": list(v.paths), "spec": spec_to_json(v.spec), "last_key": v.last_key}
                 for n, v in self.versions.items()
             },
         }
@@ -225,7 +250,7 @@ class TableStore:
     # -- reading
     def table(self, name: str) -> DataFrame:
         v = self.versions[name]
-        return self.spark.read.parquet(v.path).select(*v.spec.column_names)
+        return self.spark.read.parquet(*v.paths).select(*v.spec.column_names)
 
     def tables(self) -> dict[str, DataFrame]:
         return {n: self.table(n) for n in self.versions}
@@ -239,26 +264,30 @@ class TableStore:
         attempt = f"v{serial:06d}-{self._attempt}-{self._tries:04d}"
         try:
             steps(batch)
-            counts = self._count(batch)
             written: dict[str, DataFrame] = {}
-            paths: dict[str, str] = {}
+            paths: dict[str, tuple[str, ...]] = {}
             for table in batch.changed:
                 # Each attempt writes its own folder; a failed one is never referenced.
                 path = f"{self.root}/tables/{table}/{attempt}"
-                batch.table(table).write.parquet(path)
-                paths[table] = path
-                written[table] = self.spark.read.parquet(path)
+                if table not in batch._rewritten:
+                    batch._appended[table].write.parquet(path)
+                    paths[table] = self.versions[table].paths + (path,)
+                else:
+                    batch.table(table).write.parquet(path)
+                    paths[table] = (path,)
+                written[table] = self.spark.read.parquet(*paths[table])
             view = {**self.tables(), **written}
             for description, check in batch._checks:
                 if not check(view).isEmpty():
                     raise BatchRejected(description)
+            counts = self._count(batch)
         except Exception as exc:  # the batch is rolled back and reported
             outcome = BatchOutcome(name, False, f"{type(exc).__name__}: {_first_line(exc)}")
             self.history.append(outcome)
             return outcome
-        for table, path in paths.items():
+        for table, new_paths in paths.items():
             v = self.versions[table]
-            self.versions[table] = replace(v, path=path, last_key=batch._last_keys.get(table))
+            self.versions[table] = replace(v, paths=new_paths, last_key=batch._last_keys.get(table))
         for table in self.versions:
             if table not in paths and batch._last_keys.get(table) != self.versions[table].last_key:
                 self.versions[table] = replace(self.versions[table], last_key=batch._last_keys[table])
@@ -272,17 +301,26 @@ class TableStore:
         return outcome
 
     def dry_run(self, steps: Callable[[Batch], object]) -> dict[str, dict[str, int]]:
-        """Evaluate a batch and return its row counts per table and change kind; write nothing."""
+        """Evaluate a batch and return its row counts per table and change kind; write nothing.
+
+        Each changed table's plan runs once into Spark's no-op sink, which
+        is where the counts are observed.
+        """
         batch = Batch(self)
         steps(batch)
+        for table in batch.changed:
+            batch.table(table).write.format("noop").mode("overwrite").save()
         return self._count(batch)
 
     @staticmethod
     def _count(batch: Batch) -> dict[str, dict[str, int]]:
         counts: dict[str, dict[str, int]] = {}
-        for table, kind, rows in batch._counted:
+        for table, n in batch._inserted_counts:
+            per = counts.setdefault(table, {})
+            per["inserted"] = per.get("inserted", 0) + n
+        for table, kind, obs in batch._observed:
             per = counts.setdefault(table, {})
-            per[kind] = per.get(kind, 0) + rows.count()
+            per[kind] = per.get(kind, 0) + int(obs.get["n"])
         return counts
 
 
