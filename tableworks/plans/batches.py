@@ -35,6 +35,7 @@ from pyspark.sql import functions as F
 
 from tableworks.operators import changes
 from tableworks.operators.integrity import orphans
+from tableworks.sources.literal import literal_rows
 from tableworks.sources.text import labelled_lines
 from tableworks.spec import TableSpec, spec_from_json, spec_to_json
 
@@ -243,14 +244,16 @@ class TableStore:
                 for n, v in self.versions.items()
             },
         }
-        self.spark.createDataFrame([(json.dumps(doc),)], "value string").coalesce(1).write.text(
+        # A one-row JVM-side frame: no Python worker is started for the write.
+        self.spark.range(0, 1, numPartitions=1).select(F.lit(json.dumps(doc)).alias("value")).write.text(
             f"{self.root}/manifest/{self.serial:08d}"
         )
 
     # -- reading
     def table(self, name: str) -> DataFrame:
         v = self.versions[name]
-        return self.spark.read.parquet(*v.paths).select(*v.spec.column_names)
+        # The schema is known (checked when the table was adopted or written), so no footer is read.
+        return self.spark.read.schema(v.spec.schema).parquet(*v.paths)
 
     def tables(self) -> dict[str, DataFrame]:
         return {n: self.table(n) for n in self.versions}
@@ -275,7 +278,7 @@ class TableStore:
                 else:
                     batch.table(table).write.parquet(path)
                     paths[table] = (path,)
-                written[table] = self.spark.read.parquet(*paths[table])
+                written[table] = self.spark.read.schema(self.versions[table].spec.schema).parquet(*paths[table])
             view = {**self.tables(), **written}
             for description, check in batch._checks:
                 if not check(view).isEmpty():
@@ -335,6 +338,6 @@ def outcomes_frame(spark: SparkSession, outcomes: list[BatchOutcome]) -> DataFra
         (i, o.name, o.committed, o.error, json.dumps(o.counts, sort_keys=True))
         for i, o in enumerate(outcomes, start=1)
     ]
-    return spark.createDataFrame(
-        rows, "position int, batch_name string, committed boolean, error string, row_counts string"
+    return literal_rows(
+        spark, rows, "position int, batch_name string, committed boolean, error string, row_counts string"
     )

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from tableworks.functions.expressions import in_calendar_period, stamp_literal
 from tableworks.session import new_run_dir, run_timestamp
+from tableworks.sources.literal import literal_rows
 from tableworks.sources.parquet import read_tables
 
 INCREMENT = "increment"
@@ -66,15 +67,15 @@ def archive_in_increments(
             .partitionBy(INCREMENT)
             .parquet(archive_path)
         )
-        spark.createDataFrame([(label, as_of)], f"{INCREMENT} string, recorded_at timestamp_ntz").write.mode(
+        literal_rows(spark, [(label, as_of)], f"{INCREMENT} string, recorded_at timestamp_ntz").write.mode(
             "append"
         ).parquet(progress_path)
         written += 1
     try:
         return spark.read.parquet(archive_path).drop(INCREMENT)
     except Exception:  # the year has no orders at all
-        return spark.createDataFrame(
-            [], "order_id bigint, customer_id string, employee_id bigint, archive_date timestamp_ntz"
+        return literal_rows(
+            spark, [], "order_id bigint, customer_id string, employee_id bigint, archive_date timestamp_ntz"
         )
 
 

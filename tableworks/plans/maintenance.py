@@ -19,6 +19,7 @@ from tableworks.operators.changes import delete_first_n, insert, update, update_
 from tableworks.operators.relational import not_in_split
 from tableworks.plans.output import save_result
 from tableworks.session import new_run_dir, run_timestamp
+from tableworks.sources.literal import literal_rows
 from tableworks.sources.parquet import read_tables, write_table
 from tableworks.spec import CUSTOMERS, INVOICE, SALES_ORDERS, ColumnSpec, TableSpec, spec_to_json
 
@@ -156,7 +157,7 @@ def run_delete_small_lines_top_n(spark: SparkSession, source_dir: str, n: int =
     run = new_run_dir(spark, "delete_small_lines_top_n")
     remaining = write_table(delete_small_lines_top_n(lines, n, limit), f"{run}/order_details")
     deleted = lines.count() - remaining.count()
-    write_table(spark.createDataFrame([(deleted,)], "deleted bigint"), f"{run}/report")
+    write_table(literal_rows(spark, [(deleted,)], "deleted bigint"), f"{run}/report")
     return remaining
 
 
@@ -190,7 +191,7 @@ def run_add_column(spark: SparkSession, source_dir: str) -> DataFrame:
                                                           default=0))
     run = new_run_dir(spark, "add_column")
     written = write_table(table, f"{run}/invoice")
-    spark.createDataFrame([(spec_to_json(spec),)], "spec string").write.text(f"{run}/invoice_spec")
+    literal_rows(spark, [(spec_to_json(spec),)], "spec string").write.text(f"{run}/invoice_spec")
     return written
 
 
@@ -219,7 +220,7 @@ def run_alter_company_name(spark: SparkSession, source_dir: str, limit: int = 10
     if violations.isEmpty():
         spec = CUSTOMERS.with_column(CUSTOMERS.column("company_name").with_(nullable=False, max_length=limit))
         write_table(customers, f"{run}/customers")
-        spark.createDataFrame([(spec_to_json(spec),)], "spec string").write.text(f"{run}/customers_spec")
+        literal_rows(spark, [(spec_to_json(spec),)], "spec string").write.text(f"{run}/customers_spec")
     return violations
 
 

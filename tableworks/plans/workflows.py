@@ -23,6 +23,7 @@ from tableworks.plans.batches import Batch, BatchOutcome, TableStore, outcomes_f
 from tableworks.plans.maintenance import discount_product_lines, refresh_customer_order_counts
 from tableworks.plans.output import save_result
 from tableworks.session import new_run_dir, run_timestamp
+from tableworks.sources.literal import literal_rows
 from tableworks.sources.parquet import read_tables, table_path, write_table
 from tableworks.spec import (
     ALL_TABLES,
@@ -39,7 +40,7 @@ def open_store(spark: SparkSession, source_dir: str, names: Sequence[str], job:
 
 
 def _counts_frame(spark: SparkSession, rows: list[tuple], schema: str) -> DataFrame:
-    return spark.createDataFrame(rows, schema)
+    return literal_rows(spark, rows, schema)
 
 
 # ---------------------------------------------------------------- archive_year
@@ -106,7 +107,7 @@ def run_archive_then_purge_year(spark: SparkSession, source_dir: str, year: int
     root = new_run_dir(spark, "archive_then_purge_year")
     tables = {n: (table_path(source_dir, n), ALL_TABLES[n]) for n in ("sales_orders", "order_details")}
     for spec in (ARCHIVED_ORDERS, ARCHIVED_ORDER_DETAILS):
-        write_table(spark.createDataFrame([], spec.schema), f"{root}/empty/{spec.name}")
+        write_table(literal_rows(spark, [], spec.schema), f"{root}/empty/{spec.name}")
         tables[spec.name] = (f"{root}/empty/{spec.name}", spec)
     store = TableStore.adopt(spark, root, tables)
 
@@ -212,7 +213,8 @@ def purge_and_reload_batches(spark: SparkSession) -> list[tuple[str, Callable[[B
         b.delete("employees", F.col("first_name").isin("John", "Jane"))
 
     def add_employees(b: Batch) -> None:
-        people = spark.createDataFrame(
+        people = literal_rows(
+            spark,
             [("John", "Doe", None), ("Jane", "Smith", None)], "first_name string, last_name string, title string"
         )
         b.insert("employees", people)
@@ -359,9 +361,9 @@ def assignment_lifecycle(store: TableStore, dev_id: int = 101, assignment_id: in
     read_back: dict[str, DataFrame] = {}
 
     def add(b: Batch) -> None:
-        task_row = spark.createDataFrame([(assignment_id, dev_id, task, "Pending")],
-                                         "assignment_id bigint, dev_id bigint, task_name string, status string")
-        b.insert("developers", spark.createDataFrame([(dev_id, dev_name)], "dev_id bigint, dev_name string"))
+        task_row = literal_rows(spark, [(assignment_id, dev_id, task, "Pending")],
+                                "assignment_id bigint, dev_id bigint, task_name string, status string")
+        b.insert("developers", literal_rows(spark, [(dev_id, dev_name)], "dev_id bigint, dev_name string"))
         b.insert("assignments", task_row)
         b.require_parents(task_row, ["dev_id"], "developers", ["dev_id"])
 
@@ -375,7 +377,7 @@ def assignment_lifecycle(store: TableStore, dev_id: int = 101, assignment_id: in
         b.delete_restricted("developers", F.col("dev_id") == F.lit(dev_id), ["dev_id"], [("assignments", ["dev_id"])])
 
     outcomes = [store.run("add", add), store.run("update_and_read", update_and_read), store.run("remove", remove)]
-    rows = read_back.get("rows") or spark.createDataFrame([], "task_name string, status string")
+    rows = read_back.get("rows") or literal_rows(spark, [], "task_name string, status string")
     return rows, outcomes
 
 

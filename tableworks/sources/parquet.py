@@ -43,4 +43,4 @@ def write_table(df: DataFrame, path: str, mode: str = "errorifexists") -> DataFr
     Never point ``path`` at a table the plan is reading.
     """
     df.write.mode(mode).parquet(path)
-    return df.sparkSession.read.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
