@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import math
 
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -57,14 +58,24 @@ def first_n(df: DataFrame, n: int, order: list[Column]) -> DataFrame:
     return df.orderBy(*order).limit(n)
 
 
-def _bucket_width(df: DataFrame, lead: str, rows_per_bucket: int, max_buckets: int) -> tuple[int, int, int]:
-    row = df.agg(F.min(lead).alias("lo"), F.max(lead).alias("hi"), F.count(F.lit(1)).alias("n")).first()
-    lo, hi, n = row["lo"], row["hi"], row["n"]
-    if n == 0 or lo is None:
-        return 0, 1, 0
-    buckets = max(1, min(max_buckets, math.ceil(n / rows_per_bucket)))
-    width = max(1, math.ceil((hi - lo + 1) / buckets))
-    return int(lo), int(width), int(n)
+def _bucket_splits(df: DataFrame, lead: str, rows_per_bucket: int, max_buckets: int) -> list[float] | None:
+    """Cut points of ``lead`` splitting ``df`` into buckets of roughly equal row counts.
+
+    One count and one approximate-quantile pass (a distributed sketch); at
+    most ``max_buckets - 1`` cut points come back to the driver. Quantiles,
+    unlike equal-width ranges, stay balanced when keys come in blocks with
+    wide gaps between them.
+    """
+    n = df.count()
+    if n == 0:
+        return None
+    parallel = df.sparkSession.sparkContext.defaultParallelism * 2
+    buckets = max(1, min(max_buckets, max(parallel, math.ceil(n / rows_per_bucket))))
+    if buckets == 1:
+        return [-math.inf, math.inf]
+    probs = [i / buckets for i in range(1, buckets)]
+    cuts = df.approxQuantile(lead, probs, min(0.01, 1 / (4 * buckets)))
+    return [-math.inf, *sorted({float(c) for c in cuts}), math.inf]
 
 
 def global_moving_sum(
@@ -74,14 +85,15 @@ def global_moving_sum(
     lead: str,
     preceding: int,
     output: str,
-    rows_per_bucket: int = 2_000_000,
+    rows_per_bucket: int = 1_000_000,
     max_buckets: int = 100_000,
 ) -> DataFrame:
     """Add ``output`` = sum of ``value`` over the current row and ``preceding`` rows before it.
 
     The order is global (no partitioning), which Spark would run in a single
-    task. Instead rows are cut into buckets by ranges of ``lead``, the first
-    (integral, ascending) column of ``order``:
+    task. Instead rows are cut into buckets by quantile ranges of ``lead``,
+    the first (numeric, ascending) column of ``order``; Spark's ``Bucketizer``
+    assigns the buckets by binary search in the JVM:
 
     1. the window runs inside each bucket in parallel -- one shuffle;
     2. the last ``preceding`` rows of every bucket (at most
@@ -90,20 +102,23 @@ def global_moving_sum(
     3. those carried values are broadcast back and complete the first
        ``preceding`` rows of each bucket.
 
-    The bucket count is bounded by ``max_buckets``, so step 2 and the
-    broadcast stay small however large the input is. One min/max/count job
-    sizes the buckets. Rows that tie on every ``order`` column must be
-    interchangeable (equal ``value``), as SQL leaves their order open.
+    The bucket count is at least twice the default parallelism and is
+    bounded by ``max_buckets``, so step 2 and the broadcast stay small
+    however large the input is. Rows of one ``lead`` value share a bucket.
+    Rows that tie on every ``order`` column must be interchangeable (equal
+    ``value``), as SQL leaves their order open.
     """
     k = preceding
-    lo, width, n = _bucket_width(df, lead, rows_per_bucket, max_buckets)
-    bucket = F.when(F.col(lead).isNull(), F.lit(-1)).otherwise(
-        F.expr(f"(`{lead}` - {lo}) div {width}")
-    )
+    splits = _bucket_splits(df, lead, rows_per_bucket, max_buckets)
+    if splits is None:
+        return df.withColumn(output, F.sum(value).over(Window.orderBy(*order).rowsBetween(-k, 0)))
+    bucketizer = Bucketizer(splits=splits, inputCol=lead, outputCol="_mv_bd", handleInvalid="keep")
+    bucketed = bucketizer.transform(df).withColumn(
+        "_mv_b", F.coalesce(F.col("_mv_bd").cast("int"), F.lit(-1))
+    ).drop("_mv_bd")
     w = Window.partitionBy("_mv_b").orderBy(*order)
     win = (
-        df.withColumn("_mv_b", bucket)
-        .withColumn("_mv_rn", F.row_number().over(w))
+        bucketed.withColumn("_mv_rn", F.row_number().over(w))
         .withColumn("_mv_cnt", F.count(F.lit(1)).over(Window.partitionBy("_mv_b")))
         .withColumn("_mv_sum", F.sum(value).over(w.rowsBetween(-k, 0)))
     )
