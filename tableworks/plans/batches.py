@@ -1,26 +1,28 @@
 """All-or-nothing change batches over a set of tables.
 
-A :class:`TableStore` holds the committed version of each table: a Parquet
-folder that is never written again. A batch is a Python function that
-reads tables through a :class:`Batch` and records changes to them (lazy
-DataFrames). Committing a batch
-
-1. writes every changed table -- this runs the whole plan, so errors that
-   Spark raises lazily (integer overflow, a scalar subquery with several
-   rows) surface here and cut the lineage. A table that only gained rows
-   gets one new folder holding just those rows, added to its version; any
-   other change writes the table's next state to a new folder. Row counts
-   of each change are observed during these writes, not by extra jobs;
-2. runs the batch's checks (key collisions, orphaned references) against
+A :class:`TableStore` holds the committed version of each table: a list of
+Parquet files that are never written again. A batch is a Python function
+that reads tables through a :class:`Batch` and records row-level changes
+(insert, update, delete, delete by key). Committing a batch
+
+1. finds, in one job per table, the files that hold a row the batch changes;
+2. re-reads only those files, replays the changes on them (new rows
+   included) and writes the result to a new folder. This runs the whole
+   plan, so errors Spark raises lazily (integer overflow, a scalar subquery
+   with several rows) surface here. Untouched files stay in the new
+   version as they are, so deleting one row rewrites one file, not the
+   table, and a batch that only inserts writes only the new rows;
+3. runs the batch's checks (key collisions, dangling references) against
    the written versions;
-3. only then writes one manifest line naming the new versions.
+4. only then writes one manifest line naming every table's files.
 
 If any step fails the batch is rolled back: the store keeps its previous
 versions, the failure is reported in the :class:`BatchOutcome` and the
 caller can go on with the next batch. A reader that opens the store from its
 manifest never sees half a batch. Identity keys continue after the last key
 ever issued (kept in the manifest), so deleted keys are not reused, and a
-failed batch consumes none.
+failed batch consumes none. Row counts of each change are observed while
+the rewrite runs, not by extra jobs.
 """
 
 from __future__ import annotations
@@ -29,16 +31,33 @@ import json
 import uuid
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field, replace
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tableworks.operators import changes
 from tableworks.operators.integrity import orphans
+from tableworks.operators.relational import first_n
 from tableworks.sources.literal import literal_rows
 from tableworks.sources.text import labelled_lines
 from tableworks.spec import TableSpec, spec_from_json, spec_to_json
 
+_FILE = "_tw_file"  # source file of a stored row; NULL for rows the batch adds
+_HIT = "_tw_hit"  # whether a change touches the row
+
+
+def _canonical(uri: str) -> str:
+    """One spelling per file: listings percent-encode names and may write ``file:///``."""
+    text = unquote(uri)
+    if text.startswith("file:///"):
+        text = "file:/" + text[len("file:///"):]
+    return text
+
+
+def _files_of(df: DataFrame) -> tuple[str, ...]:
+    return tuple(_canonical(f) for f in df.inputFiles())
+
 
 class BatchRejected(RuntimeError):
     """A batch broke a rule checked at commit."""
@@ -46,10 +65,10 @@ class BatchRejected(RuntimeError):
 
 @dataclass(frozen=True)
 class TableVersion:
-    """A committed table: the Parquet folders whose union is its rows."""
+    """A committed table: the Parquet files whose union is its rows."""
 
     spec: TableSpec
-    paths: tuple[str, ...]
+    files: tuple[str, ...]
     last_key: int | None = None
 
 
@@ -61,87 +80,127 @@ class BatchOutcome:
     counts: dict[str, dict[str, int]] = field(default_factory=dict)
 
 
+@dataclass(frozen=True)
+class _Step:
+    """One recorded change: rows appended, or a marked change of existing rows."""
+
+    kind: str  # "inserted", "updated" or "deleted"
+    rows: DataFrame | None = None  # appended rows, for "inserted"
+    mark: Callable[[DataFrame], DataFrame] | None = None  # adds _HIT
+    finish: Callable[[DataFrame], DataFrame] | None = None  # next state from marked rows
+
+
 class Batch:
     """Pending changes of one batch; reads see the batch's own earlier changes."""
 
     def __init__(self, store: "TableStore"):
         self._store = store
         self.spark = store.spark
-        self._pending: dict[str, DataFrame] = {}
+        self._steps: dict[str, list[_Step]] = {}
+        self._replaced: dict[str, DataFrame] = {}
         self._last_keys: dict[str, int | None] = {n: v.last_key for n, v in store.versions.items()}
         self._specs: dict[str, TableSpec] = {n: v.spec for n, v in store.versions.items()}
         self._checks: list[tuple[str, Callable[[Mapping[str, DataFrame]], DataFrame]]] = []
-        self._observed: list[tuple[str, str, Observation]] = []
         self._inserted_counts: list[tuple[str, int]] = []
-        # Rows appended to each table so far; tables with any other change are rewritten whole.
-        self._appended: dict[str, DataFrame] = {}
-        self._rewritten: set[str] = set()
+        self._observed: list[tuple[str, str, Observation]] = []
 
     # -- reading
     def table(self, name: str) -> DataFrame:
         """The table as this batch sees it, uncommitted changes included."""
-        return self._pending.get(name) if name in self._pending else self._store.table(name)
+        if name in self._replaced:
+            state = self._replaced[name]
+            for step in self._steps.get(name, []):
+                state = _apply(step, state)
+            return state
+        if name not in self._steps:
+            return self._store.table(name)
+        return self._replay(name, self._store.table_with_files(name), observe=False).drop(_FILE)
 
     def spec(self, name: str) -> TableSpec:
         return self._specs[name]
 
     @property
     def changed(self) -> list[str]:
-        return list(self._pending)
+        return list(dict.fromkeys([*self._replaced, *self._steps]))
 
-    # -- changing
-    def _observe(self, name: str, kind: str, df: DataFrame, hit: Column) -> DataFrame:
+    def _replay(self, name: str, state: DataFrame, observe: bool) -> DataFrame:
+        for step in self._steps.get(name, []):
+            state = _apply(step, state, self._observer(name, step.kind) if observe else None)
+        return state
+
+    def _observer(self, name: str, kind: str) -> Observation:
         obs = Observation(f"{kind}_{name}_{uuid.uuid4().hex[:8]}")
         self._observed.append((name, kind, obs))
-        return df.observe(obs, F.count_if(hit).alias("n"))
+        return obs
 
-    def _rewrite(self, name: str, state: DataFrame) -> None:
-        self._pending[name] = state
-        self._rewritten.add(name)
+    # -- changing
+    def _record(self, name: str, step: _Step) -> None:
+        self._steps.setdefault(name, []).append(step)
 
     def replace(self, name: str, df: DataFrame) -> None:
-        """Set the table's next state to ``df`` (any transformation of the tables)."""
-        self._observed = [o for o in self._observed if o[0] != name]
-        self._rewrite(name, df.select(*self.table(name).columns))
+        """Set the table's next state to ``df``; the whole table is rewritten at commit."""
+        self._replaced[name] = df.select(*self.table(name).columns)
+        self._steps.pop(name, None)
 
     def insert(self, name: str, rows: DataFrame) -> None:
         """Append rows; omitted identity, default and nullable columns are filled."""
         spec = self._specs[name]
-        current = self.table(name)
         if spec.identity and spec.identity not in rows.columns:
             last = self._last_keys.get(name) or 0
             n = rows.count()
             keyed = changes.conform(changes.assign_identity(rows, spec.identity, last), spec)
             self._last_keys[name] = last + n
-            self._inserted_counts.append((name, n))
         else:
             keyed = changes.conform(rows, spec)
             if spec.key:
-                self._require_new_keys(name, keyed, current, list(spec.key))
-            if spec.identity:
+                self._require_new_keys(name, keyed, self.table(name), list(spec.key))
+            n = keyed.count()
+            if spec.identity and n:
                 top = keyed.agg(F.max(spec.identity)).first()[0]
                 if top is not None:
                     self._last_keys[name] = max(self._last_keys.get(name) or 0, int(top))
-            keyed = self._observe(name, "inserted", keyed, F.lit(True))
-        self._pending[name] = current.unionByName(keyed)
-        before = self._appended.get(name)
-        self._appended[name] = keyed if before is None else before.unionByName(keyed)
+        self._inserted_counts.append((name, n))
+        self._record(name, _Step("inserted", rows=keyed))
 
     def update(self, name: str, assignments: Mapping[str, Column], where: Column | None = None) -> None:
-        current = self._observe(name, "updated", self.table(name), changes.hit(where))
-        self._rewrite(name, changes.update(current, assignments, where))
+        """``UPDATE name SET ... WHERE where``; every assignment reads the old row."""
+        h = changes.hit(where)
+        self._record(
+            name,
+            _Step(
+                "updated",
+                mark=lambda df: df.withColumn(_HIT, h),
+                finish=lambda m: changes.update(m, assignments, F.col(_HIT)).drop(_HIT),
+            ),
+        )
 
     def delete(self, name: str, where: Column) -> None:
-        current = self._observe(name, "deleted", self.table(name), changes.hit(where))
-        self._rewrite(name, changes.delete(current, where))
+        """``DELETE FROM name WHERE where``; rows where it is NULL stay."""
+        h = changes.hit(where)
+        self._record(
+            name,
+            _Step(
+                "deleted",
+                mark=lambda df: df.withColumn(_HIT, h),
+                finish=lambda m: m.where(~F.col(_HIT)).drop(_HIT),
+            ),
+        )
 
     def delete_matching(self, name: str, keys: DataFrame, on: list[str]) -> None:
         """Delete rows whose ``on`` columns match a row of ``keys`` (an anti join)."""
-        marked = self.table(name).join(
-            keys.select(*on).distinct().withColumn("_dm_hit", F.lit(True)), on, "left"
-        )
-        marked = self._observe(name, "deleted", marked, F.col("_dm_hit").isNotNull())
-        self._rewrite(name, marked.where(F.col("_dm_hit").isNull()).select(*self.table(name).columns))
+        distinct_keys = keys.select(*on).distinct().withColumn(_HIT, F.lit(True))
+
+        def mark(df: DataFrame) -> DataFrame:
+            joined = df.join(distinct_keys, on, "left")
+            return joined.select(*df.columns, F.coalesce(F.col(_HIT), F.lit(False)).alias(_HIT))
+
+        self._record(name, _Step("deleted", mark=mark, finish=lambda m: m.where(~F.col(_HIT)).drop(_HIT)))
+
+    def delete_one_max(self, name: str, column: str, key: str) -> None:
+        """Delete one row with the largest non-null ``column``, the lowest ``key`` among ties."""
+        current = self.table(name)
+        victim = first_n(current.where(F.col(column).isNotNull()), 1, [F.col(column).desc(), F.col(key).asc()])
+        self.delete_matching(name, victim.select(key), [key])
 
     # -- rules checked at commit
     def require_empty(self, description: str, violations: Callable[[Mapping[str, DataFrame]], DataFrame]) -> None:
@@ -185,6 +244,18 @@ class Batch:
         )
 
 
+def _apply(step: _Step, state: DataFrame, obs: Observation | None = None) -> DataFrame:
+    if step.kind == "inserted":
+        rows = step.rows
+        if _FILE in state.columns:
+            rows = rows.withColumn(_FILE, F.lit(None).cast("string"))
+        return state.unionByName(rows)
+    marked = step.mark(state)
+    if obs is not None:
+        marked = marked.observe(obs, F.count_if(F.col(_HIT)).alias("n"))
+    return step.finish(marked)
+
+
 class TableStore:
     """Committed table versions under ``root``, changed only by whole batches."""
 
@@ -219,7 +290,7 @@ class TableStore:
             last = None
             if spec.identity:
                 last = df.agg(F.max(spec.identity)).first()[0] or 0
-            versions[name] = TableVersion(spec, (path,), last)
+            versions[name] = TableVersion(spec, _files_of(df), last)
         return versions
 
     @classmethod
@@ -231,7 +302,7 @@ class TableStore:
         ).first()
         doc = json.loads(latest["value"])
         versions = {
-            n: TableVersion(spec_from_json(v["spec"]), tuple(v["paths"]), v["last_key"])
+            n: TableVersion(spec_from_json(v["spec"]), tuple(v["files"]), v["last_key"])
             for n, v in doc["tables"].items()
         }
         return cls(spark, root, versions, doc["serial"])
@@ -240,7 +311,7 @@ class TableStore:
         doc = {
             "serial": self.serial,
             "tables": {
-                n: {"paths": list(v.paths), "spec": spec_to_json(v.spec), "last_key": v.last_key}
+                n: {"files": list(v.files), "spec": spec_to_json(v.spec), "last_key": v.last_key}
                 for n, v in self.versions.items()
             },
         }
@@ -250,15 +321,57 @@ class TableStore:
         )
 
     # -- reading
-    def table(self, name: str) -> DataFrame:
-        v = self.versions[name]
+    def _read(self, name: str, files: tuple[str, ...]) -> DataFrame:
+        spec = self.versions[name].spec
         # The schema is known (checked when the table was adopted or written), so no footer is read.
-        return self.spark.read.schema(v.spec.schema).parquet(*v.paths)
+        return self.spark.read.schema(spec.schema).parquet(*files)
+
+    def table(self, name: str) -> DataFrame:
+        return self._read(name, self.versions[name].files)
+
+    def table_with_files(self, name: str, files: tuple[str, ...] | None = None) -> DataFrame:
+        """The table's rows with the file each one is stored in."""
+        df = self._read(name, files if files is not None else self.versions[name].files)
+        return df.select(*df.columns, F.col("_metadata.file_path").alias(_FILE))
 
     def tables(self) -> dict[str, DataFrame]:
         return {n: self.table(n) for n in self.versions}
 
     # -- changing
+    def _touched_files(self, batch: Batch, name: str) -> set[str]:
+        """Files holding a row that one of the batch's changes touches: one small job."""
+        state = self.table_with_files(name)
+        hits = []
+        for step in batch._steps.get(name, []):
+            if step.kind != "inserted":
+                marked = step.mark(state)
+                hits.append(marked.where(F.col(_HIT) & F.col(_FILE).isNotNull()).select(_FILE))
+            state = _apply(step, state)
+        if not hits:
+            return set()
+        union = hits[0]
+        for h in hits[1:]:
+            union = union.unionByName(h)
+        # At most one row per file of the table comes back.
+        return {_canonical(r[0]) for r in union.distinct().collect()}
+
+    def _write_changes(self, batch: Batch, name: str, folder: str) -> tuple[str, ...]:
+        version = self.versions[name]
+        if name in batch._replaced:
+            batch.table(name).write.parquet(folder)
+            return _files_of(self.spark.read.parquet(folder))
+        touched = self._touched_files(batch, name)
+        inserts = any(s.kind == "inserted" for s in batch._steps.get(name, []))
+        if not touched and not inserts:
+            return version.files
+        kept = tuple(f for f in version.files if f not in touched)
+        if touched:
+            base = self.table_with_files(name, tuple(sorted(touched)))
+        else:
+            base = self.table_with_files(name).where(F.lit(False))
+        batch._replay(name, base, observe=True).drop(_FILE).write.parquet(folder)
+        return kept + _files_of(self.spark.read.parquet(folder))
+
     def run(self, name: str, steps: Callable[[Batch], object], export: bool = False) -> BatchOutcome:
         """Apply one batch all-or-nothing; a failure is returned, not raised."""
         batch = Batch(self)
@@ -267,19 +380,11 @@ class TableStore:
         attempt = f"v{serial:06d}-{self._attempt}-{self._tries:04d}"
         try:
             steps(batch)
-            written: dict[str, DataFrame] = {}
-            paths: dict[str, tuple[str, ...]] = {}
+            files: dict[str, tuple[str, ...]] = {}
             for table in batch.changed:
                 # Each attempt writes its own folder; a failed one is never referenced.
-                path = f"{self.root}/tables/{table}/{attempt}"
-                if table not in batch._rewritten:
-                    batch._appended[table].write.parquet(path)
-                    paths[table] = self.versions[table].paths + (path,)
-                else:
-                    batch.table(table).write.parquet(path)
-                    paths[table] = (path,)
-                written[table] = self.spark.read.schema(self.versions[table].spec.schema).parquet(*paths[table])
-            view = {**self.tables(), **written}
+                files[table] = self._write_changes(batch, table, f"{self.root}/tables/{table}/{attempt}")
+            view = {**self.tables(), **{t: self._read(t, f) for t, f in files.items()}}
             for description, check in batch._checks:
                 if not check(view).isEmpty():
                     raise BatchRejected(description)
@@ -288,16 +393,15 @@ class TableStore:
             outcome = BatchOutcome(name, False, f"{type(exc).__name__}: {_first_line(exc)}")
             self.history.append(outcome)
             return outcome
-        for table, new_paths in paths.items():
-            v = self.versions[table]
-            self.versions[table] = replace(v, paths=new_paths, last_key=batch._last_keys.get(table))
+        for table, new_files in files.items():
+            self.versions[table] = replace(self.versions[table], files=new_files)
         for table in self.versions:
-            if table not in paths and batch._last_keys.get(table) != self.versions[table].last_key:
+            if batch._last_keys.get(table) != self.versions[table].last_key:
                 self.versions[table] = replace(self.versions[table], last_key=batch._last_keys[table])
         self.serial = serial
         self._write_manifest()
         if export:
-            for table in paths:
+            for table in files:
                 labelled_lines(self.table(table)).write.text(f"{self.root}/exports/{serial:06d}-{name}/{table}")
         outcome = BatchOutcome(name, True, None, counts)
         self.history.append(outcome)
@@ -306,24 +410,32 @@ class TableStore:
     def dry_run(self, steps: Callable[[Batch], object]) -> dict[str, dict[str, int]]:
         """Evaluate a batch and return its row counts per table and change kind; write nothing.
 
-        Each changed table's plan runs once into Spark's no-op sink, which
-        is where the counts are observed.
+        Each changed table's changes run once, on the files they touch, into
+        Spark's no-op sink, which is where the counts are observed.
         """
         batch = Batch(self)
         steps(batch)
         for table in batch.changed:
-            batch.table(table).write.format("noop").mode("overwrite").save()
+            touched = self._touched_files(batch, table)
+            if touched:
+                base = self.table_with_files(table, tuple(sorted(touched)))
+                batch._replay(table, base, observe=True).write.format("noop").mode("overwrite").save()
         return self._count(batch)
 
     @staticmethod
     def _count(batch: Batch) -> dict[str, dict[str, int]]:
         counts: dict[str, dict[str, int]] = {}
+        for table, steps in batch._steps.items():
+            per = counts.setdefault(table, {})
+            for step in steps:
+                per.setdefault(step.kind, 0)
         for table, n in batch._inserted_counts:
             per = counts.setdefault(table, {})
             per["inserted"] = per.get("inserted", 0) + n
         for table, kind, obs in batch._observed:
-            per = counts.setdefault(table, {})
-            per[kind] = per.get(kind, 0) + int(obs.get["n"])
+            if kind != "inserted":
+                per = counts.setdefault(table, {})
+                per[kind] = per.get(kind, 0) + int(obs.get["n"])
         return counts
 
 

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tableworks.functions.expressions import gross_from_net, in_calendar_period, stamp_literal
-from tableworks.operators.changes import delete_one_max, keep_matching
+from tableworks.operators.changes import keep_matching
 from tableworks.plans.batches import Batch, BatchOutcome, TableStore, outcomes_frame
 from tableworks.plans.maintenance import discount_product_lines, refresh_customer_order_counts
 from tableworks.plans.output import save_result
@@ -276,7 +276,7 @@ def invoice_batches(spark: SparkSession, as_of: _dt.date) -> list[tuple[str, Cal
     then add one untaxed invoice."""
 
     def delete_top(b: Batch) -> None:
-        b.replace("invoice", delete_one_max(b.table("invoice"), "gross_amt", "invoice_key"))
+        b.delete_one_max("invoice", "gross_amt", "invoice_key")
 
     def add_taxed(b: Batch) -> None:
         i = F.col("id")
@@ -335,7 +335,7 @@ def loan_batches(spark: SparkSession, as_of: _dt.date) -> list[tuple[str, Callab
         )
 
     def delete_top_fee(b: Batch) -> None:
-        b.replace("library_loan", delete_one_max(b.table("library_loan"), "overdue_fee", "loan_id"))
+        b.delete_one_max("library_loan", "overdue_fee", "loan_id")
 
     return [("add_loans", add_loans), ("charge_even", charge_even), ("delete_top_fee", delete_top_fee)]
 

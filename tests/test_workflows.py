@@ -267,3 +267,24 @@ def test_streaming_counts_survive_restart(spark, tmp_path):
         F.count(F.lit(1)).alias("order_count"))
     for df in (got, again):
         assert df.exceptAll(want).count() == 0 and want.exceptAll(df).count() == 0
+
+
+def test_delete_rewrites_only_the_touched_file(spark, tmp_path):
+    source = tmp_path / "src"
+    rows = [(k, None, f"i{k}", k, 2 * k, None) for k in range(1, 41)]
+    spark.createDataFrame(rows, INVOICE.schema).repartition(4, "invoice_key").write.parquet(
+        table_path(str(source), "invoice"))
+    store = TableStore.adopt(spark, str(tmp_path / "store with space"),
+                             {"invoice": (table_path(str(source), "invoice"), INVOICE)})
+    before = set(store.versions["invoice"].files)
+    assert len(before) == 4
+    outcome = store.run("one", lambda b: b.delete("invoice", F.col("invoice_key") == 7))
+    assert outcome.committed and outcome.counts["invoice"]["deleted"] == 1
+    after = set(store.versions["invoice"].files)
+    assert len(before & after) == 3 and len(after - before) == 1
+    assert sorted(r[0] for r in store.table("invoice").select("invoice_key").collect()) == [
+        k for k in range(1, 41) if k != 7]
+    untouched = store.run("none", lambda b: b.delete("invoice", F.col("invoice_key") == 999))
+    assert untouched.committed and set(store.versions["invoice"].files) == after
+    reopened = TableStore.open(spark, store.root)
+    assert reopened.table("invoice").count() == 39
