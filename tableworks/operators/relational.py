@@ -81,7 +81,7 @@ def _bucket_splits(df: DataFrame, lead: str, rows_per_bucket: int, max_buckets:
 def global_moving_sum(
     df: DataFrame,
     value: str,
-    order: list[Column],
+    order: list[str],
     lead: str,
     preceding: int,
     output: str,
@@ -91,13 +91,15 @@ def global_moving_sum(
     """Add ``output`` = sum of ``value`` over the current row and ``preceding`` rows before it.
 
     The order is global (no partitioning), which Spark would run in a single
-    task. Instead rows are cut into buckets by quantile ranges of ``lead``,
-    the first (numeric, ascending) column of ``order``; Spark's ``Bucketizer``
-    assigns the buckets by binary search in the JVM:
+    task. ``order`` names the sort columns, each ascending with NULLs first.
+    Rows are cut into buckets by quantile ranges of ``lead``, the first
+    (numeric) column of ``order``; Spark's ``Bucketizer`` assigns the buckets
+    by binary search in the JVM:
 
     1. the window runs inside each bucket in parallel -- one shuffle;
-    2. the last ``preceding`` rows of every bucket (at most
-       ``preceding * buckets`` rows) go through the global window, giving
+    2. the last ``preceding`` rows of every bucket -- a top-k per group,
+       which Spark limits on each map task before shuffling, so at most
+       ``preceding * buckets`` rows -- go through the global window, giving
        each bucket the values that come just before it;
     3. those carried values are broadcast back and complete the first
        ``preceding`` rows of each bucket.
@@ -110,23 +112,29 @@ def global_moving_sum(
     """
     k = preceding
     splits = _bucket_splits(df, lead, rows_per_bucket, max_buckets)
+    asc = [F.col(c).asc_nulls_first() for c in order]
+    desc = [F.col(c).desc_nulls_last() for c in order]
     if splits is None:
-        return df.withColumn(output, F.sum(value).over(Window.orderBy(*order).rowsBetween(-k, 0)))
+        return df.withColumn(output, F.sum(value).over(Window.orderBy(*asc).rowsBetween(-k, 0)))
     bucketizer = Bucketizer(splits=splits, inputCol=lead, outputCol="_mv_bd", handleInvalid="keep")
     bucketed = bucketizer.transform(df).withColumn(
         "_mv_b", F.coalesce(F.col("_mv_bd").cast("int"), F.lit(-1))
     ).drop("_mv_bd")
-    w = Window.partitionBy("_mv_b").orderBy(*order)
-    win = (
-        bucketed.withColumn("_mv_rn", F.row_number().over(w))
-        .withColumn("_mv_cnt", F.count(F.lit(1)).over(Window.partitionBy("_mv_b")))
-        .withColumn("_mv_sum", F.sum(value).over(w.rowsBetween(-k, 0)))
+    w = Window.partitionBy("_mv_b").orderBy(*asc)
+    win = bucketed.withColumn("_mv_rn", F.row_number().over(w)).withColumn(
+        "_mv_sum", F.sum(value).over(w.rowsBetween(-k, 0))
     )
     sum_type = win.schema["_mv_sum"].dataType
 
-    # Carry-in: for each bucket, the k values just before its first row.
-    tails = win.where(F.col("_mv_rn") > F.col("_mv_cnt") - k).select("_mv_b", "_mv_rn", value)
-    tw = Window.orderBy("_mv_b", "_mv_rn")
+    # Carry-in: for each bucket, the k values just before its first row. The
+    # last k rows of each bucket are a top-k per group, which Spark limits
+    # map-side before the shuffle, so this branch moves only a few rows.
+    tails = (
+        bucketed.withColumn("_mv_rd", F.row_number().over(Window.partitionBy("_mv_b").orderBy(*desc)))
+        .where(F.col("_mv_rd") <= k)
+        .select("_mv_b", "_mv_rd", value)
+    )
+    tw = Window.orderBy(F.col("_mv_b").asc(), F.col("_mv_rd").desc())
     carry = (
         tails.select(
             "_mv_b",

@@ -197,12 +197,7 @@ def moving_sales(lines: DataFrame) -> DataFrame:
         "order_id", "product_id", "unit_price", "quantity",
         (F.col("unit_price") * F.col("quantity")).alias("product_value"),
     )
-    order = [
-        F.col("order_id").asc(),
-        F.col("product_id").asc(),
-        F.col("unit_price").asc(),
-        F.col("quantity").asc_nulls_first(),
-    ]
+    order = ["order_id", "product_id", "unit_price", "quantity"]
     return global_moving_sum(valued, "product_value", order, lead="order_id", preceding=2,
                              output="moving_total_sale")
 

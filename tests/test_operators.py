@@ -40,7 +40,7 @@ def _plain_moving_sum(df, k):
 
 def test_moving_sum_one_row_per_bucket(spark):
     df = spark.createDataFrame([(1, 1, 10), (2, 1, 20), (3, 1, 30), (4, 1, 40)], "o long, p long, v long")
-    out = global_moving_sum(df, "v", [F.col("o"), F.col("p")], "o", 2, "m", rows_per_bucket=1)
+    out = global_moving_sum(df, "v", ["o", "p"], "o", 2, "m", rows_per_bucket=1)
     assert [r["m"] for r in out.orderBy("o").collect()] == [10, 30, 60, 90]
 
 
@@ -54,20 +54,20 @@ def test_moving_sum_matches_single_window(spark, rows_per_bucket):
             rows.append((o, p, v))
     rows.append(rows[0])  # an identical repeated row
     df = spark.createDataFrame(rows, "o long, p long, v long").repartition(5)
-    got = global_moving_sum(df, "v", [F.col("o"), F.col("p")], "o", 2, "m", rows_per_bucket=rows_per_bucket)
+    got = global_moving_sum(df, "v", ["o", "p"], "o", 2, "m", rows_per_bucket=rows_per_bucket)
     want = _plain_moving_sum(df, 2)
     assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.select("o", "p", "v", "m").collect()))
 
 
 def test_moving_sum_all_null_frame_is_null(spark):
     df = spark.createDataFrame([(1, 1, None), (2, 1, None), (3, 1, 5)], "o long, p long, v long")
-    out = global_moving_sum(df, "v", [F.col("o"), F.col("p")], "o", 2, "m", rows_per_bucket=1)
+    out = global_moving_sum(df, "v", ["o", "p"], "o", 2, "m", rows_per_bucket=1)
     assert [r["m"] for r in out.orderBy("o").collect()] == [None, None, 5]
 
 
 def test_moving_sum_empty_input(spark):
     df = spark.createDataFrame([], "o long, p long, v long")
-    assert global_moving_sum(df, "v", [F.col("o")], "o", 2, "m").count() == 0
+    assert global_moving_sum(df, "v", ["o"], "o", 2, "m").count() == 0
 
 
 # ---------------------------------------------------------------- NOT IN under three-valued logic
