@@ -34,9 +34,9 @@ def not_in_split(df: DataFrame, column: str, keys: DataFrame, key_column: str) -
     map-side first, so a hot key costs one row per partition.
     """
     k = F.col(key_column)
-    stats = keys.agg(F.count(F.lit(1)).alias("n"), F.count_if(k.isNull()).alias("nulls"))
-    n_rows = stats.select("n").scalar()
-    n_nulls = stats.select("nulls").scalar()
+    stats = keys.agg(F.struct(F.count(F.lit(1)).alias("n"), F.count_if(k.isNull()).alias("nulls"))).scalar()
+    n_rows = stats.getField("n")
+    n_nulls = stats.getField("nulls")
     distinct_keys = (
         keys.where(k.isNotNull()).select(k.alias("_nin_key")).distinct().withColumn("_nin_hit", F.lit(True))
     )

@@ -21,6 +21,7 @@ from tableworks.spec import SALES_ORDERS
 
 
 def _stream_reader(spark: SparkSession, path: str, files_per_trigger: int):
+    """A file stream over the table's files, oldest first, at most ``files_per_trigger`` per batch."""
     reader = spark.readStream.schema(SALES_ORDERS.schema).option("maxFilesPerTrigger", files_per_trigger)
     files = spark.read.parquet(path).inputFiles()
     if len(files) == 1 and files[0].endswith(path.rstrip("/")) and "/" in path.rstrip("/"):
@@ -30,7 +31,7 @@ def _stream_reader(spark: SparkSession, path: str, files_per_trigger: int):
     return reader.parquet(path)
 
 
-def counts_stream(spark: SparkSession, orders_path: str, files_per_trigger: int = 1) -> DataFrame:
+def counts_stream(spark: SparkSession, orders_path: str, files_per_trigger: int = 64) -> DataFrame:
     """Streaming running counts per non-null customer id (exact string)."""
     orders = _stream_reader(spark, orders_path, files_per_trigger)
     return (
@@ -40,7 +41,7 @@ def counts_stream(spark: SparkSession, orders_path: str, files_per_trigger: int
     )
 
 
-def update_counts(spark: SparkSession, orders_path: str, state_dir: str, files_per_trigger: int = 1) -> DataFrame:
+def update_counts(spark: SparkSession, orders_path: str, state_dir: str, files_per_trigger: int = 64) -> DataFrame:
     """Process every order file not yet counted, then return the current counts table.
 
     ``state_dir`` holds the checkpoint and the counts log; run again with the

@@ -261,7 +261,7 @@ def test_streaming_counts_survive_restart(spark, tmp_path):
     update_counts(spark, str(src / "all"), state)
     for name, part in (("b", parts[1]), ("c", parts[2])):
         part.write.mode("append").parquet(str(src / "all"))
-    got = update_counts(spark, str(src / "all"), state)
+    got = update_counts(spark, str(src / "all"), state, files_per_trigger=1)
     again = update_counts(spark, str(src / "all"), state)  # a restart with nothing new
     want = orders.where(F.col("customer_id").isNotNull()).groupBy("customer_id").agg(
         F.count(F.lit(1)).alias("order_count"))
