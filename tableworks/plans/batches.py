@@ -21,8 +21,9 @@ versions, the failure is reported in the :class:`BatchOutcome` and the
 caller can go on with the next batch. A reader that opens the store from its
 manifest never sees half a batch. Identity keys continue after the last key
 ever issued (kept in the manifest), so deleted keys are not reused, and a
-failed batch consumes none. Row counts of each change are observed while
-the rewrite runs, not by extra jobs.
+failed batch consumes none. Row counts of each change come from the same
+job that finds the touched files, as the result of an action, so a task or
+stage run again after a lost executor does not count twice.
 """
 
 from __future__ import annotations
@@ -33,7 +34,7 @@ from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field, replace
 from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tableworks.operators import changes
@@ -102,7 +103,6 @@ class Batch:
         self._specs: dict[str, TableSpec] = {n: v.spec for n, v in store.versions.items()}
         self._checks: list[tuple[str, Callable[[Mapping[str, DataFrame]], DataFrame]]] = []
         self._inserted_counts: list[tuple[str, int]] = []
-        self._observed: list[tuple[str, str, Observation]] = []
 
     # -- reading
     def table(self, name: str) -> DataFrame:
@@ -114,7 +114,7 @@ class Batch:
             return state
         if name not in self._steps:
             return self._store.table(name)
-        return self._replay(name, self._store.table_with_files(name), observe=False).drop(_FILE)
+        return self._replay(name, self._store.table_with_files(name)).drop(_FILE)
 
     def spec(self, name: str) -> TableSpec:
         return self._specs[name]
@@ -123,16 +123,11 @@ class Batch:
     def changed(self) -> list[str]:
         return list(dict.fromkeys([*self._replaced, *self._steps]))
 
-    def _replay(self, name: str, state: DataFrame, observe: bool) -> DataFrame:
+    def _replay(self, name: str, state: DataFrame) -> DataFrame:
         for step in self._steps.get(name, []):
-            state = _apply(step, state, self._observer(name, step.kind) if observe else None)
+            state = _apply(step, state)
         return state
 
-    def _observer(self, name: str, kind: str) -> Observation:
-        obs = Observation(f"{kind}_{name}_{uuid.uuid4().hex[:8]}")
-        self._observed.append((name, kind, obs))
-        return obs
-
     # -- changing
     def _record(self, name: str, step: _Step) -> None:
         self._steps.setdefault(name, []).append(step)
@@ -244,16 +239,13 @@ class Batch:
         )
 
 
-def _apply(step: _Step, state: DataFrame, obs: Observation | None = None) -> DataFrame:
+def _apply(step: _Step, state: DataFrame) -> DataFrame:
     if step.kind == "inserted":
         rows = step.rows
         if _FILE in state.columns:
             rows = rows.withColumn(_FILE, F.lit(None).cast("string"))
         return state.unionByName(rows)
-    marked = step.mark(state)
-    if obs is not None:
-        marked = marked.observe(obs, F.count_if(F.col(_HIT)).alias("n"))
-    return step.finish(marked)
+    return step.finish(step.mark(state))
 
 
 class TableStore:
@@ -338,29 +330,47 @@ class TableStore:
         return {n: self.table(n) for n in self.versions}
 
     # -- changing
-    def _touched_files(self, batch: Batch, name: str) -> set[str]:
-        """Files holding a row that one of the batch's changes touches: one small job."""
+    def _scan_changes(self, batch: Batch, name: str) -> tuple[set[str], list[tuple[str, int]]]:
+        """Files holding a row the batch's changes touch, and how many rows each change touches.
+
+        One job over the table (filters pushed into the scan): each change
+        contributes its touched rows' files, and a grouped count per change
+        brings back at most one row per change with one entry per file.
+        """
         state = self.table_with_files(name)
         hits = []
-        for step in batch._steps.get(name, []):
+        kinds = []
+        for i, step in enumerate(batch._steps.get(name, [])):
             if step.kind != "inserted":
                 marked = step.mark(state)
-                hits.append(marked.where(F.col(_HIT) & F.col(_FILE).isNotNull()).select(_FILE))
+                hits.append(marked.where(F.col(_HIT)).select(F.lit(i).alias("_tw_step"), _FILE))
+                kinds.append((i, step.kind))
             state = _apply(step, state)
         if not hits:
-            return set()
+            return set(), []
         union = hits[0]
         for h in hits[1:]:
             union = union.unionByName(h)
-        # At most one row per file of the table comes back.
-        return {_canonical(r[0]) for r in union.distinct().collect()}
+        per_step = {
+            r["_tw_step"]: (r["n"], r["files"])
+            for r in union.groupBy("_tw_step")
+            .agg(F.count(F.lit(1)).alias("n"), F.collect_set(_FILE).alias("files"))
+            .collect()
+        }
+        touched = {_canonical(f) for n_files in per_step.values() for f in n_files[1]}
+        counts = [(kind, per_step.get(i, (0, []))[0]) for i, kind in kinds]
+        return touched, counts
 
-    def _write_changes(self, batch: Batch, name: str, folder: str) -> tuple[str, ...]:
+    def _write_changes(self, batch: Batch, name: str, folder: str,
+                       counts: dict[str, dict[str, int]]) -> tuple[str, ...]:
         version = self.versions[name]
         if name in batch._replaced:
             batch.table(name).write.parquet(folder)
             return _files_of(self.spark.read.parquet(folder))
-        touched = self._touched_files(batch, name)
+        touched, changed = self._scan_changes(batch, name)
+        per = counts.setdefault(name, {})
+        for kind, n in changed:
+            per[kind] = per.get(kind, 0) + n
         inserts = any(s.kind == "inserted" for s in batch._steps.get(name, []))
         if not touched and not inserts:
             return version.files
@@ -369,7 +379,7 @@ class TableStore:
             base = self.table_with_files(name, tuple(sorted(touched)))
         else:
             base = self.table_with_files(name).where(F.lit(False))
-        batch._replay(name, base, observe=True).drop(_FILE).write.parquet(folder)
+        batch._replay(name, base).drop(_FILE).write.parquet(folder)
         return kept + _files_of(self.spark.read.parquet(folder))
 
     def run(self, name: str, steps: Callable[[Batch], object], export: bool = False) -> BatchOutcome:
@@ -381,14 +391,15 @@ class TableStore:
         try:
             steps(batch)
             files: dict[str, tuple[str, ...]] = {}
+            counts = self._inserted(batch)
             for table in batch.changed:
                 # Each attempt writes its own folder; a failed one is never referenced.
-                files[table] = self._write_changes(batch, table, f"{self.root}/tables/{table}/{attempt}")
+                folder = f"{self.root}/tables/{table}/{attempt}"
+                files[table] = self._write_changes(batch, table, folder, counts)
             view = {**self.tables(), **{t: self._read(t, f) for t, f in files.items()}}
             for description, check in batch._checks:
                 if not check(view).isEmpty():
                     raise BatchRejected(description)
-            counts = self._count(batch)
         except Exception as exc:  # the batch is rolled back and reported
             outcome = BatchOutcome(name, False, f"{type(exc).__name__}: {_first_line(exc)}")
             self.history.append(outcome)
@@ -408,34 +419,24 @@ class TableStore:
         return outcome
 
     def dry_run(self, steps: Callable[[Batch], object]) -> dict[str, dict[str, int]]:
-        """Evaluate a batch and return its row counts per table and change kind; write nothing.
-
-        Each changed table's changes run once, on the files they touch, into
-        Spark's no-op sink, which is where the counts are observed.
-        """
+        """Evaluate a batch and return its row counts per table and change kind; write nothing."""
         batch = Batch(self)
         steps(batch)
+        counts = self._inserted(batch)
         for table in batch.changed:
-            touched = self._touched_files(batch, table)
-            if touched:
-                base = self.table_with_files(table, tuple(sorted(touched)))
-                batch._replay(table, base, observe=True).write.format("noop").mode("overwrite").save()
-        return self._count(batch)
+            if table in batch._replaced:
+                continue
+            per = counts.setdefault(table, {})
+            for kind, n in self._scan_changes(batch, table)[1]:
+                per[kind] = per.get(kind, 0) + n
+        return counts
 
     @staticmethod
-    def _count(batch: Batch) -> dict[str, dict[str, int]]:
+    def _inserted(batch: Batch) -> dict[str, dict[str, int]]:
         counts: dict[str, dict[str, int]] = {}
-        for table, steps in batch._steps.items():
-            per = counts.setdefault(table, {})
-            for step in steps:
-                per.setdefault(step.kind, 0)
         for table, n in batch._inserted_counts:
             per = counts.setdefault(table, {})
             per["inserted"] = per.get("inserted", 0) + n
-        for table, kind, obs in batch._observed:
-            if kind != "inserted":
-                per = counts.setdefault(table, {})
-                per[kind] = per.get(kind, 0) + int(obs.get["n"])
         return counts
 
 
