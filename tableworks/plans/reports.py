@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tableworks.functions.expressions import in_calendar_period, integer_average
+from tableworks.functions.expressions import in_calendar_period
 from tableworks.operators.relational import global_moving_sum
 from tableworks.plans.output import save_result
 from tableworks.sources.parquet import read_declared, read_tables, scan_table, table_path
