@@ -191,6 +191,42 @@ class Batch:
 
         self._record(name, _Step("deleted", mark=mark, finish=lambda m: m.where(~F.col(_HIT)).drop(_HIT)))
 
+    def update_matching(self, name: str, assignments: Mapping[str, Column], keys: DataFrame, on: list[str],
+                        where: Column | None = None) -> None:
+        """``UPDATE name SET ... WHERE (on) IN (keys) AND where``: a semi join decides the rows."""
+        distinct_keys = keys.select(*on).distinct().withColumn("_tw_in", F.lit(True))
+        h = changes.hit(where)
+
+        def mark(df: DataFrame) -> DataFrame:
+            joined = df.join(distinct_keys, on, "left")
+            return joined.select(*df.columns, (F.coalesce(F.col("_tw_in"), F.lit(False)) & h).alias(_HIT))
+
+        self._record(
+            name,
+            _Step("updated", mark=mark,
+                  finish=lambda m: changes.update(m, assignments, F.col(_HIT)).drop(_HIT)),
+        )
+
+    def update_from(self, name: str, source: DataFrame, on: list[str], assignments: Mapping[str, str]) -> None:
+        """``UPDATE name SET c = s.v FROM name JOIN source s ON ...``; unmatched rows keep their values.
+
+        ``source`` must hold each key once (an aggregate grouped by the key does).
+        """
+        renamed = source.select(*on, *[F.col(v).alias(f"_tw_src_{c}") for c, v in assignments.items()]).withColumn(
+            "_tw_src", F.lit(True)
+        )
+
+        def mark(df: DataFrame) -> DataFrame:
+            joined = df.join(renamed, on, "left")
+            extra = [F.col(f"_tw_src_{c}") for c in assignments]
+            return joined.select(*df.columns, *extra, F.coalesce(F.col("_tw_src"), F.lit(False)).alias(_HIT))
+
+        def finish(m: DataFrame) -> DataFrame:
+            new = changes.update(m, {c: F.col(f"_tw_src_{c}") for c in assignments}, F.col(_HIT))
+            return new.drop(_HIT, *[f"_tw_src_{c}" for c in assignments])
+
+        self._record(name, _Step("updated", mark=mark, finish=finish))
+
     def delete_one_max(self, name: str, column: str, key: str) -> None:
         """Delete one row with the largest non-null ``column``, the lowest ``key`` among ties."""
         current = self.table(name)

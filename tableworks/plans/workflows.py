@@ -17,10 +17,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tableworks.functions.expressions import gross_from_net, in_calendar_period, stamp_literal
+from tableworks.functions.expressions import gross_from_net, in_calendar_period, stamp_literal, strictly_after_day
 from tableworks.operators.changes import keep_matching
 from tableworks.plans.batches import Batch, BatchOutcome, TableStore, outcomes_frame
-from tableworks.plans.maintenance import discount_product_lines, refresh_customer_order_counts
 from tableworks.plans.output import save_result
 from tableworks.session import new_run_dir, run_timestamp
 from tableworks.sources.literal import literal_rows
@@ -418,13 +417,23 @@ def script_batches(spark: SparkSession) -> list[tuple[str, Callable[[Batch], Non
         b.update("sales_orders", {"is_cancelled": F.lit(1)}, F.col("customer_id") == F.lit("VALKO00000"))
 
     def discount(b: Batch) -> None:
-        b.replace(
+        # Lines of the one product named "Kelpie Roe Reserve" on orders after 1997-05-15.
+        pid = b.table("products").where(F.col("product_name") == "Kelpie Roe Reserve").select("product_id").scalar()
+        later = b.table("sales_orders").where(strictly_after_day("order_date", _dt.date(1997, 5, 15)))
+        b.update_matching(
             "order_details",
-            discount_product_lines(b.table("order_details"), b.table("products"), b.table("sales_orders")),
+            {"quantity": F.round(F.col("quantity") * F.lit(Decimal("0.8")), 0)},
+            later.select("order_id"),
+            ["order_id"],
+            where=F.col("product_id") == pid,
         )
 
     def refresh(b: Batch) -> None:
-        b.replace("customers", refresh_customer_order_counts(b.table("customers"), b.table("sales_orders")))
+        counts = (
+            b.table("sales_orders").where(F.col("customer_id").isNotNull())
+            .groupBy("customer_id").agg(F.count(F.lit(1)).alias("n"))
+        )
+        b.update_from("customers", counts, ["customer_id"], {"total_order_count": "n"})
 
     def remove_employee(b: Batch) -> None:
         b.delete_restricted("employees", F.col("employee_id") == F.lit(3), ["employee_id"],

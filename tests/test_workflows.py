@@ -20,6 +20,8 @@ from tableworks.spec import (
     EMPLOYEES,
     INVOICE,
     LIBRARY_LOAN,
+    ORDER_DETAILS,
+    PRODUCTS,
     SALES_ORDERS,
     ColumnSpec,
 )
@@ -288,3 +290,18 @@ def test_delete_rewrites_only_the_touched_file(spark, tmp_path):
     assert untouched.committed and set(store.versions["invoice"].files) == after
     reopened = TableStore.open(spark, store.root)
     assert reopened.table("invoice").count() == 39
+
+
+def test_batch_discount_and_refresh_match_the_single_jobs(spark):
+    folder = data_dir("odd")
+    store = workflows.open_store(spark, folder, ["sales_orders", "order_details", "customers", "products"],
+                                 "t_script")
+    steps = dict(workflows.script_batches(spark))
+    assert store.run("discount", steps["discount_product_lines"]).committed
+    assert store.run("refresh", steps["refresh_customer_order_counts"]).committed
+    lines, products, orders, customers = (
+        read_declared(spark, folder, s) for s in (ORDER_DETAILS, PRODUCTS, SALES_ORDERS, CUSTOMERS))
+    want_lines = maintenance.discount_product_lines(lines, products, orders)
+    want_customers = maintenance.refresh_customer_order_counts(customers, orders)
+    for got, want in ((store.table("order_details"), want_lines), (store.table("customers"), want_customers)):
+        assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
