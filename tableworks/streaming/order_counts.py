@@ -8,6 +8,12 @@ with dynamic partition overwrite, so a replayed batch replaces itself:
 offsets and state live in the checkpoint folder, and a stop and restart
 neither loses nor double-counts an order. Counts only grow, so the current
 count of a customer is the largest it has in the log.
+
+The log gains one partition per micro-batch. Once enough batches pile up,
+the current counts are written as a snapshot ``upto=<batch>``. Readers take
+the latest snapshot plus the log partitions after it (partition pruning), so
+a read stays small however long the stream runs. Old partitions are left in
+place, not deleted.
 """
 
 from __future__ import annotations
@@ -41,11 +47,12 @@ def counts_stream(spark: SparkSession, orders_path: str, files_per_trigger: int
     )
 
 
-def update_counts(spark: SparkSession, orders_path: str, state_dir: str, files_per_trigger: int = 64) -> DataFrame:
+def update_counts(spark: SparkSession, orders_path: str, state_dir: str, files_per_trigger: int = 64,
+                  compact_every: int = 50) -> DataFrame:
     """Process every order file not yet counted, then return the current counts table.
 
-    ``state_dir`` holds the checkpoint and the counts log; run again with the
-    same folder after new files arrive or after a stop.
+    ``state_dir`` holds the checkpoint, the counts log and its snapshots; run
+    again with the same folder after new files arrive or after a stop.
     """
     log_path = f"{state_dir}/counts_log"
 
@@ -67,13 +74,58 @@ def update_counts(spark: SparkSession, orders_path: str, state_dir: str, files_p
         .start()
     )
     query.awaitTermination()
-    return current_counts(spark, log_path)
-
-
-def current_counts(spark: SparkSession, log_path: str) -> DataFrame:
-    """The latest count of every customer in the counts log."""
-    log = spark.read.parquet(log_path)
-    return log.groupBy("customer_id").agg(F.max("order_count").cast("bigint").alias("order_count"))
+    compact_counts(spark, state_dir, compact_every)
+    return current_counts(spark, state_dir)
+
+
+def _latest_snapshot(spark: SparkSession, state_dir: str) -> int | None:
+    try:
+        snapshots = spark.read.parquet(f"{state_dir}/snapshots")
+    except Exception:  # no snapshot written yet
+        return None
+    return snapshots.agg(F.max("upto")).first()[0]
+
+
+def _log(spark: SparkSession, state_dir: str) -> DataFrame | None:
+    try:
+        return spark.read.parquet(f"{state_dir}/counts_log")
+    except Exception:  # the stream has not written a batch yet
+        return None
+
+
+def current_counts(spark: SparkSession, state_dir: str) -> DataFrame:
+    """The latest count of every customer: the newest snapshot and the log batches after it."""
+    upto = _latest_snapshot(spark, state_dir)
+    log = _log(spark, state_dir)
+    parts = []
+    if upto is not None:
+        snap = spark.read.parquet(f"{state_dir}/snapshots").where(F.col("upto") == upto)
+        parts.append(snap.select("customer_id", "order_count"))
+    if log is not None:
+        recent = log if upto is None else log.where(F.col("batch_id") > upto)
+        parts.append(recent.select("customer_id", "order_count"))
+    if not parts:
+        return spark.range(0).select(F.lit(None).cast("string").alias("customer_id"),
+                                     F.lit(None).cast("bigint").alias("order_count"))
+    counts = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
+    return counts.groupBy("customer_id").agg(F.max("order_count").cast("bigint").alias("order_count"))
+
+
+def compact_counts(spark: SparkSession, state_dir: str, every: int = 50) -> int | None:
+    """Write a snapshot of the current counts once ``every`` log batches follow the last one.
+
+    Returns the batch the new snapshot covers, or ``None`` when none was due.
+    """
+    log = _log(spark, state_dir)
+    if log is None:
+        return None
+    upto = _latest_snapshot(spark, state_dir)
+    recent = log if upto is None else log.where(F.col("batch_id") > upto)
+    stats = recent.agg(F.count_distinct("batch_id").alias("n"), F.max("batch_id").alias("top")).first()
+    if not stats["n"] or stats["n"] < every:
+        return None
+    current_counts(spark, state_dir).write.parquet(f"{state_dir}/snapshots/upto={stats['top']}")
+    return stats["top"]
 
 
 def run_streaming_customer_order_counts(spark: SparkSession, source_dir: str, state_dir: str | None = None) -> DataFrame:
