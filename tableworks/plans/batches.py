@@ -45,6 +45,7 @@ from tableworks.sources.text import labelled_lines
 from tableworks.spec import TableSpec, spec_from_json, spec_to_json
 
 _FILE = "_tw_file"  # source file of a stored row; NULL for rows the batch adds
+INLINE_FILES = 1000  # longer file lists are kept in a table of their own, not in the manifest line
 _HIT = "_tw_hit"  # whether a change touches the row
 
 
@@ -295,6 +296,8 @@ class TableStore:
         self.history: list[BatchOutcome] = []
         self._attempt = uuid.uuid4().hex[:8]
         self._tries = 0
+        self._listed: dict[str, str] = {}
+        self._listed_files: dict[str, tuple[str, ...]] = {}
 
     # -- opening
     @classmethod
@@ -329,25 +332,45 @@ class TableStore:
             F.col("s").desc()
         ).first()
         doc = json.loads(latest["value"])
-        versions = {
-            n: TableVersion(spec_from_json(v["spec"]), tuple(v["files"]), v["last_key"])
-            for n, v in doc["tables"].items()
-        }
-        return cls(spark, root, versions, doc["serial"])
+        versions = {}
+        for n, v in doc["tables"].items():
+            if "files" in v:
+                files = tuple(v["files"])
+            else:
+                # A long file list lives in its own table; the driver needs the list to read the table.
+                files = tuple(r[0] for r in spark.read.parquet(v["files_table"]).collect())
+            versions[n] = TableVersion(spec_from_json(v["spec"]), files, v["last_key"])
+        store = cls(spark, root, versions, doc["serial"])
+        store._listed = {n: v["files_table"] for n, v in doc["tables"].items() if "files_table" in v}
+        store._listed_files = {n: versions[n].files for n in store._listed}
+        return store
 
     def _write_manifest(self) -> None:
-        doc = {
-            "serial": self.serial,
-            "tables": {
-                n: {"files": list(v.files), "spec": spec_to_json(v.spec), "last_key": v.last_key}
-                for n, v in self.versions.items()
-            },
-        }
+        tables = {}
+        for n, v in self.versions.items():
+            entry = {"spec": spec_to_json(v.spec), "last_key": v.last_key}
+            if len(v.files) <= INLINE_FILES:
+                entry["files"] = list(v.files)
+            else:
+                entry["files_table"] = self._file_list(n, v.files)
+            tables[n] = entry
+        doc = {"serial": self.serial, "tables": tables}
         # A one-row JVM-side frame: no Python worker is started for the write.
         self.spark.range(0, 1, numPartitions=1).select(F.lit(json.dumps(doc)).alias("value")).write.text(
             f"{self.root}/manifest/{self.serial:08d}"
         )
 
+    def _file_list(self, name: str, files: tuple[str, ...]) -> str:
+        """Path of a table holding ``files``; written once per distinct list."""
+        known = self._listed.get(name)
+        if known is not None and self._listed_files.get(name) == files:
+            return known
+        path = f"{self.root}/files/{self.serial:08d}/{name}"
+        self.spark.createDataFrame([(f,) for f in files], "path string").write.parquet(path)
+        self._listed[name] = path
+        self._listed_files[name] = files
+        return path
+
     # -- reading
     def _read(self, name: str, files: tuple[str, ...]) -> DataFrame:
         spec = self.versions[name].spec

@@ -306,3 +306,18 @@ def test_batch_discount_and_refresh_match_the_single_jobs(spark):
     want_customers = maintenance.refresh_customer_order_counts(customers, orders)
     for got, want in ((store.table("order_details"), want_lines), (store.table("customers"), want_customers)):
         assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+
+
+def test_long_file_lists_live_in_their_own_table(spark, tmp_path, monkeypatch):
+    from tableworks.plans import batches
+
+    monkeypatch.setattr(batches, "INLINE_FILES", 2)
+    source = tmp_path / "src"
+    rows = [(k, None, f"i{k}", k, k, None) for k in range(1, 13)]
+    spark.createDataFrame(rows, INVOICE.schema).repartition(4, "invoice_key").write.parquet(
+        table_path(str(source), "invoice"))
+    store = TableStore.adopt(spark, str(tmp_path / "store"), {"invoice": (table_path(str(source), "invoice"), INVOICE)})
+    store.run("one", lambda b: b.delete("invoice", F.col("invoice_key") == 3))
+    reopened = TableStore.open(spark, store.root)
+    assert set(reopened.versions["invoice"].files) == set(store.versions["invoice"].files)
+    assert reopened.table("invoice").count() == 11
