@@ -73,3 +73,24 @@ def test_literal_rows_keep_types_and_nulls(spark):
     assert sorted(map(tuple, df.collect())) == [(1, None, Decimal("1.5000")), (2, "b", None)]
     assert literal_rows(spark, [], "a int").count() == 0
     assert df.where(F.col("a") == 2).count() == 1
+
+
+def test_bound_value_is_compared_literally(spark, tmp_path):
+    from tableworks.plans.reports import orders_shipped_to_city
+
+    # Made-up city names, one shaped like an injection attempt.
+    tricky = "O'Brien' OR '1'='1"
+    rows = [(1, "C", 1, None, "X", "Warsaw", 0), (2, "C", 1, None, "X", tricky, 0), (3, "C", 1, None, "X", "O'Brien", 0)]
+    orders = spark.createDataFrame(rows, SALES_ORDERS.schema)
+    assert [r["order_id"] for r in orders_shipped_to_city(spark, orders, tricky).collect()] == [2]
+    assert [r["order_id"] for r in orders_shipped_to_city(spark, orders, "warsaw").collect()] == []
+
+
+@pytest.mark.parametrize("job, column", [("employee_customer_volume", "total_quantity"),
+                                         ("high_volume_products", "total_orders")])
+def test_ranked_reports_come_sorted(spark, job, column):
+    from tableworks.plans import reports
+
+    out = getattr(reports, f"run_{job}")(spark, data_dir("sf0.01"))
+    values = [r[column] for r in out.collect()]
+    assert values and values == sorted(values, reverse=True)
