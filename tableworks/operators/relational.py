@@ -58,7 +58,8 @@ def first_n(df: DataFrame, n: int, order: list[Column]) -> DataFrame:
     return df.orderBy(*order).limit(n)
 
 
-def _bucket_splits(df: DataFrame, lead: str, rows_per_bucket: int, max_buckets: int) -> list[float] | None:
+def _bucket_splits(df: DataFrame, lead: str, rows_per_bucket: int,
+                   max_buckets: int) -> tuple[list[float], int, int] | None:
     """Cut points of ``lead`` splitting ``df`` into buckets of roughly equal row counts.
 
     One count and one approximate-quantile pass (a distributed sketch); at
@@ -72,10 +73,85 @@ def _bucket_splits(df: DataFrame, lead: str, rows_per_bucket: int, max_buckets:
     parallel = df.sparkSession.sparkContext.defaultParallelism * 2
     buckets = max(1, min(max_buckets, max(parallel, math.ceil(n / rows_per_bucket))))
     if buckets == 1:
-        return [-math.inf, math.inf]
+        return [-math.inf, math.inf], n, buckets
     probs = [i / buckets for i in range(1, buckets)]
     cuts = df.approxQuantile(lead, probs, min(0.01, 1 / (4 * buckets)))
-    return [-math.inf, *sorted({float(c) for c in cuts}), math.inf]
+    return [-math.inf, *sorted({float(c) for c in cuts}), math.inf], n, buckets
+
+
+_SUB = 4096  # sub-buckets an over-full bucket may be split into
+_SAMPLE_PER_CUT = 64  # sampled keys per sub-bucket cut point
+
+
+def _sort_key(row: tuple) -> tuple:
+    # Python order of key tuples matching Spark's ascending order with NULLs first.
+    return tuple((0,) if v is None else (1, v) for v in row)
+
+
+def _count_cuts_at_or_below(key: Column, cuts: list[Column], lo: int, hi: int) -> Column:
+    """How many of ``cuts[lo:hi]`` (sorted) are <= ``key``: a binary search as nested CASEs."""
+    if lo >= hi:
+        return F.lit(lo)
+    mid = (lo + hi) // 2
+    return F.when(key < cuts[mid], _count_cuts_at_or_below(key, cuts, lo, mid)).otherwise(
+        _count_cuts_at_or_below(key, cuts, mid + 1, hi)
+    )
+
+
+def _sub_buckets(bucketed: DataFrame, keys: list[str], n: int, buckets: int, max_subs: int) -> Column:
+    """Split buckets holding over twice their share of rows by cut points on the full key.
+
+    One grouped count finds such buckets -- a hot ``lead`` value (one order
+    holding a third of all lines) lands in one. A stratified sample of their
+    keys (at most ``_SAMPLE_PER_CUT`` rows per new sub-bucket) gives sorted
+    cut points on the full sort key, and a binary search over them numbers
+    the sub-buckets. Other buckets get sub-bucket 0. Only a run of rows equal
+    on every sort column cannot be split.
+    """
+    share = n / buckets
+    sizes = {r[0]: r[1] for r in bucketed.groupBy("_mv_b1").count().collect()}
+    heavy = {b: c for b, c in sizes.items() if c > 2 * share}
+    if not heavy:
+        return F.lit(0)
+    subs = {b: min(_SUB, max_subs, math.ceil(c / share)) for b, c in heavy.items()}
+    fractions = {b: min(1.0, _SAMPLE_PER_CUT * subs[b] / heavy[b]) for b in heavy}
+    sample = bucketed.sampleBy("_mv_b1", fractions, seed=17).select("_mv_b1", *keys).collect()
+    types = {f.name: f.dataType for f in bucketed.schema.fields}
+    key = F.struct(*[F.col(c).alias(c) for c in keys])
+    expr = F.lit(0)
+    for b in heavy:
+        rows = sorted((tuple(r[1:]) for r in sample if r[0] == b), key=_sort_key)
+        if len(rows) < 2:
+            continue
+        picks = [rows[i * len(rows) // subs[b]] for i in range(1, subs[b])]
+        unique = []
+        for p in picks:
+            if not unique or _sort_key(p) > _sort_key(unique[-1]):
+                unique.append(p)
+        cuts = [F.struct(*[F.lit(v).cast(types[c]).alias(c) for v, c in zip(p, keys)]) for p in unique]
+        expr = F.when(F.col("_mv_b1") == b, _count_cuts_at_or_below(key, cuts, 0, len(cuts))).otherwise(expr)
+    return expr
+
+
+def _bucketed(df: DataFrame, order: list[str], lead: str, rows_per_bucket: int,
+              max_buckets: int) -> DataFrame | None:
+    """``df`` with its bucket ``_mv_b``; ``None`` when ``df`` is empty.
+
+    The bucket is a function of the sort columns alone, so every evaluation
+    of the plan (the window branch and the carry branch read the input
+    separately) puts a row in the same bucket. Rows equal on all sort
+    columns therefore always share a bucket.
+    """
+    sized = _bucket_splits(df, lead, rows_per_bucket, max_buckets)
+    if sized is None:
+        return None
+    splits, n, buckets = sized
+    bucketizer = Bucketizer(splits=splits, inputCol=lead, outputCol="_mv_bd", handleInvalid="keep")
+    first = bucketizer.transform(df).withColumn(
+        "_mv_b1", F.coalesce(F.col("_mv_bd").cast("int"), F.lit(-1))
+    ).drop("_mv_bd")
+    sub = _sub_buckets(first, order, n, buckets, max(1, max_buckets // max(1, buckets)))
+    return first.withColumn("_mv_b", F.col("_mv_b1").cast("long") * _SUB + sub).drop("_mv_b1")
 
 
 def global_moving_sum(
@@ -106,20 +182,19 @@ def global_moving_sum(
 
     The bucket count is at least twice the default parallelism and is
     bounded by ``max_buckets``, so step 2 and the broadcast stay small
-    however large the input is. Rows of one ``lead`` value share a bucket.
-    Rows that tie on every ``order`` column must be interchangeable (equal
-    ``value``), as SQL leaves their order open.
+    however large the input is. A bucket holding over twice its share of
+    rows (a hot ``lead`` value) is split further on the full sort key, see
+    :func:`_sub_buckets`. Rows that tie on every ``order`` column must be
+    interchangeable (equal ``value``), as SQL leaves their order open; they
+    always share a bucket.
     """
     k = preceding
-    splits = _bucket_splits(df, lead, rows_per_bucket, max_buckets)
+    bucketed = _bucketed(df, order, lead, rows_per_bucket, max_buckets)
+    if bucketed is None:
+        asc = [F.col(c).asc_nulls_first() for c in order]
+        return df.withColumn(output, F.sum(value).over(Window.orderBy(*asc).rowsBetween(-k, 0)))
     asc = [F.col(c).asc_nulls_first() for c in order]
     desc = [F.col(c).desc_nulls_last() for c in order]
-    if splits is None:
-        return df.withColumn(output, F.sum(value).over(Window.orderBy(*asc).rowsBetween(-k, 0)))
-    bucketizer = Bucketizer(splits=splits, inputCol=lead, outputCol="_mv_bd", handleInvalid="keep")
-    bucketed = bucketizer.transform(df).withColumn(
-        "_mv_b", F.coalesce(F.col("_mv_bd").cast("int"), F.lit(-1))
-    ).drop("_mv_bd")
     w = Window.partitionBy("_mv_b").orderBy(*asc)
     win = bucketed.withColumn("_mv_rn", F.row_number().over(w)).withColumn(
         "_mv_sum", F.sum(value).over(w.rowsBetween(-k, 0))
@@ -151,3 +226,12 @@ def global_moving_sum(
         carries = [F.col(f"_mv_c{j}") for j in range(1, k + 2 - r)]
         fixed = F.when(F.col("_mv_rn") == r, all_null_or_sum(F.col("_mv_sum"), *carries)).otherwise(fixed)
     return joined.select(*[F.col(c) for c in df.columns], fixed.cast(sum_type).alias(output))
+
+
+def moving_sum_buckets(df: DataFrame, order: list[str], lead: str, rows_per_bucket: int = 1_000_000,
+                       max_buckets: int = 100_000) -> DataFrame:
+    """Rows of ``df`` with the bucket :func:`global_moving_sum` gives them (``_mv_b``), for inspection."""
+    bucketed = _bucketed(df, order, lead, rows_per_bucket, max_buckets)
+    if bucketed is None:
+        return df.withColumn("_mv_b", F.lit(0).cast("long"))
+    return bucketed

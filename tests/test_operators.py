@@ -270,3 +270,19 @@ def test_employee_customer_volume_merges_namesakes_and_keeps_strictly_above(spar
     # Ann Lee (two employees) merges to 120 for Acme; 100 for Beta is not over 100;
     # Bo has no last name, so the full name is NULL; c1 matches no customer.
     assert got == sorted([("Ann Lee", "Acme", 120), (None, "Beta", 200)], key=str)
+
+
+def test_moving_sum_splits_a_hot_lead_value(spark):
+    from tableworks.operators.relational import moving_sum_buckets
+
+    rnd = random.Random(3)
+    rows = [(7, p, rnd.randint(1, 9)) for p in range(600)]  # one order holds most rows
+    rows += [(o, 0, rnd.randint(1, 9)) for o in range(8, 308)]
+    rows += [(7, 5, rows[5][2])] * 3  # repeats inside the hot order
+    df = spark.createDataFrame(rows, "o long, p long, v long").repartition(4)
+    buckets = moving_sum_buckets(df, ["o", "p"], "o", rows_per_bucket=100)
+    hot = buckets.where(F.col("o") == 7).groupBy("_mv_b").count().collect()
+    assert len(hot) > 3 and max(r["count"] for r in hot) < 300
+    got = global_moving_sum(df, "v", ["o", "p"], "o", 2, "m", rows_per_bucket=100)
+    want = _plain_moving_sum(df, 2)
+    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.select("o", "p", "v", "m").collect()))
