@@ -12,6 +12,7 @@ from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tableworks.operators.relational import first_n
 from tableworks.spec import TableSpec
@@ -24,13 +25,31 @@ def hit(where: Column | None) -> Column:
     return F.lit(True) if where is None else F.coalesce(where, F.lit(False))
 
 
+def assign(value: Column, target: T.DataType, column: str) -> Column:
+    """``value`` converted to the column's type the way an assignment does: a value
+    that does not fit (an integer overflow, too many decimal digits) raises an
+    error instead of turning NULL or wrapping, whatever the session's ANSI
+    setting."""
+    fits = value.isNull() | value.try_cast(target).isNotNull()
+    return F.when(fits, value.try_cast(target)).otherwise(
+        F.raise_error(F.concat(F.lit(f"value does not fit column {column} ({target.simpleString()}): "),
+                               value.cast("string")))
+    ).cast(target)
+
+
 def update(df: DataFrame, assignments: Mapping[str, Column], where: Column | None = None) -> DataFrame:
-    """``UPDATE t SET c = expr, ... WHERE p``; values are cast back to the column types."""
+    """``UPDATE t SET c = expr, ... WHERE p``; values must fit the column types.
+
+    Evaluate expressions that can overflow in a wider type (``c.cast("bigint") * 2``):
+    the assignment back into the column is checked.
+    """
     h = hit(where)
     types = {f.name: f.dataType for f in df.schema.fields}
-    return df.withColumns(
-        {c: F.when(h, e.cast(types[c])).otherwise(F.col(c)) for c, e in assignments.items()}
-    )
+    values = {}
+    for c, e in assignments.items():
+        given = df.select(e.alias("_value")).schema[0].dataType
+        values[c] = e if given == types[c] else assign(e, types[c], c)
+    return df.withColumns({c: F.when(h, v).otherwise(F.col(c)) for c, v in values.items()})
 
 
 def delete(df: DataFrame, where: Column) -> DataFrame:
@@ -80,11 +99,12 @@ def conform(rows: DataFrame, spec: TableSpec, fill_defaults: bool = True) -> Dat
     An explicit NULL stays NULL; a default applies only to a column the rows do
     not carry at all.
     """
-    have = set(rows.columns)
+    have = {f.name: f.dataType for f in rows.schema.fields}
     cols = []
     for c in spec.columns:
         if c.name in have:
-            cols.append(F.col(c.name).cast(c.dtype).alias(c.name))
+            value = F.col(c.name) if have[c.name] == c.dtype else assign(F.col(c.name), c.dtype, c.name)
+            cols.append(value.alias(c.name))
         elif fill_defaults and c.default is not None:
             cols.append(F.lit(c.default).cast(c.dtype).alias(c.name))
         else:

@@ -288,7 +288,8 @@ def invoice_batches(spark: SparkSession, as_of: _dt.date) -> list[tuple[str, Cal
         b.insert("invoice", rows.withColumn("gross_amt", gross_from_net("net_amt", "tax_pct").cast("int")))
 
     def double_then_promo(b: Batch) -> None:
-        b.update("invoice", {"gross_amt": F.col("gross_amt") * F.lit(2)})
+        # Doubled in bigint, so a value past the int range fails the assignment instead of wrapping.
+        b.update("invoice", {"gross_amt": F.col("gross_amt").cast("bigint") * F.lit(2)})
         promo = spark.range(1).select(
             stamp_literal(as_of, "date").alias("invoice_date"),
             F.lit("Zero Tax Promo").alias("description_txt"),

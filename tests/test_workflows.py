@@ -63,11 +63,17 @@ def test_invoice_maintenance_from_empty_and_rerun(spark, tmp_path):
     assert exported > 0
 
 
-def test_overflowing_batch_changes_nothing_and_next_batch_runs(spark, tmp_path):
+@pytest.mark.parametrize("ansi", ["true", "false"])
+def test_overflowing_batch_changes_nothing_and_next_batch_runs(spark, tmp_path, ansi):
     write_source(spark, tmp_path, INVOICE, [(1, None, "big", 1, 2_000_000_000, Decimal("0.20"))])
     store = workflows.open_store(spark, str(tmp_path), ["invoice"], "t_overflow")
-    failed = store.run("double", lambda b: b.update("invoice", {"gross_amt": F.col("gross_amt") * 2}))
-    assert not failed.committed and "ARITHMETIC_OVERFLOW" in failed.error
+    _delete, _add, double_then_promo = workflows.invoice_batches(spark, AS_OF)
+    spark.conf.set("spark.sql.ansi.enabled", ansi)
+    try:
+        failed = store.run(*double_then_promo)
+    finally:
+        spark.conf.unset("spark.sql.ansi.enabled")
+    assert not failed.committed and "does not fit column gross_amt" in failed.error
     assert invoice_rows(store) == [(1, "big", 1, 2_000_000_000, Decimal("0.20"))]
     ok = store.run("halve", lambda b: b.update("invoice", {"gross_amt": F.col("gross_amt") / 2}))
     assert ok.committed and invoice_rows(store)[0][3] == 1_000_000_000
