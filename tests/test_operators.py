@@ -286,3 +286,13 @@ def test_moving_sum_splits_a_hot_lead_value(spark):
     got = global_moving_sum(df, "v", ["o", "p"], "o", 2, "m", rows_per_bucket=100)
     want = _plain_moving_sum(df, 2)
     assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.select("o", "p", "v", "m").collect()))
+
+
+def test_validate_flags_values_that_do_not_fit_the_declared_type(spark):
+    raw = spark.createDataFrame(
+        [(1, None, "a", 5, 6, Decimal("0.20")), (2, None, "b", 3_000_000_000, 6, Decimal("0.20"))],
+        "invoice_key long, invoice_date date, description_txt string, net_amt long, gross_amt int, "
+        "tax_pct decimal(5,2)",
+    )
+    reasons = {r["invoice_key"]: r["reasons"] for r in validate(raw, INVOICE).collect()}
+    assert reasons == {1: [], 2: ["net_amt does not fit int"]}
