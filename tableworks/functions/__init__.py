@@ -8,6 +8,7 @@ from tableworks.functions.expressions import (
     plain_text,
     stamp_literal,
     strictly_after_day,
+    text_equals,
 )
 
 __all__ = [
@@ -18,4 +19,5 @@ __all__ = [
     "plain_text",
     "stamp_literal",
     "strictly_after_day",
+    "text_equals",
 ]

@@ -78,3 +78,19 @@ def plain_text(col: str | Column) -> Column:
     """The value as plain text (numbers in decimal, dates as yyyy-mm-dd); NULL prints ``null``."""
     c = F.col(col) if isinstance(col, str) else col
     return F.coalesce(c.cast("string"), F.lit("null"))
+
+
+# Collation that ignores letter case and trailing spaces.
+RELAXED_TEXT = "UTF8_LCASE_RTRIM"
+
+
+def text_equals(col: str | Column, value: str | Column, relaxed: bool = False) -> Column:
+    """Text equality: exact by default (case and spaces count, so Parquet can push it down).
+
+    With ``relaxed`` the comparison ignores case and trailing spaces, as a
+    case-insensitive database collation does; it is then not pushed into the
+    scan.
+    """
+    c = F.col(col) if isinstance(col, str) else col
+    v = F.lit(value) if isinstance(value, str) else value
+    return F.collate(c, RELAXED_TEXT) == v if relaxed else c == v

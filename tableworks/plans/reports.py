@@ -231,15 +231,17 @@ EMPLOYEE_DIRECTORY_SQL = "SELECT employee_id, first_name, last_name, title FROM
 # ---------------------------------------------------------------- employees_by_ship_country
 
 def employees_by_ship_country(spark: SparkSession, employees: DataFrame, orders: DataFrame,
-                              country: str = "France") -> DataFrame:
+                              country: str = "France", relaxed: bool = False) -> DataFrame:
     """Distinct employees with at least one order shipped to ``country``.
 
     The country is a bound parameter, never spliced into query text. A semi
-    join keeps each employee once however many orders match.
+    join keeps each employee once however many orders match. The match is
+    exact unless ``relaxed``, which ignores case and trailing spaces.
     """
+    shipped = "collate(o.ship_country, 'UTF8_LCASE_RTRIM')" if relaxed else "o.ship_country"
     return spark.sql(
         "SELECT e.employee_id, e.first_name, e.last_name FROM {employees} e "
-        "LEFT SEMI JOIN {orders} o ON o.employee_id = e.employee_id AND o.ship_country = :country",
+        f"LEFT SEMI JOIN {{orders}} o ON o.employee_id = e.employee_id AND {shipped} = :country",
         args={"country": country},
         employees=employees,
         orders=orders,

@@ -22,7 +22,7 @@ from tableworks.operators.changes import (
 )
 from tableworks.operators.integrity import duplicate_rows, key_violations, null_counts, orphans, validate
 from tableworks.operators.relational import global_moving_sum, not_in_split, rows_at_max
-from tableworks.plans.reports import employee_customer_volume
+from tableworks.plans.reports import employee_customer_volume, employees_by_ship_country
 from tableworks.sources.text import labelled_lines, template_lines
 from tableworks.spec import INVOICE, SALES_ORDERS
 
@@ -296,3 +296,32 @@ def test_validate_flags_values_that_do_not_fit_the_declared_type(spark):
     )
     reasons = {r["invoice_key"]: r["reasons"] for r in validate(raw, INVOICE).collect()}
     assert reasons == {1: [], 2: ["net_amt does not fit int"]}
+
+
+def test_text_comparison_is_exact_unless_relaxed(spark):
+    from tableworks.functions.expressions import text_equals
+
+    df = spark.createDataFrame([(1, "France"), (2, "FRANCE "), (3, "france"), (4, None)], "id long, c string")
+    assert ids(df.where(text_equals("c", "France"))) == [1]
+    assert ids(df.where(text_equals("c", "France", relaxed=True))) == [1, 2, 3]
+
+
+def test_relaxed_country_match_in_the_employee_report(spark):
+    employees = spark.createDataFrame([(1, "A", "B", None), (2, "C", "D", None)],
+                                      "employee_id long, first_name string, last_name string, title string")
+    orders = spark.createDataFrame([(10, 1, "FRANCE "), (11, 2, "Spain")],
+                                   "order_id long, employee_id long, ship_country string")
+    assert employees_by_ship_country(spark, employees, orders, "France").count() == 0
+    relaxed = employees_by_ship_country(spark, employees, orders, "France", relaxed=True)
+    assert [r["employee_id"] for r in relaxed.collect()] == [1]
+
+
+def test_archive_stamp_is_the_same_on_every_action(spark, tmp_path):
+    from tableworks.plans.workflows import archived_order_rows
+
+    orders = spark.createDataFrame([(1, "C", 1, dt.datetime(1996, 3, 1))],
+                                   "order_id long, customer_id string, employee_id long, order_date timestamp_ntz")
+    stamped = archived_order_rows(orders, 1996, dt.datetime(2024, 1, 2, 3, 4, 5))
+    first = stamped.collect()[0]["archive_date"]
+    second = stamped.collect()[0]["archive_date"]
+    assert first == second == dt.datetime(2024, 1, 2, 3, 4, 5)
