@@ -425,7 +425,7 @@ class TableStore:
         version = self.versions[name]
         if name in batch._replaced:
             batch.table(name).write.parquet(folder)
-            return _files_of(self.spark.read.parquet(folder))
+            return _files_of(self.spark.read.schema(version.spec.schema).parquet(folder))
         touched, changed = self._scan_changes(batch, name)
         per = counts.setdefault(name, {})
         for kind, n in changed:
@@ -439,7 +439,7 @@ class TableStore:
         else:
             base = self.table_with_files(name).where(F.lit(False))
         batch._replay(name, base).drop(_FILE).write.parquet(folder)
-        return kept + _files_of(self.spark.read.parquet(folder))
+        return kept + _files_of(self.spark.read.schema(version.spec.schema).parquet(folder))
 
     def run(self, name: str, steps: Callable[[Batch], object], export: bool = False) -> BatchOutcome:
         """Apply one batch all-or-nothing; a failure is returned, not raised."""
