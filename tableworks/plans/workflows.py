@@ -31,6 +31,24 @@ from tableworks.spec import (
 )
 
 
+# Values the maintenance runs write, as the original programs define them.
+TEST_ORDER_CITY = "Warsaw"  # purge_and_reload: city of the test orders it purges and adds
+TEST_ORDER_COUNT = 10  # purge_and_reload: orders added per run
+TEST_EMPLOYEE_FIRST_NAMES = ("John", "Jane")  # purge_and_reload: employees purged
+NEW_EMPLOYEES = (("John", "Doe"), ("Jane", "Smith"))  # purge_and_reload: first and last names added
+RENAMED_LAST_NAME = "Doe-Johnson"  # purge_and_reload: John Doe's new last name
+TAXED_INVOICE_TEXT = "Auto-generated invoice "  # invoice_maintenance: followed by i = 1, 2, 3
+TAXED_INVOICE_NET = 100  # invoice_maintenance: net amount is this times i
+TAXED_INVOICE_TAX = Decimal("0.20")  # invoice_maintenance: tax rate of the three invoices
+PROMO_INVOICE = ("Zero Tax Promo", 1000, 1000, Decimal("0.00"))  # invoice_maintenance: text, net, gross, tax
+NEW_LOAN_TITLE = "Book "  # loan_maintenance: followed by i = 0, 1, 2
+NEW_LOAN_FEE = Decimal("0.0000")  # loan_maintenance: fee of the new loans
+EVEN_STUDENT_CHARGE = Decimal("15.50")  # loan_maintenance: added to the fee of even student numbers
+NEW_DEVELOPER = (101, "Alice")  # assignment_lifecycle: id and name
+NEW_TASK = (5001, "Optimize Backend", "Pending")  # assignment_lifecycle: id, task, first status
+UPDATED_STATUS = "In Progress"  # assignment_lifecycle: status set and read back in batch 2
+
+
 def open_store(spark: SparkSession, source_dir: str, names: Sequence[str], job: str) -> TableStore:
     """A store over the stored tables ``names``, with its own fresh folder for new versions."""
     return TableStore.adopt(
@@ -204,32 +222,35 @@ UNION ALL SELECT 'sales_orders', CAST((SELECT COUNT(*) FROM k) AS BIGINT)
 
 # ---------------------------------------------------------------- purge_and_reload
 
-def purge_and_reload_batches(spark: SparkSession) -> list[tuple[str, Callable[[Batch], None]]]:
-    """The three batches: purge test rows; add and rename two employees; add ten orders."""
+def purge_and_reload_batches(spark: SparkSession, customer_id: str = "VALKO00000",
+                             employee_id: int = 1) -> list[tuple[str, Callable[[Batch], None]]]:
+    """The three batches: purge test rows; add and rename two employees; add ten orders
+    for ``customer_id`` handled by ``employee_id``."""
 
     def purge(b: Batch) -> None:
-        b.delete("sales_orders", F.col("ship_city") == F.lit("Warsaw"))
-        b.delete("employees", F.col("first_name").isin("John", "Jane"))
+        b.delete("sales_orders", F.col("ship_city") == F.lit(TEST_ORDER_CITY))
+        b.delete("employees", F.col("first_name").isin(*TEST_EMPLOYEE_FIRST_NAMES))
 
     def add_employees(b: Batch) -> None:
         people = literal_rows(
-            spark,
-            [("John", "Doe", None), ("Jane", "Smith", None)], "first_name string, last_name string, title string"
+            spark, [(first, last, None) for first, last in NEW_EMPLOYEES],
+            "first_name string, last_name string, title string",
         )
         b.insert("employees", people)
+        first, last = NEW_EMPLOYEES[0]
         b.update(
             "employees",
-            {"last_name": F.lit("Doe-Johnson")},
-            (F.col("first_name") == "John") & (F.col("last_name") == "Doe"),
+            {"last_name": F.lit(RENAMED_LAST_NAME)},
+            (F.col("first_name") == first) & (F.col("last_name") == last),
         )
 
     def add_orders(b: Batch) -> None:
-        orders = spark.range(10).select(
-            F.lit("VALKO00000").alias("customer_id"),
-            F.lit(1).cast("bigint").alias("employee_id"),
+        orders = spark.range(TEST_ORDER_COUNT).select(
+            F.lit(customer_id).alias("customer_id"),
+            F.lit(employee_id).cast("bigint").alias("employee_id"),
             F.lit(None).cast("timestamp_ntz").alias("order_date"),
             F.lit(None).cast("string").alias("ship_country"),
-            F.lit("Warsaw").alias("ship_city"),
+            F.lit(TEST_ORDER_CITY).alias("ship_city"),
             F.lit(0).alias("is_cancelled"),
         )
         b.insert("sales_orders", orders)
@@ -281,21 +302,22 @@ def invoice_batches(spark: SparkSession, as_of: _dt.date) -> list[tuple[str, Cal
         i = F.col("id")
         rows = spark.range(1, 4).select(
             stamp_literal(as_of, "date").alias("invoice_date"),
-            F.concat(F.lit("Auto-generated invoice "), i.cast("string")).alias("description_txt"),
-            (i * 100).cast("int").alias("net_amt"),
-            F.lit(Decimal("0.20")).cast(T.DecimalType(5, 2)).alias("tax_pct"),
+            F.concat(F.lit(TAXED_INVOICE_TEXT), i.cast("string")).alias("description_txt"),
+            (i * TAXED_INVOICE_NET).cast("int").alias("net_amt"),
+            F.lit(TAXED_INVOICE_TAX).cast(T.DecimalType(5, 2)).alias("tax_pct"),
         )
         b.insert("invoice", rows.withColumn("gross_amt", gross_from_net("net_amt", "tax_pct").cast("int")))
 
     def double_then_promo(b: Batch) -> None:
         # Doubled in bigint, so a value past the int range fails the assignment instead of wrapping.
         b.update("invoice", {"gross_amt": F.col("gross_amt").cast("bigint") * F.lit(2)})
+        text, net, gross, tax = PROMO_INVOICE
         promo = spark.range(1).select(
             stamp_literal(as_of, "date").alias("invoice_date"),
-            F.lit("Zero Tax Promo").alias("description_txt"),
-            F.lit(1000).alias("net_amt"),
-            F.lit(1000).alias("gross_amt"),
-            F.lit(Decimal("0.00")).cast(T.DecimalType(5, 2)).alias("tax_pct"),
+            F.lit(text).alias("description_txt"),
+            F.lit(net).alias("net_amt"),
+            F.lit(gross).alias("gross_amt"),
+            F.lit(tax).cast(T.DecimalType(5, 2)).alias("tax_pct"),
         )
         b.insert("invoice", promo)
 
@@ -319,10 +341,11 @@ def loan_batches(spark: SparkSession, as_of: _dt.date) -> list[tuple[str, Callab
     def add_loans(b: Batch) -> None:
         i = F.col("id")
         rows = spark.range(3).select(
+            # Student numbers of the new loans: i * 1000 + (i * 56 mod 43), giving 0, 1013, 2026.
             (i * 1000 + (i * 56) % 43).cast("int").alias("student_index"),
-            F.concat(F.lit("Book "), i.cast("string")).alias("book_title"),
+            F.concat(F.lit(NEW_LOAN_TITLE), i.cast("string")).alias("book_title"),
             stamp_literal(as_of, "date").alias("loan_date"),
-            F.lit(Decimal("0.0000")).cast(T.DecimalType(19, 4)).alias("overdue_fee"),
+            F.lit(NEW_LOAN_FEE).cast(T.DecimalType(19, 4)).alias("overdue_fee"),
         )
         b.insert("library_loan", rows)
 
@@ -330,7 +353,7 @@ def loan_batches(spark: SparkSession, as_of: _dt.date) -> list[tuple[str, Callab
         # % keeps the dividend's sign, so negative even numbers qualify too.
         b.update(
             "library_loan",
-            {"overdue_fee": F.col("overdue_fee") + F.lit(Decimal("15.50"))},
+            {"overdue_fee": F.col("overdue_fee") + F.lit(EVEN_STUDENT_CHARGE)},
             F.col("student_index") % 2 == 0,
         )
 
@@ -351,8 +374,9 @@ def run_loan_maintenance(spark: SparkSession, source_dir: str, as_of: _dt.date |
 
 # ---------------------------------------------------------------- assignment_lifecycle
 
-def assignment_lifecycle(store: TableStore, dev_id: int = 101, assignment_id: int = 5001,
-                         dev_name: str = "Alice", task: str = "Optimize Backend") -> tuple[DataFrame, list[BatchOutcome]]:
+def assignment_lifecycle(store: TableStore, dev_id: int = NEW_DEVELOPER[0], assignment_id: int = NEW_TASK[0],
+                         dev_name: str = NEW_DEVELOPER[1],
+                         task: str = NEW_TASK[1]) -> tuple[DataFrame, list[BatchOutcome]]:
     """Add a developer and task; update and read back the status inside a batch; delete both.
 
     Returns the rows read in batch 2 (written with the batch) and the three outcomes.
@@ -361,14 +385,14 @@ def assignment_lifecycle(store: TableStore, dev_id: int = 101, assignment_id: in
     read_back: dict[str, DataFrame] = {}
 
     def add(b: Batch) -> None:
-        task_row = literal_rows(spark, [(assignment_id, dev_id, task, "Pending")],
+        task_row = literal_rows(spark, [(assignment_id, dev_id, task, NEW_TASK[2])],
                                 "assignment_id bigint, dev_id bigint, task_name string, status string")
         b.insert("developers", literal_rows(spark, [(dev_id, dev_name)], "dev_id bigint, dev_name string"))
         b.insert("assignments", task_row)
         b.require_parents(task_row, ["dev_id"], "developers", ["dev_id"])
 
     def update_and_read(b: Batch) -> None:
-        b.update("assignments", {"status": F.lit("In Progress")}, F.col("assignment_id") == F.lit(assignment_id))
+        b.update("assignments", {"status": F.lit(UPDATED_STATUS)}, F.col("assignment_id") == F.lit(assignment_id))
         pending = b.table("assignments").where(F.col("dev_id") == F.lit(dev_id)).select("task_name", "status")
         read_back["rows"] = write_table(pending, f"{store.root}/read_back")
 
@@ -412,7 +436,7 @@ def apply_change_batches(store: TableStore, batches: Sequence[tuple[str, Callabl
 def script_batches(spark: SparkSession) -> list[tuple[str, Callable[[Batch], None]]]:
     """The order-maintenance script as batches: flag a customer's orders, discount a product,
     refresh stored order counts, purge a customer's orders, and remove the busiest employee
-    while orders still name them (rejected by the reference check)."""
+    while orders still name them (rejected by the foreign-key check)."""
 
     def flag(b: Batch) -> None:
         b.update("sales_orders", {"is_cancelled": F.lit(1)}, F.col("customer_id") == F.lit("VALKO00000"))
