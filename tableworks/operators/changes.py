@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -174,14 +175,35 @@ def delete_one_max(df: DataFrame, column: str, key: str) -> DataFrame:
     return df.join(F.broadcast(victim.select(key)), key, "left_anti")
 
 
+def with_row_identity(df: DataFrame) -> tuple[DataFrame, list[str]]:
+    """``df`` with columns that tell its rows apart, even identical ones.
+
+    For rows read from Parquet files this is the file and the row's place in
+    it (Spark's ``_metadata`` columns): the same on every evaluation, so a
+    recomputed task or a second branch of the plan sees the same ids. Other
+    inputs get ``monotonically_increasing_id``, which needs the input's
+    partitioning and row order to repeat.
+    """
+    try:
+        tagged = df.select(
+            "*",
+            F.col("_metadata.file_path").alias("_rid_file"),
+            F.col("_metadata.row_index").alias("_rid_row"),
+        )
+        return tagged, ["_rid_file", "_rid_row"]
+    except AnalysisException:
+        return df.withColumn("_rid", F.monotonically_increasing_id()), ["_rid"]
+
+
 def delete_first_n(df: DataFrame, n: int, where: Column, order: list[str]) -> DataFrame:
     """``DELETE TOP (n) FROM t WHERE p`` with the victims chosen first in ``order``.
 
     Exactly ``min(n, matches)`` rows go, even when rows repeat: rows are told
-    apart by a row id, the first ``n`` candidates are picked by a top-n and
-    their ids (at most ``n``) are broadcast into an anti join.
+    apart by :func:`with_row_identity`, the first ``n`` candidates are picked
+    by a top-n and their ids (at most ``n``) are broadcast into an anti join.
     """
-    tagged = df.withColumn("_del_id", F.monotonically_increasing_id())
-    victims = first_n(tagged.where(hit(where)), n, [F.col(c).asc_nulls_first() for c in order] + [F.col("_del_id")])
-    return tagged.join(F.broadcast(victims.select("_del_id")), "_del_id", "left_anti").drop("_del_id")
+    tagged, ids = with_row_identity(df)
+    ranked = [F.col(c).asc_nulls_first() for c in order] + [F.col(c) for c in ids]
+    victims = first_n(tagged.where(hit(where)), n, ranked)
+    return tagged.join(F.broadcast(victims.select(*ids)), ids, "left_anti").select(*df.columns)
 

@@ -325,3 +325,15 @@ def test_archive_stamp_is_the_same_on_every_action(spark, tmp_path):
     first = stamped.collect()[0]["archive_date"]
     second = stamped.collect()[0]["archive_date"]
     assert first == second == dt.datetime(2024, 1, 2, 3, 4, 5)
+
+
+def test_delete_first_n_on_a_stored_table_uses_file_row_ids(spark, tmp_path):
+    from tableworks.operators.changes import with_row_identity
+
+    path = str(tmp_path / "t")
+    spark.createDataFrame([(1, 3), (1, 3), (1, 3), (2, 9)], "id long, q int").repartition(2).write.parquet(path)
+    stored = spark.read.parquet(path)
+    _, ids = with_row_identity(stored)
+    assert ids == ["_rid_file", "_rid_row"]
+    out = delete_first_n(stored, 2, F.col("q") < 5, ["id", "q"])
+    assert sorted(map(tuple, out.collect())) == [(1, 3), (2, 9)]
