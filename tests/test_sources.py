@@ -94,3 +94,17 @@ def test_ranked_reports_come_sorted(spark, job, column):
     out = getattr(reports, f"run_{job}")(spark, data_dir("sf0.01"))
     values = [r[column] for r in out.collect()]
     assert values and values == sorted(values, reverse=True)
+
+
+def test_balanced_ranges_read_every_row_once_and_evenly(spark):
+    from tableworks.sources.jdbc import read_balanced_ranges
+
+    # Keys in two blocks with a wide gap: equal-width ranges would put almost everything in one.
+    rows = [(k, f"r{k}") for k in range(1, 2001)] + [(9_000_000_000 + k, "far") for k in range(5)] + [(None, "n")]
+    df = spark.createDataFrame(rows, "k bigint, v string")
+    url = fresh_database()
+    append_rows(df, url, "GAPPY", DERBY)
+    back = read_balanced_ranges(spark, url, "GAPPY", "k", 4, DERBY)
+    assert back.exceptAll(df).count() == 0 and df.exceptAll(back).count() == 0
+    sizes = back.rdd.glom().map(len).collect()
+    assert len(sizes) == 4 and max(sizes) < 800
