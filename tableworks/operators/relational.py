@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import math
 
+from pyspark.errors import AnalysisException
 from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -105,8 +106,8 @@ def _sub_buckets(bucketed: DataFrame, keys: list[str], n: int, buckets: int, max
     holding a third of all lines) lands in one. A stratified sample of their
     keys (at most ``_SAMPLE_PER_CUT`` rows per new sub-bucket) gives sorted
     cut points on the full sort key, and a binary search over them numbers
-    the sub-buckets. Other buckets get sub-bucket 0. Only a run of rows equal
-    on every sort column cannot be split.
+    the sub-buckets. Other buckets get sub-bucket 0. ``keys`` ends with a
+    stable row identity for file input, so even copies of one row split.
     """
     share = n / buckets
     sizes = {r[0]: r[1] for r in bucketed.groupBy("_mv_b1").count().collect()}
@@ -133,25 +134,47 @@ def _sub_buckets(bucketed: DataFrame, keys: list[str], n: int, buckets: int, max
     return expr
 
 
-def _bucketed(df: DataFrame, order: list[str], lead: str, rows_per_bucket: int,
-              max_buckets: int) -> DataFrame | None:
-    """``df`` with its bucket ``_mv_b``; ``None`` when ``df`` is empty.
+def _stable_tiebreak(df: DataFrame) -> tuple[DataFrame, list[str]]:
+    """Add a row identity that is the same on every evaluation, when the rows come from files.
+
+    The hash of the file path and the row's index in the file tell even
+    identical rows apart, in 16 bytes. Other inputs get none: a generated id
+    could differ between the two branches of the plan.
+    """
+    try:
+        tagged = df.select(
+            "*",
+            F.xxhash64(F.col("_metadata.file_path")).alias("_mv_f"),
+            F.col("_metadata.row_index").alias("_mv_r"),
+        )
+        return tagged, ["_mv_f", "_mv_r"]
+    except AnalysisException:
+        return df, []
+
 
-    The bucket is a function of the sort columns alone, so every evaluation
-    of the plan (the window branch and the carry branch read the input
-    separately) puts a row in the same bucket. Rows equal on all sort
-    columns therefore always share a bucket.
+def _bucketed(df: DataFrame, order: list[str], lead: str, rows_per_bucket: int,
+              max_buckets: int) -> tuple[DataFrame, list[str]] | None:
+    """``df`` with its bucket ``_mv_b`` and the full sort key; ``None`` when ``df`` is empty.
+
+    The bucket is a function of the sort key alone -- the sort columns, then
+    the stable row identity of :func:`_stable_tiebreak` when there is one --
+    so every evaluation of the plan (the window branch and the carry branch
+    read the input separately) puts a row in the same bucket. With file
+    input even a run of identical rows can be split; otherwise rows equal on
+    all sort columns share a bucket.
     """
     sized = _bucket_splits(df, lead, rows_per_bucket, max_buckets)
     if sized is None:
         return None
     splits, n, buckets = sized
+    tagged, ties = _stable_tiebreak(df)
+    keys = [*order, *ties]
     bucketizer = Bucketizer(splits=splits, inputCol=lead, outputCol="_mv_bd", handleInvalid="keep")
-    first = bucketizer.transform(df).withColumn(
+    first = bucketizer.transform(tagged).withColumn(
         "_mv_b1", F.coalesce(F.col("_mv_bd").cast("int"), F.lit(-1))
     ).drop("_mv_bd")
-    sub = _sub_buckets(first, order, n, buckets, max(1, max_buckets // max(1, buckets)))
-    return first.withColumn("_mv_b", F.col("_mv_b1").cast("long") * _SUB + sub).drop("_mv_b1")
+    sub = _sub_buckets(first, keys, n, buckets, max(1, max_buckets // max(1, buckets)))
+    return first.withColumn("_mv_b", F.col("_mv_b1").cast("long") * _SUB + sub).drop("_mv_b1"), keys
 
 
 def global_moving_sum(
@@ -185,16 +208,18 @@ def global_moving_sum(
     however large the input is. A bucket holding over twice its share of
     rows (a hot ``lead`` value) is split further on the full sort key, see
     :func:`_sub_buckets`. Rows that tie on every ``order`` column must be
-    interchangeable (equal ``value``), as SQL leaves their order open; they
-    always share a bucket.
+    interchangeable (equal ``value``), as SQL leaves their order open; read
+    from files they are ordered by file and position, otherwise they share
+    a bucket.
     """
     k = preceding
-    bucketed = _bucketed(df, order, lead, rows_per_bucket, max_buckets)
-    if bucketed is None:
+    prepared = _bucketed(df, order, lead, rows_per_bucket, max_buckets)
+    if prepared is None:
         asc = [F.col(c).asc_nulls_first() for c in order]
         return df.withColumn(output, F.sum(value).over(Window.orderBy(*asc).rowsBetween(-k, 0)))
-    asc = [F.col(c).asc_nulls_first() for c in order]
-    desc = [F.col(c).desc_nulls_last() for c in order]
+    bucketed, keys = prepared
+    asc = [F.col(c).asc_nulls_first() for c in keys]
+    desc = [F.col(c).desc_nulls_last() for c in keys]
     w = Window.partitionBy("_mv_b").orderBy(*asc)
     win = bucketed.withColumn("_mv_rn", F.row_number().over(w)).withColumn(
         "_mv_sum", F.sum(value).over(w.rowsBetween(-k, 0))
@@ -231,7 +256,7 @@ def global_moving_sum(
 def moving_sum_buckets(df: DataFrame, order: list[str], lead: str, rows_per_bucket: int = 1_000_000,
                        max_buckets: int = 100_000) -> DataFrame:
     """Rows of ``df`` with the bucket :func:`global_moving_sum` gives them (``_mv_b``), for inspection."""
-    bucketed = _bucketed(df, order, lead, rows_per_bucket, max_buckets)
-    if bucketed is None:
+    prepared = _bucketed(df, order, lead, rows_per_bucket, max_buckets)
+    if prepared is None:
         return df.withColumn("_mv_b", F.lit(0).cast("long"))
-    return bucketed
+    return prepared[0].select(*df.columns, "_mv_b")

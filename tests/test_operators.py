@@ -337,3 +337,18 @@ def test_delete_first_n_on_a_stored_table_uses_file_row_ids(spark, tmp_path):
     assert ids == ["_rid_file", "_rid_row"]
     out = delete_first_n(stored, 2, F.col("q") < 5, ["id", "q"])
     assert sorted(map(tuple, out.collect())) == [(1, 3), (2, 9)]
+
+
+def test_moving_sum_splits_a_run_of_identical_stored_rows(spark, tmp_path):
+    from tableworks.operators.relational import moving_sum_buckets
+
+    path = str(tmp_path / "copies")
+    rows = [(7, 1, 5)] * 600 + [(o, 0, o % 9) for o in range(8, 308)]  # one line copied 600 times
+    spark.createDataFrame(rows, "o long, p long, v long").repartition(3).write.parquet(path)
+    stored = spark.read.parquet(path)
+    buckets = moving_sum_buckets(stored, ["o", "p"], "o", rows_per_bucket=100)
+    hot = buckets.where(F.col("o") == 7).groupBy("_mv_b").count().collect()
+    assert len(hot) > 3 and max(r["count"] for r in hot) < 300
+    got = global_moving_sum(stored, "v", ["o", "p"], "o", 2, "m", rows_per_bucket=100)
+    want = _plain_moving_sum(stored, 2)
+    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.select("o", "p", "v", "m").collect()))
