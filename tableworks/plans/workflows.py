@@ -96,17 +96,19 @@ def run_archive_year(spark: SparkSession, source_dir: str, year: int = 1996, as_
     """Copy the year's orders, stamped ``as_of``, into the order archive, and their lines
     into a newly created line archive.
 
-    The order archive is appended to (a second run adds the orders again);
-    creating the line archive fails if it already exists. Sources are only
-    read.
+    The order archive is appended to, so a second run adds the orders again;
+    creating the line archive then fails because it already exists. Sources
+    are only read.
     """
     as_of = as_of or run_timestamp()
     archive_dir = archive_dir or new_run_dir(spark, "archive_year")
     orders, lines = read_tables(spark, source_dir, "sales_orders", "order_details")
     archived_orders_path = f"{archive_dir}/{ARCHIVED_ORDERS.name}"
     archived_lines_path = f"{archive_dir}/{ARCHIVED_ORDER_DETAILS.name}"
-    archived_line_rows(lines, orders, year).write.mode("errorifexists").parquet(archived_lines_path)
+    # Orders first, as the original statements run: a second run appends them again and only
+    # then fails, because the line archive already exists.
     archived_order_rows(orders, year, as_of).write.mode("append").parquet(archived_orders_path)
+    archived_line_rows(lines, orders, year).write.mode("errorifexists").parquet(archived_lines_path)
     return _tagged(spark.read.parquet(archived_orders_path), spark.read.parquet(archived_lines_path))
 
 

@@ -239,6 +239,7 @@ def test_archive_year_appends_and_refuses_second_line_archive(spark, tmp_path):
     assert out.where(F.col("archive_date") != F.lit(as_of)).where(F.col("table_name") == "archived_orders").count() == 0
     with pytest.raises(Exception):
         workflows.run_archive_year(spark, folder, 1996, as_of, archive_dir=str(tmp_path / "a"))
+    assert spark.read.parquet(str(tmp_path / "a" / "archived_orders")).count() == 2 * n_orders
 
 
 def test_incremental_archive_survives_stops(spark, tmp_path):
