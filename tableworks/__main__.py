@@ -1,7 +1,6 @@
 """Run one job from the command line.
 
     python -m tableworks employee_customer_volume /data/orders
-    spark-submit tableworks/__main__.py employee_customer_volume /data/orders
     python -m tableworks --list
 
 The job reads its tables from the source folder, writes its output under the
