@@ -15,7 +15,7 @@ import datetime as _dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tableworks.functions.expressions import in_calendar_period, stamp_literal
+from tableworks.functions.expressions import stamp_literal
 from tableworks.session import new_run_dir, run_timestamp
 from tableworks.sources.literal import literal_rows
 from tableworks.sources.parquet import read_tables
@@ -28,10 +28,23 @@ def _done(spark: SparkSession, progress_path: str) -> set[str]:
         recorded = spark.read.parquet(progress_path)
     except Exception:  # no progress table yet: nothing recorded
         return set()
-    # At most one row per increment: twelve for a year.
+    # At most one row per increment: 12 or 366 for a year.
     return {r[INCREMENT] for r in recorded.select(INCREMENT).distinct().collect()}
 
 
+def _increments(year: int, grain: str) -> list[tuple[str, _dt.date, _dt.date]]:
+    """``(label, first day, day after)`` for each month or day of ``year``."""
+    if grain == "month":
+        bounds = [_dt.date(year, m, 1) for m in range(1, 13)] + [_dt.date(year + 1, 1, 1)]
+        return [(f"{a:%Y-%m}", a, b) for a, b in zip(bounds, bounds[1:])]
+    if grain == "day":
+        first = _dt.date(year, 1, 1)
+        days = (_dt.date(year + 1, 1, 1) - first).days
+        return [(f"{first + _dt.timedelta(d):%Y-%m-%d}", first + _dt.timedelta(d), first + _dt.timedelta(d + 1))
+                for d in range(days)]
+    raise ValueError(f"grain must be 'month' or 'day', not {grain!r}")
+
+
 def archive_in_increments(
     spark: SparkSession,
     orders: DataFrame,
@@ -39,25 +52,27 @@ def archive_in_increments(
     year: int = 1996,
     as_of: _dt.datetime | None = None,
     stop_after: int | None = None,
+    grain: str = "month",
 ) -> DataFrame:
-    """Archive the year's orders month by month under ``archive_dir``; return the archive.
+    """Archive the year's orders one ``grain`` (month or day) at a time under ``archive_dir``.
 
-    ``stop_after`` ends the run after that many new increments, as a stop
-    would; calling again with the same ``archive_dir`` resumes. Rows carry
-    the timestamp of the run that archived them.
+    Returns the archive. ``stop_after`` ends the run after that many new
+    increments, as a stop would; calling again with the same ``archive_dir``
+    (and grain) resumes. Rows carry the timestamp of the run that archived
+    them.
     """
     as_of = as_of or run_timestamp()
     archive_path = f"{archive_dir}/archived_orders"
     progress_path = f"{archive_dir}/progress"
     done = _done(spark, progress_path)
     written = 0
-    for month in range(1, 13):
-        label = f"{year:04d}-{month:02d}"
+    for label, start, end in _increments(year, grain):
         if label in done:
             continue
         if stop_after is not None and written >= stop_after:
             break
-        rows = orders.where(in_calendar_period("order_date", year, month)).select(
+        in_increment = (F.col("order_date") >= stamp_literal(start)) & (F.col("order_date") < stamp_literal(end))
+        rows = orders.where(in_increment).select(
             "order_id", "customer_id", "employee_id",
             stamp_literal(as_of).alias("archive_date"), F.lit(label).alias(INCREMENT),
         )

@@ -328,3 +328,23 @@ def test_long_file_lists_live_in_their_own_table(spark, tmp_path, monkeypatch):
     reopened = TableStore.open(spark, store.root)
     assert set(reopened.versions["invoice"].files) == set(store.versions["invoice"].files)
     assert reopened.table("invoice").count() == 11
+
+
+def test_daily_increments_cover_the_year_without_overlap():
+    days = incremental._increments(1996, "day")
+    assert len(days) == 366 and days[0][1] == dt.date(1996, 1, 1) and days[-1][2] == dt.date(1997, 1, 1)
+    assert all(a[2] == b[1] for a, b in zip(days, days[1:]))
+    months = incremental._increments(1997, "month")
+    assert [m[0] for m in months][:2] == ["1997-01", "1997-02"] and months[-1][2] == dt.date(1998, 1, 1)
+    with pytest.raises(ValueError):
+        incremental._increments(1997, "week")
+
+
+def test_command_line_lists_and_runs_jobs(spark, capsys):
+    from tableworks.__main__ import JOBS, main
+
+    assert "employee_customer_volume" in JOBS and "moving_sales" in JOBS
+    assert main(["--list"]) == 0
+    assert "monthly_orders" in capsys.readouterr().out
+    assert main(["monthly_orders", data_dir("sf0.001"), "--show", "2"]) == 0
+    assert "short_id" in capsys.readouterr().out
