@@ -296,8 +296,16 @@ def test_delete_rewrites_only_the_touched_file(spark, tmp_path):
         k for k in range(1, 41) if k != 7]
     untouched = store.run("none", lambda b: b.delete("invoice", F.col("invoice_key") == 999))
     assert untouched.committed and set(store.versions["invoice"].files) == after
+    rewritten = next(iter(after - before))
+    assert " " in rewritten  # the new file lives under the store folder, whose name has a space
+    neighbour = store.table("invoice").where(F.col("_metadata.file_path").isNotNull())
+    same_file = [r["invoice_key"] for r in neighbour.select("invoice_key", F.col("_metadata.file_path").alias("f"))
+                 .collect() if r["f"].replace("%20", " ").endswith(rewritten.split("/")[-1])]
+    again = store.run("two", lambda b: b.delete("invoice", F.col("invoice_key") == same_file[0]))
+    assert again.committed and again.counts["invoice"]["deleted"] == 1
+    assert rewritten not in store.versions["invoice"].files and len(store.versions["invoice"].files) == 4
     reopened = TableStore.open(spark, store.root)
-    assert reopened.table("invoice").count() == 39
+    assert reopened.table("invoice").count() == 38
 
 
 def test_batch_discount_and_refresh_match_the_single_jobs(spark):
