@@ -41,6 +41,14 @@ def test_key_range_read_returns_every_row_once(spark, partitions):
     assert back.exceptAll(orders).count() == 0 and orders.exceptAll(back).count() == 0
 
 
+def test_append_with_few_connections_keeps_every_row(spark):
+    orders = read_declared(spark, data_dir("sf0.001"), SALES_ORDERS).repartition(6)
+    url = fresh_database()
+    append_rows(orders, url, "CAPPED", DERBY, max_connections=2)
+    back = read_key_ranges(spark, url, "CAPPED", "order_id", 3, {**DERBY, "preferTimestampNTZ": "true"})
+    assert back.exceptAll(orders).count() == 0 and orders.exceptAll(back).count() == 0
+
+
 def test_key_range_read_of_empty_table(spark):
     url = fresh_database()
     append_rows(literal_rows(spark, [], "order_id bigint, v string"), url, "EMPTY", DERBY)
