@@ -59,7 +59,7 @@ def test_failed_append_is_reported(spark):
     url = fresh_database()
     append_rows(literal_rows(spark, [(1,)], "k bigint"), url, "T", DERBY)
     wrong = literal_rows(spark, [(2, "extra")], "k bigint, other string")
-    with pytest.raises(DatabaseWriteFailed, match="append to T failed"):
+    with pytest.raises(DatabaseWriteFailed, match="append to T failed; 0 rows"):
         append_rows(wrong, url, "T", DERBY)
 
 
