@@ -46,6 +46,7 @@ from tableworks.spec import TableSpec, spec_from_json, spec_to_json
 
 _FILE = "_tw_file"  # source file of a stored row; NULL for rows the batch adds
 INLINE_FILES = 1000  # longer file lists are kept in a table of their own, not in the manifest line
+_ROW = "_tw_row"  # index of a stored row in its file; NULL for rows the batch adds
 _HIT = "_tw_hit"  # whether a change touches the row
 
 
@@ -115,7 +116,7 @@ class Batch:
             return state
         if name not in self._steps:
             return self._store.table(name)
-        return self._replay(name, self._store.table_with_files(name)).drop(_FILE)
+        return self._replay(name, self._store.table_with_files(name)).drop(_FILE, _ROW)
 
     def spec(self, name: str) -> TableSpec:
         return self._specs[name]
@@ -228,6 +229,28 @@ class Batch:
 
         self._record(name, _Step("updated", mark=mark, finish=finish))
 
+    def delete_first_n(self, name: str, n: int, where: Column, order: list[str]) -> None:
+        """``DELETE TOP (n) FROM name WHERE where``: the first ``n`` matches in ``order`` go.
+
+        Rows are told apart by their file and index in it, so repeated rows
+        count one by one and exactly ``min(n, matches)`` rows go; the victims
+        (at most ``n`` ids) are broadcast into the marking join, and only the
+        files holding them are rewritten. The table must not have other
+        changes earlier in the same batch.
+        """
+        if name in self._steps or name in self._replaced:
+            raise ValueError(f"delete_first_n on {name} must come before its other changes in the batch")
+        stored = self._store.table_with_files(name)
+        ranked = [F.col(c).asc_nulls_first() for c in order] + [F.col(_FILE), F.col(_ROW)]
+        victims = first_n(stored.where(changes.hit(where)), n, ranked).select(_FILE, _ROW)
+        marked_ids = victims.withColumn(_HIT, F.lit(True))
+
+        def mark(df: DataFrame) -> DataFrame:
+            joined = df.join(F.broadcast(marked_ids), [_FILE, _ROW], "left")
+            return joined.select(*df.columns, F.coalesce(F.col(_HIT), F.lit(False)).alias(_HIT))
+
+        self._record(name, _Step("deleted", mark=mark, finish=lambda m: m.where(~F.col(_HIT)).drop(_HIT)))
+
     def delete_one_max(self, name: str, column: str, key: str) -> None:
         """Delete one row with the largest non-null ``column``, the lowest ``key`` among ties."""
         current = self.table(name)
@@ -280,7 +303,7 @@ def _apply(step: _Step, state: DataFrame) -> DataFrame:
     if step.kind == "inserted":
         rows = step.rows
         if _FILE in state.columns:
-            rows = rows.withColumn(_FILE, F.lit(None).cast("string"))
+            rows = rows.withColumn(_FILE, F.lit(None).cast("string")).withColumn(_ROW, F.lit(None).cast("long"))
         return state.unionByName(rows)
     return step.finish(step.mark(state))
 
@@ -381,9 +404,13 @@ class TableStore:
         return self._read(name, self.versions[name].files)
 
     def table_with_files(self, name: str, files: tuple[str, ...] | None = None) -> DataFrame:
-        """The table's rows with the file each one is stored in."""
+        """The table's rows with the file each one is stored in and its index there."""
         df = self._read(name, files if files is not None else self.versions[name].files)
-        return df.select(*df.columns, F.col("_metadata.file_path").alias(_FILE))
+        return df.select(
+            *df.columns,
+            F.col("_metadata.file_path").alias(_FILE),
+            F.col("_metadata.row_index").alias(_ROW),
+        )
 
     def tables(self) -> dict[str, DataFrame]:
         return {n: self.table(n) for n in self.versions}
@@ -438,7 +465,7 @@ class TableStore:
             base = self.table_with_files(name, tuple(sorted(touched)))
         else:
             base = self.table_with_files(name).where(F.lit(False))
-        batch._replay(name, base).drop(_FILE).write.parquet(folder)
+        batch._replay(name, base).drop(_FILE, _ROW).write.parquet(folder)
         return kept + _files_of(self.spark.read.schema(version.spec.schema).parquet(folder))
 
     def run(self, name: str, steps: Callable[[Batch], object], export: bool = False) -> BatchOutcome:

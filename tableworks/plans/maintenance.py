@@ -17,11 +17,12 @@ from pyspark.sql import functions as F
 from tableworks.functions.expressions import stamp_literal, strictly_after_day
 from tableworks.operators.changes import delete_first_n, insert, update, update_from
 from tableworks.operators.relational import not_in_split
+from tableworks.plans.batches import TableStore
 from tableworks.plans.output import save_result
 from tableworks.session import new_run_dir, run_timestamp
 from tableworks.sources.literal import literal_rows
-from tableworks.sources.parquet import read_tables, write_table
-from tableworks.spec import CUSTOMERS, INVOICE, SALES_ORDERS, ColumnSpec, TableSpec, spec_to_json
+from tableworks.sources.parquet import read_tables, table_path, write_table
+from tableworks.spec import CUSTOMERS, INVOICE, ORDER_DETAILS, SALES_ORDERS, ColumnSpec, TableSpec, spec_to_json
 
 
 # ---------------------------------------------------------------- refresh_customer_order_counts
@@ -152,13 +153,24 @@ def delete_small_lines_top_n(lines: DataFrame, n: int = 5, limit: int = 5) -> Da
 
 
 def run_delete_small_lines_top_n(spark: SparkSession, source_dir: str, n: int = 5, limit: int = 5) -> DataFrame:
-    """Write the remaining lines and a one-row report of how many were deleted."""
-    (lines,) = read_tables(spark, source_dir, "order_details")
-    run = new_run_dir(spark, "delete_small_lines_top_n")
-    remaining = write_table(delete_small_lines_top_n(lines, n, limit), f"{run}/order_details")
-    deleted = lines.count() - remaining.count()
-    write_table(literal_rows(spark, [(deleted,)], "deleted bigint"), f"{run}/report")
-    return remaining
+    """Delete the lines as one batch and write a one-row report of how many went.
+
+    The batch rewrites only the files holding the deleted lines; the other
+    files of the table stay as they are in the new version.
+    """
+    store = TableStore.adopt(
+        spark, new_run_dir(spark, "delete_small_lines_top_n"),
+        {"order_details": (table_path(source_dir, "order_details"), ORDER_DETAILS)},
+    )
+    outcome = store.run(
+        "delete_small_lines",
+        lambda b: b.delete_first_n("order_details", n, F.col("quantity") < F.lit(limit), LINE_ORDER),
+    )
+    if not outcome.committed:
+        raise RuntimeError(f"delete_small_lines_top_n failed: {outcome.error}")
+    deleted = outcome.counts.get("order_details", {}).get("deleted", 0)
+    write_table(literal_rows(spark, [(deleted,)], "deleted bigint"), f"{store.root}/report")
+    return store.table("order_details")
 
 
 DELETE_SMALL_LINES_TOP_N_SQL = """

@@ -356,3 +356,19 @@ def test_command_line_lists_and_runs_jobs(spark, capsys):
     assert "monthly_orders" in capsys.readouterr().out
     assert main(["monthly_orders", data_dir("sf0.001"), "--show", "2"]) == 0
     assert "short_id" in capsys.readouterr().out
+
+
+def test_batch_top_n_delete_counts_repeats_and_keeps_untouched_files(spark, tmp_path):
+    source = tmp_path / "src"
+    rows = [(1, 1, Decimal("1.0000"), 3)] * 3 + [(k, 2, Decimal("2.0000"), 9) for k in range(2, 40)]
+    spark.createDataFrame(rows, ORDER_DETAILS.schema).repartition(4, "order_id").write.parquet(
+        table_path(str(source), "order_details"))
+    store = TableStore.adopt(spark, str(tmp_path / "store"),
+                             {"order_details": (table_path(str(source), "order_details"), ORDER_DETAILS)})
+    before = set(store.versions["order_details"].files)
+    outcome = store.run("top", lambda b: b.delete_first_n(
+        "order_details", 2, F.col("quantity") < 5, ["order_id", "product_id", "unit_price", "quantity"]))
+    assert outcome.committed and outcome.counts["order_details"]["deleted"] == 2
+    left = store.table("order_details")
+    assert left.count() == len(rows) - 2 and left.where(F.col("quantity") == 3).count() == 1
+    assert len(before & set(store.versions["order_details"].files)) == 3
