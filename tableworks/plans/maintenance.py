@@ -9,6 +9,7 @@ SQL where the result is fixed by the input alone.
 from __future__ import annotations
 
 import datetime as _dt
+from collections.abc import Callable
 from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,12 +18,35 @@ from pyspark.sql import functions as F
 from tableworks.functions.expressions import stamp_literal, strictly_after_day
 from tableworks.operators.changes import delete_first_n, insert, update, update_from
 from tableworks.operators.relational import not_in_split
-from tableworks.plans.batches import TableStore
+from tableworks.plans.batches import Batch, TableStore
 from tableworks.plans.output import save_result
 from tableworks.session import new_run_dir, run_timestamp
 from tableworks.sources.literal import literal_rows
 from tableworks.sources.parquet import read_tables, table_path, write_table
-from tableworks.spec import CUSTOMERS, INVOICE, ORDER_DETAILS, SALES_ORDERS, ColumnSpec, TableSpec, spec_to_json
+from tableworks.spec import (
+    ALL_TABLES,
+    CUSTOMERS,
+    INVOICE,
+    ORDER_DETAILS,
+    SALES_ORDERS,
+    ColumnSpec,
+    TableSpec,
+    spec_to_json,
+)
+
+
+def apply_single_change(spark: SparkSession, source_dir: str, table: str, job: str,
+                        steps: Callable[[Batch], object]) -> DataFrame:
+    """Apply one change to a stored table as a batch and return the table's next state.
+
+    The new version keeps every file the change does not touch, so a small
+    change writes little; a failed change raises and leaves nothing visible.
+    """
+    store = TableStore.adopt(spark, new_run_dir(spark, job), {table: (table_path(source_dir, table), ALL_TABLES[table])})
+    outcome = store.run(job, steps)
+    if not outcome.committed:
+        raise RuntimeError(f"{job} failed: {outcome.error}")
+    return store.table(table)
 
 
 # ---------------------------------------------------------------- refresh_customer_order_counts
@@ -43,8 +67,17 @@ def refresh_customer_order_counts(customers: DataFrame, orders: DataFrame) -> Da
 
 
 def run_refresh_customer_order_counts(spark: SparkSession, source_dir: str) -> DataFrame:
-    customers, orders = read_tables(spark, source_dir, "customers", "sales_orders")
-    return save_result(spark, "refresh_customer_order_counts", refresh_customer_order_counts(customers, orders))
+    """Refresh the stored counts; only files holding a changed customer are rewritten."""
+    (orders,) = read_tables(spark, source_dir, "sales_orders")
+    counts = (
+        orders.where(F.col("customer_id").isNotNull())
+        .groupBy("customer_id")
+        .agg(F.count(F.lit(1)).alias("n"))
+    )
+    return apply_single_change(
+        spark, source_dir, "customers", "refresh_customer_order_counts",
+        lambda b: b.update_from("customers", counts, ["customer_id"], {"total_order_count": "n"}),
+    )
 
 
 REFRESH_CUSTOMER_ORDER_COUNTS_SQL = """
@@ -65,8 +98,11 @@ def flag_cancelled_orders(orders: DataFrame, customer_id: str = "VALKO00000") ->
 
 
 def run_flag_cancelled_orders(spark: SparkSession, source_dir: str, customer_id: str = "VALKO00000") -> DataFrame:
-    (orders,) = read_tables(spark, source_dir, "sales_orders")
-    return save_result(spark, "flag_cancelled_orders", flag_cancelled_orders(orders, customer_id))
+    """Flag the customer's orders; only files holding one of them are rewritten."""
+    return apply_single_change(
+        spark, source_dir, "sales_orders", "flag_cancelled_orders",
+        lambda b: b.update("sales_orders", {"is_cancelled": F.lit(1)}, F.col("customer_id") == F.lit(customer_id)),
+    )
 
 
 FLAG_CANCELLED_ORDERS_SQL = """
@@ -107,9 +143,25 @@ def discount_product_lines(
     return lines.where(~is_product).unionByName(changed)
 
 
-def run_discount_product_lines(spark: SparkSession, source_dir: str) -> DataFrame:
-    lines, products, orders = read_tables(spark, source_dir, "order_details", "products", "sales_orders")
-    return save_result(spark, "discount_product_lines", discount_product_lines(lines, products, orders))
+def run_discount_product_lines(spark: SparkSession, source_dir: str,
+                               product_name: str = "Kelpie Roe Reserve",
+                               after: _dt.date = _dt.date(1997, 5, 15),
+                               factor: Decimal = Decimal("0.8")) -> DataFrame:
+    """Discount the product's lines; only files holding one of them are rewritten.
+
+    Several products with the name fail the job, and nothing is committed.
+    """
+    products, orders = read_tables(spark, source_dir, "products", "sales_orders")
+    pid = products.where(F.col("product_name") == F.lit(product_name)).select("product_id").scalar()
+    later = orders.where(strictly_after_day("order_date", after)).select("order_id")
+    return apply_single_change(
+        spark, source_dir, "order_details", "discount_product_lines",
+        lambda b: b.update_matching(
+            "order_details",
+            {"quantity": F.round(F.col("quantity") * F.lit(factor), 0)},
+            later, ["order_id"], where=F.col("product_id") == pid,
+        ),
+    )
 
 
 DISCOUNT_PRODUCT_LINES_SQL = """
@@ -262,7 +314,14 @@ def insert_order_now(orders: DataFrame, as_of: _dt.datetime, customer_id: str =
     return insert(orders, row, SALES_ORDERS, last_key=last)
 
 
-def run_insert_order_now(spark: SparkSession, source_dir: str, as_of: _dt.datetime | None = None) -> DataFrame:
-    (orders,) = read_tables(spark, source_dir, "sales_orders")
-    return save_result(spark, "insert_order_now", insert_order_now(orders, as_of or run_timestamp()))
-
+def run_insert_order_now(spark: SparkSession, source_dir: str, as_of: _dt.datetime | None = None,
+                         customer_id: str = "VALKO00000", employee_id: int = 4,
+                         ship_country: str = "Poland") -> DataFrame:
+    """Insert the order as a batch: the new version adds one small file to the table's files."""
+    stamp = as_of or run_timestamp()
+    row = literal_rows(
+        spark, [(customer_id, employee_id, stamp, ship_country)],
+        "customer_id string, employee_id bigint, order_date timestamp_ntz, ship_country string",
+    )
+    return apply_single_change(spark, source_dir, "sales_orders", "insert_order_now",
+                               lambda b: b.insert("sales_orders", row))
