@@ -12,6 +12,7 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 
 from pyspark.errors import AnalysisException
 from pyspark.ml.feature import Bucketizer
@@ -21,6 +22,28 @@ from pyspark.sql import functions as F
 from tableworks.functions.expressions import all_null_or_sum
 
 
+def not_in_marker(keys: DataFrame, key_column: str) -> Callable[[DataFrame, str], tuple[DataFrame, Column]]:
+    """A function marking rows of a DataFrame by ``column NOT IN (SELECT key_column FROM keys)``.
+
+    Given ``(df, column)`` it returns ``df`` joined to the subquery's distinct
+    keys and the predicate, TRUE exactly where SQL's NOT IN is TRUE.
+    """
+    k = F.col(key_column)
+    stats = keys.agg(F.struct(F.count(F.lit(1)).alias("n"), F.count_if(k.isNull()).alias("nulls"))).scalar()
+    n_rows = stats.getField("n")
+    n_nulls = stats.getField("nulls")
+    distinct_keys = (
+        keys.where(k.isNotNull()).select(k.alias("_nin_key")).distinct().withColumn("_nin_hit", F.lit(True))
+    )
+
+    def mark(df: DataFrame, column: str) -> tuple[DataFrame, Column]:
+        marked = df.join(distinct_keys, df[column] == F.col("_nin_key"), "left")
+        is_true = (n_rows == 0) | ((n_nulls == 0) & F.col(column).isNotNull() & F.col("_nin_hit").isNull())
+        return marked, F.coalesce(is_true, F.lit(False))
+
+    return mark
+
+
 def not_in_split(df: DataFrame, column: str, keys: DataFrame, key_column: str) -> tuple[DataFrame, DataFrame]:
     """Split ``df`` by whether ``column NOT IN (SELECT key_column FROM keys)`` is TRUE.
 
@@ -34,16 +57,7 @@ def not_in_split(df: DataFrame, column: str, keys: DataFrame, key_column: str) -
     broadcast join matches -- Catalyst picks by size. The distinct step runs
     map-side first, so a hot key costs one row per partition.
     """
-    k = F.col(key_column)
-    stats = keys.agg(F.struct(F.count(F.lit(1)).alias("n"), F.count_if(k.isNull()).alias("nulls"))).scalar()
-    n_rows = stats.getField("n")
-    n_nulls = stats.getField("nulls")
-    distinct_keys = (
-        keys.where(k.isNotNull()).select(k.alias("_nin_key")).distinct().withColumn("_nin_hit", F.lit(True))
-    )
-    marked = df.join(distinct_keys, df[column] == F.col("_nin_key"), "left")
-    is_true = (n_rows == 0) | ((n_nulls == 0) & F.col(column).isNotNull() & F.col("_nin_hit").isNull())
-    is_true = F.coalesce(is_true, F.lit(False))
+    marked, is_true = not_in_marker(keys, key_column)(df, column)
     cols = [df[c] for c in df.columns]
     return marked.where(is_true).select(*cols), marked.where(~is_true).select(*cols)
 

@@ -39,7 +39,7 @@ from pyspark.sql import functions as F
 
 from tableworks.operators import changes
 from tableworks.operators.integrity import orphans
-from tableworks.operators.relational import first_n
+from tableworks.operators.relational import first_n, not_in_marker
 from tableworks.sources.literal import literal_rows
 from tableworks.sources.text import labelled_lines
 from tableworks.spec import TableSpec, spec_from_json, spec_to_json
@@ -251,6 +251,16 @@ class Batch:
 
         self._record(name, _Step("deleted", mark=mark, finish=lambda m: m.where(~F.col(_HIT)).drop(_HIT)))
 
+    def delete_not_in(self, name: str, column: str, keys: DataFrame, key_column: str) -> None:
+        """``DELETE FROM name WHERE column NOT IN (SELECT key_column FROM keys)``, NULLs as SQL has them."""
+        marker = not_in_marker(keys, key_column)
+
+        def mark(df: DataFrame) -> DataFrame:
+            marked, is_true = marker(df, column)
+            return marked.select(*[df[c] for c in df.columns], is_true.alias(_HIT))
+
+        self._record(name, _Step("deleted", mark=mark, finish=lambda m: m.where(~F.col(_HIT)).drop(_HIT)))
+
     def delete_one_max(self, name: str, column: str, key: str) -> None:
         """Delete one row with the largest non-null ``column``, the lowest ``key`` among ties."""
         current = self.table(name)

@@ -184,8 +184,12 @@ def purge_unreferenced_customers(customers: DataFrame, orders: DataFrame) -> Dat
 
 
 def run_purge_unreferenced_customers(spark: SparkSession, source_dir: str) -> DataFrame:
-    customers, orders = read_tables(spark, source_dir, "customers", "sales_orders")
-    return save_result(spark, "purge_unreferenced_customers", purge_unreferenced_customers(customers, orders))
+    """Delete the customers as one batch; only files holding a deleted customer are rewritten."""
+    (orders,) = read_tables(spark, source_dir, "sales_orders")
+    return apply_single_change(
+        spark, source_dir, "customers", "purge_unreferenced_customers",
+        lambda b: b.delete_not_in("customers", "customer_id", orders, "customer_id"),
+    )
 
 
 PURGE_UNREFERENCED_CUSTOMERS_SQL = """

@@ -372,3 +372,17 @@ def test_batch_top_n_delete_counts_repeats_and_keeps_untouched_files(spark, tmp_
     left = store.table("order_details")
     assert left.count() == len(rows) - 2 and left.where(F.col("quantity") == 3).count() == 1
     assert len(before & set(store.versions["order_details"].files)) == 3
+
+
+@pytest.mark.parametrize("order_customers, left", [
+    (["A", "A", "c"], ["A"]),          # B and C are unreferenced ('c' is another id)
+    (["A", None], ["A", "B", "C"]),    # a NULL among the ids: NOT IN is never true
+    ([], []),                          # no orders: every customer goes
+])
+def test_batch_not_in_delete(spark, tmp_path, order_customers, left):
+    write_source(spark, tmp_path, CUSTOMERS, [("A", "a", None), ("B", "b", None), ("C", "c", None)])
+    orders = spark.createDataFrame([(i, c) for i, c in enumerate(order_customers)], "order_id long, customer_id string")
+    store = workflows.open_store(spark, str(tmp_path), ["customers"], "t_not_in")
+    outcome = store.run("purge", lambda b: b.delete_not_in("customers", "customer_id", orders, "customer_id"))
+    assert outcome.committed and outcome.counts["customers"]["deleted"] == 3 - len(left)
+    assert sorted(r[0] for r in store.table("customers").collect()) == left
