@@ -42,7 +42,7 @@ from tableworks.operators.integrity import orphans
 from tableworks.operators.relational import first_n, not_in_marker
 from tableworks.sources.literal import literal_rows
 from tableworks.sources.text import labelled_lines
-from tableworks.spec import TableSpec, spec_from_json, spec_to_json
+from tableworks.spec import ColumnSpec, TableSpec, spec_from_json, spec_to_json
 
 _FILE = "_tw_file"  # source file of a stored row; NULL for rows the batch adds
 INLINE_FILES = 1000  # longer file lists are kept in a table of their own, not in the manifest line
@@ -514,6 +514,23 @@ class TableStore:
         self.history.append(outcome)
         return outcome
 
+    def add_column(self, name: str, column: ColumnSpec) -> None:
+        """``ALTER TABLE name ADD column``: a nullable column, NULL on every existing row.
+
+        Only the spec changes, recorded by a new manifest line: the stored
+        files stay as they are, and reading them with the new schema gives
+        NULL for the column they lack. Rows inserted later without the column
+        get its default.
+        """
+        if not column.nullable:
+            raise ValueError("an added column must be nullable: existing rows hold NULL")
+        version = self.versions[name]
+        if column.name in version.spec.column_names:
+            raise ValueError(f"{name} already has a column {column.name}")
+        self.versions[name] = replace(version, spec=version.spec.with_column(column))
+        self.serial += 1
+        self._write_manifest()
+
     def dry_run(self, steps: Callable[[Batch], object]) -> dict[str, dict[str, int]]:
         """Evaluate a batch and return its row counts per table and change kind; write nothing."""
         batch = Batch(self)

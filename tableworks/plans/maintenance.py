@@ -19,7 +19,6 @@ from tableworks.functions.expressions import stamp_literal, strictly_after_day
 from tableworks.operators.changes import delete_first_n, insert, update, update_from
 from tableworks.operators.relational import not_in_split
 from tableworks.plans.batches import Batch, TableStore
-from tableworks.plans.output import save_result
 from tableworks.session import new_run_dir, run_timestamp
 from tableworks.sources.literal import literal_rows
 from tableworks.sources.parquet import read_tables, table_path, write_table
@@ -253,14 +252,15 @@ def add_column(table: DataFrame, spec: TableSpec, column: ColumnSpec,
 
 
 def run_add_column(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Add ``is_cancelled int DEFAULT 0`` to the invoice table and record it in the spec."""
-    (invoice,) = read_tables(spark, source_dir, "invoice")
-    table, spec = add_column(invoice, INVOICE, ColumnSpec("is_cancelled", SALES_ORDERS.column("is_cancelled").dtype,
-                                                          default=0))
-    run = new_run_dir(spark, "add_column")
-    written = write_table(table, f"{run}/invoice")
-    literal_rows(spark, [(spec_to_json(spec),)], "spec string").write.text(f"{run}/invoice_spec")
-    return written
+    """Add ``is_cancelled int DEFAULT 0`` to the invoice table and record it in the spec.
+
+    Runs on a table store: only the spec changes (a manifest line), no data
+    file is rewritten, and existing rows read NULL for the new column.
+    """
+    store = TableStore.adopt(spark, new_run_dir(spark, "add_column"),
+                             {"invoice": (table_path(source_dir, "invoice"), INVOICE)})
+    store.add_column("invoice", ColumnSpec("is_cancelled", SALES_ORDERS.column("is_cancelled").dtype, default=0))
+    return store.table("invoice")
 
 
 ADD_COLUMN_SQL = "SELECT *, CAST(NULL AS INTEGER) AS is_cancelled FROM invoice"

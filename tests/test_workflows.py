@@ -386,3 +386,18 @@ def test_batch_not_in_delete(spark, tmp_path, order_customers, left):
     outcome = store.run("purge", lambda b: b.delete_not_in("customers", "customer_id", orders, "customer_id"))
     assert outcome.committed and outcome.counts["customers"]["deleted"] == 3 - len(left)
     assert sorted(r[0] for r in store.table("customers").collect()) == left
+
+
+def test_store_add_column_rewrites_nothing_and_defaults_later_inserts(spark, tmp_path):
+    write_source(spark, tmp_path, INVOICE, [(1, None, "a", 1, 1, None)])
+    store = workflows.open_store(spark, str(tmp_path), ["invoice"], "t_add_column")
+    files = store.versions["invoice"].files
+    store.add_column("invoice", ColumnSpec("is_cancelled", SALES_ORDERS.column("is_cancelled").dtype, default=0))
+    assert store.versions["invoice"].files == files
+    assert [r["is_cancelled"] for r in store.table("invoice").collect()] == [None]
+    rows = spark.createDataFrame([("b",)], "description_txt string")
+    assert store.run("insert", lambda b: b.insert("invoice", rows)).committed
+    flags = {r["invoice_key"]: r["is_cancelled"] for r in store.table("invoice").collect()}
+    assert flags == {1: None, 2: 0}
+    reopened = TableStore.open(spark, store.root)
+    assert "is_cancelled" in reopened.table("invoice").columns
