@@ -531,6 +531,21 @@ class TableStore:
         self.serial += 1
         self._write_manifest()
 
+    def tighten_column(self, name: str, column: ColumnSpec) -> None:
+        """Record a stricter declaration (NOT NULL, a shorter text limit) for an existing column.
+
+        Only the spec changes; the caller checks first that every row fits
+        (see :func:`~tableworks.plans.maintenance.company_name_violations`).
+        The stored type must stay the same.
+        """
+        version = self.versions[name]
+        current = version.spec.column(column.name)
+        if current.dtype != column.dtype:
+            raise ValueError(f"{name}.{column.name} is stored as {current.dtype.simpleString()}")
+        self.versions[name] = replace(version, spec=version.spec.with_column(column))
+        self.serial += 1
+        self._write_manifest()
+
     def dry_run(self, steps: Callable[[Batch], object]) -> dict[str, dict[str, int]]:
         """Evaluate a batch and return its row counts per table and change kind; write nothing."""
         batch = Batch(self)

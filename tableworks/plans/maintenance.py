@@ -279,16 +279,18 @@ def company_name_violations(customers: DataFrame, limit: int = 100) -> DataFrame
 def run_alter_company_name(spark: SparkSession, source_dir: str, limit: int = 100) -> DataFrame:
     """Tighten ``company_name`` to ``VARCHAR(limit) NOT NULL`` unless a row does not fit.
 
-    Returns the violations; when there are none the table is written under
-    the new spec, otherwise table and spec stay as they were.
+    Returns the violations. The check runs on a table store; when nothing
+    violates, the new declaration is recorded in the store's spec (a manifest
+    line) and no data file is rewritten. Otherwise table and spec stay as
+    they were.
     """
-    (customers,) = read_tables(spark, source_dir, "customers")
-    run = new_run_dir(spark, "alter_company_name")
-    violations = write_table(company_name_violations(customers, limit), f"{run}/violations")
+    store = TableStore.adopt(spark, new_run_dir(spark, "alter_company_name"),
+                             {"customers": (table_path(source_dir, "customers"), CUSTOMERS)})
+    violations = write_table(company_name_violations(store.table("customers"), limit), f"{store.root}/violations")
     if violations.isEmpty():
-        spec = CUSTOMERS.with_column(CUSTOMERS.column("company_name").with_(nullable=False, max_length=limit))
-        write_table(customers, f"{run}/customers")
-        literal_rows(spark, [(spec_to_json(spec),)], "spec string").write.text(f"{run}/customers_spec")
+        store.tighten_column(
+            "customers", CUSTOMERS.column("company_name").with_(nullable=False, max_length=limit)
+        )
     return violations
 
 

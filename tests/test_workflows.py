@@ -401,3 +401,15 @@ def test_store_add_column_rewrites_nothing_and_defaults_later_inserts(spark, tmp
     assert flags == {1: None, 2: 0}
     reopened = TableStore.open(spark, store.root)
     assert "is_cancelled" in reopened.table("invoice").columns
+
+
+def test_tighten_column_records_the_rule_without_rewriting(spark, tmp_path):
+    write_source(spark, tmp_path, CUSTOMERS, [("A", "ok", None)])
+    out = maintenance.run_alter_company_name(spark, str(tmp_path))
+    assert out.count() == 0
+    store = workflows.open_store(spark, str(tmp_path), ["customers"], "t_tighten")
+    files = store.versions["customers"].files
+    store.tighten_column("customers", CUSTOMERS.column("company_name").with_(nullable=False, max_length=100))
+    reopened = TableStore.open(spark, store.root)
+    spec = reopened.versions["customers"].spec.column("company_name")
+    assert (spec.nullable, spec.max_length) == (False, 100) and reopened.versions["customers"].files == files
