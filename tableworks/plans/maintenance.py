@@ -30,7 +30,6 @@ from tableworks.spec import (
     SALES_ORDERS,
     ColumnSpec,
     TableSpec,
-    spec_to_json,
 )
 
 
