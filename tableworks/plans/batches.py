@@ -104,7 +104,8 @@ class Batch:
         self._last_keys: dict[str, int | None] = {n: v.last_key for n, v in store.versions.items()}
         self._specs: dict[str, TableSpec] = {n: v.spec for n, v in store.versions.items()}
         self._checks: list[tuple[str, Callable[[Mapping[str, DataFrame]], DataFrame]]] = []
-        self._inserted_counts: list[tuple[str, int]] = []
+        # Per insert: table, row count (None until counted at commit) and the rows.
+        self._inserted_counts: list[list] = []
 
     # -- reading
     def table(self, name: str) -> DataFrame:
@@ -151,12 +152,12 @@ class Batch:
             keyed = changes.conform(rows, spec)
             if spec.key:
                 self._require_new_keys(name, keyed, self.table(name), list(spec.key))
-            n = keyed.count()
-            if spec.identity and n:
+            n = None  # counted at commit, from the written rows when the table only gains rows
+            if spec.identity:
                 top = keyed.agg(F.max(spec.identity)).first()[0]
                 if top is not None:
                     self._last_keys[name] = max(self._last_keys.get(name) or 0, int(top))
-        self._inserted_counts.append((name, n))
+        self._inserted_counts.append([name, n, keyed])
         self._record(name, _Step("inserted", rows=keyed))
 
     def update(self, name: str, assignments: Mapping[str, Column], where: Column | None = None) -> None:
@@ -467,7 +468,8 @@ class TableStore:
         per = counts.setdefault(name, {})
         for kind, n in changed:
             per[kind] = per.get(kind, 0) + n
-        inserts = any(s.kind == "inserted" for s in batch._steps.get(name, []))
+        steps = batch._steps.get(name, [])
+        inserts = any(s.kind == "inserted" for s in steps)
         if not touched and not inserts:
             return version.files
         kept = tuple(f for f in version.files if f not in touched)
@@ -476,7 +478,19 @@ class TableStore:
         else:
             base = self.table_with_files(name).where(F.lit(False))
         batch._replay(name, base).drop(_FILE, _ROW).write.parquet(folder)
-        return kept + _files_of(self.spark.read.schema(version.spec.schema).parquet(folder))
+        written = self.spark.read.schema(version.spec.schema).parquet(folder)
+        pending = [entry for entry in batch._inserted_counts if entry[0] == name and entry[1] is None]
+        if pending:
+            if all(s.kind == "inserted" for s in steps):
+                # The new folder holds exactly the added rows: Parquet footers give the count.
+                known = sum(e[1] for e in batch._inserted_counts if e[0] == name and e[1] is not None)
+                pending[0][1] = written.count() - known
+                for entry in pending[1:]:
+                    entry[1] = 0
+            else:
+                for entry in pending:
+                    entry[1] = entry[2].count()
+        return kept + _files_of(written)
 
     def run(self, name: str, steps: Callable[[Batch], object], export: bool = False) -> BatchOutcome:
         """Apply one batch all-or-nothing; a failure is returned, not raised."""
@@ -487,11 +501,13 @@ class TableStore:
         try:
             steps(batch)
             files: dict[str, tuple[str, ...]] = {}
-            counts = self._inserted(batch)
+            counts: dict[str, dict[str, int]] = {}
             for table in batch.changed:
                 # Each attempt writes its own folder; a failed one is never referenced.
                 folder = f"{self.root}/tables/{table}/{attempt}"
                 files[table] = self._write_changes(batch, table, folder, counts)
+            for table, per in self._inserted(batch).items():
+                counts.setdefault(table, {}).update(per)
             view = {**self.tables(), **{t: self._read(t, f) for t, f in files.items()}}
             for description, check in batch._checks:
                 if not check(view).isEmpty():
@@ -562,9 +578,9 @@ class TableStore:
     @staticmethod
     def _inserted(batch: Batch) -> dict[str, dict[str, int]]:
         counts: dict[str, dict[str, int]] = {}
-        for table, n in batch._inserted_counts:
+        for table, n, rows in batch._inserted_counts:
             per = counts.setdefault(table, {})
-            per["inserted"] = per.get("inserted", 0) + n
+            per["inserted"] = per.get("inserted", 0) + (rows.count() if n is None else n)
         return counts
 
 
