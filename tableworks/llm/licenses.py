@@ -9,6 +9,8 @@ are compared. Everything is a column expression on the row, so nothing is shuffl
 from __future__ import annotations
 
 import math
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,20 +32,15 @@ TEMPLATES = {
 }
 CONTAINMENT = 0.8
 
-WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]"
+WORD = r"[0-9A-Za-z\x{80}-\x{10FFFF}]+"
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 
-def _any_word(words: list[str]) -> str:
-    """Pattern of whole words, in ASCII letters of either case."""
-    return rf"(?<!{WORD})(?i:{'|'.join(sorted(words))})(?!{WORD})"
-
-
 def word_frequencies(docs: DataFrame, words: list[str], text_column: str = "text") -> dict[str, int]:
     """How often each of ``words`` occurs in all texts."""
-    found = docs.select(F.explode(F.regexp_extract_all(text_column, F.lit(_any_word(words)), F.lit(0))).alias("word"))
-    counts = found.groupBy(F.lower("word").alias("word")).count().collect()  # one row per given word
-    return dict.fromkeys(words, 0) | {r["word"]: r["count"] for r in counts}
+    every = docs.select(F.explode(F.regexp_extract_all(text_column, F.lit(WORD), F.lit(0))).alias("word"))
+    counts = every.select(F.lower("word").alias("word")).where(_is_in(F.col("word"), words)).groupBy("word").count()
+    return dict.fromkeys(words, 0) | {r["word"]: r["count"] for r in counts.collect()}  # one row per given word
 
 
 def _is_in(word: Column, words: list[str]) -> Column:
@@ -95,8 +92,9 @@ def find_licenses(docs: DataFrame, text_column: str = "text") -> DataFrame:
 
     own = ("n_words", "places", "matches", "words", "hits")
     text = F.coalesce(F.col(text_column), F.lit(""))
-    rare = _any_word(sorted({w for words in prefix.values() for w in words}))
-    words = F.regexp_extract_all(F.translate(text, UPPER, LOWER), F.lit(f"{WORD}+"), F.lit(0))
+    # Texts without any prefix word, not even inside another word, need no closer look.
+    rare = reduce(or_, (F.contains(F.lower(text), F.lit(w)) for w in sorted({w for p in prefix.values() for w in p})))
+    words = F.regexp_extract_all(F.translate(text, UPPER, LOWER), F.lit(WORD), F.lit(0))
     located = F.transform("words", lambda word, at: F.struct(at.alias("at"), word.alias("word")))
     matches = [F.struct(F.lit(k).alias("label"), _containment(w, prefix[k], least[k]).alias("containment")) for k, w in ordered.items()]
     places = [_places(k, templates[k], ordered[k][0]) for k in PHRASES]
@@ -104,8 +102,8 @@ def find_licenses(docs: DataFrame, text_column: str = "text") -> DataFrame:
     return (
         docs.select(
             *columns,
-            F.regexp_count(text, F.lit(f"{WORD}+")).cast("bigint").alias("n_words"),
-            F.when(text.rlike(rare), words).otherwise(F.array().cast("array<string>")).alias("words"),
+            F.regexp_count(text, F.lit(WORD)).cast("bigint").alias("n_words"),
+            F.when(rare, words).otherwise(F.array().cast("array<string>")).alias("words"),
         )
         .withColumn("hits", F.filter(located, lambda h: _is_in(h["word"], known)))
         .withColumn("places", F.concat(*places))
