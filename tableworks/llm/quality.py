@@ -59,6 +59,7 @@ class SubwordClassifier:
         docs = []
         for part in slices(pa.array(texts, pa.large_string())):
             buckets, first = subwords(part)
+            buckets = buckets.astype(np.int32)
             docs += [np.unique(buckets[a:b], return_counts=True) for a, b in zip(first[:-1], first[1:])]
         steps = epochs * len(docs)
         for step in range(steps):

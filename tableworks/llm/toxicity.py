@@ -58,7 +58,8 @@ class SentenceModel:
             sentences, buckets, first = sentence_features(part)
             for a, b in zip(sentences.first[:-1], sentences.first[1:]):
                 at = first[a : b + 1]
-                docs.append((buckets[at[0] : at[-1]], np.repeat(np.arange(b - a), np.diff(at)), b - a))
+                owner = np.repeat(np.arange(b - a, dtype=np.int32), np.diff(at))
+                docs.append((buckets[at[0] : at[-1]].astype(np.int32), owner, b - a))
         squares = np.ones(len(self.weights))
         rng = np.random.default_rng(3)
         for _ in range(epochs):
