@@ -50,7 +50,7 @@ class SubwordClassifier:
 
     def __init__(self, seed: int = 5):
         rng = np.random.default_rng(seed)
-        self.vectors = rng.uniform(-1, 1, (1 << BUCKET_BITS, DIMENSIONS)) / DIMENSIONS
+        self.vectors = rng.uniform(-1, 1, (1 << BUCKET_BITS, DIMENSIONS)).astype(np.float32) / DIMENSIONS
         self.output = np.zeros((DIMENSIONS, 2))
         self.bias = np.zeros(2)
         self.rng = rng
@@ -105,7 +105,7 @@ def score_quality(docs: DataFrame, model: SubwordClassifier, keep: list[str] | N
     return annotate(docs, "score double", partial(_score, weights), keep=keep)
 
 
-def train_quality(docs: DataFrame, labels: DataFrame, per_label: int = 2000) -> SubwordClassifier:
+def train_quality(docs: DataFrame, labels: DataFrame, per_label: int = 1000) -> SubwordClassifier:
     """Fit on at most ``per_label`` documents of each label in ``labels (doc_id, label)``."""
     sample = labelled_sample(docs, labels, per_label)
     return SubwordClassifier().fit(sample["text"].tolist(), sample["label"].to_numpy(dtype=int))

@@ -48,25 +48,25 @@ class SentenceModel:
     """Feature weights and a bias that give each sentence's log-odds of being toxic."""
 
     def __init__(self):
-        self.weights = np.zeros(1 << BUCKET_BITS)
+        self.weights = np.zeros(1 << BUCKET_BITS, np.float32)
         self.bias = START_BIAS
 
-    def fit(self, texts: list[str], labels: np.ndarray, epochs: int = 10, rate: float = 1.0, sparsity: float = 0.02) -> SentenceModel:
+    def fit(self, texts: list[str], labels: np.ndarray, epochs: int = 6, rate: float = 0.3, sparsity: float = 0.003) -> SentenceModel:
         """``sparsity`` pulls every weight to zero, so features of few documents keep none."""
         docs = []
         for part in slices(pa.array(texts, pa.large_string())):
             sentences, buckets, first = sentence_features(part)
-            for a, b in zip(sentences.first[:-1], sentences.first[1:]):
-                at = first[a : b + 1]
-                owner = np.repeat(np.arange(b - a, dtype=np.int32), np.diff(at))
-                docs.append((buckets[at[0] : at[-1]].astype(np.int32), owner, b - a))
-        squares = np.ones(len(self.weights))
+            buckets = buckets.astype(np.int32)  # documents are views of it
+            docs += [(buckets, first[a : b + 1]) for a, b in zip(sentences.first[:-1], sentences.first[1:])]
+        squares = np.ones_like(self.weights)
         rng = np.random.default_rng(3)
         for _ in range(epochs):
             for i in rng.permutation(len(docs)):
-                buckets, owner, count = docs[i]
+                buckets, at = docs[i]
+                count = len(at) - 1
                 if not count:
                     continue
+                buckets, owner = buckets[at[0] : at[-1]], np.repeat(np.arange(count), np.diff(at))
                 odds = self.bias + np.bincount(owner, self.weights[buckets], count)
                 toxic = np.exp(-np.logaddexp(0, -odds))
                 clean = np.exp(-np.logaddexp(0, odds).sum())
