@@ -9,6 +9,7 @@ deleted, and every assignment reads the old row.
 from __future__ import annotations
 
 from collections.abc import Mapping
+from functools import reduce
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, Window
@@ -68,6 +69,18 @@ def keep_matching(df: DataFrame, keys: DataFrame, on: list[str]) -> DataFrame:
     return df.join(keys.select(*on).distinct(), on, "left_semi")
 
 
+def keyed_source(source: DataFrame, on: list[str], values: Mapping[str, str], hit_column: str) -> DataFrame:
+    """One row per key of ``source``: the key, ``values`` (new name to source column) and ``hit_column``, true.
+
+    A key that several rows hold fails the job, since each of them would be a different update.
+    Keys with a NULL match nothing and are left out.
+    """
+    whole = source.where(reduce(lambda a, b: a & b, (F.col(c).isNotNull() for c in on)))
+    one = whole.groupBy(*on).agg(F.count("*").alias("_rows"), *[F.first(v).alias(n) for n, v in values.items()])
+    repeated = F.raise_error(F.concat_ws(" ", F.lit("the source repeats the key"), *[F.col(c).cast("string") for c in on]))
+    return one.withColumn(hit_column, F.when(F.col("_rows") > 1, repeated.cast("boolean")).otherwise(F.lit(True))).drop("_rows")
+
+
 def update_from(
     target: DataFrame,
     source: DataFrame,
@@ -77,12 +90,9 @@ def update_from(
     """``UPDATE t SET c = s.v FROM t JOIN s ON ...``.
 
     Matched rows take the source value, NULL included; unmatched rows keep
-    theirs. ``source`` must hold each key once (an aggregate grouped by the
-    key always does), so the row count is unchanged.
+    theirs. A ``source`` that repeats a key fails, see :func:`keyed_source`.
     """
-    marked = source.select(*on, *[F.col(v).alias(f"_src_{c}") for c, v in assignments.items()]).withColumn(
-        "_src_hit", F.lit(True)
-    )
+    marked = keyed_source(source, on, {f"_src_{c}": v for c, v in assignments.items()}, "_src_hit")
     joined = target.join(marked, on, "left")
     types = {f.name: f.dataType for f in target.schema.fields}
     out = [

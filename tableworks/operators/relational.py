@@ -6,7 +6,7 @@
 * :func:`rows_at_max` -- every row tied at a column's maximum, as one plan.
 * :func:`first_n` -- at most ``n`` rows in a stated order, without a global sort.
 * :func:`global_moving_sum` -- ``SUM(v) OVER (ORDER BY ... ROWS k PRECEDING)``
-  with no ``PARTITION BY``, run in parallel buckets instead of one task.
+  with no ``PARTITION BY``, run in parallel ranges instead of one task.
 """
 
 from __future__ import annotations
@@ -14,12 +14,12 @@ from __future__ import annotations
 import math
 from collections.abc import Callable
 
-from pyspark.errors import AnalysisException
-from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tableworks.functions.expressions import all_null_or_sum
+from tableworks.session import new_run_dir
+from tableworks.sources.parquet import write_table
 
 
 def not_in_marker(keys: DataFrame, key_column: str) -> Callable[[DataFrame, str], tuple[DataFrame, Column]]:
@@ -73,165 +73,48 @@ def first_n(df: DataFrame, n: int, order: list[Column]) -> DataFrame:
     return df.orderBy(*order).limit(n)
 
 
-def _bucket_splits(df: DataFrame, lead: str, rows_per_bucket: int,
-                   max_buckets: int) -> tuple[list[float], int, int] | None:
-    """Cut points of ``lead`` splitting ``df`` into buckets of roughly equal row counts.
+def moving_sum_pieces(df: DataFrame, order: list[str], rows_per_piece: int = 1_000_000) -> DataFrame:
+    """``df`` stored in consecutive ranges of the sort order, numbered ``_mv_b``.
 
-    One count and one approximate-quantile pass (a distributed sketch); at
-    most ``max_buckets - 1`` cut points come back to the driver. Quantiles,
-    unlike equal-width ranges, stay balanced when keys come in blocks with
-    wide gaps between them.
+    A row number ends the sort key, so any run of rows can be cut, also one order that holds most
+    lines or a line stored many times. Range bounds are sampled and would differ between two
+    evaluations; the rows are therefore written once and read from there.
     """
-    n = df.count()
-    if n == 0:
-        return None
-    parallel = df.sparkSession.sparkContext.defaultParallelism * 2
-    buckets = max(1, min(max_buckets, max(parallel, math.ceil(n / rows_per_bucket))))
-    if buckets == 1:
-        return [-math.inf, math.inf], n, buckets
-    probs = [i / buckets for i in range(1, buckets)]
-    cuts = df.approxQuantile(lead, probs, min(0.01, 1 / (4 * buckets)))
-    return [-math.inf, *sorted({float(c) for c in cuts}), math.inf], n, buckets
-
-
-_SUB = 4096  # sub-buckets an over-full bucket may be split into
-_SAMPLE_PER_CUT = 64  # sampled keys per sub-bucket cut point
-
-
-def _sort_key(row: tuple) -> tuple:
-    # Python order of key tuples matching Spark's ascending order with NULLs first.
-    return tuple((0,) if v is None else (1, v) for v in row)
-
-
-def _count_cuts_at_or_below(key: Column, cuts: list[Column], lo: int, hi: int) -> Column:
-    """How many of ``cuts[lo:hi]`` (sorted) are <= ``key``: a binary search as nested CASEs."""
-    if lo >= hi:
-        return F.lit(lo)
-    mid = (lo + hi) // 2
-    return F.when(key < cuts[mid], _count_cuts_at_or_below(key, cuts, lo, mid)).otherwise(
-        _count_cuts_at_or_below(key, cuts, mid + 1, hi)
+    spark = df.sparkSession
+    pieces = max(spark.sparkContext.defaultParallelism, math.ceil(df.count() / rows_per_piece))
+    ranged = df.withColumn("_mv_row", F.monotonically_increasing_id()).repartitionByRange(
+        pieces, *[F.col(c).asc_nulls_first() for c in [*order, "_mv_row"]]
     )
-
-
-def _sub_buckets(bucketed: DataFrame, keys: list[str], n: int, buckets: int, max_subs: int) -> Column:
-    """Split buckets holding over twice their share of rows by cut points on the full key.
-
-    One grouped count finds such buckets -- a hot ``lead`` value (one order
-    holding a third of all lines) lands in one. A stratified sample of their
-    keys (at most ``_SAMPLE_PER_CUT`` rows per new sub-bucket) gives sorted
-    cut points on the full sort key, and a binary search over them numbers
-    the sub-buckets. Other buckets get sub-bucket 0. ``keys`` ends with a
-    stable row identity for file input, so even copies of one row split.
-    """
-    share = n / buckets
-    sizes = {r[0]: r[1] for r in bucketed.groupBy("_mv_b1").count().collect()}
-    heavy = {b: c for b, c in sizes.items() if c > 2 * share}
-    if not heavy:
-        return F.lit(0)
-    subs = {b: min(_SUB, max_subs, math.ceil(c / share)) for b, c in heavy.items()}
-    fractions = {b: min(1.0, _SAMPLE_PER_CUT * subs[b] / heavy[b]) for b in heavy}
-    sample = bucketed.sampleBy("_mv_b1", fractions, seed=17).select("_mv_b1", *keys).collect()
-    types = {f.name: f.dataType for f in bucketed.schema.fields}
-    key = F.struct(*[F.col(c).alias(c) for c in keys])
-    expr = F.lit(0)
-    for b in heavy:
-        rows = sorted((tuple(r[1:]) for r in sample if r[0] == b), key=_sort_key)
-        if len(rows) < 2:
-            continue
-        picks = [rows[i * len(rows) // subs[b]] for i in range(1, subs[b])]
-        unique = []
-        for p in picks:
-            if not unique or _sort_key(p) > _sort_key(unique[-1]):
-                unique.append(p)
-        cuts = [F.struct(*[F.lit(v).cast(types[c]).alias(c) for v, c in zip(p, keys)]) for p in unique]
-        expr = F.when(F.col("_mv_b1") == b, _count_cuts_at_or_below(key, cuts, 0, len(cuts))).otherwise(expr)
-    return expr
-
-
-def _stable_tiebreak(df: DataFrame) -> tuple[DataFrame, list[str]]:
-    """Add a row identity that is the same on every evaluation, when the rows come from files.
-
-    The hash of the file path and the row's index in the file tell even
-    identical rows apart, in 16 bytes. Other inputs get none: a generated id
-    could differ between the two branches of the plan.
-    """
-    try:
-        tagged = df.select(
-            "*",
-            F.xxhash64(F.col("_metadata.file_path")).alias("_mv_f"),
-            F.col("_metadata.row_index").alias("_mv_r"),
-        )
-        return tagged, ["_mv_f", "_mv_r"]
-    except AnalysisException:
-        return df, []
-
-
-def _bucketed(df: DataFrame, order: list[str], lead: str, rows_per_bucket: int,
-              max_buckets: int) -> tuple[DataFrame, list[str]] | None:
-    """``df`` with its bucket ``_mv_b`` and the full sort key; ``None`` when ``df`` is empty.
-
-    The bucket is a function of the sort key alone -- the sort columns, then
-    the stable row identity of :func:`_stable_tiebreak` when there is one --
-    so every evaluation of the plan (the window branch and the carry branch
-    read the input separately) puts a row in the same bucket. With file
-    input even a run of identical rows can be split; otherwise rows equal on
-    all sort columns share a bucket.
-    """
-    sized = _bucket_splits(df, lead, rows_per_bucket, max_buckets)
-    if sized is None:
-        return None
-    splits, n, buckets = sized
-    tagged, ties = _stable_tiebreak(df)
-    keys = [*order, *ties]
-    bucketizer = Bucketizer(splits=splits, inputCol=lead, outputCol="_mv_bd", handleInvalid="keep")
-    first = bucketizer.transform(tagged).withColumn(
-        "_mv_b1", F.coalesce(F.col("_mv_bd").cast("int"), F.lit(-1))
-    ).drop("_mv_bd")
-    sub = _sub_buckets(first, keys, n, buckets, max(1, max_buckets // max(1, buckets)))
-    return first.withColumn("_mv_b", F.col("_mv_b1").cast("long") * _SUB + sub).drop("_mv_b1"), keys
+    return write_table(ranged.withColumn("_mv_b", F.spark_partition_id()), f"{new_run_dir(spark, 'moving_sum')}/pieces")
 
 
 def global_moving_sum(
     df: DataFrame,
     value: str,
     order: list[str],
-    lead: str,
     preceding: int,
     output: str,
-    rows_per_bucket: int = 1_000_000,
-    max_buckets: int = 100_000,
+    rows_per_piece: int = 1_000_000,
 ) -> DataFrame:
     """Add ``output`` = sum of ``value`` over the current row and ``preceding`` rows before it.
 
     The order is global (no partitioning), which Spark would run in a single
     task. ``order`` names the sort columns, each ascending with NULLs first.
-    Rows are cut into buckets by quantile ranges of ``lead``, the first
-    (numeric) column of ``order``; Spark's ``Bucketizer`` assigns the buckets
-    by binary search in the JVM:
+    Rows are cut into ranges of that order (:func:`moving_sum_pieces`):
 
-    1. the window runs inside each bucket in parallel -- one shuffle;
-    2. the last ``preceding`` rows of every bucket -- a top-k per group,
-       which Spark limits on each map task before shuffling, so at most
-       ``preceding * buckets`` rows -- go through the global window, giving
-       each bucket the values that come just before it;
-    3. those carried values are broadcast back and complete the first
-       ``preceding`` rows of each bucket.
+    1. the window runs inside each range in parallel;
+    2. the last ``preceding`` rows of every range -- a top-k per group,
+       which Spark limits on each map task before shuffling -- go through the
+       global window, giving each range the values that come just before it;
+    3. those carried values, one row per range, complete the first
+       ``preceding`` rows of each range.
 
-    The bucket count is at least twice the default parallelism and is
-    bounded by ``max_buckets``, so step 2 and the broadcast stay small
-    however large the input is. A bucket holding over twice its share of
-    rows (a hot ``lead`` value) is split further on the full sort key, see
-    :func:`_sub_buckets`. Rows that tie on every ``order`` column must be
-    interchangeable (equal ``value``), as SQL leaves their order open; read
-    from files they are ordered by file and position, otherwise they share
-    a bucket.
+    Rows that tie on every ``order`` column must be interchangeable (equal
+    ``value``), as SQL leaves their order open.
     """
     k = preceding
-    prepared = _bucketed(df, order, lead, rows_per_bucket, max_buckets)
-    if prepared is None:
-        asc = [F.col(c).asc_nulls_first() for c in order]
-        return df.withColumn(output, F.sum(value).over(Window.orderBy(*asc).rowsBetween(-k, 0)))
-    bucketed, keys = prepared
+    bucketed = moving_sum_pieces(df, order, rows_per_piece)
+    keys = [*order, "_mv_row"]
     asc = [F.col(c).asc_nulls_first() for c in keys]
     desc = [F.col(c).desc_nulls_last() for c in keys]
     w = Window.partitionBy("_mv_b").orderBy(*asc)
@@ -240,7 +123,7 @@ def global_moving_sum(
     )
     sum_type = win.schema["_mv_sum"].dataType
 
-    # Carry-in: for each bucket, the k values just before its first row. The
+    # Carry-in: for each range, the k values just before its first row. The
     # last k rows of each bucket are a top-k per group, which Spark limits
     # map-side before the shuffle, so this branch moves only a few rows.
     tails = (
@@ -258,19 +141,10 @@ def global_moving_sum(
         .where(F.col("_mv_prev_b").isNull() | (F.col("_mv_prev_b") != F.col("_mv_b")))
         .drop("_mv_prev_b")
     )
-    joined = win.join(F.broadcast(carry), "_mv_b", "left")
+    joined = win.join(carry, "_mv_b", "left")
 
     fixed = F.col("_mv_sum")
     for r in range(k, 0, -1):
         carries = [F.col(f"_mv_c{j}") for j in range(1, k + 2 - r)]
         fixed = F.when(F.col("_mv_rn") == r, all_null_or_sum(F.col("_mv_sum"), *carries)).otherwise(fixed)
     return joined.select(*[F.col(c) for c in df.columns], fixed.cast(sum_type).alias(output))
-
-
-def moving_sum_buckets(df: DataFrame, order: list[str], lead: str, rows_per_bucket: int = 1_000_000,
-                       max_buckets: int = 100_000) -> DataFrame:
-    """Rows of ``df`` with the bucket :func:`global_moving_sum` gives them (``_mv_b``), for inspection."""
-    prepared = _bucketed(df, order, lead, rows_per_bucket, max_buckets)
-    if prepared is None:
-        return df.withColumn("_mv_b", F.lit(0).cast("long"))
-    return prepared[0].select(*df.columns, "_mv_b")

@@ -30,6 +30,7 @@ from __future__ import annotations
 
 import json
 import uuid
+import warnings
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field, replace
 from urllib.parse import unquote
@@ -41,6 +42,7 @@ from tableworks.operators import changes
 from tableworks.operators.integrity import orphans
 from tableworks.operators.relational import first_n, not_in_marker
 from tableworks.sources.literal import literal_rows
+from tableworks.sources.parquet import write_table
 from tableworks.sources.text import labelled_lines
 from tableworks.spec import ColumnSpec, TableSpec, spec_from_json, spec_to_json
 
@@ -213,11 +215,9 @@ class Batch:
     def update_from(self, name: str, source: DataFrame, on: list[str], assignments: Mapping[str, str]) -> None:
         """``UPDATE name SET c = s.v FROM name JOIN source s ON ...``; unmatched rows keep their values.
 
-        ``source`` must hold each key once (an aggregate grouped by the key does).
+        A ``source`` that repeats a key fails the batch.
         """
-        renamed = source.select(*on, *[F.col(v).alias(f"_tw_src_{c}") for c, v in assignments.items()]).withColumn(
-            "_tw_src", F.lit(True)
-        )
+        renamed = changes.keyed_source(source, on, {f"_tw_src_{c}": v for c, v in assignments.items()}, "_tw_src")
 
         def mark(df: DataFrame) -> DataFrame:
             joined = df.join(renamed, on, "left")
@@ -342,7 +342,7 @@ class TableStore:
         identity key is taken as the largest stored key.
         """
         store = cls(spark, root, cls.versions_of(spark, tables))
-        store._write_manifest()
+        store._write_manifest(store.versions, store.serial)
         return store
 
     @staticmethod
@@ -379,27 +379,27 @@ class TableStore:
         store._listed_files = {n: versions[n].files for n in store._listed}
         return store
 
-    def _write_manifest(self) -> None:
+    def _write_manifest(self, versions: dict[str, TableVersion], serial: int) -> None:
         tables = {}
-        for n, v in self.versions.items():
+        for n, v in versions.items():
             entry = {"spec": spec_to_json(v.spec), "last_key": v.last_key}
             if len(v.files) <= INLINE_FILES:
                 entry["files"] = list(v.files)
             else:
-                entry["files_table"] = self._file_list(n, v.files)
+                entry["files_table"] = self._file_list(n, v.files, serial)
             tables[n] = entry
-        doc = {"serial": self.serial, "tables": tables}
+        doc = {"serial": serial, "tables": tables}
         # A one-row JVM-side frame: no Python worker is started for the write.
         self.spark.range(0, 1, numPartitions=1).select(F.lit(json.dumps(doc)).alias("value")).write.text(
-            f"{self.root}/manifest/{self.serial:08d}"
+            f"{self.root}/manifest/{serial:08d}-{uuid.uuid4().hex[:8]}"
         )
 
-    def _file_list(self, name: str, files: tuple[str, ...]) -> str:
+    def _file_list(self, name: str, files: tuple[str, ...], serial: int) -> str:
         """Path of a table holding ``files``; written once per distinct list."""
         known = self._listed.get(name)
         if known is not None and self._listed_files.get(name) == files:
             return known
-        path = f"{self.root}/files/{self.serial:08d}/{name}"
+        path = f"{self.root}/files/{serial:08d}-{uuid.uuid4().hex[:8]}/{name}"
         self.spark.createDataFrame([(f,) for f in files], "path string").write.parquet(path)
         self._listed[name] = path
         self._listed_files[name] = files
@@ -512,17 +512,17 @@ class TableStore:
             for description, check in batch._checks:
                 if not check(view).isEmpty():
                     raise BatchRejected(description)
+            versions = {
+                table: replace(version, files=files.get(table, version.files), last_key=batch._last_keys.get(table))
+                for table, version in self.versions.items()
+            }
+            # The record is the commit: only once it is written does the store move on.
+            self._write_manifest(versions, serial)
         except Exception as exc:  # the batch is rolled back and reported
-            outcome = BatchOutcome(name, False, f"{type(exc).__name__}: {_first_line(exc)}")
+            outcome = BatchOutcome(name, False, f"{type(exc).__name__}: {_cause(exc)}")
             self.history.append(outcome)
             return outcome
-        for table, new_files in files.items():
-            self.versions[table] = replace(self.versions[table], files=new_files)
-        for table in self.versions:
-            if batch._last_keys.get(table) != self.versions[table].last_key:
-                self.versions[table] = replace(self.versions[table], last_key=batch._last_keys[table])
-        self.serial = serial
-        self._write_manifest()
+        self.versions, self.serial = versions, serial
         if export:
             for table in files:
                 labelled_lines(self.table(table)).write.text(f"{self.root}/exports/{serial:06d}-{name}/{table}")
@@ -545,7 +545,7 @@ class TableStore:
             raise ValueError(f"{name} already has a column {column.name}")
         self.versions[name] = replace(version, spec=version.spec.with_column(column))
         self.serial += 1
-        self._write_manifest()
+        self._write_manifest(self.versions, self.serial)
 
     def tighten_column(self, name: str, column: ColumnSpec) -> None:
         """Record a stricter declaration (NOT NULL, a shorter text limit) for an existing column.
@@ -560,7 +560,7 @@ class TableStore:
             raise ValueError(f"{name}.{column.name} is stored as {current.dtype.simpleString()}")
         self.versions[name] = replace(version, spec=version.spec.with_column(column))
         self.serial += 1
-        self._write_manifest()
+        self._write_manifest(self.versions, self.serial)
 
     def dry_run(self, steps: Callable[[Batch], object]) -> dict[str, dict[str, int]]:
         """Evaluate a batch and return its row counts per table and change kind; write nothing."""
@@ -584,9 +584,21 @@ class TableStore:
         return counts
 
 
-def _first_line(exc: BaseException) -> str:
-    text = str(exc).strip().splitlines()
-    return text[0][:500] if text else ""
+def _cause(exc: BaseException) -> str:
+    """What went wrong, whole: Spark's own message where there is one, without the JVM's stack."""
+    lines = str(exc).strip().splitlines()
+    return "\n".join(line for line in lines if not line.lstrip().startswith(("at ", "...")))
+
+
+def write_report(store: TableStore) -> DataFrame:
+    """Write what became of each of the store's batches under ``<root>/reports`` and return it.
+
+    Failed batches are also warned about, with their cause.
+    """
+    for outcome in store.history:
+        if not outcome.committed:
+            warnings.warn(f"batch {outcome.name} was rolled back: {outcome.error}", stacklevel=2)
+    return write_table(outcomes_frame(store.spark, store.history), f"{store.root}/reports/{store.serial:06d}-{uuid.uuid4().hex[:8]}")
 
 
 def outcomes_frame(spark: SparkSession, outcomes: list[BatchOutcome]) -> DataFrame:

@@ -18,15 +18,14 @@ from pyspark.sql import functions as F
 from tableworks.functions.expressions import stamp_literal
 from tableworks.session import new_run_dir, run_timestamp
 from tableworks.sources.literal import literal_rows
-from tableworks.sources.parquet import read_tables
+from tableworks.sources.parquet import read_if_stored, read_tables
 
 INCREMENT = "increment"
 
 
 def _done(spark: SparkSession, progress_path: str) -> set[str]:
-    try:
-        recorded = spark.read.parquet(progress_path)
-    except Exception:  # no progress table yet: nothing recorded
+    recorded = read_if_stored(spark, progress_path)
+    if recorded is None:
         return set()
     # At most one row per increment: 12 or 366 for a year.
     return {r[INCREMENT] for r in recorded.select(INCREMENT).distinct().collect()}
@@ -86,12 +85,12 @@ def archive_in_increments(
             "append"
         ).parquet(progress_path)
         written += 1
-    try:
-        return spark.read.parquet(archive_path).drop(INCREMENT)
-    except Exception:  # the year has no orders at all
+    archive = read_if_stored(spark, archive_path)
+    if archive is None:  # the year has no orders at all
         return literal_rows(
             spark, [], "order_id bigint, customer_id string, employee_id bigint, archive_date timestamp_ntz"
         )
+    return archive.drop(INCREMENT)
 
 
 def run_incremental_archive_restart(spark: SparkSession, source_dir: str, year: int = 1996,

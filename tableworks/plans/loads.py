@@ -32,7 +32,7 @@ def load_validated(spark: SparkSession, raw: DataFrame, spec: TableSpec, job: st
     )
     path = f"{new_run_dir(spark, job)}/{spec.name}"
     checked.write.partitionBy(OUTCOME).parquet(path)
-    stored = spark.read.parquet(path)
+    stored = spark.read.schema(checked.schema).parquet(path)  # an empty load leaves no file to infer from
     accepted = accepted_rows(stored.where(F.col(OUTCOME) == "accepted"), spec)
     quarantined = stored.where(F.col(OUTCOME) == "quarantined").drop(OUTCOME)
     return accepted, quarantined

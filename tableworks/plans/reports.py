@@ -198,8 +198,7 @@ def moving_sales(lines: DataFrame) -> DataFrame:
         (F.col("unit_price") * F.col("quantity")).alias("product_value"),
     )
     order = ["order_id", "product_id", "unit_price", "quantity"]
-    return global_moving_sum(valued, "product_value", order, lead="order_id", preceding=2,
-                             output="moving_total_sale")
+    return global_moving_sum(valued, "product_value", order, preceding=2, output="moving_total_sale")
 
 
 def run_moving_sales(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -234,14 +233,16 @@ def employees_by_ship_country(spark: SparkSession, employees: DataFrame, orders:
                               country: str = "France", relaxed: bool = False) -> DataFrame:
     """Distinct employees with at least one order shipped to ``country``.
 
-    The country is a bound parameter, never spliced into query text. A semi
-    join keeps each employee once however many orders match. The match is
+    The country is a bound parameter, never spliced into query text. The ids of
+    matching orders are made distinct before they are joined, so the busiest
+    employee costs one row per task. The match is
     exact unless ``relaxed``, which ignores case and trailing spaces.
     """
     shipped = "collate(o.ship_country, 'UTF8_LCASE_RTRIM')" if relaxed else "o.ship_country"
     return spark.sql(
         "SELECT e.employee_id, e.first_name, e.last_name FROM {employees} e "
-        f"LEFT SEMI JOIN {{orders}} o ON o.employee_id = e.employee_id AND {shipped} = :country",
+        f"LEFT SEMI JOIN (SELECT DISTINCT o.employee_id FROM {{orders}} o WHERE {shipped} = :country) s "
+        "ON s.employee_id = e.employee_id",
         args={"country": country},
         employees=employees,
         orders=orders,

@@ -19,7 +19,7 @@ from pyspark.sql import types as T
 
 from tableworks.functions.expressions import gross_from_net, in_calendar_period, stamp_literal, strictly_after_day
 from tableworks.operators.changes import keep_matching
-from tableworks.plans.batches import Batch, BatchOutcome, TableStore, outcomes_frame
+from tableworks.plans.batches import Batch, BatchOutcome, TableStore, outcomes_frame, write_report
 from tableworks.plans.output import save_result
 from tableworks.session import new_run_dir, run_timestamp
 from tableworks.sources.literal import literal_rows
@@ -264,6 +264,7 @@ def purge_and_reload(store: TableStore) -> DataFrame:
     """Run the three batches on ``store``; per table: purged, inserted, final row count."""
     spark = store.spark
     outcomes = [store.run(name, steps) for name, steps in purge_and_reload_batches(spark)]
+    write_report(store)
     rows = []
     for t in ("employees", "sales_orders"):
         purged = sum(o.counts.get(t, {}).get("deleted", 0) for o in outcomes if o.committed)
@@ -327,11 +328,12 @@ def invoice_batches(spark: SparkSession, as_of: _dt.date) -> list[tuple[str, Cal
 
 
 def run_invoice_maintenance(spark: SparkSession, source_dir: str, as_of: _dt.date | None = None) -> DataFrame:
-    """Run the three invoice batches; each commits or rolls back alone. Returns the final table."""
+    """Run the three invoice batches; each commits or rolls back alone, as the written report says. Returns the final table."""
     as_of = as_of or run_timestamp().date()
     store = open_store(spark, source_dir, ["invoice"], "invoice_maintenance")
     for name, steps in invoice_batches(spark, as_of):
         store.run(name, steps, export=True)
+    write_report(store)
     return store.table("invoice")
 
 
@@ -366,11 +368,12 @@ def loan_batches(spark: SparkSession, as_of: _dt.date) -> list[tuple[str, Callab
 
 
 def run_loan_maintenance(spark: SparkSession, source_dir: str, as_of: _dt.date | None = None) -> DataFrame:
-    """Run the three loan batches; each commits or rolls back alone. Returns the final table."""
+    """Run the three loan batches; each commits or rolls back alone, as the written report says. Returns the final table."""
     as_of = as_of or run_timestamp().date()
     store = open_store(spark, source_dir, ["library_loan"], "loan_maintenance")
     for name, steps in loan_batches(spark, as_of):
         store.run(name, steps, export=True)
+    write_report(store)
     return store.table("library_loan")
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from tableworks.spec import ALL_TABLES, TableSpec
@@ -17,6 +18,16 @@ def scan_table(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def read_if_stored(spark: SparkSession, path: str) -> DataFrame | None:
+    """The table at ``path``, or ``None`` if nothing is stored there; any other error is raised."""
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):  # no folder, or one without files
+            return None
+        raise
+
+
 def read_declared(spark: SparkSession, source_dir: str, spec: TableSpec) -> DataFrame:
     """Read a table and hold it to its declared schema.
 

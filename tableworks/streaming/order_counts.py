@@ -10,7 +10,7 @@ neither loses nor double-counts an order. Counts only grow, so the current
 count of a customer is the largest it has in the log.
 
 The log gains one partition per micro-batch. Once enough batches pile up,
-the current counts are written as a snapshot ``upto=<batch>``. Readers take
+the current counts are written as a snapshot. Readers take
 the latest snapshot plus the log partitions after it (partition pruning), so
 a read stays small however long the stream runs. Old partitions are left in
 place, not deleted.
@@ -18,11 +18,14 @@ place, not deleted.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tableworks.session import new_run_dir
-from tableworks.sources.parquet import table_path
+from tableworks.sources.literal import literal_rows
+from tableworks.sources.parquet import read_if_stored, table_path
 from tableworks.spec import SALES_ORDERS
 
 
@@ -78,29 +81,23 @@ def update_counts(spark: SparkSession, orders_path: str, state_dir: str, files_p
     return current_counts(spark, state_dir)
 
 
-def _latest_snapshot(spark: SparkSession, state_dir: str) -> int | None:
-    try:
-        snapshots = spark.read.parquet(f"{state_dir}/snapshots")
-    except Exception:  # no snapshot written yet
-        return None
-    return snapshots.agg(F.max("upto")).first()[0]
+def _latest_snapshot(spark: SparkSession, state_dir: str) -> tuple[int, str] | None:
+    """The last batch that the newest finished snapshot covers, and the snapshot's path."""
+    finished = read_if_stored(spark, f"{state_dir}/finished_snapshots")
+    return finished and finished.agg(F.max(F.struct("upto", "path"))).first()[0]
 
 
 def _log(spark: SparkSession, state_dir: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(f"{state_dir}/counts_log")
-    except Exception:  # the stream has not written a batch yet
-        return None
+    return read_if_stored(spark, f"{state_dir}/counts_log")
 
 
 def current_counts(spark: SparkSession, state_dir: str) -> DataFrame:
     """The latest count of every customer: the newest snapshot and the log batches after it."""
-    upto = _latest_snapshot(spark, state_dir)
+    upto, path = _latest_snapshot(spark, state_dir) or (None, None)
     log = _log(spark, state_dir)
     parts = []
-    if upto is not None:
-        snap = spark.read.parquet(f"{state_dir}/snapshots").where(F.col("upto") == upto)
-        parts.append(snap.select("customer_id", "order_count"))
+    if path is not None:
+        parts.append(spark.read.schema("customer_id string, order_count bigint").parquet(path))
     if log is not None:
         recent = log if upto is None else log.where(F.col("batch_id") > upto)
         parts.append(recent.select("customer_id", "order_count"))
@@ -114,17 +111,22 @@ def current_counts(spark: SparkSession, state_dir: str) -> DataFrame:
 def compact_counts(spark: SparkSession, state_dir: str, every: int = 50) -> int | None:
     """Write a snapshot of the current counts once ``every`` log batches follow the last one.
 
-    Returns the batch the new snapshot covers, or ``None`` when none was due.
+    A snapshot counts only once it is recorded as finished; one that a stop left half written is
+    ignored, and the next run writes another. Returns the batch the new snapshot covers, or
+    ``None`` when none was due.
     """
     log = _log(spark, state_dir)
     if log is None:
         return None
-    upto = _latest_snapshot(spark, state_dir)
+    upto, _ = _latest_snapshot(spark, state_dir) or (None, None)
     recent = log if upto is None else log.where(F.col("batch_id") > upto)
     stats = recent.agg(F.count_distinct("batch_id").alias("n"), F.max("batch_id").alias("top")).first()
     if not stats["n"] or stats["n"] < every:
         return None
-    current_counts(spark, state_dir).write.parquet(f"{state_dir}/snapshots/upto={stats['top']}")
+    path = f"{state_dir}/snapshots/{stats['top']}-{uuid.uuid4().hex[:8]}"
+    current_counts(spark, state_dir).write.parquet(path)
+    record = literal_rows(spark, [(stats["top"], path)], "upto bigint, path string")
+    record.write.mode("append").parquet(f"{state_dir}/finished_snapshots")
     return stats["top"]
 
 

@@ -40,7 +40,7 @@ def _plain_moving_sum(df, k):
 
 def test_moving_sum_one_row_per_bucket(spark):
     df = spark.createDataFrame([(1, 1, 10), (2, 1, 20), (3, 1, 30), (4, 1, 40)], "o long, p long, v long")
-    out = global_moving_sum(df, "v", ["o", "p"], "o", 2, "m", rows_per_bucket=1)
+    out = global_moving_sum(df, "v", ["o", "p"], 2, "m", rows_per_piece=1)
     assert [r["m"] for r in out.orderBy("o").collect()] == [10, 30, 60, 90]
 
 
@@ -54,20 +54,26 @@ def test_moving_sum_matches_single_window(spark, rows_per_bucket):
             rows.append((o, p, v))
     rows.append(rows[0])  # an identical repeated row
     df = spark.createDataFrame(rows, "o long, p long, v long").repartition(5)
-    got = global_moving_sum(df, "v", ["o", "p"], "o", 2, "m", rows_per_bucket=rows_per_bucket)
+    got = global_moving_sum(df, "v", ["o", "p"], 2, "m", rows_per_piece=rows_per_bucket)
     want = _plain_moving_sum(df, 2)
     assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.select("o", "p", "v", "m").collect()))
 
 
 def test_moving_sum_all_null_frame_is_null(spark):
     df = spark.createDataFrame([(1, 1, None), (2, 1, None), (3, 1, 5)], "o long, p long, v long")
-    out = global_moving_sum(df, "v", ["o", "p"], "o", 2, "m", rows_per_bucket=1)
+    out = global_moving_sum(df, "v", ["o", "p"], 2, "m", rows_per_piece=1)
     assert [r["m"] for r in out.orderBy("o").collect()] == [None, None, 5]
 
 
+def test_moving_sum_with_an_all_null_leading_column(spark):
+    df = spark.createDataFrame([(None, p, p) for p in range(50)], "o long, p long, v long")
+    out = global_moving_sum(df, "v", ["o", "p"], 2, "m", rows_per_piece=10)
+    assert [r["m"] for r in out.orderBy("p").collect()] == [0, 1] + [3 * p - 3 for p in range(2, 50)]
+
+
 def test_moving_sum_empty_input(spark):
     df = spark.createDataFrame([], "o long, p long, v long")
-    assert global_moving_sum(df, "v", ["o"], "o", 2, "m").count() == 0
+    assert global_moving_sum(df, "v", ["o"], 2, "m").count() == 0
 
 
 # ---------------------------------------------------------------- NOT IN under three-valued logic
@@ -273,17 +279,17 @@ def test_employee_customer_volume_merges_namesakes_and_keeps_strictly_above(spar
 
 
 def test_moving_sum_splits_a_hot_lead_value(spark):
-    from tableworks.operators.relational import moving_sum_buckets
+    from tableworks.operators.relational import moving_sum_pieces
 
     rnd = random.Random(3)
     rows = [(7, p, rnd.randint(1, 9)) for p in range(600)]  # one order holds most rows
     rows += [(o, 0, rnd.randint(1, 9)) for o in range(8, 308)]
     rows += [(7, 5, rows[5][2])] * 3  # repeats inside the hot order
     df = spark.createDataFrame(rows, "o long, p long, v long").repartition(4)
-    buckets = moving_sum_buckets(df, ["o", "p"], "o", rows_per_bucket=100)
+    buckets = moving_sum_pieces(df, ["o", "p"], rows_per_piece=100)
     hot = buckets.where(F.col("o") == 7).groupBy("_mv_b").count().collect()
     assert len(hot) > 3 and max(r["count"] for r in hot) < 300
-    got = global_moving_sum(df, "v", ["o", "p"], "o", 2, "m", rows_per_bucket=100)
+    got = global_moving_sum(df, "v", ["o", "p"], 2, "m", rows_per_piece=100)
     want = _plain_moving_sum(df, 2)
     assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.select("o", "p", "v", "m").collect()))
 
@@ -340,15 +346,15 @@ def test_delete_first_n_on_a_stored_table_uses_file_row_ids(spark, tmp_path):
 
 
 def test_moving_sum_splits_a_run_of_identical_stored_rows(spark, tmp_path):
-    from tableworks.operators.relational import moving_sum_buckets
+    from tableworks.operators.relational import moving_sum_pieces
 
     path = str(tmp_path / "copies")
     rows = [(7, 1, 5)] * 600 + [(o, 0, o % 9) for o in range(8, 308)]  # one line copied 600 times
     spark.createDataFrame(rows, "o long, p long, v long").repartition(3).write.parquet(path)
     stored = spark.read.parquet(path)
-    buckets = moving_sum_buckets(stored, ["o", "p"], "o", rows_per_bucket=100)
+    buckets = moving_sum_pieces(stored, ["o", "p"], rows_per_piece=100)
     hot = buckets.where(F.col("o") == 7).groupBy("_mv_b").count().collect()
     assert len(hot) > 3 and max(r["count"] for r in hot) < 300
-    got = global_moving_sum(stored, "v", ["o", "p"], "o", 2, "m", rows_per_bucket=100)
+    got = global_moving_sum(stored, "v", ["o", "p"], 2, "m", rows_per_piece=100)
     want = _plain_moving_sum(stored, 2)
     assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.select("o", "p", "v", "m").collect()))

@@ -72,7 +72,7 @@ def test_flagship_date_range_reaches_the_scan(spark):
 )
 def test_moving_sum_does_not_depend_on_partitioning(spark, rows, parts, rows_per_bucket):
     df = spark.createDataFrame(rows, "o long, p long, v long").repartition(parts)
-    got = global_moving_sum(df, "v", ["o", "p", "v"], "o", 2, "m", rows_per_bucket=rows_per_bucket)
+    got = global_moving_sum(df, "v", ["o", "p", "v"], 2, "m", rows_per_piece=rows_per_bucket)
     want = df.withColumn("m", F.sum("v").over(Window.orderBy("o", "p", "v").rowsBetween(-2, 0)))
     assert sorted(map(tuple, got.collect()), key=str) == sorted(map(tuple, want.collect()), key=str)
 

@@ -271,7 +271,7 @@ def test_streaming_counts_survive_restart(spark, tmp_path):
     for name, part in (("b", parts[1]), ("c", parts[2])):
         part.write.mode("append").parquet(str(src / "all"))
     got = update_counts(spark, str(src / "all"), state, files_per_trigger=1, compact_every=2)
-    assert spark.read.parquet(f"{state}/snapshots").count() > 0
+    assert spark.read.parquet(f"{state}/finished_snapshots").count() > 0
     again = update_counts(spark, str(src / "all"), state)  # a restart with nothing new
     want = orders.where(F.col("customer_id").isNotNull()).groupBy("customer_id").agg(
         F.count(F.lit(1)).alias("order_count"))
