@@ -123,7 +123,8 @@ def conform(rows: DataFrame, spec: TableSpec, fill_defaults: bool = True) -> Dat
     return rows.select(*cols)
 
 
-def assign_identity(rows: DataFrame, column: str, last_key: int | Column, step: int = 1) -> DataFrame:
+def assign_identity(rows: DataFrame, column: str, last_key: int | Column, step: int = 1,
+                    place: str | None = None) -> DataFrame:
     """Give ``rows`` the keys ``last_key + step``, ``last_key + 2*step``, ... without gaps.
 
     ``last_key`` is the last key issued, a number or a scalar column such as
@@ -133,9 +134,11 @@ def assign_identity(rows: DataFrame, column: str, last_key: int | Column, step:
     partition); a window over those few counts gives every partition its
     offset, which is broadcast back. No row moves and no single task sees
     more than its own partition. ``rows`` must be deterministic in content
-    and partitioning, as a table scan or a literal batch is.
+    and partitioning, as a table scan or a literal batch is. Where the keys must
+    follow an order, sort the rows, add ``monotonically_increasing_id()`` as a
+    column, store them, and name that column as ``place``.
     """
-    mid = F.monotonically_increasing_id()
+    mid = F.col(place) if place else F.monotonically_increasing_id()
     tagged = rows.withColumn("_id_mid", mid)
     part = F.shiftright(F.col("_id_mid"), _POS_BITS)
     pos = F.col("_id_mid").bitwiseAND((1 << _POS_BITS) - 1)
@@ -210,10 +213,10 @@ def delete_first_n(df: DataFrame, n: int, where: Column, order: list[str]) -> Da
 
     Exactly ``min(n, matches)`` rows go, even when rows repeat: rows are told
     apart by :func:`with_row_identity`, the first ``n`` candidates are picked
-    by a top-n and their ids (at most ``n``) are broadcast into an anti join.
+    by a top-n and an anti join takes them out.
     """
     tagged, ids = with_row_identity(df)
     ranked = [F.col(c).asc_nulls_first() for c in order] + [F.col(c) for c in ids]
     victims = first_n(tagged.where(hit(where)), n, ranked)
-    return tagged.join(F.broadcast(victims.select(*ids)), ids, "left_anti").select(*df.columns)
+    return tagged.join(victims.select(*ids), ids, "left_anti").select(*df.columns)
 

@@ -68,6 +68,19 @@ def over_length(df: DataFrame, table: str, key: str, column: str, limit: int) ->
     )
 
 
+def broken_rules(spec: TableSpec, values: Mapping[str, Column]) -> Column:
+    """The NOT NULL and text length rules of ``spec`` that ``values`` (column name to value) break, as an array."""
+    rules = [F.lit(None).cast("string")]
+    for name, value in values.items():
+        declared = spec.column(name)
+        if not declared.nullable:
+            rules.append(F.when(value.isNull(), F.lit(f"{name} is null")))
+        if declared.max_length is not None:
+            rules.append(F.when(F.char_length(value.cast("string")) > declared.max_length,
+                                F.lit(f"{name} longer than {declared.max_length}")))
+    return F.array_compact(F.array(*rules))
+
+
 def validate(
     raw: DataFrame,
     spec: TableSpec,
@@ -106,17 +119,11 @@ def validate(
 
     for c in spec.columns:
         col = F.col(c.name)
-        if not c.nullable:
-            reasons.append(F.when(col.isNull(), F.lit(f"{c.name} is null")))
         if stored[c.name] != c.dtype:
             reasons.append(
                 F.when(col.isNotNull() & col.try_cast(c.dtype).isNull(),
                        F.lit(f"{c.name} does not fit {c.dtype.simpleString()}"))
             )
-        if c.max_length is not None:
-            reasons.append(
-                F.when(F.char_length(col) > c.max_length, F.lit(f"{c.name} longer than {c.max_length}"))
-            )
 
     for i, fk in enumerate(spec.foreign_keys):
         if not parents or fk.parent not in parents:
@@ -136,7 +143,8 @@ def validate(
                    F.lit(f"{','.join(cols)} names no {fk.parent}"))
         )
 
-    reason_list = F.filter(F.array(*reasons), lambda r: r.isNotNull()) if reasons else F.array()
+    declared = broken_rules(spec, {c: F.col(c) for c in spec.column_names})
+    reason_list = F.concat(F.array_compact(F.array(F.lit(None).cast("string"), *reasons)), declared)
     return df.select(*[F.col(c) for c in raw.columns], reason_list.alias("reasons"))
 
 

@@ -1,20 +1,20 @@
 """All-or-nothing change batches over a set of tables.
 
-A :class:`TableStore` holds the committed version of each table: a list of
-Parquet files that are never written again. A batch is a Python function
-that reads tables through a :class:`Batch` and records row-level changes
-(insert, update, delete, delete by key). Committing a batch
+A :class:`TableStore` holds the committed version of each table: folders of
+Parquet files that are never written again, and the names of those files in
+them that later batches have rewritten. A batch is a Python function that reads
+tables through a :class:`Batch` and records row-level changes (insert, update,
+delete, delete by key). Committing a batch
 
 1. finds, in one job per table, the files that hold a row the batch changes;
-2. re-reads only those files, replays the changes on them (new rows
-   included) and writes the result to a new folder. This runs the whole
-   plan, so errors Spark raises lazily (integer overflow, a scalar subquery
-   with several rows) surface here. Untouched files stay in the new
-   version as they are, so deleting one row rewrites one file, not the
-   table, and a batch that only inserts writes only the new rows;
-3. runs the batch's checks (key collisions, dangling references) against
-   the written versions;
-4. only then writes one manifest line naming every table's files.
+2. re-reads only those files, replays the changes on them and writes the result
+   to a new folder. This runs the whole plan, so errors Spark raises lazily
+   (integer overflow, a scalar subquery with several rows) surface here.
+   Untouched files stay in the new version as they are, so deleting one row
+   rewrites one file, and a batch that only inserts writes only the new rows;
+3. runs the batch's checks: declared rules that its inserted or updated rows
+   break, key collisions, dangling references;
+4. only then writes one manifest line naming every table's folders.
 
 If any step fails the batch is rolled back: the store keeps its previous
 versions, the failure is reported in the :class:`BatchOutcome` and the
@@ -33,13 +33,14 @@ import uuid
 import warnings
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field, replace
-from urllib.parse import unquote
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tableworks.operators import changes
-from tableworks.operators.integrity import orphans
+from tableworks.operators.integrity import broken_rules, orphans
 from tableworks.operators.relational import first_n, not_in_marker
 from tableworks.sources.literal import literal_rows
 from tableworks.sources.parquet import write_table
@@ -47,33 +48,30 @@ from tableworks.sources.text import labelled_lines
 from tableworks.spec import ColumnSpec, TableSpec, spec_from_json, spec_to_json
 
 _FILE = "_tw_file"  # source file of a stored row; NULL for rows the batch adds
-INLINE_FILES = 1000  # longer file lists are kept in a table of their own, not in the manifest line
 _ROW = "_tw_row"  # index of a stored row in its file; NULL for rows the batch adds
 _HIT = "_tw_hit"  # whether a change touches the row
 
 
-def _canonical(uri: str) -> str:
-    """One spelling per file: listings percent-encode names and may write ``file:///``."""
-    text = unquote(uri)
-    if text.startswith("file:///"):
-        text = "file:/" + text[len("file:///"):]
-    return text
-
-
-def _files_of(df: DataFrame) -> tuple[str, ...]:
-    return tuple(_canonical(f) for f in df.inputFiles())
-
-
 class BatchRejected(RuntimeError):
-    """A batch broke a rule checked at commit."""
+    """A batch broke a rule checked at commit; ``violations`` counts the rows that break declared ones."""
+
+    def __init__(self, message: str, violations: int = 0):
+        super().__init__(message)
+        self.violations = violations
 
 
 @dataclass(frozen=True)
 class TableVersion:
-    """A committed table: the Parquet files whose union is its rows."""
+    """A committed table: the rows stored under ``folders``, less the files in ``replaced``.
+
+    ``last_key`` is unknown (``None``) until a batch first inserts; the largest key ever issued is then
+    the largest one in ``origin``, the folder the table started from.
+    """
 
     spec: TableSpec
-    files: tuple[str, ...]
+    origin: str
+    folders: tuple[str, ...]
+    replaced: tuple[str, ...] = ()
     last_key: int | None = None
 
 
@@ -83,6 +81,7 @@ class BatchOutcome:
     committed: bool
     error: str | None = None
     counts: dict[str, dict[str, int]] = field(default_factory=dict)
+    violations: int = 0
 
 
 @dataclass(frozen=True)
@@ -91,166 +90,172 @@ class _Step:
 
     kind: str  # "inserted", "updated" or "deleted"
     rows: DataFrame | None = None  # appended rows, for "inserted"
+    count: int = 0  # how many, for "inserted"
+    folder: str | None = None  # where they are stored, for "inserted"
     mark: Callable[[DataFrame], DataFrame] | None = None  # adds _HIT
     finish: Callable[[DataFrame], DataFrame] | None = None  # next state from marked rows
+    broken: Column | None = None  # declared rules the change breaks in a marked row; None if it can break none
+    every: bool = False  # changes every row, whatever it holds
+
+
+def _drop_hits(marked: DataFrame) -> DataFrame:
+    return marked.where(~F.col(_HIT)).drop(_HIT)
 
 
 class Batch:
-    """Pending changes of one batch; reads see the batch's own earlier changes."""
+    """Pending changes of one batch; reads see the batch's own earlier changes.
+
+    Added rows and the keys that choose rows are stored under ``folder`` as soon as they are given, so
+    they are worked out once and stay the same for every later step. Without a folder nothing is written.
+    """
 
-    def __init__(self, store: "TableStore"):
+    def __init__(self, store: "TableStore", folder: str | None):
         self._store = store
+        self._folder = folder
         self.spark = store.spark
         self._steps: dict[str, list[_Step]] = {}
-        self._replaced: dict[str, DataFrame] = {}
         self._last_keys: dict[str, int | None] = {n: v.last_key for n, v in store.versions.items()}
-        self._specs: dict[str, TableSpec] = {n: v.spec for n, v in store.versions.items()}
         self._checks: list[tuple[str, Callable[[Mapping[str, DataFrame]], DataFrame]]] = []
-        # Per insert: table, row count (None until counted at commit) and the rows.
-        self._inserted_counts: list[list] = []
+        self._violations: list[tuple[str, int, list[str]]] = []  # table, rows, rules
 
     # -- reading
     def table(self, name: str) -> DataFrame:
         """The table as this batch sees it, uncommitted changes included."""
-        if name in self._replaced:
-            state = self._replaced[name]
-            for step in self._steps.get(name, []):
-                state = _apply(step, state)
-            return state
         if name not in self._steps:
             return self._store.table(name)
         return self._replay(name, self._store.table_with_files(name)).drop(_FILE, _ROW)
 
     def spec(self, name: str) -> TableSpec:
-        return self._specs[name]
+        return self._store.versions[name].spec
 
     @property
     def changed(self) -> list[str]:
-        return list(dict.fromkeys([*self._replaced, *self._steps]))
+        return list(self._steps)
 
     def _replay(self, name: str, state: DataFrame) -> DataFrame:
-        for step in self._steps.get(name, []):
-            state = _apply(step, state)
-        return state
+        return reduce(lambda df, step: _apply(step, df), self._steps.get(name, []), state)
+
+    def _last_key(self, name: str) -> int:
+        if self._last_keys[name] is None:
+            version = self._store.versions[name]
+            top = self.spark.read.parquet(version.origin).agg(F.max(version.spec.identity)).first()[0]
+            self._last_keys[name] = top or 0
+        return self._last_keys[name]
 
     # -- changing
     def _record(self, name: str, step: _Step) -> None:
         self._steps.setdefault(name, []).append(step)
 
-    def replace(self, name: str, df: DataFrame) -> None:
-        """Set the table's next state to ``df``; the whole table is rewritten at commit."""
-        self._replaced[name] = df.select(*self.table(name).columns)
-        self._steps.pop(name, None)
-
-    def insert(self, name: str, rows: DataFrame) -> None:
-        """Append rows; omitted identity, default and nullable columns are filled."""
-        spec = self._specs[name]
-        if spec.identity and spec.identity not in rows.columns:
-            last = self._last_keys.get(name) or 0
-            n = rows.count()
-            keyed = changes.conform(changes.assign_identity(rows, spec.identity, last), spec)
-            self._last_keys[name] = last + n
-        else:
-            keyed = changes.conform(rows, spec)
-            if spec.key:
-                self._require_new_keys(name, keyed, self.table(name), list(spec.key))
-            n = None  # counted at commit, from the written rows when the table only gains rows
-            if spec.identity:
-                top = keyed.agg(F.max(spec.identity)).first()[0]
-                if top is not None:
-                    self._last_keys[name] = max(self._last_keys.get(name) or 0, int(top))
-        self._inserted_counts.append([name, n, keyed])
-        self._record(name, _Step("inserted", rows=keyed))
+    def _keep(self, rows: DataFrame, what: str) -> tuple[DataFrame, str | None]:
+        if self._folder is None:
+            return rows, None
+        path = f"{self._folder}/{what}-{uuid.uuid4().hex[:8]}"
+        return write_table(rows, path), path
+
+    def insert(self, name: str, rows: DataFrame, order: str | None = None) -> None:
+        """Append rows; omitted identity, default and nullable columns are filled.
+
+        New identity keys rise with the rows' column ``order``, if one is given.
+        """
+        spec = self.spec(name)
+        generated = spec.identity is not None and spec.identity not in rows.columns
+        if generated and order:
+            # Stored with their places: sorting again could cut the rows into other partitions.
+            rows, _ = self._keep(rows.orderBy(order).withColumn(_ROW, F.monotonically_increasing_id()), "ordered")
+            rows = changes.assign_identity(rows, spec.identity, self._last_key(name), place=_ROW)
+        elif generated:
+            rows = changes.assign_identity(rows, spec.identity, self._last_key(name))
+        stored, folder = self._keep(changes.conform(rows, spec), name)
+        broken = broken_rules(spec, {c: F.col(c) for c in spec.column_names})
+        found = stored.select(
+            (F.col(spec.identity) if spec.identity else F.lit(None).cast("long")).alias("key"), broken.alias("broken")
+        ).agg(F.count("*").alias("n"), F.max("key").alias("top"), *_violations("broken")).first()
+        self._note_violations(name, found)
+        if spec.identity:
+            self._last_keys[name] = max(self._last_key(name), found["top"] or 0)
+        if spec.key and not generated:
+            self._require_new_keys(name, stored, self.table(name), list(spec.key))
+        self._record(name, _Step("inserted", rows=stored, count=found["n"], folder=folder))
+
+    def _note_violations(self, name: str, found) -> None:
+        if found["violations"]:
+            self._violations.append((name, found["violations"], sorted(found["rules"])))
+
+    def _breaks(self, name: str, assignments: Mapping[str, Column]) -> Column | None:
+        """Declared rules that a row's new values break and its old ones keep."""
+        spec = self.spec(name)
+        ruled = [c for c in assignments if not spec.column(c).nullable or spec.column(c).max_length is not None]
+        if not ruled:
+            return None
+        return F.array_except(broken_rules(spec, {c: assignments[c] for c in ruled}),
+                              broken_rules(spec, {c: F.col(c) for c in ruled}))
 
     def update(self, name: str, assignments: Mapping[str, Column], where: Column | None = None) -> None:
         """``UPDATE name SET ... WHERE where``; every assignment reads the old row."""
-        h = changes.hit(where)
-        self._record(
-            name,
-            _Step(
-                "updated",
-                mark=lambda df: df.withColumn(_HIT, h),
-                finish=lambda m: changes.update(m, assignments, F.col(_HIT)).drop(_HIT),
-            ),
-        )
+        self._record(name, _Step(
+            "updated",
+            mark=lambda df: df.withColumn(_HIT, changes.hit(where)),
+            finish=lambda m: changes.update(m, assignments, F.col(_HIT)).drop(_HIT),
+            broken=self._breaks(name, assignments),
+            every=where is None,
+        ))
 
     def delete(self, name: str, where: Column) -> None:
         """``DELETE FROM name WHERE where``; rows where it is NULL stay."""
-        h = changes.hit(where)
-        self._record(
-            name,
-            _Step(
-                "deleted",
-                mark=lambda df: df.withColumn(_HIT, h),
-                finish=lambda m: m.where(~F.col(_HIT)).drop(_HIT),
-            ),
-        )
+        self._record(name, _Step("deleted", mark=lambda df: df.withColumn(_HIT, changes.hit(where)), finish=_drop_hits))
+
+    def _in_keys(self, keys: DataFrame, on: list[str]) -> Callable[[DataFrame], DataFrame]:
+        known, _ = self._keep(keys.select(*on).distinct(), "keys")
+        known = known.withColumn(_HIT, F.lit(True))
+        return lambda df: df.join(known, on, "left").select(*df.columns, F.coalesce(_HIT, F.lit(False)).alias(_HIT))
 
     def delete_matching(self, name: str, keys: DataFrame, on: list[str]) -> None:
         """Delete rows whose ``on`` columns match a row of ``keys`` (an anti join)."""
-        distinct_keys = keys.select(*on).distinct().withColumn(_HIT, F.lit(True))
-
-        def mark(df: DataFrame) -> DataFrame:
-            joined = df.join(distinct_keys, on, "left")
-            return joined.select(*df.columns, F.coalesce(F.col(_HIT), F.lit(False)).alias(_HIT))
-
-        self._record(name, _Step("deleted", mark=mark, finish=lambda m: m.where(~F.col(_HIT)).drop(_HIT)))
+        self._record(name, _Step("deleted", mark=self._in_keys(keys, on), finish=_drop_hits))
 
     def update_matching(self, name: str, assignments: Mapping[str, Column], keys: DataFrame, on: list[str],
                         where: Column | None = None) -> None:
-        """``UPDATE name SET ... WHERE (on) IN (keys) AND where``: a semi join decides the rows."""
-        distinct_keys = keys.select(*on).distinct().withColumn("_tw_in", F.lit(True))
-        h = changes.hit(where)
+        """``UPDATE name SET ... WHERE (on) IN (keys) AND where``.
+
+        Only rows that meet ``where`` take part in the join; the others pass by it.
+        """
+        in_keys = self._in_keys(keys, on)
 
         def mark(df: DataFrame) -> DataFrame:
-            joined = df.join(distinct_keys, on, "left")
-            return joined.select(*df.columns, (F.coalesce(F.col("_tw_in"), F.lit(False)) & h).alias(_HIT))
+            if where is None:
+                return in_keys(df)
+            h = changes.hit(where)
+            return in_keys(df.where(h)).unionByName(df.where(~h).withColumn(_HIT, F.lit(False)))
 
-        self._record(
-            name,
-            _Step("updated", mark=mark,
-                  finish=lambda m: changes.update(m, assignments, F.col(_HIT)).drop(_HIT)),
-        )
+        self._record(name, _Step("updated", mark=mark, broken=self._breaks(name, assignments),
+                                 finish=lambda m: changes.update(m, assignments, F.col(_HIT)).drop(_HIT)))
 
     def update_from(self, name: str, source: DataFrame, on: list[str], assignments: Mapping[str, str]) -> None:
         """``UPDATE name SET c = s.v FROM name JOIN source s ON ...``; unmatched rows keep their values.
 
         A ``source`` that repeats a key fails the batch.
         """
-        renamed = changes.keyed_source(source, on, {f"_tw_src_{c}": v for c, v in assignments.items()}, "_tw_src")
+        values = {f"_tw_src_{c}": v for c, v in assignments.items()}
+        keyed, _ = self._keep(changes.keyed_source(source, on, values, _HIT), "values")
+        new = {c: F.col(f"_tw_src_{c}") for c in assignments}
 
         def mark(df: DataFrame) -> DataFrame:
-            joined = df.join(renamed, on, "left")
-            extra = [F.col(f"_tw_src_{c}") for c in assignments]
-            return joined.select(*df.columns, *extra, F.coalesce(F.col("_tw_src"), F.lit(False)).alias(_HIT))
+            return df.join(keyed, on, "left").select(*df.columns, *values, F.coalesce(_HIT, F.lit(False)).alias(_HIT))
 
-        def finish(m: DataFrame) -> DataFrame:
-            new = changes.update(m, {c: F.col(f"_tw_src_{c}") for c in assignments}, F.col(_HIT))
-            return new.drop(_HIT, *[f"_tw_src_{c}" for c in assignments])
+        self._record(name, _Step("updated", mark=mark, broken=self._breaks(name, new),
+                                 finish=lambda m: changes.update(m, new, F.col(_HIT)).drop(_HIT, *values)))
 
-        self._record(name, _Step("updated", mark=mark, finish=finish))
-
-    def delete_first_n(self, name: str, n: int, where: Column, order: list[str]) -> None:
+    def delete_first_n(self, name: str, n: int, where: Column, order: list[Column | str]) -> None:
         """``DELETE TOP (n) FROM name WHERE where``: the first ``n`` matches in ``order`` go.
 
-        Rows are told apart by their file and index in it, so repeated rows
-        count one by one and exactly ``min(n, matches)`` rows go; the victims
-        (at most ``n`` ids) are broadcast into the marking join, and only the
-        files holding them are rewritten. The table must not have other
-        changes earlier in the same batch.
+        Rows are told apart by their file and index in it, so repeated rows count one by one and
+        exactly ``min(n, matches)`` rows go. The table must not have other changes earlier in the batch.
         """
-        if name in self._steps or name in self._replaced:
-            raise ValueError(f"delete_first_n on {name} must come before its other changes in the batch")
-        stored = self._store.table_with_files(name)
-        ranked = [F.col(c).asc_nulls_first() for c in order] + [F.col(_FILE), F.col(_ROW)]
-        victims = first_n(stored.where(changes.hit(where)), n, ranked).select(_FILE, _ROW)
-        marked_ids = victims.withColumn(_HIT, F.lit(True))
-
-        def mark(df: DataFrame) -> DataFrame:
-            joined = df.join(F.broadcast(marked_ids), [_FILE, _ROW], "left")
-            return joined.select(*df.columns, F.coalesce(F.col(_HIT), F.lit(False)).alias(_HIT))
-
-        self._record(name, _Step("deleted", mark=mark, finish=lambda m: m.where(~F.col(_HIT)).drop(_HIT)))
+        if name in self._steps:
+            raise ValueError(f"deleting the first rows of {name} must come before its other changes in the batch")
+        by = [F.col(c).asc_nulls_first() if isinstance(c, str) else c for c in order]
+        matches = self._store.table_with_files(name).where(changes.hit(where))
+        self.delete_matching(name, first_n(matches, n, [*by, F.col(_FILE), F.col(_ROW)]), [_FILE, _ROW])
 
     def delete_not_in(self, name: str, column: str, keys: DataFrame, key_column: str) -> None:
         """``DELETE FROM name WHERE column NOT IN (SELECT key_column FROM keys)``, NULLs as SQL has them."""
@@ -260,13 +265,11 @@ class Batch:
             marked, is_true = marker(df, column)
             return marked.select(*[df[c] for c in df.columns], is_true.alias(_HIT))
 
-        self._record(name, _Step("deleted", mark=mark, finish=lambda m: m.where(~F.col(_HIT)).drop(_HIT)))
+        self._record(name, _Step("deleted", mark=mark, finish=_drop_hits))
 
     def delete_one_max(self, name: str, column: str, key: str) -> None:
         """Delete one row with the largest non-null ``column``, the lowest ``key`` among ties."""
-        current = self.table(name)
-        victim = first_n(current.where(F.col(column).isNotNull()), 1, [F.col(column).desc(), F.col(key).asc()])
-        self.delete_matching(name, victim.select(key), [key])
+        self.delete_first_n(name, 1, F.col(column).isNotNull(), [F.col(column).desc(), key])
 
     # -- rules checked at commit
     def require_empty(self, description: str, violations: Callable[[Mapping[str, DataFrame]], DataFrame]) -> None:
@@ -310,12 +313,16 @@ class Batch:
         )
 
 
+def _violations(broken: str) -> list[Column]:
+    """Aggregates: rows with a broken rule, and the distinct combinations of rules they break."""
+    some = F.size(broken) > 0
+    return [F.count_if(some).alias("violations"),
+            F.collect_set(F.when(some, F.concat_ws(", ", broken))).alias("rules")]
+
+
 def _apply(step: _Step, state: DataFrame) -> DataFrame:
     if step.kind == "inserted":
-        rows = step.rows
-        if _FILE in state.columns:
-            rows = rows.withColumn(_FILE, F.lit(None).cast("string")).withColumn(_ROW, F.lit(None).cast("long"))
-        return state.unionByName(rows)
+        return state.unionByName(step.rows.withColumns({_FILE: F.lit(None).cast("string"), _ROW: F.lit(None).cast("long")}))
     return step.finish(step.mark(state))
 
 
@@ -328,18 +335,13 @@ class TableStore:
         self.versions = dict(versions)
         self.serial = serial
         self.history: list[BatchOutcome] = []
-        self._attempt = uuid.uuid4().hex[:8]
-        self._tries = 0
-        self._listed: dict[str, str] = {}
-        self._listed_files: dict[str, tuple[str, ...]] = {}
 
     # -- opening
     @classmethod
     def adopt(cls, spark: SparkSession, root: str, tables: Mapping[str, tuple[str, TableSpec]]) -> "TableStore":
         """Start a store from existing tables ``{name: (path, spec)}`` without copying them.
 
-        The stored files become version 0 and are only read. The last issued
-        identity key is taken as the largest stored key.
+        The stored files become version 0 and are only read.
         """
         store = cls(spark, root, cls.versions_of(spark, tables))
         store._write_manifest(store.versions, store.serial)
@@ -348,15 +350,9 @@ class TableStore:
     @staticmethod
     def versions_of(spark: SparkSession, tables: Mapping[str, tuple[str, TableSpec]]) -> dict[str, TableVersion]:
         """Version-0 entries for stored tables, checked against their specs."""
-        versions = {}
-        for name, (path, spec) in tables.items():
-            df = spark.read.parquet(path)
-            spec.check_schema(df.schema)
-            last = None
-            if spec.identity:
-                last = df.agg(F.max(spec.identity)).first()[0] or 0
-            versions[name] = TableVersion(spec, _files_of(df), last)
-        return versions
+        for path, spec in tables.values():
+            spec.check_schema(spark.read.parquet(path).schema)
+        return {name: TableVersion(spec, path, (path,)) for name, (path, spec) in tables.items()}
 
     @classmethod
     def open(cls, spark: SparkSession, root: str) -> "TableStore":
@@ -366,170 +362,164 @@ class TableStore:
             F.col("s").desc()
         ).first()
         doc = json.loads(latest["value"])
-        versions = {}
-        for n, v in doc["tables"].items():
-            if "files" in v:
-                files = tuple(v["files"])
-            else:
-                # A long file list lives in its own table; the driver needs the list to read the table.
-                files = tuple(r[0] for r in spark.read.parquet(v["files_table"]).collect())
-            versions[n] = TableVersion(spec_from_json(v["spec"]), files, v["last_key"])
-        store = cls(spark, root, versions, doc["serial"])
-        store._listed = {n: v["files_table"] for n, v in doc["tables"].items() if "files_table" in v}
-        store._listed_files = {n: versions[n].files for n in store._listed}
-        return store
+        versions = {
+            n: TableVersion(spec_from_json(v["spec"]), v["origin"], tuple(v["folders"]), tuple(v["replaced"]), v["last_key"])
+            for n, v in doc["tables"].items()
+        }
+        return cls(spark, root, versions, doc["serial"])
 
     def _write_manifest(self, versions: dict[str, TableVersion], serial: int) -> None:
-        tables = {}
-        for n, v in versions.items():
-            entry = {"spec": spec_to_json(v.spec), "last_key": v.last_key}
-            if len(v.files) <= INLINE_FILES:
-                entry["files"] = list(v.files)
-            else:
-                entry["files_table"] = self._file_list(n, v.files, serial)
-            tables[n] = entry
-        doc = {"serial": serial, "tables": tables}
+        tables = {
+            n: {"spec": spec_to_json(v.spec), "origin": v.origin, "folders": v.folders, "replaced": v.replaced,
+                "last_key": v.last_key}
+            for n, v in versions.items()
+        }
         # A one-row JVM-side frame: no Python worker is started for the write.
-        self.spark.range(0, 1, numPartitions=1).select(F.lit(json.dumps(doc)).alias("value")).write.text(
+        line = F.lit(json.dumps({"serial": serial, "tables": tables})).alias("value")
+        self.spark.range(0, 1, numPartitions=1).select(line).write.text(
             f"{self.root}/manifest/{serial:08d}-{uuid.uuid4().hex[:8]}"
         )
 
-    def _file_list(self, name: str, files: tuple[str, ...], serial: int) -> str:
-        """Path of a table holding ``files``; written once per distinct list."""
-        known = self._listed.get(name)
-        if known is not None and self._listed_files.get(name) == files:
-            return known
-        path = f"{self.root}/files/{serial:08d}-{uuid.uuid4().hex[:8]}/{name}"
-        self.spark.createDataFrame([(f,) for f in files], "path string").write.parquet(path)
-        self._listed[name] = path
-        self._listed_files[name] = files
-        return path
+    def _commit(self, changed: Mapping[str, TableVersion]) -> None:
+        """Record the changed versions; only once the record is written does the store move on."""
+        versions = {**self.versions, **changed}
+        self._write_manifest(versions, self.serial + 1)
+        self.versions, self.serial = versions, self.serial + 1
+
+    def _new_folder(self, what: str) -> str:
+        return f"{self.root}/tables/{what}/{self.serial + 1:06d}-{uuid.uuid4().hex[:8]}"
 
     # -- reading
-    def _read(self, name: str, files: tuple[str, ...]) -> DataFrame:
-        spec = self.versions[name].spec
-        # The schema is known (checked when the table was adopted or written), so no footer is read.
-        return self.spark.read.schema(spec.schema).parquet(*files)
+    def _read(self, version: TableVersion) -> DataFrame:
+        """The version's rows with the file each one is stored in and its index there.
+
+        Folders are read one by one, since a table may be partitioned by a column and the rows that
+        batches write are not. Spark leaves replaced files out when it lists a folder.
+        """
+        stored = []
+        for folder in version.folders:
+            # The schema is known (checked when the table was adopted or written), so no footer is read.
+            df = self.spark.read.schema(version.spec.schema).parquet(folder)
+            if version.replaced:
+                df = df.where(~F.col("_metadata.file_path").isin(*version.replaced))
+            stored.append(df.select(*version.spec.column_names, F.col("_metadata.file_path").alias(_FILE),
+                                    F.col("_metadata.row_index").alias(_ROW)))
+        return reduce(DataFrame.unionByName, stored)
 
     def table(self, name: str) -> DataFrame:
-        return self._read(name, self.versions[name].files)
+        return self._read(self.versions[name]).drop(_FILE, _ROW)
 
-    def table_with_files(self, name: str, files: tuple[str, ...] | None = None) -> DataFrame:
+    def table_with_files(self, name: str) -> DataFrame:
         """The table's rows with the file each one is stored in and its index there."""
-        df = self._read(name, files if files is not None else self.versions[name].files)
-        return df.select(
-            *df.columns,
-            F.col("_metadata.file_path").alias(_FILE),
-            F.col("_metadata.row_index").alias(_ROW),
-        )
-
-    def tables(self) -> dict[str, DataFrame]:
-        return {n: self.table(n) for n in self.versions}
+        return self._read(self.versions[name])
 
     # -- changing
-    def _scan_changes(self, batch: Batch, name: str) -> tuple[set[str], list[tuple[str, int]]]:
-        """Files holding a row the batch's changes touch, and how many rows each change touches.
+    def _scan_changes(self, batch: Batch, name: str) -> tuple[list[str], dict[str, int]]:
+        """Files holding a row the batch's changes touch, and how many rows each kind of change touches.
 
-        One job over the table (filters pushed into the scan): each change
-        contributes its touched rows' files, and a grouped count per change
-        brings back at most one row per change with one entry per file.
+        One job over the table (filters pushed into the scan): each change contributes its touched rows'
+        files, and a grouped count per change brings back at most one row per change. Declared rules that
+        an update breaks are noted in the batch.
         """
         state = self.table_with_files(name)
-        hits = []
-        kinds = []
-        for i, step in enumerate(batch._steps.get(name, [])):
-            if step.kind != "inserted":
-                marked = step.mark(state)
-                hits.append(marked.where(F.col(_HIT)).select(F.lit(i).alias("_tw_step"), _FILE))
-                kinds.append((i, step.kind))
+        hits, counts = [], {}
+        for i, step in enumerate(batch._steps[name]):
+            if step.kind == "inserted":
+                counts["inserted"] = counts.get("inserted", 0) + step.count
+            else:
+                broken = F.array().cast("array<string>") if step.broken is None else step.broken
+                counts.setdefault(step.kind, 0)
+                hits.append(step.mark(state).where(_HIT).select(F.lit(i).alias("step"), _FILE, broken.alias("broken")))
             state = _apply(step, state)
         if not hits:
-            return set(), []
-        union = hits[0]
-        for h in hits[1:]:
-            union = union.unionByName(h)
-        per_step = {
-            r["_tw_step"]: (r["n"], r["files"])
-            for r in union.groupBy("_tw_step")
-            .agg(F.count(F.lit(1)).alias("n"), F.collect_set(_FILE).alias("files"))
-            .collect()
-        }
-        touched = {_canonical(f) for n_files in per_step.values() for f in n_files[1]}
-        counts = [(kind, per_step.get(i, (0, []))[0]) for i, kind in kinds]
-        return touched, counts
-
-    def _write_changes(self, batch: Batch, name: str, folder: str,
-                       counts: dict[str, dict[str, int]]) -> tuple[str, ...]:
+            return [], counts
+        touched: set[str] = set()
+        for found in reduce(DataFrame.unionByName, hits).groupBy("step").agg(
+            F.count("*").alias("n"), F.collect_set(_FILE).alias("files"), *_violations("broken")
+        ).collect():
+            kind = batch._steps[name][found["step"]].kind
+            counts[kind] += found["n"]
+            touched.update(found["files"])
+            batch._note_violations(name, found)
+        return sorted(touched), counts
+
+    def _write_all(self, batch: Batch, name: str, counts: dict[str, int]) -> TableVersion:
+        """The next version where every row changes: no file is searched for, and none is kept."""
+        version = replace(self.versions[name], folders=(self._new_folder(name),), replaced=())
+        batch.table(name).write.parquet(version.folders[0])
+        rows = self._read(version).count()  # from the footers
+        for step in reversed(batch._steps[name]):
+            n = step.count if step.kind == "inserted" else rows
+            counts[step.kind] = counts.get(step.kind, 0) + n
+            rows -= step.count
+        return version
+
+    def _write_touched(self, batch: Batch, name: str, touched: list[str]) -> TableVersion:
+        """The next version where the files ``touched`` are rewritten and the others stay."""
         version = self.versions[name]
-        if name in batch._replaced:
-            batch.table(name).write.parquet(folder)
-            return _files_of(self.spark.read.schema(version.spec.schema).parquet(folder))
-        touched, changed = self._scan_changes(batch, name)
-        per = counts.setdefault(name, {})
-        for kind, n in changed:
-            per[kind] = per.get(kind, 0) + n
-        steps = batch._steps.get(name, [])
-        inserts = any(s.kind == "inserted" for s in steps)
-        if not touched and not inserts:
-            return version.files
-        kept = tuple(f for f in version.files if f not in touched)
-        if touched:
-            base = self.table_with_files(name, tuple(sorted(touched)))
-        else:
-            base = self.table_with_files(name).where(F.lit(False))
+        steps = batch._steps[name]
+        if all(s.kind == "inserted" for s in steps):
+            return replace(version, folders=(*version.folders, *[s.folder for s in steps]))
+        if not touched and not any(s.kind == "inserted" for s in steps):
+            return version
+        folder = self._new_folder(name)
+        base = self.table_with_files(name).where(F.col(_FILE).isin(*touched) if touched else F.lit(False))
         batch._replay(name, base).drop(_FILE, _ROW).write.parquet(folder)
-        written = self.spark.read.schema(version.spec.schema).parquet(folder)
-        pending = [entry for entry in batch._inserted_counts if entry[0] == name and entry[1] is None]
-        if pending:
-            if all(s.kind == "inserted" for s in steps):
-                # The new folder holds exactly the added rows: Parquet footers give the count.
-                known = sum(e[1] for e in batch._inserted_counts if e[0] == name and e[1] is not None)
-                pending[0][1] = written.count() - known
-                for entry in pending[1:]:
-                    entry[1] = 0
-            else:
-                for entry in pending:
-                    entry[1] = entry[2].count()
-        return kept + _files_of(written)
+        return replace(version, folders=(*version.folders, folder), replaced=(*version.replaced, *touched))
 
     def run(self, name: str, steps: Callable[[Batch], object], export: bool = False) -> BatchOutcome:
         """Apply one batch all-or-nothing; a failure is returned, not raised."""
-        batch = Batch(self)
-        serial = self.serial + 1
-        self._tries += 1
-        attempt = f"v{serial:06d}-{self._attempt}-{self._tries:04d}"
+        # Each attempt writes its own folders; those of a failed one are never referenced.
+        batch = Batch(self, self._new_folder("added"))
         try:
             steps(batch)
-            files: dict[str, tuple[str, ...]] = {}
             counts: dict[str, dict[str, int]] = {}
+            touched: dict[str, list[str]] = {}
             for table in batch.changed:
-                # Each attempt writes its own folder; a failed one is never referenced.
-                folder = f"{self.root}/tables/{table}/{attempt}"
-                files[table] = self._write_changes(batch, table, folder, counts)
-            for table, per in self._inserted(batch).items():
-                counts.setdefault(table, {}).update(per)
-            view = {**self.tables(), **{t: self._read(t, f) for t, f in files.items()}}
+                counts[table] = {}
+                whole = [s.kind == "inserted" or s.every and s.broken is None for s in batch._steps[table]]
+                if not all(whole) or all(s.kind == "inserted" for s in batch._steps[table]):
+                    touched[table], counts[table] = self._scan_changes(batch, table)
+            if batch._violations:
+                raise BatchRejected(
+                    "; ".join(f"{t}: {n} rows break {' / '.join(rules)}" for t, n, rules in batch._violations),
+                    sum(n for _, n, _ in batch._violations),
+                )
+            versions = {
+                t: self._write_touched(batch, t, touched[t]) if t in touched else self._write_all(batch, t, counts[t])
+                for t in batch.changed
+            }
+            view = {t: self._read(v).drop(_FILE, _ROW) for t, v in {**self.versions, **versions}.items()}
             for description, check in batch._checks:
                 if not check(view).isEmpty():
                     raise BatchRejected(description)
-            versions = {
-                table: replace(version, files=files.get(table, version.files), last_key=batch._last_keys.get(table))
-                for table, version in self.versions.items()
-            }
-            # The record is the commit: only once it is written does the store move on.
-            self._write_manifest(versions, serial)
+            self._commit({t: replace(v, last_key=batch._last_keys[t]) for t, v in versions.items()})
         except Exception as exc:  # the batch is rolled back and reported
-            outcome = BatchOutcome(name, False, f"{type(exc).__name__}: {_cause(exc)}")
+            outcome = BatchOutcome(name, False, f"{type(exc).__name__}: {_cause(exc)}",
+                                   violations=getattr(exc, "violations", 0))
             self.history.append(outcome)
             return outcome
-        self.versions, self.serial = versions, serial
         if export:
-            for table in files:
-                labelled_lines(self.table(table)).write.text(f"{self.root}/exports/{serial:06d}-{name}/{table}")
+            for table in versions:
+                labelled_lines(self.table(table)).write.text(f"{self.root}/exports/{self.serial:06d}-{name}/{table}")
         outcome = BatchOutcome(name, True, None, counts)
         self.history.append(outcome)
         return outcome
 
+    def create_all(self, tables: list[tuple[TableSpec, DataFrame]]) -> None:
+        """``CREATE TABLE`` for each spec with its rows, all tables or none; later batches can change them.
+
+        The rows must have the declared columns.
+        """
+        created = {}
+        for spec, rows in tables:
+            if spec.name in self.versions:
+                raise ValueError(f"{spec.name} already exists")
+            folder = self._new_folder(spec.name)
+            rows.select(*spec.column_names).write.parquet(folder)
+            created[spec.name] = TableVersion(spec, folder, (folder,))
+        self._commit(created)
+
     def add_column(self, name: str, column: ColumnSpec) -> None:
         """``ALTER TABLE name ADD column``: a nullable column, NULL on every existing row.
 
@@ -543,45 +533,44 @@ class TableStore:
         version = self.versions[name]
         if column.name in version.spec.column_names:
             raise ValueError(f"{name} already has a column {column.name}")
-        self.versions[name] = replace(version, spec=version.spec.with_column(column))
-        self.serial += 1
-        self._write_manifest(self.versions, self.serial)
+        self._commit({name: replace(version, spec=version.spec.with_column(column))})
 
     def tighten_column(self, name: str, column: ColumnSpec) -> None:
         """Record a stricter declaration (NOT NULL, a shorter text limit) for an existing column.
 
         Only the spec changes; the caller checks first that every row fits
         (see :func:`~tableworks.plans.maintenance.company_name_violations`).
-        The stored type must stay the same.
+        The type must stay the same, see :meth:`change_type`.
         """
         version = self.versions[name]
         current = version.spec.column(column.name)
         if current.dtype != column.dtype:
             raise ValueError(f"{name}.{column.name} is stored as {current.dtype.simpleString()}")
-        self.versions[name] = replace(version, spec=version.spec.with_column(column))
-        self.serial += 1
-        self._write_manifest(self.versions, self.serial)
+        self._commit({name: replace(version, spec=version.spec.with_column(column))})
+
+    def change_type(self, name: str, column: str, dtype: T.DataType) -> int:
+        """``ALTER COLUMN`` to another type if every value fits it unchanged; returns how many do not.
+
+        A value fits if it comes back the same from the new type, so no digit and no time of day is lost.
+        The table is written anew with the new type; if a value does not fit, nothing changes.
+        """
+        version = self.versions[name]
+        declared = version.spec.column(column)
+        value = F.col(column)
+        same = value.try_cast(dtype).try_cast(declared.dtype).eqNullSafe(value)
+        misfits = self.table(name).where(~same).count()
+        if misfits == 0:
+            folder = self._new_folder(name)
+            self.table(name).withColumn(column, value.cast(dtype)).write.parquet(folder)
+            spec = version.spec.with_column(declared.with_(dtype=dtype))
+            self._commit({name: replace(version, spec=spec, folders=(folder,), replaced=())})
+        return misfits
 
     def dry_run(self, steps: Callable[[Batch], object]) -> dict[str, dict[str, int]]:
         """Evaluate a batch and return its row counts per table and change kind; write nothing."""
-        batch = Batch(self)
+        batch = Batch(self, None)
         steps(batch)
-        counts = self._inserted(batch)
-        for table in batch.changed:
-            if table in batch._replaced:
-                continue
-            per = counts.setdefault(table, {})
-            for kind, n in self._scan_changes(batch, table)[1]:
-                per[kind] = per.get(kind, 0) + n
-        return counts
-
-    @staticmethod
-    def _inserted(batch: Batch) -> dict[str, dict[str, int]]:
-        counts: dict[str, dict[str, int]] = {}
-        for table, n, rows in batch._inserted_counts:
-            per = counts.setdefault(table, {})
-            per["inserted"] = per.get("inserted", 0) + (rows.count() if n is None else n)
-        return counts
+        return {table: self._scan_changes(batch, table)[1] for table in batch.changed}
 
 
 def _cause(exc: BaseException) -> str:

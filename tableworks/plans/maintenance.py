@@ -1,8 +1,8 @@
 """Single changes to one table: refresh a stored count, flag, discount, purge,
 delete top-n, add or tighten a column, and insert a stamped row.
 
-Each returns the table's next state and writes it as a new table; the stored
-input is never overwritten. ``*_SQL`` constants give the next state in plain
+Each runs as a batch on a table store and returns the table's next state; the
+stored input is never overwritten. ``*_SQL`` constants give the next state in plain
 SQL where the result is fixed by the input alone.
 """
 
@@ -14,10 +14,9 @@ from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from tableworks.functions.expressions import stamp_literal, strictly_after_day
-from tableworks.operators.changes import delete_first_n, insert, update, update_from
-from tableworks.operators.relational import not_in_split
+from tableworks.functions.expressions import strictly_after_day
 from tableworks.plans.batches import Batch, TableStore
 from tableworks.session import new_run_dir, run_timestamp
 from tableworks.sources.literal import literal_rows
@@ -26,10 +25,10 @@ from tableworks.spec import (
     ALL_TABLES,
     CUSTOMERS,
     INVOICE,
+    LIBRARY_LOAN,
     ORDER_DETAILS,
     SALES_ORDERS,
     ColumnSpec,
-    TableSpec,
 )
 
 
@@ -49,23 +48,12 @@ def apply_single_change(spark: SparkSession, source_dir: str, table: str, job: s
 
 # ---------------------------------------------------------------- refresh_customer_order_counts
 
-def refresh_customer_order_counts(customers: DataFrame, orders: DataFrame) -> DataFrame:
+def run_refresh_customer_order_counts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Write each customer's current number of orders into ``total_order_count``.
 
-    Customers without an order keep their stored value (NULL included): the
-    update joins like an inner join. Orders are counted per id first, so
-    the join sees one row per customer and a hot customer costs nothing.
+    Customers without an order keep their stored value, NULL included. Orders are counted per id
+    first, so a hot customer costs the update nothing.
     """
-    counts = (
-        orders.where(F.col("customer_id").isNotNull())
-        .groupBy("customer_id")
-        .agg(F.count(F.lit(1)).alias("n"))
-    )
-    return update_from(customers, counts, ["customer_id"], {"total_order_count": "n"})
-
-
-def run_refresh_customer_order_counts(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Refresh the stored counts; only files holding a changed customer are rewritten."""
     (orders,) = read_tables(spark, source_dir, "sales_orders")
     counts = (
         orders.where(F.col("customer_id").isNotNull())
@@ -90,11 +78,6 @@ LEFT JOIN (SELECT customer_id, COUNT(*) AS n FROM sales_orders
 
 # ---------------------------------------------------------------- flag_cancelled_orders
 
-def flag_cancelled_orders(orders: DataFrame, customer_id: str = "VALKO00000") -> DataFrame:
-    """Set ``is_cancelled = 1`` on every order of one customer (exact id match)."""
-    return update(orders, {"is_cancelled": F.lit(1)}, F.col("customer_id") == F.lit(customer_id))
-
-
 def run_flag_cancelled_orders(spark: SparkSession, source_dir: str, customer_id: str = "VALKO00000") -> DataFrame:
     """Flag the customer's orders; only files holding one of them are rewritten."""
     return apply_single_change(
@@ -112,35 +95,6 @@ FROM sales_orders
 
 # ---------------------------------------------------------------- discount_product_lines
 
-def discount_product_lines(
-    lines: DataFrame,
-    products: DataFrame,
-    orders: DataFrame,
-    product_name: str = "Kelpie Roe Reserve",
-    after: _dt.date = _dt.date(1997, 5, 15),
-    factor: Decimal = Decimal("0.8"),
-) -> DataFrame:
-    """Scale and round the quantity of one named product's lines on orders after a day.
-
-    The product is looked up by exact name as a scalar subquery: no match
-    changes nothing, several matches fail the job (nothing is written).
-    Only that product's lines go through the join with the qualifying
-    orders; every other line passes through without a shuffle.
-    """
-    pid = products.where(F.col("product_name") == F.lit(product_name)).select("product_id").scalar()
-    is_product = F.coalesce(F.col("product_id") == pid, F.lit(False))
-    later = (
-        orders.where(strictly_after_day("order_date", after))
-        .select("order_id")
-        .distinct()
-        .withColumn("_later", F.lit(True))
-    )
-    target = lines.where(is_product).join(later, "order_id", "left")
-    scaled = F.round(F.col("quantity") * F.lit(factor), 0)
-    changed = update(target, {"quantity": scaled}, F.col("_later")).select(*lines.columns)
-    return lines.where(~is_product).unionByName(changed)
-
-
 def run_discount_product_lines(spark: SparkSession, source_dir: str,
                                product_name: str = "Kelpie Roe Reserve",
                                after: _dt.date = _dt.date(1997, 5, 15),
@@ -175,12 +129,6 @@ FROM order_details d
 
 # ---------------------------------------------------------------- purge_unreferenced_customers
 
-def purge_unreferenced_customers(customers: DataFrame, orders: DataFrame) -> DataFrame:
-    """Delete customers whose id is ``NOT IN`` the order customer ids (three-valued logic)."""
-    _deleted, remaining = not_in_split(customers, "customer_id", orders, "customer_id")
-    return remaining
-
-
 def run_purge_unreferenced_customers(spark: SparkSession, source_dir: str) -> DataFrame:
     """Delete the customers as one batch; only files holding a deleted customer are rewritten."""
     (orders,) = read_tables(spark, source_dir, "sales_orders")
@@ -201,11 +149,6 @@ WHERE (customer_id NOT IN (SELECT customer_id FROM sales_orders)) IS NOT TRUE
 LINE_ORDER = ["order_id", "product_id", "unit_price", "quantity"]
 
 
-def delete_small_lines_top_n(lines: DataFrame, n: int = 5, limit: int = 5) -> DataFrame:
-    """Delete at most ``n`` lines with ``quantity < limit``, the first in line order."""
-    return delete_first_n(lines, n, F.col("quantity") < F.lit(limit), LINE_ORDER)
-
-
 def run_delete_small_lines_top_n(spark: SparkSession, source_dir: str, n: int = 5, limit: int = 5) -> DataFrame:
     """Delete the lines as one batch and write a one-row report of how many went.
 
@@ -239,17 +182,6 @@ WHERE NOT (candidate IS TRUE AND rn <= 5)
 
 # ---------------------------------------------------------------- add_column
 
-def add_column(table: DataFrame, spec: TableSpec, column: ColumnSpec,
-               backfill: bool = False) -> tuple[DataFrame, TableSpec]:
-    """``ALTER TABLE t ADD c ... DEFAULT d``: existing rows get NULL unless ``backfill``.
-
-    The default is recorded in the returned spec and applies to later inserts
-    that omit the column.
-    """
-    value = column.default if backfill else None
-    return table.withColumn(column.name, F.lit(value).cast(column.dtype)), spec.with_column(column)
-
-
 def run_add_column(spark: SparkSession, source_dir: str) -> DataFrame:
     """Add ``is_cancelled int DEFAULT 0`` to the invoice table and record it in the spec.
 
@@ -301,24 +233,6 @@ FROM customers WHERE company_name IS NULL OR length(company_name) > 100
 
 # ---------------------------------------------------------------- insert_order_now
 
-def insert_order_now(orders: DataFrame, as_of: _dt.datetime, customer_id: str = "VALKO00000",
-                     employee_id: int = 4, ship_country: str = "Poland") -> DataFrame:
-    """Insert one order naming some columns; key, default and NULL fill the rest.
-
-    The key is one more than the largest key issued (read as a scalar
-    subquery), ``is_cancelled`` takes its default and ``ship_city`` is NULL.
-    """
-    spark = orders.sparkSession
-    row = spark.range(1).select(
-        F.lit(customer_id).alias("customer_id"),
-        F.lit(employee_id).alias("employee_id"),
-        stamp_literal(as_of).alias("order_date"),
-        F.lit(ship_country).alias("ship_country"),
-    )
-    last = orders.agg(F.coalesce(F.max("order_id"), F.lit(0))).scalar()
-    return insert(orders, row, SALES_ORDERS, last_key=last)
-
-
 def run_insert_order_now(spark: SparkSession, source_dir: str, as_of: _dt.datetime | None = None,
                          customer_id: str = "VALKO00000", employee_id: int = 4,
                          ship_country: str = "Poland") -> DataFrame:
@@ -330,3 +244,40 @@ def run_insert_order_now(spark: SparkSession, source_dir: str, as_of: _dt.dateti
     )
     return apply_single_change(spark, source_dir, "sales_orders", "insert_order_now",
                                lambda b: b.insert("sales_orders", row))
+
+
+# ---------------------------------------------------------------- change_column_types
+
+TYPE_CHANGES = (  # table, column, new type
+    (INVOICE, "gross_amt", T.LongType()),
+    (ORDER_DETAILS, "unit_price", T.DecimalType(10, 2)),
+    (LIBRARY_LOAN, "overdue_fee", T.DecimalType(10, 2)),
+    (SALES_ORDERS, "order_date", T.DateType()),
+)
+
+
+def run_change_column_types(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Change the type of four columns, each only if every stored value stays the same in the new type.
+
+    Returns one row per change with the number of values that do not fit; any such value refuses the change.
+    """
+    store = TableStore.adopt(spark, new_run_dir(spark, "change_column_types"),
+                             {spec.name: (table_path(source_dir, spec.name), spec) for spec, _, _ in TYPE_CHANGES})
+    rows = []
+    for spec, column, dtype in TYPE_CHANGES:
+        misfits = store.change_type(spec.name, column, dtype)
+        rows.append((spec.name, column, misfits, misfits == 0))
+    return literal_rows(spark, rows, "table_name string, column_name string, misfits bigint, applied boolean")
+
+
+CHANGE_COLUMN_TYPES_SQL = """
+WITH m AS (
+  SELECT 'invoice' AS table_name, 'gross_amt' AS column_name, 0 AS misfits
+  UNION ALL SELECT 'order_details', 'unit_price', (SELECT COUNT(*) FROM order_details
+    WHERE unit_price <> round(unit_price, 2) OR abs(unit_price) >= 100000000)
+  UNION ALL SELECT 'library_loan', 'overdue_fee', (SELECT COUNT(*) FROM library_loan
+    WHERE overdue_fee <> round(overdue_fee, 2) OR abs(overdue_fee) >= 100000000)
+  UNION ALL SELECT 'sales_orders', 'order_date', (SELECT COUNT(*) FROM sales_orders
+    WHERE order_date <> date_trunc('day', order_date)))
+SELECT table_name, column_name, CAST(misfits AS BIGINT) AS misfits, misfits = 0 AS applied FROM m
+"""

@@ -9,7 +9,9 @@ the two.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tableworks.functions.expressions import in_calendar_period
@@ -282,3 +284,97 @@ def run_parameterized_query(spark: SparkSession, source_dir: str, city: str = "W
 
 
 PARAMETERIZED_QUERY_SQL = "SELECT * FROM sales_orders WHERE ship_city = 'Warsaw'"
+
+
+# ---------------------------------------------------------------- sales_totals
+
+def sales_totals(orders: DataFrame, lines: DataFrame) -> DataFrame:
+    """Orders and revenue per month and country, per month, per year and overall.
+
+    Lines are summed per order first, so the join meets one row per order. The totals are then built
+    upwards from the few rows per month and country.
+    """
+    revenue = lines.groupBy("order_id").agg(F.sum(F.col("unit_price") * F.col("quantity")).alias("revenue"))
+    kept = orders.where(F.col("order_date").isNotNull() & ~F.coalesce(F.col("is_cancelled") == 1, F.lit(False)))
+    finest = (
+        kept.select("order_id", F.year("order_date").alias("sales_year"), F.month("order_date").alias("sales_month"),
+                    F.upper(F.trim("ship_country")).alias("ship_country"))
+        .join(revenue, "order_id", "left")
+        .groupBy("sales_year", "sales_month", "ship_country")
+        .agg(F.count("*").alias("orders"), F.sum("revenue").alias("revenue"))
+    )
+    year, month, country = F.col("sales_year"), F.col("sales_month"), F.col("ship_country")
+    levels = {0: "country", 1: "month", 3: "year", 7: "all"}  # by the columns a total runs over, as bits
+    level = reduce(lambda other, b: F.when(F.grouping_id() == b, levels[b]).otherwise(other), levels, F.lit(None))
+    return finest.rollup(year, month, country).agg(
+        level.alias("level"),
+        F.sum("orders").alias("order_count"),
+        F.coalesce(F.sum("revenue"), F.lit(0)).cast("decimal(38,4)").alias("revenue"),
+    ).where("order_count > 0").select("level", "sales_year", "sales_month", "ship_country", "order_count", "revenue")
+
+
+def run_sales_totals(spark: SparkSession, source_dir: str) -> DataFrame:
+    return sales_totals(*read_tables(spark, source_dir, "sales_orders", "order_details"))
+
+
+SALES_TOTALS_SQL = """
+WITH o AS (SELECT order_id, year(order_date) AS y, month(order_date) AS m, upper(trim(ship_country, ' ')) AS c
+           FROM sales_orders WHERE order_date IS NOT NULL AND is_cancelled IS DISTINCT FROM 1),
+     r AS (SELECT order_id, SUM(unit_price * quantity) AS revenue FROM order_details GROUP BY order_id)
+SELECT CASE GROUPING(y, m, c) WHEN 0 THEN 'country' WHEN 1 THEN 'month' WHEN 3 THEN 'year' ELSE 'all' END AS level,
+       y AS sales_year, m AS sales_month, c AS ship_country, COUNT(*) AS order_count, COALESCE(SUM(revenue), 0) AS revenue
+FROM o LEFT JOIN r USING (order_id) GROUP BY ROLLUP (y, m, c) HAVING COUNT(*) > 0
+"""
+
+
+# ---------------------------------------------------------------- list_price_variance
+
+def list_price_variance(lines: DataFrame, orders: DataFrame, prices: DataFrame) -> DataFrame:
+    """What each product's lines were charged against the list prices valid on the order dates.
+
+    Where periods overlap, the latest start wins, then the highest price id. Lines are added up per
+    product and day before prices come in, so the best-selling product is a few rows a day.
+    """
+    dated = orders.where(F.col("order_date").isNotNull()).select("order_id", F.to_date("order_date").alias("day"))
+    daily = (
+        lines.where(F.col("quantity").isNotNull()).join(dated, "order_id", "left")
+        .groupBy("product_id", "day")
+        .agg(F.count("*").alias("lines"), F.sum(F.col("quantity").cast("bigint")).alias("units"),
+             F.sum(F.col("unit_price") * F.col("quantity")).alias("charged"))
+    )
+    valid = prices.where(F.col("price").isNotNull()).select(
+        F.col("product_id").cast("bigint").alias("product_id"), "price_id", "price", "date_from", "date_to")
+    days = daily.where(F.col("day").isNotNull()).select("product_id", "day")
+    holds = F.col("day").between(F.col("date_from"), F.coalesce("date_to", "day"))
+    listed = (
+        days.join(valid, "product_id").where(holds).groupBy("product_id", "day")
+        .agg(F.max_by("price", F.struct("date_from", "price_id")).alias("price"))
+    )
+    priced = F.col("price").isNotNull()
+
+    def total(value: Column, dtype: str) -> Column:
+        return F.coalesce(F.sum(F.when(priced, value)), F.lit(0)).cast(dtype)
+
+    return daily.join(listed, ["product_id", "day"], "left").groupBy("product_id").agg(
+        total(F.col("lines"), "bigint").alias("priced_lines"),
+        F.coalesce(F.sum(F.when(~priced, F.col("lines"))), F.lit(0)).alias("unpriced_lines"),
+        total(F.col("charged"), "decimal(38,4)").alias("charged_value"),
+        total(F.col("price") * F.col("units"), "decimal(38,2)").alias("list_value"),
+    )
+
+
+def run_list_price_variance(spark: SparkSession, source_dir: str) -> DataFrame:
+    return list_price_variance(*read_tables(spark, source_dir, "order_details", "sales_orders", "pricelist"))
+
+
+LIST_PRICE_VARIANCE_SQL = """
+WITH l AS (SELECT row_number() OVER () AS line, d.product_id, d.unit_price, d.quantity, CAST(o.order_date AS DATE) AS day
+           FROM order_details d LEFT JOIN sales_orders o USING (order_id) WHERE d.quantity IS NOT NULL),
+     p AS (SELECT l.*, x.price, row_number() OVER (PARTITION BY line ORDER BY x.date_from DESC NULLS LAST, x.price_id DESC) AS rank
+           FROM l LEFT JOIN pricelist x ON x.product_id = l.product_id AND x.price IS NOT NULL
+            AND l.day >= x.date_from AND (x.date_to IS NULL OR l.day <= x.date_to))
+SELECT product_id, COUNT(price) AS priced_lines, COUNT(*) - COUNT(price) AS unpriced_lines,
+       COALESCE(SUM(unit_price * quantity) FILTER (price IS NOT NULL), 0) AS charged_value,
+       COALESCE(SUM(price * quantity), 0) AS list_value
+FROM p WHERE rank = 1 GROUP BY product_id
+"""

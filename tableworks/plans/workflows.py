@@ -20,6 +20,7 @@ from pyspark.sql import types as T
 from tableworks.functions.expressions import gross_from_net, in_calendar_period, stamp_literal, strictly_after_day
 from tableworks.operators.changes import keep_matching
 from tableworks.plans.batches import Batch, BatchOutcome, TableStore, outcomes_frame, write_report
+from tableworks.plans.loads import load_into_store
 from tableworks.plans.output import save_result
 from tableworks.session import new_run_dir, run_timestamp
 from tableworks.sources.literal import literal_rows
@@ -28,6 +29,7 @@ from tableworks.spec import (
     ALL_TABLES,
     ARCHIVED_ORDER_DETAILS,
     ARCHIVED_ORDERS,
+    PRICELIST,
 )
 
 
@@ -46,6 +48,8 @@ NEW_LOAN_FEE = Decimal("0.0000")  # loan_maintenance: fee of the new loans
 EVEN_STUDENT_CHARGE = Decimal("15.50")  # loan_maintenance: added to the fee of even student numbers
 NEW_DEVELOPER = (101, "Alice")  # assignment_lifecycle: id and name
 NEW_TASK = (5001, "Optimize Backend", "Pending")  # assignment_lifecycle: id, task, first status
+RENEWAL_DATE = _dt.date(1999, 1, 1)  # renew_loans: loan date of the renewals
+FEE_INCREASE = Decimal("15.50")  # renew_loans: added to every fee above 0
 UPDATED_STATUS = "In Progress"  # assignment_lifecycle: status set and read back in batch 2
 
 
@@ -485,3 +489,99 @@ def run_apply_change_batches(spark: SparkSession, source_dir: str) -> DataFrame:
     )
     report = apply_change_batches(store, script_batches(spark))
     return save_result(spark, "apply_change_batches", report, [F.col("position")])
+
+
+# ---------------------------------------------------------------- reprice_pricelist
+
+def replace_open_prices(day: _dt.date, factor: Decimal) -> Callable[[Batch], None]:
+    """Batch: end every open price from before ``day`` and let a new one follow it, its price times ``factor``."""
+
+    def steps(b: Batch) -> None:
+        is_open = F.col("date_to").isNull() & (F.col("date_from") < F.lit(day))
+        new = b.table("pricelist").where(is_open).select(
+            "product_id", F.round(F.col("price") * F.lit(factor), 2).alias("price"), F.lit(day).alias("date_from"),
+            F.col("price_id").alias("follows"))
+        b.update("pricelist", {"date_to": F.lit(day - _dt.timedelta(days=1))}, is_open)
+        b.insert("pricelist", new, order="follows")
+
+    return steps
+
+
+def run_reprice_pricelist(spark: SparkSession, source_dir: str, day: _dt.date = _dt.date(1999, 1, 1),
+                          factor: Decimal = Decimal("1.05")) -> DataFrame:
+    """Create the price list from raw rows, then replace its open prices in one batch. Returns the final list."""
+    raw, products = read_tables(spark, source_dir, "pricelist", "products")
+    store, _ = load_into_store(spark, raw, PRICELIST, "reprice_pricelist", {"products": products})
+    store.run("replace_open_prices", replace_open_prices(day, factor))
+    write_report(store)
+    return store.table("pricelist")
+
+
+REPRICE_PRICELIST_SQL = """
+WITH created AS (SELECT * FROM pricelist WHERE price IS NOT NULL AND product_id IN (SELECT product_id FROM products)),
+     replaced AS (SELECT * FROM created WHERE date_to IS NULL AND date_from < DATE '1999-01-01')
+SELECT price_id, product_id, price, date_from,
+       CASE WHEN date_to IS NULL AND date_from < DATE '1999-01-01' THEN DATE '1998-12-31' ELSE date_to END AS date_to
+FROM created
+UNION ALL
+SELECT (SELECT MAX(price_id) FROM created) + row_number() OVER (ORDER BY price_id), product_id,
+       CAST(round(price * 1.05, 2) AS DECIMAL(10, 2)), DATE '1999-01-01', NULL
+FROM replaced
+"""
+
+
+# ---------------------------------------------------------------- renew_loans
+
+def renewal_batches() -> list[tuple[str, Callable[[Batch], None]]]:
+    """Renew the loans of 1998 that have a valid title, then all of 1997; raise the fees; clear those of 0."""
+
+    def renew(year: int, valid_only: bool) -> Callable[[Batch], None]:
+        def steps(b: Batch) -> None:
+            loans = b.table("library_loan").where(in_calendar_period("loan_date", year))
+            if valid_only:
+                limit = b.spec("library_loan").column("book_title").max_length
+                loans = loans.where(F.char_length("book_title") <= limit)
+            b.insert("library_loan", loans.select("student_index", "book_title", F.lit(RENEWAL_DATE).alias("loan_date")))
+        return steps
+
+    fee = F.col("overdue_fee")
+    raised, cleared = fee + F.lit(FEE_INCREASE), F.lit(None).cast("decimal(19,4)")
+    return [
+        ("renew_1998", renew(1998, True)),
+        ("renew_1997", renew(1997, False)),
+        ("raise_fees", lambda b: b.update("library_loan", {"overdue_fee": raised}, fee > 0)),
+        ("clear_fees", lambda b: b.update("library_loan", {"overdue_fee": cleared}, fee == 0)),
+    ]
+
+
+def run_renew_loans(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Run the renewal batches; one that would break a declared rule is refused and changes nothing.
+
+    Violations already stored block none of them. Returns what each batch did and the table's totals after it.
+    """
+    store = open_store(spark, source_dir, ["library_loan"], "renew_loans")
+    rows = []
+    for number, (name, steps) in enumerate(renewal_batches(), 1):
+        outcome = store.run(name, steps)
+        changed = sum(outcome.counts.get("library_loan", {}).values())
+        total = F.coalesce(F.sum("overdue_fee"), F.lit(0)).cast("decimal(38,4)")
+        after = store.table("library_loan").agg(F.count("*"), total).first()
+        rows.append((number, outcome.violations, changed, *after))
+    write_report(store)
+    return _counts_frame(spark, rows, "batch int, violations bigint, changed_rows bigint, table_rows bigint, "
+                                      "fee_total decimal(38,4)")
+
+
+RENEW_LOANS_SQL = """
+WITH l AS (SELECT *, year(loan_date) AS y, book_title IS NULL OR length(book_title) > 100 AS bad FROM library_loan),
+     s AS (SELECT COUNT(*) AS n, COALESCE(SUM(overdue_fee), 0) AS fees,
+                  COUNT(*) FILTER (y = 1998 AND NOT bad) AS n98, COUNT(*) FILTER (y = 1997) AS n97,
+                  COUNT(*) FILTER (y = 1997 AND bad) AS bad97, COUNT(*) FILTER (overdue_fee > 0) AS charged,
+                  COUNT(*) FILTER (overdue_fee = 0) AS free FROM l),
+     b AS (SELECT *, CASE WHEN bad97 = 0 THEN n97 ELSE 0 END AS added97 FROM s),
+     c AS (SELECT *, free + n98 + added97 AS zero FROM b)
+SELECT 1 AS batch, 0 AS violations, n98 AS changed_rows, n + n98 AS table_rows, fees AS fee_total FROM c
+UNION ALL SELECT 2, bad97, added97, n + n98 + added97, fees FROM c
+UNION ALL SELECT 3, 0, charged, n + n98 + added97, fees + 15.50 * charged FROM c
+UNION ALL SELECT 4, zero, 0, n + n98 + added97, fees + 15.50 * charged FROM c
+"""

@@ -232,9 +232,9 @@ ARCHIVED_ORDERS = TableSpec(
     ),
 )
 
-ARCHIVED_ORDER_DETAILS = TableSpec(
+ARCHIVED_ORDER_DETAILS = TableSpec(  # an archive takes lines as they are, so it declares no rules
     "archived_order_details",
-    ORDER_DETAILS.columns,
+    tuple(c.with_(nullable=True) for c in ORDER_DETAILS.columns),
 )
 
 ALL_TABLES: dict[str, TableSpec] = {

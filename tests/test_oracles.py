@@ -18,6 +18,12 @@ CASES = {
     "high_volume_products": (reports.run_high_volume_products, reports.HIGH_VOLUME_PRODUCTS_SQL),
     "product_average_quantity": (reports.run_product_average_quantity, reports.PRODUCT_AVERAGE_QUANTITY_SQL),
     "moving_sales": (reports.run_moving_sales, reports.MOVING_SALES_SQL),
+    "sales_totals": (reports.run_sales_totals, reports.SALES_TOTALS_SQL),
+    "list_price_variance": (reports.run_list_price_variance, reports.LIST_PRICE_VARIANCE_SQL),
+    "change_column_types": (maintenance.run_change_column_types, maintenance.CHANGE_COLUMN_TYPES_SQL),
+    "load_orders_with_lines": (loads.run_load_orders_with_lines, loads.LOAD_ORDERS_WITH_LINES_SQL),
+    "reprice_pricelist": (workflows.run_reprice_pricelist, workflows.REPRICE_PRICELIST_SQL),
+    "renew_loans": (workflows.run_renew_loans, workflows.RENEW_LOANS_SQL),
     "employee_directory": (reports.run_employee_directory, reports.EMPLOYEE_DIRECTORY_SQL),
     "employees_by_ship_country": (reports.run_employees_by_ship_country, reports.EMPLOYEES_BY_SHIP_COUNTRY_SQL),
     "table_scan": (reports.run_table_scan, reports.TABLE_SCAN_SQL),

@@ -9,7 +9,7 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import data_dir
+from conftest import assert_same_bag, data_dir
 from tableworks.plans import checks, incremental, maintenance, workflows
 from tableworks.plans.batches import TableStore
 from tableworks.sources.parquet import read_declared, table_path
@@ -183,19 +183,6 @@ def test_deleting_referenced_parent_is_rejected(spark, tmp_path):
 
 # ---------------------------------------------------------------- schema changes
 
-def test_add_column_then_insert_uses_default(spark, tmp_path):
-    write_source(spark, tmp_path, INVOICE, [(1, None, "a", 1, 1, None)])
-    table, spec = maintenance.add_column(read_declared(spark, str(tmp_path), INVOICE), INVOICE,
-                                         ColumnSpec("is_cancelled", SALES_ORDERS.column("is_cancelled").dtype,
-                                                    default=0))
-    new = spark.createDataFrame([("b",)], "description_txt string")
-    from tableworks.operators.changes import insert
-
-    out = insert(table, new, spec, last_key=1)
-    flags = {r["invoice_key"]: r["is_cancelled"] for r in out.collect()}
-    assert flags == {1: None, 2: 0}
-
-
 def test_alter_company_name_refuses_when_a_row_does_not_fit(spark, tmp_path):
     long_name = "N" * 101  # made-up company name one character too long
     write_source(spark, tmp_path, CUSTOMERS, [("A", long_name, None), ("B", None, None), ("C", "ok", 1)])
@@ -203,13 +190,13 @@ def test_alter_company_name_refuses_when_a_row_does_not_fit(spark, tmp_path):
     assert out == [("A", "too_long"), ("B", "null")]
 
 
-def test_discount_lookup_with_two_products_fails(spark):
-    lines = spark.createDataFrame([(1, 1, Decimal("1"), 5)], "order_id long, product_id long, unit_price decimal(19,4), quantity short")
-    products = spark.createDataFrame([(1, "Twin"), (2, "Twin")], "product_id long, product_name string")
-    orders = spark.createDataFrame([(1, dt.datetime(1998, 1, 1))], "order_id long, order_date timestamp_ntz")
+def test_discount_lookup_with_two_products_fails(spark, tmp_path):
+    write_source(spark, tmp_path, ORDER_DETAILS, [(1, 1, Decimal("1.0000"), 5)])
+    write_source(spark, tmp_path, PRODUCTS, [(1, "Twin"), (2, "Twin")])
+    write_source(spark, tmp_path, SALES_ORDERS, [(1, None, None, dt.datetime(1998, 1, 1), None, None, None)])
     with pytest.raises(Exception, match="SCALAR_SUBQUERY_TOO_MANY_ROWS|more than one row"):
-        maintenance.discount_product_lines(lines, products, orders, "Twin").collect()
-    unchanged = maintenance.discount_product_lines(lines, products, orders, "Nothing")
+        maintenance.run_discount_product_lines(spark, str(tmp_path), "Twin")
+    unchanged = maintenance.run_discount_product_lines(spark, str(tmp_path), "Nothing")
     assert [r["quantity"] for r in unchanged.collect()] == [5]
 
 
@@ -279,6 +266,11 @@ def test_streaming_counts_survive_restart(spark, tmp_path):
         assert df.exceptAll(want).count() == 0 and want.exceptAll(df).count() == 0
 
 
+def stored_files(store, name):
+    """Files that hold the rows of the table's current version."""
+    return {r[0] for r in store.table_with_files(name).select("_tw_file").distinct().collect()}
+
+
 def test_delete_rewrites_only_the_touched_file(spark, tmp_path):
     source = tmp_path / "src"
     rows = [(k, None, f"i{k}", k, 2 * k, None) for k in range(1, 41)]
@@ -286,56 +278,79 @@ def test_delete_rewrites_only_the_touched_file(spark, tmp_path):
         table_path(str(source), "invoice"))
     store = TableStore.adopt(spark, str(tmp_path / "store with space"),
                              {"invoice": (table_path(str(source), "invoice"), INVOICE)})
-    before = set(store.versions["invoice"].files)
+    before = stored_files(store, "invoice")
     assert len(before) == 4
     outcome = store.run("one", lambda b: b.delete("invoice", F.col("invoice_key") == 7))
     assert outcome.committed and outcome.counts["invoice"]["deleted"] == 1
-    after = set(store.versions["invoice"].files)
+    after = stored_files(store, "invoice")
     assert len(before & after) == 3 and len(after - before) == 1
     assert sorted(r[0] for r in store.table("invoice").select("invoice_key").collect()) == [
         k for k in range(1, 41) if k != 7]
     untouched = store.run("none", lambda b: b.delete("invoice", F.col("invoice_key") == 999))
-    assert untouched.committed and set(store.versions["invoice"].files) == after
-    rewritten = next(iter(after - before))
-    assert " " in rewritten  # the new file lives under the store folder, whose name has a space
-    neighbour = store.table("invoice").where(F.col("_metadata.file_path").isNotNull())
-    same_file = [r["invoice_key"] for r in neighbour.select("invoice_key", F.col("_metadata.file_path").alias("f"))
-                 .collect() if r["f"].replace("%20", " ").endswith(rewritten.split("/")[-1])]
-    again = store.run("two", lambda b: b.delete("invoice", F.col("invoice_key") == same_file[0]))
+    assert untouched.committed and stored_files(store, "invoice") == after
+    (rewritten,) = after - before  # it lies under the store folder, whose name has a space
+    neighbour = store.table_with_files("invoice").where(F.col("_tw_file") == rewritten).first()["invoice_key"]
+    again = store.run("two", lambda b: b.delete("invoice", F.col("invoice_key") == neighbour))
     assert again.committed and again.counts["invoice"]["deleted"] == 1
-    assert rewritten not in store.versions["invoice"].files and len(store.versions["invoice"].files) == 4
+    assert rewritten not in stored_files(store, "invoice") and len(stored_files(store, "invoice")) == 4
     reopened = TableStore.open(spark, store.root)
     assert reopened.table("invoice").count() == 38
 
 
-def test_batch_discount_and_refresh_match_the_single_jobs(spark):
+def test_a_table_partitioned_by_a_declared_column_keeps_it(spark, tmp_path):
+    rows = [(k, "A", 1, None, c, None, None) for k, c in enumerate(["Norway", "Chile", "Chile", None], 1)]
+    spark.createDataFrame(rows, SALES_ORDERS.schema).write.partitionBy("ship_country").parquet(
+        table_path(str(tmp_path), "sales_orders"))
+    store = workflows.open_store(spark, str(tmp_path), ["sales_orders"], "t_partitioned")
+    outcome = store.run("flag", lambda b: b.update("sales_orders", {"is_cancelled": F.lit(1)}, F.col("order_id") == 2))
+    assert outcome.counts == {"sales_orders": {"updated": 1}}
+    found = {r["order_id"]: (r["ship_country"], r["is_cancelled"]) for r in store.table("sales_orders").collect()}
+    assert found == {1: ("Norway", None), 2: ("Chile", 1), 3: ("Chile", None), 4: (None, None)}
+
+
+def test_batch_discount_and_refresh_match_sql(spark):
     folder = data_dir("odd")
     store = workflows.open_store(spark, folder, ["sales_orders", "order_details", "customers", "products"],
                                  "t_script")
     steps = dict(workflows.script_batches(spark))
     assert store.run("discount", steps["discount_product_lines"]).committed
     assert store.run("refresh", steps["refresh_customer_order_counts"]).committed
-    lines, products, orders, customers = (
-        read_declared(spark, folder, s) for s in (ORDER_DETAILS, PRODUCTS, SALES_ORDERS, CUSTOMERS))
-    want_lines = maintenance.discount_product_lines(lines, products, orders)
-    want_customers = maintenance.refresh_customer_order_counts(customers, orders)
-    for got, want in ((store.table("order_details"), want_lines), (store.table("customers"), want_customers)):
-        assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
-
-
-def test_long_file_lists_live_in_their_own_table(spark, tmp_path, monkeypatch):
-    from tableworks.plans import batches
-
-    monkeypatch.setattr(batches, "INLINE_FILES", 2)
-    source = tmp_path / "src"
-    rows = [(k, None, f"i{k}", k, k, None) for k in range(1, 13)]
-    spark.createDataFrame(rows, INVOICE.schema).repartition(4, "invoice_key").write.parquet(
-        table_path(str(source), "invoice"))
-    store = TableStore.adopt(spark, str(tmp_path / "store"), {"invoice": (table_path(str(source), "invoice"), INVOICE)})
-    store.run("one", lambda b: b.delete("invoice", F.col("invoice_key") == 3))
-    reopened = TableStore.open(spark, store.root)
-    assert set(reopened.versions["invoice"].files) == set(store.versions["invoice"].files)
-    assert reopened.table("invoice").count() == 11
+    assert_same_bag(store.table("order_details"), folder, maintenance.DISCOUNT_PRODUCT_LINES_SQL)
+    assert_same_bag(store.table("customers"), folder, maintenance.REFRESH_CUSTOMER_ORDER_COUNTS_SQL)
+
+
+def test_declared_rules_refuse_new_violations_only(spark, tmp_path):
+    write_source(spark, tmp_path, LIBRARY_LOAN, [(1, 1, None, None, None), (2, 2, "ok", AS_OF, Decimal("0.0000"))])
+    store = workflows.open_store(spark, str(tmp_path), ["library_loan"], "t_rules")
+    loan = "student_index int, book_title string, loan_date date"
+    rows = spark.createDataFrame([(3, None, AS_OF), (4, "x" * 101, AS_OF), (5, "fine", AS_OF)], loan)
+    refused = store.run("insert", lambda b: b.insert("library_loan", rows))
+    assert not refused.committed and refused.violations == 2
+    assert "book_title is null" in refused.error and "book_title longer than 100" in refused.error
+    refused = store.run("clear", lambda b: b.update("library_loan", {"overdue_fee": F.lit(None).cast("decimal(19,4)")}))
+    assert not refused.committed and refused.violations == 1  # loan 1 had no fee before
+    stays = store.run("touch", lambda b: b.update("library_loan", {"overdue_fee": F.col("overdue_fee") + 1}))
+    assert stays.committed and stays.counts == {"library_loan": {"updated": 2}}
+    assert store.run("insert", lambda b: b.insert("library_loan", rows.where("student_index = 5"))).committed
+    assert sorted(r["loan_id"] for r in store.table("library_loan").collect()) == [1, 2, 3]
+
+
+def test_dry_run_writes_nothing(spark, tmp_path):
+    write_source(spark, tmp_path / "src", CUSTOMERS, [("A", "a", None), ("B", "b", None)])
+    found = TableStore.versions_of(spark, {"customers": (table_path(str(tmp_path / "src"), "customers"), CUSTOMERS)})
+    store = TableStore(spark, str(tmp_path / "store"), found)
+    keys = spark.createDataFrame([("A",)], "customer_id string")
+    assert store.dry_run(lambda b: b.delete_matching("customers", keys, ["customer_id"])) == {"customers": {"deleted": 1}}
+    assert not (tmp_path / "store").exists() and store.table("customers").count() == 2
+
+
+def test_keys_of_deleted_rows_are_not_issued_again(spark, tmp_path):
+    write_source(spark, tmp_path, INVOICE, [(k, None, "a", 1, 1, None) for k in (1, 9)])
+    store = workflows.open_store(spark, str(tmp_path), ["invoice"], "t_keys")
+    store.run("delete", lambda b: b.delete("invoice", F.col("invoice_key") == 9))
+    store.run("touch", lambda b: b.update("invoice", {"net_amt": F.lit(2)}))
+    store.run("insert", lambda b: b.insert("invoice", spark.createDataFrame([("b",)], "description_txt string")))
+    assert sorted(r["invoice_key"] for r in store.table("invoice").collect()) == [1, 10]
 
 
 def test_daily_increments_cover_the_year_without_overlap():
@@ -365,13 +380,13 @@ def test_batch_top_n_delete_counts_repeats_and_keeps_untouched_files(spark, tmp_
         table_path(str(source), "order_details"))
     store = TableStore.adopt(spark, str(tmp_path / "store"),
                              {"order_details": (table_path(str(source), "order_details"), ORDER_DETAILS)})
-    before = set(store.versions["order_details"].files)
+    before = stored_files(store, "order_details")
     outcome = store.run("top", lambda b: b.delete_first_n(
         "order_details", 2, F.col("quantity") < 5, ["order_id", "product_id", "unit_price", "quantity"]))
     assert outcome.committed and outcome.counts["order_details"]["deleted"] == 2
     left = store.table("order_details")
     assert left.count() == len(rows) - 2 and left.where(F.col("quantity") == 3).count() == 1
-    assert len(before & set(store.versions["order_details"].files)) == 3
+    assert len(before & stored_files(store, "order_details")) == 3
 
 
 @pytest.mark.parametrize("order_customers, left", [
@@ -391,9 +406,9 @@ def test_batch_not_in_delete(spark, tmp_path, order_customers, left):
 def test_store_add_column_rewrites_nothing_and_defaults_later_inserts(spark, tmp_path):
     write_source(spark, tmp_path, INVOICE, [(1, None, "a", 1, 1, None)])
     store = workflows.open_store(spark, str(tmp_path), ["invoice"], "t_add_column")
-    files = store.versions["invoice"].files
+    files = stored_files(store, "invoice")
     store.add_column("invoice", ColumnSpec("is_cancelled", SALES_ORDERS.column("is_cancelled").dtype, default=0))
-    assert store.versions["invoice"].files == files
+    assert stored_files(store, "invoice") == files
     assert [r["is_cancelled"] for r in store.table("invoice").collect()] == [None]
     rows = spark.createDataFrame([("b",)], "description_txt string")
     assert store.run("insert", lambda b: b.insert("invoice", rows)).committed
@@ -408,8 +423,8 @@ def test_tighten_column_records_the_rule_without_rewriting(spark, tmp_path):
     out = maintenance.run_alter_company_name(spark, str(tmp_path))
     assert out.count() == 0
     store = workflows.open_store(spark, str(tmp_path), ["customers"], "t_tighten")
-    files = store.versions["customers"].files
+    files = stored_files(store, "customers")
     store.tighten_column("customers", CUSTOMERS.column("company_name").with_(nullable=False, max_length=100))
     reopened = TableStore.open(spark, store.root)
     spec = reopened.versions["customers"].spec.column("company_name")
-    assert (spec.nullable, spec.max_length) == (False, 100) and reopened.versions["customers"].files == files
+    assert (spec.nullable, spec.max_length) == (False, 100) and stored_files(reopened, "customers") == files
