@@ -2,38 +2,39 @@
 
 An exact set-similarity search. A template's words are ordered from the globally
 rarest to the most frequent. A block that contains enough of them must contain
-one of the first few (the prefix), so only the surroundings of those rare words
-are compared. Everything is a column expression on the row, so nothing is shuffled.
+one of the first few (the prefix), so only texts with one of those rare words are
+compared with the template. Everything is a column expression on the row, so
+nothing is shuffled.
 """
 
 from __future__ import annotations
 
 import math
-from functools import reduce
-from operator import or_
+import re
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tableworks.llm.license_texts import TEMPLATES
 from tableworks.sources.parquet import scan_table, table_path
 
-# Notices that are recognised word by word.
+# Phrases whose places are reported, recognised word by word.
 PHRASES = {
     "mit": "under the mit license",
     "apache-2": "apache license version 2",
     "cc-by-nc": "cc by nc",
 }
-# Notices recognised by most of their words, in any order.
-TEMPLATES = {
-    "gpl": "gnu general public license",
-    "mpl": "mozilla public license",
-    "bsd": "redistribution and use in source and binary forms",
-    "cc-by": "creative commons attribution",
-}
 CONTAINMENT = 0.8
 
 WORD = r"[0-9A-Za-z\x{80}-\x{10FFFF}]+"
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
+LOWERED = str.maketrans(UPPER, LOWER)
+
+
+def template_words(text: str) -> list[str]:
+    """The words of a template, split and lowered as those of the texts are."""
+    return re.findall(r"[0-9a-z\x80-\U0010FFFF]+", text.translate(LOWERED))
 
 
 def word_frequencies(docs: DataFrame, words: list[str], text_column: str = "text") -> dict[str, int]:
@@ -47,22 +48,47 @@ def _is_in(word: Column, words: list[str]) -> Column:
     return word.isin(*words)
 
 
-def _containment(words: list[str], prefix: list[str], least: int) -> Column:
-    """The largest share of ``words`` found in any block around a prefix word; 0 if none has ``least`` of them."""
-    reach = math.ceil(len(words) / CONTAINMENT)  # longer blocks hold too many other words
+def _containment(template: list[str], prefix: list[str], least: int) -> Column:
+    """The largest share of the template's distinct words found in any block; 0 if none has ``least`` of them.
+
+    A word at ``at`` is in all blocks that begin less than a block's length before it. Counted only
+    for those that begin after the same word's place before, it counts once a block. The most
+    words in a block are then the most of these ranges that overlap.
+    """
+    words = sorted(set(template))
+    reach = math.ceil(len(template) / CONTAINMENT)  # longer blocks hold too many other words
+
+    def ranges(own: Column) -> Column:
+        def of_hit(hit: Column, i: Column) -> Column:
+            before = F.get(own, i - 1)
+            first = hit["at"] - reach + 1
+            first = F.when(before["word"] == hit["word"], F.greatest(first, before["at"] + 1)).otherwise(first)
+            return F.array(_step(first, 1), _step(hit["at"] + 1, -1))
+
+        return F.sort_array(F.flatten(F.transform(own, of_hit)))
 
-    def of_block(near: Column, first: Column) -> Column:
-        inside = F.filter(near, lambda h: (h["at"] >= first["at"]) & (h["at"] < first["at"] + reach))
-        return F.size(F.array_distinct(F.transform(inside, lambda h: h["word"])))
+    def most(own: Column) -> Column:
+        def add(state: Column, step: Column) -> Column:
+            open_now = state["open"] + step["change"]
+            return F.struct(open_now.alias("open"), F.greatest(state["most"], open_now).alias("most"))
 
-    def around(anchor: Column) -> Column:
-        near = F.filter("hits", lambda h: _is_in(h["word"], words) & (F.abs(h["at"] - anchor["at"]) < reach))
-        # Fewer hits than needed cannot make up a block.
-        return F.when(F.size(near) >= least, F.array_max(F.transform(near, lambda h: of_block(near, h)))).otherwise(0)
+        zero = F.struct(F.lit(0).alias("open"), F.lit(0).alias("most"))
+        return F.aggregate(ranges(own), zero, add, lambda state: state["most"])
 
-    anchors = F.filter("hits", lambda h: _is_in(h["word"], prefix))
-    most = F.coalesce(F.array_max(F.transform(anchors, around)), F.lit(0))
-    return F.when(most >= least, most / len(words)).otherwise(0.0)
+    own = F.sort_array(F.filter("hits", lambda h: _is_in(h["word"], words)))
+    # An array of one element evaluates the sorted hits once for all uses.
+    found = F.get(F.transform(F.array(own), most), F.lit(0))
+    enough = F.size(F.array_intersect("held", _literals(words))) >= least
+    found = F.when(F.arrays_overlap("held", _literals(prefix)) & enough, found).otherwise(0)
+    return F.when(found >= least, found / len(words)).otherwise(0.0)
+
+
+def _step(at: Column, change: int) -> Column:
+    return F.struct(at.alias("at"), F.lit(change).alias("change"))
+
+
+def _literals(words: list[str]) -> Column:
+    return F.array(*map(F.lit, words))
 
 
 def _places(label: str, phrase: list[str], rarest: str) -> Column:
@@ -73,42 +99,51 @@ def _places(label: str, phrase: list[str], rarest: str) -> Column:
     return F.transform(exact, lambda s: F.struct(F.lit(label).alias("label"), s.cast("bigint").alias("word")))
 
 
-def find_licenses(docs: DataFrame, text_column: str = "text") -> DataFrame:
+def find_licenses(
+    docs: DataFrame, templates: Mapping[str, Sequence[str]] = TEMPLATES, text_column: str = "text"
+) -> DataFrame:
     """``docs`` with the licence notices of each text.
 
+    ``templates`` has, for every label, the texts that stand for it: whole notices or names.
     Adds ``n_words``; ``places`` (``label`` and first word of every phrase in :data:`PHRASES`);
-    ``matches`` (``label`` and ``containment`` of every phrase and template of which some block
-    holds at least :data:`CONTAINMENT`). Words are compared with ASCII letters in lower case.
+    ``matches`` (``label`` and ``containment`` of every label of which some block holds at least
+    :data:`CONTAINMENT` of a template's words, in any order). Words are compared with ASCII
+    letters in lower case.
 
     A null or empty text has no words, places or matches. Input columns named like the added ones,
-    or ``words`` and ``hits``, are replaced.
+    or ``words``, ``held`` and ``hits``, are replaced.
     """
-    templates = {label: text.split() for label, text in (PHRASES | TEMPLATES).items()}
-    known = sorted({w for words in templates.values() for w in words})
+    phrases = {label: template_words(text) for label, text in PHRASES.items()}
+    split = [(label, words) for label, texts in templates.items() for words in map(template_words, texts) if words]
+    known = sorted({w for words in [*phrases.values(), *(words for _, words in split)] for w in words})
     frequency = word_frequencies(docs, known, text_column)
-    ordered = {label: sorted(set(words), key=lambda w: (frequency[w], w)) for label, words in templates.items()}
-    least = {label: math.ceil(CONTAINMENT * len(words)) for label, words in ordered.items()}
-    prefix = {label: words[: len(words) - least[label] + 1] for label, words in ordered.items()}
 
-    own = ("n_words", "places", "matches", "words", "hits")
+    def rarest_first(words: list[str]) -> list[str]:
+        return sorted(set(words), key=lambda w: (frequency[w], w))
+
+    shares: dict[str, list[Column]] = {}
+    for label, words in split:
+        ordered = rarest_first(words)
+        least = math.ceil(CONTAINMENT * len(ordered))
+        shares.setdefault(label, []).append(_containment(words, ordered[: len(ordered) - least + 1], least))
+    matches = [F.struct(F.lit(k).alias("label"), F.array_max(F.array(*s)).alias("containment")) for k, s in shares.items()]
+    none = F.array().cast("array<struct<label:string,containment:double>>")
+    found = F.filter(F.array(*matches), lambda m: m["containment"] > 0) if matches else none
+
+    own = ("n_words", "places", "matches", "words", "held", "hits")
     text = F.coalesce(F.col(text_column), F.lit(""))
-    # Texts without any prefix word, not even inside another word, need no closer look.
-    rare = reduce(or_, (F.contains(F.lower(text), F.lit(w)) for w in sorted({w for p in prefix.values() for w in p})))
     words = F.regexp_extract_all(F.translate(text, UPPER, LOWER), F.lit(WORD), F.lit(0))
-    located = F.transform("words", lambda word, at: F.struct(at.alias("at"), word.alias("word")))
-    matches = [F.struct(F.lit(k).alias("label"), _containment(w, prefix[k], least[k]).alias("containment")) for k, w in ordered.items()]
-    places = [_places(k, templates[k], ordered[k][0]) for k in PHRASES]
+    located = F.transform("words", lambda word, at: F.struct(word.alias("word"), at.alias("at")))
+    places = [_places(k, words, rarest_first(words)[0]) for k, words in phrases.items()]
     columns = [F.col(f"`{c}`") for c in docs.columns if c.lower() not in own]
     return (
-        docs.select(
-            *columns,
-            F.regexp_count(text, F.lit(WORD)).cast("bigint").alias("n_words"),
-            F.when(rare, words).otherwise(F.array().cast("array<string>")).alias("words"),
-        )
+        docs.select(*columns, words.alias("words"))
+        .withColumn("n_words", F.size("words").cast("bigint"))
+        .withColumn("held", F.array_intersect("words", _literals(known)))
         .withColumn("hits", F.filter(located, lambda h: _is_in(h["word"], known)))
         .withColumn("places", F.concat(*places))
-        .withColumn("matches", F.filter(F.array(*matches), lambda m: m["containment"] > 0))
-        .drop("words", "hits")
+        .withColumn("matches", found)
+        .drop("words", "held", "hits")
     )
 
 

@@ -11,9 +11,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from corpus_rows import documents  # a fixture
+from tableworks.llm import license_texts
 from tableworks.llm.components import connected_components
 from tableworks.llm.contamination import find_passages
-from tableworks.llm.licenses import find_licenses
+from tableworks.llm.licenses import find_licenses, template_words
 from tableworks.llm.mixing import mix_sources
 from tableworks.llm.near_duplicates import near_duplicate_groups
 from tableworks.llm.shards import shuffle_into_shards, write_shards
@@ -175,3 +176,28 @@ def test_licenses(documents):
     labels = {i: [m["label"] for m in r["matches"]] for i, r in got.items() if r["matches"]}
     assert labels == {9: ["mit"], 10: ["mit"], 11: ["gpl"], 12: ["cc-by-nc"], 13: ["apache-2"]}
     assert got[0]["n_words"] == 0 and got[6]["n_words"] == 1
+
+
+def test_licenses_by_notice_other_names_and_own_templates(documents):
+    rnd = random.Random(8)
+    notice = template_words(license_texts.MIT)
+    changed = " ".join("xx" if i % 12 == 5 else w for i, w in enumerate(notice))
+    apart = f" {prose(rnd, 300)} ".join(" ".join(notice[i : i + 20]) for i in range(0, len(notice), 20))
+    texts = [f"{prose(rnd, 500)}\n{license_texts.MIT}\n{prose(rnd, 500)}", changed, apart, "# MIT License", "Apache-2.0 license",
+             license_texts.MIT_GRANT, license_texts.BSD, "To be shared by members of the club only"]
+    found = {r["doc_id"]: {m["label"]: m["containment"] for m in r["matches"]} for r in find_licenses(documents(texts)).collect()}
+    assert [sorted(found[i]) for i in range(8)] == [["mit"], ["mit"], [], ["mit"], ["apache-2"], ["mit"], ["bsd"], []]
+    assert found[0] == {"mit": 1.0} and 0.8 <= found[1]["mit"] < 1
+    club = find_licenses(documents(texts), {"club": ["Shared by members of this club only."]}).collect()
+    assert {r["doc_id"]: [tuple(m) for m in r["matches"]] for r in club if r["matches"]} == {7: [("club", 6 / 7)]}
+
+
+def test_license_words_match_brute_force(documents):
+    rnd = random.Random(3)
+    template = "a b c d e f g a b a".split()
+    texts = [" ".join(rnd.choice("abcdefgxy") for _ in range(rnd.randint(0, 40))) for _ in range(200)]
+    got = {r["doc_id"]: r["matches"] for r in find_licenses(documents(texts), {"t": [" ".join(template)]}).collect()}
+    for i, text in enumerate(texts):
+        words = text.split()
+        most = max((len(set(words[k : k + 13]) & set(template)) for k in range(len(words))), default=0)
+        assert [m["containment"] for m in got[i]] == ([most / 7] if most >= 6 else [])
