@@ -1,17 +1,15 @@
 """Mixing the sources of a corpus to target weights.
 
-A low-discrepancy schedule decides which source every slot of the mix draws
-from: point ``i`` of the golden-ratio sequence falls into one source's part of
-the unit interval. The ``r``-th slot of a source takes the ``r``-th block of
-that source's shuffled words, all blocks being equally long. So every stretch
-of the mix, not only the whole, has the wanted proportions.
+Every source gives the first words of its shuffled documents, exactly as many as
+its target says, in blocks of which the last may be shorter. A low-discrepancy
+schedule decides the order of all blocks: those of one source are evenly spaced
+over the mix, shifted by the source's point of the golden-ratio sequence. So every
+stretch of the mix, not only the whole, has the wanted proportions.
 """
 
 from __future__ import annotations
 
-import math
-
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tableworks.session import new_run_dir
@@ -20,8 +18,6 @@ from tableworks.sources.parquet import scan_table, table_path, write_table
 WORD = r"[^\x20\x09-\x0D]+"
 WEIGHTS = (3, 1, 2)
 GOLDEN = 0.6180339887498949
-GRID = 4096
-CHUNK = 1 << 16
 CELL_ROWS = 50_000
 
 
@@ -49,63 +45,35 @@ def source_targets(sources: DataFrame, weights: tuple[int, ...], share: float, m
     unfilled = F.when(F.col("level") <= F.col("room"), F.struct("room", "number"))
     level = F.min_by("level", unfilled).over(everything)
     target = F.least("cap", F.coalesce(level * F.col("weight"), "cap"))
-    upto = F.try_divide(F.sum("target").over(by_name), F.sum("target").over(everything))
-    return (
-        sources.withColumn("target", target)
-        .withColumn("high", upto)
-        .withColumn("low", F.coalesce(F.lag("high").over(by_name), F.lit(0.0)))
-        .select("number", "source", "source_size", "rows", "target", "low", "high")
-    )
+    return sources.withColumn("target", target).select("number", "source", "source_size", "rows", "target")
 
 
-def _placed(sized: DataFrame, sources: DataFrame) -> DataFrame:
+def _placed(sized: DataFrame, sizes: DataFrame, sources: DataFrame) -> DataFrame:
     """Every document's place ``begin`` in the shuffled words of its source.
 
     The order is that of ``cell``, then ``key``. Running sums are taken within cells of bounded
     row counts, which are then set one after the other, so no source is one task's work.
+    ``sizes`` has the ``source``, ``key`` and ``size`` of the same documents.
     """
     cells = F.floor(F.col("rows") / CELL_ROWS) + 1
-    sized = (
-        sized.join(sources.select("number", F.col("source").alias("of"), "rows", "source_size", "target"),
-                   F.col("source").eqNullSafe(F.col("of")))
-        .withColumn("cell", F.pmod("key", cells))
-        .drop("of", "rows")
-    )
-    offsets = sized.groupBy("number", "cell").agg(F.sum("size").alias("words"))
+    sources = sources.withColumnRenamed("source", "of")
+
+    def in_cells(part: DataFrame) -> DataFrame:
+        joined = part.join(sources, F.col("source").eqNullSafe(F.col("of")))
+        return joined.withColumn("cell", F.pmod("key", cells)).drop("of", "rows")
+
+    offsets = in_cells(sizes).groupBy("number", "cell").agg(F.sum("size").alias("words"))
     before = F.sum("words").over(Window.partitionBy("number").orderBy("cell")) - F.col("words")
     offsets = offsets.select("number", "cell", before.alias("offset"))
     ahead = Window.partitionBy("number", "cell").orderBy("key", "size").rowsBetween(Window.unboundedPreceding, -1)
     return (
-        sized.withColumn("ahead", F.coalesce(F.sum("size").over(ahead), F.lit(0)))
+        in_cells(sized).withColumn("ahead", F.coalesce(F.sum("size").over(ahead), F.lit(0)))
         .join(offsets, ["number", "cell"])
         .withColumn("begin", F.col("offset") + F.col("ahead"))
         .drop("offset", "ahead")
     )
 
 
-def _slots(spark: SparkSession, sources: DataFrame, slots: int) -> DataFrame:
-    """``(slot, number, block)``: which source each slot of the mix draws from, and its how-manieth block."""
-    grid = F.sequence(F.floor(F.col("low") * GRID), F.floor(F.col("high") * GRID))
-    parts = sources.where("target > 0").select("number", "low", "high", F.explode(grid).alias("at"))
-    point = (F.col("slot") + 0.5) * GOLDEN
-    drawn = (
-        spark.range(slots).withColumnRenamed("id", "slot")
-        .withColumn("point", point - F.floor(point))
-        .withColumn("at", F.floor(F.col("point") * GRID))
-        .join(parts, "at")
-        .where("point >= low and point < high")
-        .select("slot", "number", F.floor(F.col("slot") / CHUNK).alias("chunk"))
-    )
-    counts = drawn.groupBy("number", "chunk").agg(F.count("*").alias("slots"))
-    before = F.sum("slots").over(Window.partitionBy("number").orderBy("chunk")) - F.col("slots")
-    rank = F.row_number().over(Window.partitionBy("number", "chunk").orderBy("slot")) - 1
-    return (
-        drawn.withColumn("rank", rank)
-        .join(counts.select("number", "chunk", before.alias("before")), ["number", "chunk"])
-        .select("slot", "number", (F.col("before") + F.col("rank")).alias("block"))
-    )
-
-
 def mix_sources(
     docs: DataFrame,
     folder: str,
@@ -119,18 +87,19 @@ def mix_sources(
 ) -> DataFrame:
     """``docs`` with the number of words that a weighted mix of their sources takes from each.
 
-    Adds ``size`` (words of the text), ``source_size``, ``target`` (see :func:`source_targets`) and
-    ``taken`` (words taken, repeats counted; never above ``most`` times the size). A source's
-    words are taken in an order that ids, texts and ``seed`` decide, from the start again once all
-    are taken. A block has about the cube root of all words, so both the number of slots and the
-    weight of a single one stay small. Small tables of sizes are written to ``folder``.
+    Adds ``size`` (words of the text), ``source_size``, ``target`` (see :func:`source_targets`),
+    ``taken`` (words taken, repeats counted; never above ``most`` times the size) and ``places``
+    (for every time the document is taken, where in the mix, from 0 to 1, the block with its first
+    word stands). What a source gives adds up to its target, rounded up to whole words. Its words
+    are taken in an order that ids, texts and ``seed`` decide, from the start again once all are
+    taken. A block has about the cube root of all words. Small tables of sizes are written to ``folder``.
 
     A null text has no words, and of a text without words nothing is taken. Null is a source like
     any other. Rows that agree in all columns each count. An empty table gives an empty result.
     Input columns named like the added ones, or like ``number``, ``cell``, ``key`` or ``begin``, are replaced.
     """
     spark = docs.sparkSession
-    own = ["size", "source_size", "target", "taken", "number", "cell", "key", "begin"]
+    own = ["size", "source_size", "target", "taken", "places", "number", "cell", "key", "begin"]
     columns = [c for c in docs.columns if c.lower() not in own]
     key = F.xxhash64(F.lit(seed), F.col(id_column), F.col(text_column))
     size = F.coalesce(F.regexp_count(text_column, F.lit(WORD)), F.lit(0)).cast("bigint")
@@ -144,28 +113,23 @@ def mix_sources(
     total = sources.agg(F.sum("target")).first()[0] or 0.0
     block = max(1, round(total ** (1 / 3)))
 
-    # Every round through a source continues its blocks where the one before ended.
-    start = F.col("begin") + F.col("round") * F.col("source_size")
-    blocks = F.sequence(F.expr(f"start div {block}"), F.expr(f"(start + size - 1) div {block}"))
-    words = F.least(F.col("start") + F.col("size"), (F.col("block") + 1) * block) - F.greatest("start", F.col("block") * block)
-    pieces = (
-        _placed(narrow, sources)
-        .where("size > 0")
-        .withColumn("round", F.explode(F.sequence(F.lit(0), F.lit(most - 1))))
-        .withColumn("start", start)
-        .withColumn("block", F.explode(blocks))
-        .select("number", "cell", "begin", "size", "block", words.alias("words"))
-    )
-    taken = (
-        pieces.join(_slots(spark, sources, math.ceil(total / block)), ["number", "block"])
-        .groupBy("number", "cell", "begin", "size")
-        .agg(F.sum("words").alias("taken"))
-    )
+    # Whole rounds through the source take every word, the last one those before its end.
+    wanted = F.ceil("target")
+    rest = F.greatest(F.lit(0), F.least("size", wanted % F.col("source_size") - F.col("begin")))
+    taken = F.when(F.col("size") > 0, F.expr("ceil(target) div source_size") * F.col("size") + rest).otherwise(0)
+    times = F.ceil(F.col("taken") / F.greatest("size", F.lit(1)))
+    shift = (F.col("number") + 0.5) * GOLDEN
+
+    def place(turn: Column) -> Column:
+        number = F.floor((F.col("begin") + turn * F.col("source_size")) / block)
+        return (number + shift - F.floor(shift)) / F.ceil(wanted / block)
+
+    places = F.when(times > 0, F.transform(F.sequence(F.lit(0).cast("bigint"), times - 1), place))
     return (
-        _placed(sized, sources)
-        .join(taken, ["number", "cell", "begin", "size"], "left")
-        .select(*(F.col(f"`{c}`") for c in columns), "size", "source_size", "target",
-                F.coalesce("taken", F.lit(0)).alias("taken"))
+        _placed(sized, narrow, sources)
+        .withColumn("taken", taken.cast("bigint"))
+        .withColumn("places", F.coalesce(places, F.array().cast("array<double>")))
+        .select(*(F.col(f"`{c}`") for c in columns), "size", "source_size", "target", "taken", "places")
     )
 
 

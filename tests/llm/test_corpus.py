@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import math
 import random
 from collections import Counter
 
@@ -146,6 +147,24 @@ def test_mix_reaches_its_targets_without_overusing_any_document(spark, documents
     assert mix_sources(docs.limit(0), f"{tmp_path}/b").count() == 0
 
 
+def test_small_sources_of_a_mix_get_their_words_and_places(spark, documents, tmp_path):
+    rnd = random.Random(7)
+    texts = [prose(rnd, 100) for _ in range(1500)] + [prose(rnd, 5) for _ in range(120)]
+    docs = documents(texts, ["big" if i % 3 else "large" for i in range(1500)] + [f"s{i % 40}" for i in range(120)])
+    rows = mix_sources(docs, str(tmp_path)).collect()
+    by_source = {}
+    for r in rows:
+        by_source.setdefault(r["source"], []).append(r)
+        assert len(r["places"]) == -(-r["taken"] // r["size"]) and all(0 <= p <= 1 for p in r["places"])
+    assert len(by_source) == 42
+    for own in by_source.values():
+        assert sum(r["taken"] for r in own) == math.ceil(own[0]["target"])
+    for source in ("big", "large"):  # every stretch has its part
+        places = [p for r in by_source[source] for p in r["places"]]
+        for end in (0.1, 0.35, 0.8):
+            assert sum(p < end for p in places) == pytest.approx(end * len(places), abs=5)
+
+
 def test_nearest_vectors(spark, tmp_path):
     rng = np.random.default_rng(2)
     vectors = rng.normal(size=(3000, 16)).astype(np.float32)
