@@ -17,13 +17,16 @@ def labelled_sample(
 ) -> pd.DataFrame:
     """``(text, label)`` of up to ``per_label`` documents of every label in ``labels (id, label)``.
 
-    The documents are chosen by a hash of their ids, and come back in that order. Rows without a
-    label, and texts that are null or longer than ``most_bytes``, are left out.
+    The documents are chosen by a hash of their ids among those with a text. Rows without a label
+    are left out. Of a text longer than ``most_bytes`` comes its beginning, which is no longer.
     """
+    texts = docs.select(id_column, "text").where("text is not null")
     order = F.xxhash64(id_column)
     rank = F.row_number().over(Window.partitionBy("label").orderBy(order, id_column))
-    chosen = labels.where(f"label is not null and {id_column} is not null").withColumn("rank", rank)
+    labelled = labels.where(f"label is not null and {id_column} is not null")
+    chosen = labelled.join(texts.select(id_column), id_column, "left_semi").withColumn("rank", rank)
     chosen = chosen.where(F.col("rank") <= per_label).select(id_column, "label")
-    texts = docs.select(id_column, "text").where(F.octet_length("text") <= most_bytes)
-    sample = texts.join(F.broadcast(chosen), id_column).toPandas()
+    beginning = F.substring("text", 1, most_bytes // 4)  # a character has up to four bytes
+    bounded = F.when(F.octet_length("text") <= most_bytes, F.col("text")).otherwise(beginning)
+    sample = texts.join(F.broadcast(chosen), id_column).withColumn("text", bounded).toPandas()
     return sample.sort_values([id_column, "text"]).sample(frac=1, random_state=0)[["text", "label"]]

@@ -11,6 +11,7 @@ from corpus_rows import documents  # a fixture
 from tableworks.llm.language_id import identify_languages, train_languages
 from tableworks.llm.quality import score_quality, train_quality
 from tableworks.llm.toxicity import score_toxicity, train_toxicity
+from tableworks.llm.training import labelled_sample
 
 EMPTY = [None, "", " ... "]
 SYLLABLES = {"xx": ["ka", "ro", "mi", "ta"], "yy": ["shü", "gle", "pfo", "wen"]}
@@ -62,3 +63,9 @@ def test_languages_of_texts_and_words(spark, documents):
     assert {(got[i]["lang_pred"], got[i]["score"]) for i in range(101, 105)} == {("und", 0.0)}
     nothing = identify_languages(docs.where(F.lit(False)), train_languages(docs, labels))
     assert nothing.count() == 0
+
+
+def test_samples_hold_texts_and_pieces_of_long_ones(documents):
+    docs = documents([None, None, None, "ß" * 20_000, "short"])
+    sample = labelled_sample(docs, docs.select("doc_id", F.lit("x").alias("label")), per_label=2, most_bytes=1000)
+    assert sorted(sample["text"]) == ["short", "ß" * 250]
