@@ -25,10 +25,16 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of every group whose five-word shingles are at least 80 per cent the same."""
-    groups = near_duplicate_groups(docs, new_run_dir(spark, "near-duplicates"))
-    dropped = groups.where(~F.col("kept")).select("doc_id").distinct()
-    return docs.join(dropped, "doc_id", "left_anti")
+    """One row of every group whose five-word shingles are at least 80 per cent the same: that of the smallest id.
+
+    Ids may be null or repeated, so rows are told apart by a number that is stored with them.
+    """
+    folder = new_run_dir(spark, "near-duplicates")
+    rows = write_table(docs.withColumn("row_id", F.monotonically_increasing_id()), f"{folder}/rows")
+    groups = near_duplicate_groups(rows, folder, id_column="row_id").select("row_id", "component_id")
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row_id")).alias("first")
+    kept = rows.select("row_id", "doc_id").join(groups, "row_id").groupBy("component_id").agg(first)
+    return rows.join(kept.select("first.row_id"), "row_id", "left_semi").select(*docs.columns)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
