@@ -1,29 +1,19 @@
 """All-or-nothing change batches over a set of tables.
 
-A :class:`TableStore` holds the committed version of each table: folders of
-Parquet files that are never written again, and the names of those files in
-them that later batches have rewritten. A batch is a Python function that reads
-tables through a :class:`Batch` and records row-level changes (insert, update,
-delete, delete by key). Committing a batch
-
-1. finds, in one job per table, the files that hold a row the batch changes;
-2. re-reads only those files, replays the changes on them and writes the result
-   to a new folder. This runs the whole plan, so errors Spark raises lazily
-   (integer overflow, a scalar subquery with several rows) surface here.
-   Untouched files stay in the new version as they are, so deleting one row
-   rewrites one file, and a batch that only inserts writes only the new rows;
-3. runs the batch's checks: declared rules that its inserted or updated rows
-   break, key collisions, dangling references;
-4. only then writes one manifest line naming every table's folders.
-
-If any step fails the batch is rolled back: the store keeps its previous
-versions, the failure is reported in the :class:`BatchOutcome` and the
-caller can go on with the next batch. A reader that opens the store from its
-manifest never sees half a batch. Identity keys continue after the last key
-ever issued (kept in the manifest), so deleted keys are not reused, and a
-failed batch consumes none. Row counts of each change come from the same
-job that finds the touched files, as the result of an action, so a task or
-stage run again after a lost executor does not count twice.
+A :class:`TableStore` keeps, for each table, the folders of Parquet files that
+hold its rows. A batch is a Python function that reads tables through a
+:class:`Batch` and changes them there. Inserting writes the new rows to one more
+folder; every other change writes the table's next state to a new folder, as an
+ordinary DataFrame plan. Each change runs at once, so an error that Spark would
+raise lazily (integer overflow, a lookup that finds two rows) stops the batch at
+its own step, and later steps read what earlier ones wrote. Stored folders are
+never changed.
+
+A batch takes effect by one small record that names the current folders of all
+tables. If a step, a check or that record fails, the store keeps its previous
+state, the failure is reported in the :class:`BatchOutcome`, and the caller can go
+on with the next batch. Identity keys continue after the last key ever issued,
+also if its row was deleted, and a failed batch uses up none.
 """
 
 from __future__ import annotations
@@ -35,34 +25,39 @@ from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field, replace
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tableworks.operators import changes
 from tableworks.operators.integrity import broken_rules, orphans
-from tableworks.operators.relational import first_n, not_in_marker
+from tableworks.operators.relational import first_n, not_in_split
 from tableworks.sources.literal import literal_rows
-from tableworks.sources.parquet import write_table
+from tableworks.sources.parquet import read_if_stored, write_table
 from tableworks.sources.text import labelled_lines
 from tableworks.spec import ColumnSpec, TableSpec, spec_from_json, spec_to_json
 
-_FILE = "_tw_file"  # source file of a stored row; NULL for rows the batch adds
-_ROW = "_tw_row"  # index of a stored row in its file; NULL for rows the batch adds
-_HIT = "_tw_hit"  # whether a change touches the row
+_HIT = "_tw_hit"  # whether an update touches the row
+_BROKEN = "_tw_broken"  # declared rules that the update breaks in the row
+_FILE = "_tw_file"  # file that holds the row, and its place there: tell repeated rows apart
+_PLACE = "_tw_place"
 
 
 class BatchRejected(RuntimeError):
-    """A batch broke a rule checked at commit; ``violations`` counts the rows that break declared ones."""
+    """A batch broke a rule; ``violations`` counts the rows that break declared ones."""
 
     def __init__(self, message: str, violations: int = 0):
         super().__init__(message)
         self.violations = violations
 
 
+class CommitUnclear(RuntimeError):
+    """Neither writing a commit's record nor reading it back worked, so the store's state is unknown."""
+
+
 @dataclass(frozen=True)
 class TableVersion:
-    """A committed table: the rows stored under ``folders``, less the files in ``replaced``.
+    """A table's rows: all files under ``folders``.
 
     ``last_key`` is unknown (``None``) until a batch first inserts; the largest key ever issued is then
     the largest one in ``origin``, the folder the table started from.
@@ -71,7 +66,6 @@ class TableVersion:
     spec: TableSpec
     origin: str
     folders: tuple[str, ...]
-    replaced: tuple[str, ...] = ()
     last_key: int | None = None
 
 
@@ -84,134 +78,105 @@ class BatchOutcome:
     violations: int = 0
 
 
-@dataclass(frozen=True)
-class _Step:
-    """One recorded change: rows appended, or a marked change of existing rows."""
-
-    kind: str  # "inserted", "updated" or "deleted"
-    rows: DataFrame | None = None  # appended rows, for "inserted"
-    count: int = 0  # how many, for "inserted"
-    folder: str | None = None  # where they are stored, for "inserted"
-    mark: Callable[[DataFrame], DataFrame] | None = None  # adds _HIT
-    finish: Callable[[DataFrame], DataFrame] | None = None  # next state from marked rows
-    broken: Column | None = None  # declared rules the change breaks in a marked row; None if it can break none
-    every: bool = False  # changes every row, whatever it holds
-
+def _read(spark: SparkSession, version: TableVersion, *more: Column) -> DataFrame:
+    """The version's rows, with the columns ``more`` of each file.
 
-def _drop_hits(marked: DataFrame) -> DataFrame:
-    return marked.where(~F.col(_HIT)).drop(_HIT)
+    Folders are read one by one, since the first may be partitioned by a column and those written here are not.
+    """
+    columns = version.spec.column_names
+    return reduce(DataFrame.unionByName, [
+        spark.read.schema(version.spec.schema).parquet(folder).select(*columns, *more) for folder in version.folders
+    ])
 
 
 class Batch:
-    """Pending changes of one batch; reads see the batch's own earlier changes.
+    """The tables as one batch sees them, its own changes included.
 
-    Added rows and the keys that choose rows are stored under ``folder`` as soon as they are given, so
-    they are worked out once and stay the same for every later step. Without a folder nothing is written.
+    ``counts`` holds the rows inserted, updated and deleted per table. A ``dry`` batch stores nothing:
+    it keeps each next state as a plan.
     """
 
-    def __init__(self, store: "TableStore", folder: str | None):
-        self._store = store
-        self._folder = folder
+    def __init__(self, store: "TableStore", dry: bool = False):
         self.spark = store.spark
-        self._steps: dict[str, list[_Step]] = {}
-        self._last_keys: dict[str, int | None] = {n: v.last_key for n, v in store.versions.items()}
-        self._checks: list[tuple[str, Callable[[Mapping[str, DataFrame]], DataFrame]]] = []
-        self._violations: list[tuple[str, int, list[str]]] = []  # table, rows, rules
+        self.counts: dict[str, dict[str, int]] = {}
+        self.versions = dict(store.versions)
+        self._folder = None if dry else store.root
+        self._planned: dict[str, DataFrame] = {}
+        self._checks: list[tuple[str, Callable[[], DataFrame]]] = []
 
     # -- reading
     def table(self, name: str) -> DataFrame:
         """The table as this batch sees it, uncommitted changes included."""
-        if name not in self._steps:
-            return self._store.table(name)
-        return self._replay(name, self._store.table_with_files(name)).drop(_FILE, _ROW)
+        return self._planned[name] if name in self._planned else _read(self.spark, self.versions[name])
 
     def spec(self, name: str) -> TableSpec:
-        return self._store.versions[name].spec
-
-    @property
-    def changed(self) -> list[str]:
-        return list(self._steps)
-
-    def _replay(self, name: str, state: DataFrame) -> DataFrame:
-        return reduce(lambda df, step: _apply(step, df), self._steps.get(name, []), state)
+        return self.versions[name].spec
 
     def _last_key(self, name: str) -> int:
-        if self._last_keys[name] is None:
-            version = self._store.versions[name]
-            top = self.spark.read.parquet(version.origin).agg(F.max(version.spec.identity)).first()[0]
-            self._last_keys[name] = top or 0
-        return self._last_keys[name]
+        version = self.versions[name]
+        if version.last_key is not None:
+            return version.last_key
+        return self.spark.read.parquet(version.origin).agg(F.max(version.spec.identity)).first()[0] or 0
 
     # -- changing
-    def _record(self, name: str, step: _Step) -> None:
-        self._steps.setdefault(name, []).append(step)
+    def _store(self, rows: DataFrame, what: str) -> tuple[DataFrame, str]:
+        if self._folder is None:
+            return rows, ""
+        folder = f"{self._folder}/tables/{what}/{uuid.uuid4().hex}"
+        return write_table(rows, folder), folder
 
-    def _keep(self, rows: DataFrame, what: str) -> tuple[DataFrame, str | None]:
+    def _set(self, name: str, kind: str, count: int, state: DataFrame, folders: tuple[str, ...]) -> None:
+        of_table = self.counts.setdefault(name, {})
+        of_table[kind] = of_table.get(kind, 0) + count
         if self._folder is None:
-            return rows, None
-        path = f"{self._folder}/{what}-{uuid.uuid4().hex[:8]}"
-        return write_table(rows, path), path
+            self._planned[name] = state
+        elif count:
+            self.versions[name] = replace(self.versions[name], folders=folders)
 
     def insert(self, name: str, rows: DataFrame, order: str | None = None) -> None:
         """Append rows; omitted identity, default and nullable columns are filled.
 
-        New identity keys rise with the rows' column ``order``, if one is given.
+        New identity keys rise with the rows' column ``order``, if one is given. Rows that bring their own
+        keys must not repeat one.
         """
         spec = self.spec(name)
         generated = spec.identity is not None and spec.identity not in rows.columns
-        if generated and order:
-            # Stored with their places: sorting again could cut the rows into other partitions.
-            rows, _ = self._keep(rows.orderBy(order).withColumn(_ROW, F.monotonically_increasing_id()), "ordered")
-            rows = changes.assign_identity(rows, spec.identity, self._last_key(name), place=_ROW)
-        elif generated:
-            rows = changes.assign_identity(rows, spec.identity, self._last_key(name))
-        stored, folder = self._keep(changes.conform(rows, spec), name)
-        broken = broken_rules(spec, {c: F.col(c) for c in spec.column_names})
-        found = stored.select(
-            (F.col(spec.identity) if spec.identity else F.lit(None).cast("long")).alias("key"), broken.alias("broken")
-        ).agg(F.count("*").alias("n"), F.max("key").alias("top"), *_violations("broken")).first()
-        self._note_violations(name, found)
-        if spec.identity:
-            self._last_keys[name] = max(self._last_key(name), found["top"] or 0)
+        last = self._last_key(name) if spec.identity else None
+        if generated:
+            # Stored with their places first: evaluated again, the rows could be cut into other partitions.
+            placed = (rows.orderBy(order) if order else rows).withColumn(_PLACE, F.monotonically_increasing_id())
+            rows = changes.assign_identity(self._store(placed, "added")[0], spec.identity, last, place=_PLACE)
+        added, folder = self._store(changes.conform(rows, spec), name)
+        key = F.col(spec.identity) if spec.identity else F.lit(None).cast("bigint")
+        found = added.select(key.alias("key"), broken_rules(spec, {c: F.col(c) for c in spec.column_names}).alias(_BROKEN)
+                             ).agg(F.count("*").alias("n"), F.max("key").alias("top"), *_violations()).first()
+        _refuse_violations(name, found)
         if spec.key and not generated:
-            self._require_new_keys(name, stored, self.table(name), list(spec.key))
-        self._record(name, _Step("inserted", rows=stored, count=found["n"], folder=folder))
+            self._refuse_repeated_keys(name, added, list(spec.key))
+        self._set(name, "inserted", found["n"], self.table(name).unionByName(added), (*self.versions[name].folders, folder))
+        if spec.identity:
+            self.versions[name] = replace(self.versions[name], last_key=max(last, found["top"] or 0))
 
-    def _note_violations(self, name: str, found) -> None:
-        if found["violations"]:
-            self._violations.append((name, found["violations"], sorted(found["rules"])))
+    def _refuse_repeated_keys(self, name: str, added: DataFrame, key: list[str]) -> None:
+        repeated = added.groupBy(*key).count().where(F.col("count") > 1).select(*key)
+        if not repeated.unionByName(added.select(*key).join(self.table(name), key, "left_semi")).isEmpty():
+            raise BatchRejected(f"{name} key repeated")
 
-    def _breaks(self, name: str, assignments: Mapping[str, Column]) -> Column | None:
-        """Declared rules that a row's new values break and its old ones keep."""
+    def _update(self, name: str, marked: DataFrame, assignments: Mapping[str, Column]) -> None:
+        """Give the rows of ``marked`` whose mark is true their new values; refuse rules that only these break."""
         spec = self.spec(name)
         ruled = [c for c in assignments if not spec.column(c).nullable or spec.column(c).max_length is not None]
-        if not ruled:
-            return None
-        return F.array_except(broken_rules(spec, {c: assignments[c] for c in ruled}),
-                              broken_rules(spec, {c: F.col(c) for c in ruled}))
+        broken = F.array_except(broken_rules(spec, {c: assignments[c] for c in ruled}),
+                                broken_rules(spec, {c: F.col(c) for c in ruled}))
+        changed = changes.update(marked.withColumn(_BROKEN, broken), assignments, F.col(_HIT))
+        state, folder = self._store(changed.select(*spec.column_names, _HIT, _BROKEN), name)
+        found = state.where(_HIT).agg(F.count("*").alias("n"), *_violations()).first()
+        _refuse_violations(name, found)
+        self._set(name, "updated", found["n"], state.drop(_HIT, _BROKEN), (folder,))
 
     def update(self, name: str, assignments: Mapping[str, Column], where: Column | None = None) -> None:
         """``UPDATE name SET ... WHERE where``; every assignment reads the old row."""
-        self._record(name, _Step(
-            "updated",
-            mark=lambda df: df.withColumn(_HIT, changes.hit(where)),
-            finish=lambda m: changes.update(m, assignments, F.col(_HIT)).drop(_HIT),
-            broken=self._breaks(name, assignments),
-            every=where is None,
-        ))
-
-    def delete(self, name: str, where: Column) -> None:
-        """``DELETE FROM name WHERE where``; rows where it is NULL stay."""
-        self._record(name, _Step("deleted", mark=lambda df: df.withColumn(_HIT, changes.hit(where)), finish=_drop_hits))
-
-    def _in_keys(self, keys: DataFrame, on: list[str]) -> Callable[[DataFrame], DataFrame]:
-        known, _ = self._keep(keys.select(*on).distinct(), "keys")
-        known = known.withColumn(_HIT, F.lit(True))
-        return lambda df: df.join(known, on, "left").select(*df.columns, F.coalesce(_HIT, F.lit(False)).alias(_HIT))
-
-    def delete_matching(self, name: str, keys: DataFrame, on: list[str]) -> None:
-        """Delete rows whose ``on`` columns match a row of ``keys`` (an anti join)."""
-        self._record(name, _Step("deleted", mark=self._in_keys(keys, on), finish=_drop_hits))
+        self._update(name, self.table(name).withColumn(_HIT, changes.hit(where)), assignments)
 
     def update_matching(self, name: str, assignments: Mapping[str, Column], keys: DataFrame, on: list[str],
                         where: Column | None = None) -> None:
@@ -219,69 +184,68 @@ class Batch:
 
         Only rows that meet ``where`` take part in the join; the others pass by it.
         """
-        in_keys = self._in_keys(keys, on)
-
-        def mark(df: DataFrame) -> DataFrame:
-            if where is None:
-                return in_keys(df)
-            h = changes.hit(where)
-            return in_keys(df.where(h)).unionByName(df.where(~h).withColumn(_HIT, F.lit(False)))
-
-        self._record(name, _Step("updated", mark=mark, broken=self._breaks(name, assignments),
-                                 finish=lambda m: changes.update(m, assignments, F.col(_HIT)).drop(_HIT)))
+        rows, meets = self.table(name), changes.hit(where)
+        known = keys.select(*on).distinct().withColumn(_HIT, F.lit(True))
+        marked = rows.where(meets).join(known, on, "left").select(*rows.columns, F.coalesce(_HIT, F.lit(False)).alias(_HIT))
+        if where is not None:
+            marked = marked.unionByName(rows.where(~meets).withColumn(_HIT, F.lit(False)))
+        self._update(name, marked, assignments)
 
     def update_from(self, name: str, source: DataFrame, on: list[str], assignments: Mapping[str, str]) -> None:
         """``UPDATE name SET c = s.v FROM name JOIN source s ON ...``; unmatched rows keep their values.
 
         A ``source`` that repeats a key fails the batch.
         """
-        values = {f"_tw_src_{c}": v for c, v in assignments.items()}
-        keyed, _ = self._keep(changes.keyed_source(source, on, values, _HIT), "values")
-        new = {c: F.col(f"_tw_src_{c}") for c in assignments}
-
-        def mark(df: DataFrame) -> DataFrame:
-            return df.join(keyed, on, "left").select(*df.columns, *values, F.coalesce(_HIT, F.lit(False)).alias(_HIT))
+        rows, values = self.table(name), {f"_tw_src_{c}": v for c, v in assignments.items()}
+        marked = rows.join(changes.keyed_source(source, on, values, _HIT), on, "left").select(
+            *rows.columns, *values, F.coalesce(_HIT, F.lit(False)).alias(_HIT))
+        self._update(name, marked, {c: F.col(f"_tw_src_{c}") for c in assignments})
 
-        self._record(name, _Step("updated", mark=mark, broken=self._breaks(name, new),
-                                 finish=lambda m: changes.update(m, new, F.col(_HIT)).drop(_HIT, *values)))
+    def _delete(self, name: str, kept: DataFrame) -> None:
+        """Leave only the rows ``kept``. Stored rows are counted from the files' footers."""
+        before = self.table(name).count()
+        state, folder = self._store(kept.select(*self.spec(name).column_names), name)
+        self._set(name, "deleted", before - state.count(), state, (folder,))
 
-    def delete_first_n(self, name: str, n: int, where: Column, order: list[Column | str]) -> None:
-        """``DELETE TOP (n) FROM name WHERE where``: the first ``n`` matches in ``order`` go.
+    def delete(self, name: str, where: Column) -> None:
+        """``DELETE FROM name WHERE where``; rows where it is NULL stay."""
+        self._delete(name, changes.delete(self.table(name), where))
 
-        Rows are told apart by their file and index in it, so repeated rows count one by one and
-        exactly ``min(n, matches)`` rows go. The table must not have other changes earlier in the batch.
-        """
-        if name in self._steps:
-            raise ValueError(f"deleting the first rows of {name} must come before its other changes in the batch")
-        by = [F.col(c).asc_nulls_first() if isinstance(c, str) else c for c in order]
-        matches = self._store.table_with_files(name).where(changes.hit(where))
-        self.delete_matching(name, first_n(matches, n, [*by, F.col(_FILE), F.col(_ROW)]), [_FILE, _ROW])
+    def delete_matching(self, name: str, keys: DataFrame, on: list[str]) -> None:
+        """Delete rows whose ``on`` columns match a row of ``keys`` (an anti join)."""
+        self._delete(name, changes.delete_matching(self.table(name), keys, on))
 
     def delete_not_in(self, name: str, column: str, keys: DataFrame, key_column: str) -> None:
         """``DELETE FROM name WHERE column NOT IN (SELECT key_column FROM keys)``, NULLs as SQL has them."""
-        marker = not_in_marker(keys, key_column)
+        self._delete(name, not_in_split(self.table(name), column, keys, key_column)[1])
 
-        def mark(df: DataFrame) -> DataFrame:
-            marked, is_true = marker(df, column)
-            return marked.select(*[df[c] for c in df.columns], is_true.alias(_HIT))
+    def delete_first_n(self, name: str, n: int, where: Column, order: list[Column | str]) -> None:
+        """``DELETE TOP (n) FROM name WHERE where``: the first ``n`` matches in ``order`` go.
 
-        self._record(name, _Step("deleted", mark=mark, finish=_drop_hits))
+        Rows are told apart by their file and place in it, so repeated rows count one by one and exactly
+        ``min(n, matches)`` rows go. A dry batch can do this only before other changes to the table.
+        """
+        if name in self._planned:
+            raise ValueError(f"a dry batch must delete the first rows of {name} before it changes them")
+        rows = _read(self.spark, self.versions[name], F.col("_metadata.file_path").alias(_FILE),
+                     F.col("_metadata.row_index").alias(_PLACE))
+        by = [F.col(c).asc_nulls_first() if isinstance(c, str) else c for c in order]
+        gone = first_n(rows.where(changes.hit(where)), n, [*by, F.col(_FILE), F.col(_PLACE)])
+        self._delete(name, changes.delete_matching(rows, gone, [_FILE, _PLACE]))
 
     def delete_one_max(self, name: str, column: str, key: str) -> None:
         """Delete one row with the largest non-null ``column``, the lowest ``key`` among ties."""
         self.delete_first_n(name, 1, F.col(column).isNotNull(), [F.col(column).desc(), key])
 
-    # -- rules checked at commit
-    def require_empty(self, description: str, violations: Callable[[Mapping[str, DataFrame]], DataFrame]) -> None:
-        """Reject the batch at commit if ``violations(written_tables)`` has any row."""
+    # -- rules checked at the end of the batch
+    def require_empty(self, description: str, violations: Callable[[], DataFrame]) -> None:
+        """Reject the batch if ``violations()``, read after its last step, has any row."""
         self._checks.append((description, violations))
 
     def require_parents(self, rows: DataFrame, columns: list[str], parent: str, parent_columns: list[str]) -> None:
-        """Reject the batch if one of ``rows`` names no row of ``parent`` once written."""
-        self.require_empty(
-            f"new rows name no {parent}({','.join(parent_columns)})",
-            lambda t: orphans(rows, columns, t[parent], parent_columns),
-        )
+        """Reject the batch if one of ``rows`` names no row of ``parent`` at its end."""
+        self.require_empty(f"new rows name no {parent}({','.join(parent_columns)})",
+                           lambda: orphans(rows, columns, self.table(parent), parent_columns))
 
     def delete_restricted(self, name: str, where: Column, key: list[str],
                           children: list[tuple[str, list[str]]]) -> None:
@@ -294,40 +258,32 @@ class Batch:
         gone = self.table(name).where(changes.hit(where)).select(*key)
         self.delete(name, where)
         for child, columns in children:
-            renamed = gone.select(*[F.col(k).alias(c) for k, c in zip(key, columns)])
-            self.require_empty(
-                f"{child} still names a deleted {name} row",
-                lambda t, child=child, columns=columns, renamed=renamed: changes.keep_matching(
-                    t[child], renamed, columns
-                ),
-            )
-
-    def _require_new_keys(self, name: str, rows: DataFrame, current: DataFrame, key: list[str]) -> None:
-        # New explicit keys must not repeat among themselves or hit an existing row.
-        existing = current.select(*key)
-        self.require_empty(
-            f"{name} key repeated",
-            lambda _t: rows.groupBy(*key).count().where(F.col("count") > 1).select(*key).unionByName(
-                rows.select(*key).join(existing, key, "left_semi")
-            ),
-        )
-
-
-def _violations(broken: str) -> list[Column]:
+            named = gone.select(*[F.col(k).alias(c) for k, c in zip(key, columns)])
+            self.require_empty(f"{child} still names a deleted {name} row",
+                               lambda child=child, columns=columns, named=named:
+                               changes.keep_matching(self.table(child), named, columns))
+
+    def check(self) -> None:
+        for description, violations in self._checks:
+            if not violations().isEmpty():
+                raise BatchRejected(description)
+
+
+def _violations() -> list[Column]:
     """Aggregates: rows with a broken rule, and the distinct combinations of rules they break."""
-    some = F.size(broken) > 0
+    some = F.size(_BROKEN) > 0
     return [F.count_if(some).alias("violations"),
-            F.collect_set(F.when(some, F.concat_ws(", ", broken))).alias("rules")]
+            F.collect_set(F.when(some, F.concat_ws(", ", _BROKEN))).alias("rules")]
 
 
-def _apply(step: _Step, state: DataFrame) -> DataFrame:
-    if step.kind == "inserted":
-        return state.unionByName(step.rows.withColumns({_FILE: F.lit(None).cast("string"), _ROW: F.lit(None).cast("long")}))
-    return step.finish(step.mark(state))
+def _refuse_violations(name: str, found: Row) -> None:
+    if found["violations"]:
+        raise BatchRejected(f"{name}: {found['violations']} rows break {' / '.join(sorted(found['rules']))}",
+                            found["violations"])
 
 
 class TableStore:
-    """Committed table versions under ``root``, changed only by whole batches."""
+    """Tables under ``root``, changed only by whole batches."""
 
     def __init__(self, spark: SparkSession, root: str, versions: dict[str, TableVersion], serial: int = 0):
         self.spark = spark
@@ -339,173 +295,101 @@ class TableStore:
     # -- opening
     @classmethod
     def adopt(cls, spark: SparkSession, root: str, tables: Mapping[str, tuple[str, TableSpec]]) -> "TableStore":
-        """Start a store from existing tables ``{name: (path, spec)}`` without copying them.
-
-        The stored files become version 0 and are only read.
-        """
+        """Start a store from existing tables ``{name: (path, spec)}`` without copying them; they are only read."""
         store = cls(spark, root, cls.versions_of(spark, tables))
-        store._write_manifest(store.versions, store.serial)
+        store._write_record(store._new_record())
         return store
 
     @staticmethod
     def versions_of(spark: SparkSession, tables: Mapping[str, tuple[str, TableSpec]]) -> dict[str, TableVersion]:
-        """Version-0 entries for stored tables, checked against their specs."""
+        """First versions of stored tables, checked against their specs."""
         for path, spec in tables.values():
             spec.check_schema(spark.read.parquet(path).schema)
         return {name: TableVersion(spec, path, (path,)) for name, (path, spec) in tables.items()}
 
     @classmethod
     def open(cls, spark: SparkSession, root: str) -> "TableStore":
-        """Open a store at its latest committed manifest."""
-        manifests = spark.read.option("recursiveFileLookup", "true").text(f"{root.rstrip('/')}/manifest")
-        latest = manifests.select(F.get_json_object("value", "$.serial").cast("int").alias("s"), "value").orderBy(
-            F.col("s").desc()
-        ).first()
-        doc = json.loads(latest["value"])
+        """Open a store as its last committed batch left it."""
+        records = spark.read.option("recursiveFileLookup", "true").parquet(f"{root.rstrip('/')}/commits")
+        latest = records.orderBy(F.col("serial").desc()).first()
         versions = {
-            n: TableVersion(spec_from_json(v["spec"]), v["origin"], tuple(v["folders"]), tuple(v["replaced"]), v["last_key"])
-            for n, v in doc["tables"].items()
+            n: TableVersion(spec_from_json(v["spec"]), v["origin"], tuple(v["folders"]), v["last_key"])
+            for n, v in json.loads(latest["tables"]).items()
         }
-        return cls(spark, root, versions, doc["serial"])
+        return cls(spark, root, versions, latest["serial"])
 
-    def _write_manifest(self, versions: dict[str, TableVersion], serial: int) -> None:
-        tables = {
-            n: {"spec": spec_to_json(v.spec), "origin": v.origin, "folders": v.folders, "replaced": v.replaced,
-                "last_key": v.last_key}
-            for n, v in versions.items()
-        }
+    # -- committing
+    def _new_record(self) -> str:
+        return f"{self.root}/commits/{self.serial:08d}-{uuid.uuid4().hex[:8]}"
+
+    def _write_record(self, path: str) -> None:
+        tables = {n: {"spec": spec_to_json(v.spec), "origin": v.origin, "folders": v.folders, "last_key": v.last_key}
+                  for n, v in self.versions.items()}
         # A one-row JVM-side frame: no Python worker is started for the write.
-        line = F.lit(json.dumps({"serial": serial, "tables": tables})).alias("value")
-        self.spark.range(0, 1, numPartitions=1).select(line).write.text(
-            f"{self.root}/manifest/{serial:08d}-{uuid.uuid4().hex[:8]}"
-        )
+        record = self.spark.range(0, 1, numPartitions=1).select(
+            F.lit(self.serial).alias("serial"), F.lit(json.dumps(tables)).alias("tables"))
+        record.write.parquet(path)
 
     def _commit(self, changed: Mapping[str, TableVersion]) -> None:
-        """Record the changed versions; only once the record is written does the store move on."""
-        versions = {**self.versions, **changed}
-        self._write_manifest(versions, self.serial + 1)
-        self.versions, self.serial = versions, self.serial + 1
-
-    def _new_folder(self, what: str) -> str:
-        return f"{self.root}/tables/{what}/{self.serial + 1:06d}-{uuid.uuid4().hex[:8]}"
-
-    # -- reading
-    def _read(self, version: TableVersion) -> DataFrame:
-        """The version's rows with the file each one is stored in and its index there.
+        """Record the changed versions, or leave the store as it was.
 
-        Folders are read one by one, since a table may be partitioned by a column and the rows that
-        batches write are not. Spark leaves replaced files out when it lists a folder.
+        A record can be stored although writing it reports an error, so it is then looked for. Every
+        attempt has its own number: a record taken for lost never counts once a later batch commits.
         """
-        stored = []
-        for folder in version.folders:
-            # The schema is known (checked when the table was adopted or written), so no footer is read.
-            df = self.spark.read.schema(version.spec.schema).parquet(folder)
-            if version.replaced:
-                df = df.where(~F.col("_metadata.file_path").isin(*version.replaced))
-            stored.append(df.select(*version.spec.column_names, F.col("_metadata.file_path").alias(_FILE),
-                                    F.col("_metadata.row_index").alias(_ROW)))
-        return reduce(DataFrame.unionByName, stored)
+        before = self.versions
+        self.versions, self.serial = {**before, **changed}, self.serial + 1
+        path = self._new_record()
+        try:
+            self._write_record(path)
+        except Exception as error:
+            try:
+                stored = read_if_stored(self.spark, path) is not None
+            except Exception as unread:
+                raise CommitUnclear(f"{path}: {_cause(error)}") from unread
+            if not stored:
+                self.versions = before
+                raise
 
+    # -- reading
     def table(self, name: str) -> DataFrame:
-        return self._read(self.versions[name]).drop(_FILE, _ROW)
-
-    def table_with_files(self, name: str) -> DataFrame:
-        """The table's rows with the file each one is stored in and its index there."""
-        return self._read(self.versions[name])
+        return _read(self.spark, self.versions[name])
 
     # -- changing
-    def _scan_changes(self, batch: Batch, name: str) -> tuple[list[str], dict[str, int]]:
-        """Files holding a row the batch's changes touch, and how many rows each kind of change touches.
+    def run(self, name: str, steps: Callable[[Batch], object], export: bool = False) -> BatchOutcome:
+        """Apply one batch all-or-nothing; a failure is returned, not raised.
 
-        One job over the table (filters pushed into the scan): each change contributes its touched rows'
-        files, and a grouped count per change brings back at most one row per change. Declared rules that
-        an update breaks are noted in the batch.
+        With ``export`` the changed tables are then written as text. If that fails, the batch stays
+        committed and its outcome names the error.
         """
-        state = self.table_with_files(name)
-        hits, counts = [], {}
-        for i, step in enumerate(batch._steps[name]):
-            if step.kind == "inserted":
-                counts["inserted"] = counts.get("inserted", 0) + step.count
-            else:
-                broken = F.array().cast("array<string>") if step.broken is None else step.broken
-                counts.setdefault(step.kind, 0)
-                hits.append(step.mark(state).where(_HIT).select(F.lit(i).alias("step"), _FILE, broken.alias("broken")))
-            state = _apply(step, state)
-        if not hits:
-            return [], counts
-        touched: set[str] = set()
-        for found in reduce(DataFrame.unionByName, hits).groupBy("step").agg(
-            F.count("*").alias("n"), F.collect_set(_FILE).alias("files"), *_violations("broken")
-        ).collect():
-            kind = batch._steps[name][found["step"]].kind
-            counts[kind] += found["n"]
-            touched.update(found["files"])
-            batch._note_violations(name, found)
-        return sorted(touched), counts
-
-    def _write_all(self, batch: Batch, name: str, counts: dict[str, int]) -> TableVersion:
-        """The next version where every row changes: no file is searched for, and none is kept."""
-        version = replace(self.versions[name], folders=(self._new_folder(name),), replaced=())
-        batch.table(name).write.parquet(version.folders[0])
-        rows = self._read(version).count()  # from the footers
-        for step in reversed(batch._steps[name]):
-            n = step.count if step.kind == "inserted" else rows
-            counts[step.kind] = counts.get(step.kind, 0) + n
-            rows -= step.count
-        return version
-
-    def _write_touched(self, batch: Batch, name: str, touched: list[str]) -> TableVersion:
-        """The next version where the files ``touched`` are rewritten and the others stay."""
-        version = self.versions[name]
-        steps = batch._steps[name]
-        if all(s.kind == "inserted" for s in steps):
-            return replace(version, folders=(*version.folders, *[s.folder for s in steps]))
-        if not touched and not any(s.kind == "inserted" for s in steps):
-            return version
-        folder = self._new_folder(name)
-        base = self.table_with_files(name).where(F.col(_FILE).isin(*touched) if touched else F.lit(False))
-        batch._replay(name, base).drop(_FILE, _ROW).write.parquet(folder)
-        return replace(version, folders=(*version.folders, folder), replaced=(*version.replaced, *touched))
-
-    def run(self, name: str, steps: Callable[[Batch], object], export: bool = False) -> BatchOutcome:
-        """Apply one batch all-or-nothing; a failure is returned, not raised."""
-        # Each attempt writes its own folders; those of a failed one are never referenced.
-        batch = Batch(self, self._new_folder("added"))
+        batch = Batch(self)
+        outcome = BatchOutcome(name, True)
+        self.history.append(outcome)
         try:
             steps(batch)
-            counts: dict[str, dict[str, int]] = {}
-            touched: dict[str, list[str]] = {}
-            for table in batch.changed:
-                counts[table] = {}
-                whole = [s.kind == "inserted" or s.every and s.broken is None for s in batch._steps[table]]
-                if not all(whole) or all(s.kind == "inserted" for s in batch._steps[table]):
-                    touched[table], counts[table] = self._scan_changes(batch, table)
-            if batch._violations:
-                raise BatchRejected(
-                    "; ".join(f"{t}: {n} rows break {' / '.join(rules)}" for t, n, rules in batch._violations),
-                    sum(n for _, n, _ in batch._violations),
-                )
-            versions = {
-                t: self._write_touched(batch, t, touched[t]) if t in touched else self._write_all(batch, t, counts[t])
-                for t in batch.changed
-            }
-            view = {t: self._read(v).drop(_FILE, _ROW) for t, v in {**self.versions, **versions}.items()}
-            for description, check in batch._checks:
-                if not check(view).isEmpty():
-                    raise BatchRejected(description)
-            self._commit({t: replace(v, last_key=batch._last_keys[t]) for t, v in versions.items()})
+            batch.check()
+            self._commit({t: batch.versions[t] for t in batch.counts})
+            outcome.counts = batch.counts
+        except CommitUnclear:
+            self.history.remove(outcome)
+            raise
         except Exception as exc:  # the batch is rolled back and reported
-            outcome = BatchOutcome(name, False, f"{type(exc).__name__}: {_cause(exc)}",
-                                   violations=getattr(exc, "violations", 0))
-            self.history.append(outcome)
+            outcome.committed, outcome.violations = False, getattr(exc, "violations", 0)
+            outcome.error = f"{type(exc).__name__}: {_cause(exc)}"
             return outcome
         if export:
-            for table in versions:
-                labelled_lines(self.table(table)).write.text(f"{self.root}/exports/{self.serial:06d}-{name}/{table}")
-        outcome = BatchOutcome(name, True, None, counts)
-        self.history.append(outcome)
+            try:
+                for table in batch.counts:
+                    labelled_lines(self.table(table)).write.text(f"{self.root}/exports/{self.serial:06d}-{name}/{table}")
+            except Exception as exc:
+                outcome.error = f"export failed: {type(exc).__name__}: {_cause(exc)}"
         return outcome
 
+    def dry_run(self, steps: Callable[[Batch], object]) -> dict[str, dict[str, int]]:
+        """Evaluate a batch and return its row counts per table and change kind; write nothing."""
+        batch = Batch(self, dry=True)
+        steps(batch)
+        return batch.counts
+
     def create_all(self, tables: list[tuple[TableSpec, DataFrame]]) -> None:
         """``CREATE TABLE`` for each spec with its rows, all tables or none; later batches can change them.
 
@@ -515,18 +399,21 @@ class TableStore:
         for spec, rows in tables:
             if spec.name in self.versions:
                 raise ValueError(f"{spec.name} already exists")
-            folder = self._new_folder(spec.name)
-            rows.select(*spec.column_names).write.parquet(folder)
+            folder = self._write_state(spec.name, rows.select(*spec.column_names))
             created[spec.name] = TableVersion(spec, folder, (folder,))
         self._commit(created)
 
+    def _write_state(self, name: str, rows: DataFrame) -> str:
+        folder = f"{self.root}/tables/{name}/{uuid.uuid4().hex}"
+        rows.write.parquet(folder)
+        return folder
+
     def add_column(self, name: str, column: ColumnSpec) -> None:
         """``ALTER TABLE name ADD column``: a nullable column, NULL on every existing row.
 
-        Only the spec changes, recorded by a new manifest line: the stored
-        files stay as they are, and reading them with the new schema gives
-        NULL for the column they lack. Rows inserted later without the column
-        get its default.
+        Only the spec changes: reading the stored files with the new schema
+        gives NULL for the column they lack. Rows inserted later without the
+        column get its default.
         """
         if not column.nullable:
             raise ValueError("an added column must be nullable: existing rows hold NULL")
@@ -560,18 +447,10 @@ class TableStore:
         same = value.try_cast(dtype).try_cast(declared.dtype).eqNullSafe(value)
         misfits = self.table(name).where(~same).count()
         if misfits == 0:
-            folder = self._new_folder(name)
-            self.table(name).withColumn(column, value.cast(dtype)).write.parquet(folder)
-            spec = version.spec.with_column(declared.with_(dtype=dtype))
-            self._commit({name: replace(version, spec=spec, folders=(folder,), replaced=())})
+            folder = self._write_state(name, self.table(name).withColumn(column, value.cast(dtype)))
+            self._commit({name: replace(version, spec=version.spec.with_column(declared.with_(dtype=dtype)), folders=(folder,))})
         return misfits
 
-    def dry_run(self, steps: Callable[[Batch], object]) -> dict[str, dict[str, int]]:
-        """Evaluate a batch and return its row counts per table and change kind; write nothing."""
-        batch = Batch(self, None)
-        steps(batch)
-        return {table: self._scan_changes(batch, table)[1] for table in batch.changed}
-
 
 def _cause(exc: BaseException) -> str:
     """What went wrong, whole: Spark's own message where there is one, without the JVM's stack."""
@@ -582,11 +461,12 @@ def _cause(exc: BaseException) -> str:
 def write_report(store: TableStore) -> DataFrame:
     """Write what became of each of the store's batches under ``<root>/reports`` and return it.
 
-    Failed batches are also warned about, with their cause.
+    Failed batches and exports are also warned about, with their cause.
     """
     for outcome in store.history:
-        if not outcome.committed:
-            warnings.warn(f"batch {outcome.name} was rolled back: {outcome.error}", stacklevel=2)
+        if outcome.error:
+            state = "committed" if outcome.committed else "rolled back"
+            warnings.warn(f"batch {outcome.name} was {state}: {outcome.error}", stacklevel=2)
     return write_table(outcomes_frame(store.spark, store.history), f"{store.root}/reports/{store.serial:06d}-{uuid.uuid4().hex[:8]}")
 
 

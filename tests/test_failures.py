@@ -6,10 +6,12 @@ import datetime as dt
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tableworks.operators.changes import update_from
-from tableworks.plans import loads, workflows
+from tableworks.plans import batches, loads, workflows
 from tableworks.plans.batches import TableStore
+from tableworks.sources.text import labelled_lines
 from tableworks.spec import INVOICE
 from tableworks.streaming import order_counts
 
@@ -27,7 +29,7 @@ def test_a_commit_that_cannot_be_recorded_changes_nothing(spark, tmp_path, monke
         raise OSError("the disk is full")
 
     with monkeypatch.context() as patch:
-        patch.setattr(TableStore, "_write_manifest", broken)
+        patch.setattr(TableStore, "_write_record", broken)
         outcome = store.run("delete", lambda b: b.delete("invoice", F.col("invoice_key") == 1))
     assert not outcome.committed and "the disk is full" in outcome.error
     assert store.table("invoice").count() == 2
@@ -35,12 +37,69 @@ def test_a_commit_that_cannot_be_recorded_changes_nothing(spark, tmp_path, monke
     assert [r["invoice_key"] for r in TableStore.open(spark, store.root).table("invoice").collect()] == [1]
 
 
+def test_a_commit_whose_record_is_stored_counts_although_the_write_reports_an_error(spark, tmp_path, monkeypatch):
+    write_invoices(spark, tmp_path, [1, 2, 3])
+    store = workflows.open_store(spark, str(tmp_path), ["invoice"], "t_commit_stored")
+    write = TableStore._write_record
+
+    def stored_then_error(self, path):
+        write(self, path)
+        raise OSError("the connection was reset")
+
+    def keys(of):
+        return sorted(r["invoice_key"] for r in of.table("invoice").collect())
+
+    with monkeypatch.context() as patch:
+        patch.setattr(TableStore, "_write_record", stored_then_error)
+        assert store.run("delete", lambda b: b.delete("invoice", F.col("invoice_key") == 1)).committed
+    assert keys(store) == keys(TableStore.open(spark, store.root)) == [2, 3]
+    assert store.run("delete", lambda b: b.delete("invoice", F.col("invoice_key") == 2)).committed
+    assert keys(store) == keys(TableStore.open(spark, store.root)) == [3]
+
+
+def test_a_record_taken_for_lost_never_counts_after_a_later_commit(spark, tmp_path, monkeypatch):
+    write_invoices(spark, tmp_path, [1, 2, 3])
+    store = workflows.open_store(spark, str(tmp_path), ["invoice"], "t_commit_late")
+    write, late = TableStore._write_record, []
+
+    def held_back(self, path):
+        versions, serial = self.versions, self.serial
+        late.append(lambda: write(TableStore(spark, self.root, versions, serial), path))
+        raise OSError("no answer")
+
+    with monkeypatch.context() as patch:
+        patch.setattr(TableStore, "_write_record", held_back)
+        assert not store.run("delete", lambda b: b.delete("invoice", F.col("invoice_key") == 1)).committed
+    assert store.run("delete", lambda b: b.delete("invoice", F.col("invoice_key") == 2)).committed
+    late[0]()  # the first record turns up only now
+    assert sorted(r["invoice_key"] for r in TableStore.open(spark, store.root).table("invoice").collect()) == [1, 3]
+
+
+def test_a_failed_export_is_reported_and_the_next_batch_runs(spark, tmp_path, monkeypatch):
+    write_invoices(spark, tmp_path, [5, 7])
+    reports = []
+    monkeypatch.setattr(workflows, "write_report", lambda store: reports.append(batches.write_report(store)))
+    calls = []
+
+    def broken_once(df):
+        calls.append(df)
+        if len(calls) == 1:
+            raise OSError("the export folder is full")
+        return labelled_lines(df)
+
+    monkeypatch.setattr(batches, "labelled_lines", broken_once)
+    with pytest.warns(UserWarning, match="delete_top_gross was committed: export failed"):
+        final = workflows.run_invoice_maintenance(spark, str(tmp_path), dt.date(1998, 1, 1))
+    assert final.count() == 5
+    outcomes = reports[0].orderBy("position").collect()
+    assert [o["committed"] for o in outcomes] == [True, True, True]
+    assert "the export folder is full" in outcomes[0]["error"] and outcomes[1]["error"] is None
+
+
 def test_invoice_maintenance_reports_the_batch_that_overflows(spark, tmp_path, monkeypatch):
     write_invoices(spark, tmp_path, [1_500_000_000, 1_400_000_000, 10])
     reports = []
-    monkeypatch.setattr(workflows, "write_report", lambda store: reports.append(write_report(store)))
-    from tableworks.plans.batches import write_report
-
+    monkeypatch.setattr(workflows, "write_report", lambda store: reports.append(batches.write_report(store)))
     with pytest.warns(UserWarning, match="double_then_promo was rolled back"):
         final = workflows.run_invoice_maintenance(spark, str(tmp_path), dt.date(1998, 1, 1))
     assert final.count() == 5
@@ -85,3 +144,17 @@ def test_quarantined_rows_keep_their_values_and_reasons(spark):
     assert [r["invoice_key"] for r in accepted.collect()] == [2]
     (row,) = quarantined.collect()
     assert row["description_txt"] == "x" * 300 and row["reasons"]
+
+
+def test_a_changed_column_type_is_read_back_with_its_values_and_declared(spark, tmp_path):
+    write_invoices(spark, tmp_path, [1, 2_000_000_000, None])
+    store = workflows.open_store(spark, str(tmp_path), ["invoice"], "t_type")
+    assert store.change_type("invoice", "gross_amt", T.LongType()) == 0
+    assert store.change_type("invoice", "gross_amt", T.ShortType()) == 1  # refused: nothing changes
+    for of in (store, TableStore.open(spark, store.root)):
+        assert of.versions["invoice"].spec.column("gross_amt").dtype == T.LongType()
+        assert dict(of.table("invoice").dtypes)["gross_amt"] == "bigint"
+        assert {r["gross_amt"] for r in of.table("invoice").collect()} == {1, 2_000_000_000, None}
+    doubled = store.run("double", lambda b: b.update("invoice", {"gross_amt": F.col("gross_amt") * 2}))
+    assert doubled.committed  # the doubled amount fits the new type only
+    assert max(r["gross_amt"] or 0 for r in store.table("invoice").collect()) == 4_000_000_000

@@ -266,35 +266,43 @@ def test_streaming_counts_survive_restart(spark, tmp_path):
         assert df.exceptAll(want).count() == 0 and want.exceptAll(df).count() == 0
 
 
-def stored_files(store, name):
-    """Files that hold the rows of the table's current version."""
-    return {r[0] for r in store.table_with_files(name).select("_tw_file").distinct().collect()}
+def folders(store, name):
+    """Folders that hold the rows of the table's current version."""
+    return store.versions[name].folders
 
 
-def test_delete_rewrites_only_the_touched_file(spark, tmp_path):
-    source = tmp_path / "src"
-    rows = [(k, None, f"i{k}", k, 2 * k, None) for k in range(1, 41)]
-    spark.createDataFrame(rows, INVOICE.schema).repartition(4, "invoice_key").write.parquet(
-        table_path(str(source), "invoice"))
+def test_an_insert_adds_a_folder_and_other_changes_write_the_next_state(spark, tmp_path):
+    write_source(spark, tmp_path / "src", INVOICE, [(k, None, f"i{k}", k, 2 * k, None) for k in range(1, 41)])
     store = TableStore.adopt(spark, str(tmp_path / "store with space"),
-                             {"invoice": (table_path(str(source), "invoice"), INVOICE)})
-    before = stored_files(store, "invoice")
-    assert len(before) == 4
-    outcome = store.run("one", lambda b: b.delete("invoice", F.col("invoice_key") == 7))
-    assert outcome.committed and outcome.counts["invoice"]["deleted"] == 1
-    after = stored_files(store, "invoice")
-    assert len(before & after) == 3 and len(after - before) == 1
-    assert sorted(r[0] for r in store.table("invoice").select("invoice_key").collect()) == [
-        k for k in range(1, 41) if k != 7]
-    untouched = store.run("none", lambda b: b.delete("invoice", F.col("invoice_key") == 999))
-    assert untouched.committed and stored_files(store, "invoice") == after
-    (rewritten,) = after - before  # it lies under the store folder, whose name has a space
-    neighbour = store.table_with_files("invoice").where(F.col("_tw_file") == rewritten).first()["invoice_key"]
-    again = store.run("two", lambda b: b.delete("invoice", F.col("invoice_key") == neighbour))
-    assert again.committed and again.counts["invoice"]["deleted"] == 1
-    assert rewritten not in stored_files(store, "invoice") and len(stored_files(store, "invoice")) == 4
+                             {"invoice": (table_path(str(tmp_path / "src"), "invoice"), INVOICE)})
+    source = folders(store, "invoice")
+    assert store.run("add", lambda b: b.insert("invoice", spark.range(2).select(F.lit("n").alias("description_txt")))).committed
+    assert folders(store, "invoice")[:1] == source and len(folders(store, "invoice")) == 2
+    one = store.run("one", lambda b: b.delete("invoice", F.col("invoice_key") == 7))
+    assert one.committed and one.counts == {"invoice": {"deleted": 1}}
+    after = folders(store, "invoice")
+    assert len(after) == 1 and after != source
+    none = store.run("none", lambda b: b.delete("invoice", F.col("invoice_key") == 999))
+    assert none.committed and folders(store, "invoice") == after
     reopened = TableStore.open(spark, store.root)
-    assert reopened.table("invoice").count() == 38
+    assert sorted(r[0] for r in reopened.table("invoice").select("invoice_key").collect()) == [
+        k for k in range(1, 43) if k != 7]
+
+
+def test_later_steps_of_a_batch_read_earlier_ones_and_counts_add_up(spark, tmp_path):
+    write_source(spark, tmp_path, INVOICE, [(k, None, "a", k, k, None) for k in (1, 2, 3)])
+    store = workflows.open_store(spark, str(tmp_path), ["invoice"], "t_steps")
+
+    def steps(b):
+        b.update("invoice", {"net_amt": F.lit(9)}, F.col("invoice_key") > 1)
+        b.delete("invoice", (F.col("net_amt") == 9) & (F.col("invoice_key") == 2))
+        b.insert("invoice", b.table("invoice").select("net_amt"), order="net_amt")
+
+    want = {"invoice": {"updated": 2, "deleted": 1, "inserted": 2}}
+    assert store.dry_run(steps) == want and store.table("invoice").count() == 3
+    assert store.run("all", steps).counts == want
+    assert sorted((r["invoice_key"], r["net_amt"]) for r in store.table("invoice").collect()) == [
+        (1, 1), (3, 9), (4, 1), (5, 9)]
 
 
 def test_a_table_partitioned_by_a_declared_column_keeps_it(spark, tmp_path):
@@ -373,20 +381,18 @@ def test_command_line_lists_and_runs_jobs(spark, capsys):
     assert "short_id" in capsys.readouterr().out
 
 
-def test_batch_top_n_delete_counts_repeats_and_keeps_untouched_files(spark, tmp_path):
+def test_batch_top_n_delete_counts_repeats(spark, tmp_path):
     source = tmp_path / "src"
     rows = [(1, 1, Decimal("1.0000"), 3)] * 3 + [(k, 2, Decimal("2.0000"), 9) for k in range(2, 40)]
     spark.createDataFrame(rows, ORDER_DETAILS.schema).repartition(4, "order_id").write.parquet(
         table_path(str(source), "order_details"))
     store = TableStore.adopt(spark, str(tmp_path / "store"),
                              {"order_details": (table_path(str(source), "order_details"), ORDER_DETAILS)})
-    before = stored_files(store, "order_details")
     outcome = store.run("top", lambda b: b.delete_first_n(
         "order_details", 2, F.col("quantity") < 5, ["order_id", "product_id", "unit_price", "quantity"]))
     assert outcome.committed and outcome.counts["order_details"]["deleted"] == 2
     left = store.table("order_details")
     assert left.count() == len(rows) - 2 and left.where(F.col("quantity") == 3).count() == 1
-    assert len(before & stored_files(store, "order_details")) == 3
 
 
 @pytest.mark.parametrize("order_customers, left", [
@@ -406,9 +412,9 @@ def test_batch_not_in_delete(spark, tmp_path, order_customers, left):
 def test_store_add_column_rewrites_nothing_and_defaults_later_inserts(spark, tmp_path):
     write_source(spark, tmp_path, INVOICE, [(1, None, "a", 1, 1, None)])
     store = workflows.open_store(spark, str(tmp_path), ["invoice"], "t_add_column")
-    files = stored_files(store, "invoice")
+    files = folders(store, "invoice")
     store.add_column("invoice", ColumnSpec("is_cancelled", SALES_ORDERS.column("is_cancelled").dtype, default=0))
-    assert stored_files(store, "invoice") == files
+    assert folders(store, "invoice") == files
     assert [r["is_cancelled"] for r in store.table("invoice").collect()] == [None]
     rows = spark.createDataFrame([("b",)], "description_txt string")
     assert store.run("insert", lambda b: b.insert("invoice", rows)).committed
@@ -423,8 +429,8 @@ def test_tighten_column_records_the_rule_without_rewriting(spark, tmp_path):
     out = maintenance.run_alter_company_name(spark, str(tmp_path))
     assert out.count() == 0
     store = workflows.open_store(spark, str(tmp_path), ["customers"], "t_tighten")
-    files = stored_files(store, "customers")
+    files = folders(store, "customers")
     store.tighten_column("customers", CUSTOMERS.column("company_name").with_(nullable=False, max_length=100))
     reopened = TableStore.open(spark, store.root)
     spec = reopened.versions["customers"].spec.column("company_name")
-    assert (spec.nullable, spec.max_length) == (False, 100) and stored_files(reopened, "customers") == files
+    assert (spec.nullable, spec.max_length) == (False, 100) and folders(reopened, "customers") == files
