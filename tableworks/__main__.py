@@ -14,12 +14,15 @@ import sys
 
 from pyspark.sql import SparkSession
 
-from tableworks.plans import checks, exports, incremental, loads, maintenance, reports, workflows
-from tableworks.streaming import order_counts
+from tableworks.plans import (
+    audience, checks, exports, incremental, loads, maintenance, pairs, pricing, reports, workflows,
+)
+from tableworks.streaming import order_counts, sessions
 
 JOBS = {
     name.removeprefix("run_"): getattr(module, name)
-    for module in (reports, checks, maintenance, loads, exports, workflows, incremental, order_counts)
+    for module in (reports, checks, maintenance, loads, exports, workflows, incremental, pricing, audience, pairs,
+                   order_counts, sessions)
     for name in dir(module)
     if name.startswith("run_") and getattr(getattr(module, name), "__module__", None) == module.__name__
 }

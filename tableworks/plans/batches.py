@@ -133,8 +133,8 @@ class Batch:
         elif count:
             self.versions[name] = replace(self.versions[name], folders=folders)
 
-    def insert(self, name: str, rows: DataFrame, order: str | None = None) -> None:
-        """Append rows; omitted identity, default and nullable columns are filled.
+    def insert(self, name: str, rows: DataFrame, order: str | None = None) -> DataFrame:
+        """Append rows and return them as stored; omitted identity, default and nullable columns are filled.
 
         New identity keys rise with the rows' column ``order``, if one is given. Rows that bring their own
         keys must not repeat one.
@@ -156,6 +156,7 @@ class Batch:
         self._set(name, "inserted", found["n"], self.table(name).unionByName(added), (*self.versions[name].folders, folder))
         if spec.identity:
             self.versions[name] = replace(self.versions[name], last_key=max(last, found["top"] or 0))
+        return added
 
     def _refuse_repeated_keys(self, name: str, added: DataFrame, key: list[str]) -> None:
         repeated = added.groupBy(*key).count().where(F.col("count") > 1).select(*key)
@@ -201,23 +202,23 @@ class Batch:
             *rows.columns, *values, F.coalesce(_HIT, F.lit(False)).alias(_HIT))
         self._update(name, marked, {c: F.col(f"_tw_src_{c}") for c in assignments})
 
-    def _delete(self, name: str, kept: DataFrame) -> None:
-        """Leave only the rows ``kept``. Stored rows are counted from the files' footers."""
+    def keep_only(self, name: str, kept: DataFrame) -> None:
+        """Delete every row but ``kept``, some of the table's rows. Stored rows are counted from the files' footers."""
         before = self.table(name).count()
         state, folder = self._store(kept.select(*self.spec(name).column_names), name)
         self._set(name, "deleted", before - state.count(), state, (folder,))
 
     def delete(self, name: str, where: Column) -> None:
         """``DELETE FROM name WHERE where``; rows where it is NULL stay."""
-        self._delete(name, changes.delete(self.table(name), where))
+        self.keep_only(name, changes.delete(self.table(name), where))
 
     def delete_matching(self, name: str, keys: DataFrame, on: list[str]) -> None:
         """Delete rows whose ``on`` columns match a row of ``keys`` (an anti join)."""
-        self._delete(name, changes.delete_matching(self.table(name), keys, on))
+        self.keep_only(name, changes.delete_matching(self.table(name), keys, on))
 
     def delete_not_in(self, name: str, column: str, keys: DataFrame, key_column: str) -> None:
         """``DELETE FROM name WHERE column NOT IN (SELECT key_column FROM keys)``, NULLs as SQL has them."""
-        self._delete(name, not_in_split(self.table(name), column, keys, key_column)[1])
+        self.keep_only(name, not_in_split(self.table(name), column, keys, key_column)[1])
 
     def delete_first_n(self, name: str, n: int, where: Column, order: list[Column | str]) -> None:
         """``DELETE TOP (n) FROM name WHERE where``: the first ``n`` matches in ``order`` go.
@@ -231,12 +232,21 @@ class Batch:
                      F.col("_metadata.row_index").alias(_PLACE))
         by = [F.col(c).asc_nulls_first() if isinstance(c, str) else c for c in order]
         gone = first_n(rows.where(changes.hit(where)), n, [*by, F.col(_FILE), F.col(_PLACE)])
-        self._delete(name, changes.delete_matching(rows, gone, [_FILE, _PLACE]))
+        self.keep_only(name, changes.delete_matching(rows, gone, [_FILE, _PLACE]))
 
     def delete_one_max(self, name: str, column: str, key: str) -> None:
         """Delete one row with the largest non-null ``column``, the lowest ``key`` among ties."""
         self.delete_first_n(name, 1, F.col(column).isNotNull(), [F.col(column).desc(), key])
 
+    def rewrite(self, name: str, rows: DataFrame) -> None:
+        """Store the table anew as ``rows``, which say the same in another form; no row counts as changed."""
+        state, folder = self._store(rows.select(*self.spec(name).column_names), name)
+        self.counts.setdefault(name, {})
+        if self._folder is None:
+            self._planned[name] = state
+        else:
+            self.versions[name] = replace(self.versions[name], folders=(folder,))
+
     # -- rules checked at the end of the batch
     def require_empty(self, description: str, violations: Callable[[], DataFrame]) -> None:
         """Reject the batch if ``violations()``, read after its last step, has any row."""

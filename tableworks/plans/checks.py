@@ -7,7 +7,9 @@ holds. ``*_SQL`` constants state the same results in plain SQL.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import reduce
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tableworks.functions.expressions import gross_from_net
@@ -199,3 +201,41 @@ def identity_batch(invoice: DataFrame) -> DataFrame:
 def run_identity_keys(spark: SparkSession, source_dir: str) -> DataFrame:
     (invoice,) = read_tables(spark, source_dir, "invoice")
     return save_result(spark, "identity_keys", identity_batch(invoice))
+
+
+# ---------------------------------------------------------------- invoice_key_gaps
+
+_BLOCK_BITS = 21  # keys are compared in blocks of 2^21, blocks in blocks again; three levels hold every bigint
+
+
+def missing_key_ranges(df: DataFrame, key: str) -> DataFrame:
+    """Runs of whole numbers from 1 to the largest ``key`` that no row holds, as ``first_key`` and ``last_key``.
+
+    A window over all keys would run in one task. Here one runs per block of keys; what lies between two
+    blocks follows from each block's smallest and largest key, again by blocks. So no task compares more
+    than 2^21 different keys, whatever the table's size and however far its keys lie apart.
+    """
+    runs = df.where(F.col(key) >= 1).select(F.col(key).alias("low"), F.col(key).alias("high"))
+    start = df.sparkSession.range(1).select(F.lit(0).cast("bigint").alias("low"), F.lit(0).cast("bigint").alias("high"))
+    level, gaps = runs.unionByName(start), []  # key 0 stands before the first one issued
+    for bits in (_BLOCK_BITS, 2 * _BLOCK_BITS, 3 * _BLOCK_BITS):
+        block = F.shiftright("low", bits).alias("block")
+        level = level.distinct()
+        before = F.lag("high").over(Window.partitionBy(block).orderBy("low"))
+        gaps.append(level.select((before + 1).alias("first_key"), (F.col("low") - 1).alias("last_key"))
+                    .where("first_key <= last_key"))
+        level = level.groupBy(block).agg(F.min("low").alias("low"), F.max("high").alias("high")).drop("block")
+    return reduce(DataFrame.unionByName, gaps)
+
+
+def run_invoice_key_gaps(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Missing invoice keys as ranges, for an audit of the numbering."""
+    (invoice,) = read_tables(spark, source_dir, "invoice")
+    return save_result(spark, "invoice_key_gaps", missing_key_ranges(invoice, "invoice_key"))
+
+
+INVOICE_KEY_GAPS_SQL = """
+WITH k AS (SELECT DISTINCT invoice_key AS k FROM invoice WHERE invoice_key >= 1),
+     g AS (SELECT COALESCE(lag(k) OVER (ORDER BY k), 0) + 1 AS first_key, k - 1 AS last_key FROM k)
+SELECT first_key, last_key FROM g WHERE first_key <= last_key
+"""

@@ -585,3 +585,63 @@ UNION ALL SELECT 2, bad97, added97, n + n98 + added97, fees FROM c
 UNION ALL SELECT 3, 0, charged, n + n98 + added97, fees + 15.50 * charged FROM c
 UNION ALL SELECT 4, zero, 0, n + n98 + added97, fees + 15.50 * charged FROM c
 """
+
+
+# ---------------------------------------------------------------- invoice_open_orders
+
+ORDER_INVOICE_TEXT = "Invoice for order "  # followed by the order's number
+ORDER_INVOICE_TAX = Decimal("0.20")
+
+
+def invoices_for_open_orders(orders: DataFrame, lines: DataFrame, invoices: DataFrame, year: int,
+                             date: _dt.date) -> DataFrame:
+    """Invoices that the year's orders still lack, without keys.
+
+    An order has its invoice if one is described as its own, ignoring case and outer spaces. Cancelled orders and
+    those worth less than 1 get none.
+    """
+    live = year_orders(orders, year).where(~F.coalesce(F.col("is_cancelled") == 1, F.lit(False)))
+    text = F.concat(F.lit(ORDER_INVOICE_TEXT), F.col("order_id").cast("string"))
+    wanted = live.select("order_id").distinct().select("order_id", text.alias("description_txt"), F.lower(text).alias("_plain"))
+    held = invoices.select(F.lower(F.trim("description_txt")).alias("_plain"))
+    open_orders = wanted.join(held.where(F.col("_plain").startswith(ORDER_INVOICE_TEXT.lower())), "_plain", "left_anti")
+    value = F.floor(F.sum(F.col("unit_price") * F.col("quantity")))
+    worth = lines.groupBy("order_id").agg(value.alias("net_amt")).where("net_amt >= 1")
+    return open_orders.join(worth, "order_id").select(
+        F.lit(date).alias("invoice_date"), "description_txt", "net_amt",
+        gross_from_net("net_amt", F.lit(ORDER_INVOICE_TAX)).alias("gross_amt"),
+        F.lit(ORDER_INVOICE_TAX).cast("decimal(5,2)").alias("tax_pct"))
+
+
+def invoice_open_orders(store: TableStore, year: int = 1998, date: _dt.date = _dt.date(1999, 1, 1)) -> DataFrame:
+    """Add the missing invoices to the store's invoice table in one batch and return them; a second run adds none.
+
+    If the batch fails (an amount may not fit its column), it is reported and nothing is added.
+    """
+    added: list[DataFrame] = []
+
+    def steps(b: Batch) -> None:
+        missing = invoices_for_open_orders(b.table("sales_orders"), b.table("order_details"), b.table("invoice"), year, date)
+        added.append(b.insert("invoice", missing))
+
+    outcome = store.run("invoice_open_orders", steps)
+    write_report(store)
+    return added[0] if outcome.committed else store.table("invoice").limit(0)
+
+
+def run_invoice_open_orders(spark: SparkSession, source_dir: str) -> DataFrame:
+    return invoice_open_orders(open_store(spark, source_dir, ["sales_orders", "order_details", "invoice"],
+                                          "invoice_open_orders"))
+
+
+# Without the keys: which order gets which is open.
+INVOICE_OPEN_ORDERS_SQL = """
+WITH o AS (SELECT DISTINCT order_id, 'Invoice for order ' || order_id AS txt FROM sales_orders
+           WHERE order_date >= TIMESTAMP '1998-01-01' AND order_date < TIMESTAMP '1999-01-01'
+             AND is_cancelled IS DISTINCT FROM 1 AND order_id IS NOT NULL),
+     n AS (SELECT order_id, CAST(floor(SUM(unit_price * quantity)) AS BIGINT) AS net FROM order_details GROUP BY 1)
+SELECT DATE '1999-01-01' AS invoice_date, txt AS description_txt, CAST(net AS INTEGER) AS net_amt,
+       CAST(net * 120 // 100 AS INTEGER) AS gross_amt, CAST(0.20 AS DECIMAL(5, 2)) AS tax_pct
+FROM o JOIN n USING (order_id)
+WHERE net >= 1 AND lower(txt) NOT IN (SELECT lower(trim(description_txt, ' ')) FROM invoice WHERE description_txt IS NOT NULL)
+"""

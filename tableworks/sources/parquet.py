@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 
 from tableworks.spec import ALL_TABLES, TableSpec
 
@@ -46,6 +47,19 @@ def read_tables(spark: SparkSession, source_dir: str, *names: str) -> list[DataF
     return [read_declared(spark, source_dir, ALL_TABLES[n]) for n in names]
 
 
+def stream_table(spark: SparkSession, path: str, schema: T.StructType | str, files_per_trigger: int) -> DataFrame:
+    """The table's files as a stream, oldest first, at most ``files_per_trigger`` per micro-batch.
+
+    A table stored as one file is watched through its folder, for that file name only.
+    """
+    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_trigger)
+    folder, _, name = path.rstrip("/").rpartition("/")
+    stored = spark.read.format("binaryFile").load(path).select("path").first()
+    if folder and stored and stored["path"].endswith(f"/{name}"):
+        return reader.option("pathGlobFilter", name).parquet(folder)
+    return reader.parquet(path)
+
+
 def write_table(df: DataFrame, path: str, mode: str = "errorifexists") -> DataFrame:
     """Write ``df`` as Parquet and return the written table.
 

@@ -3,46 +3,26 @@
 Orders are read with Structured Streaming from the files of the orders
 table (in arrival order, ``maxFilesPerTrigger`` files per micro-batch) and
 counted per customer in the streaming state store. Each micro-batch writes
-the counts that changed into its own ``batch_id=`` partition of a counts log
-with dynamic partition overwrite, so a replayed batch replaces itself:
-offsets and state live in the checkpoint folder, and a stop and restart
-neither loses nor double-counts an order. Counts only grow, so the current
+the counts that changed to a :class:`~tableworks.streaming.batch_log.BatchLog`.
+Offsets and state live in the checkpoint folder, so a stop and restart neither
+loses nor double-counts an order. Counts only grow, so the current
 count of a customer is the largest it has in the log.
-
-The log gains one partition per micro-batch. Once enough batches pile up,
-the current counts are written as a snapshot. Readers take
-the latest snapshot plus the log partitions after it (partition pruning), so
-a read stays small however long the stream runs. Old partitions are left in
-place, not deleted.
 """
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tableworks.session import new_run_dir
-from tableworks.sources.literal import literal_rows
-from tableworks.sources.parquet import read_if_stored, table_path
+from tableworks.sources.parquet import stream_table, table_path
 from tableworks.spec import SALES_ORDERS
-
-
-def _stream_reader(spark: SparkSession, path: str, files_per_trigger: int):
-    """A file stream over the table's files, oldest first, at most ``files_per_trigger`` per batch."""
-    reader = spark.readStream.schema(SALES_ORDERS.schema).option("maxFilesPerTrigger", files_per_trigger)
-    files = spark.read.parquet(path).inputFiles()
-    if len(files) == 1 and files[0].endswith(path.rstrip("/")) and "/" in path.rstrip("/"):
-        # A table stored as one file: watch its folder for that file name only.
-        folder, name = path.rstrip("/").rsplit("/", 1)
-        return reader.option("pathGlobFilter", name).parquet(folder)
-    return reader.parquet(path)
+from tableworks.streaming.batch_log import BatchLog
 
 
 def counts_stream(spark: SparkSession, orders_path: str, files_per_trigger: int = 64) -> DataFrame:
     """Streaming running counts per non-null customer id (exact string)."""
-    orders = _stream_reader(spark, orders_path, files_per_trigger)
+    orders = stream_table(spark, orders_path, SALES_ORDERS.schema, files_per_trigger)
     return (
         orders.where(F.col("customer_id").isNotNull())
         .groupBy("customer_id")
@@ -50,6 +30,11 @@ def counts_stream(spark: SparkSession, orders_path: str, files_per_trigger: int
     )
 
 
+def _log(spark: SparkSession, state_dir: str) -> BatchLog:
+    return BatchLog(spark, state_dir, "counts_log", "customer_id string, order_count bigint",
+                    lambda rows: rows.groupBy("customer_id").agg(F.max("order_count").alias("order_count")))
+
+
 def update_counts(spark: SparkSession, orders_path: str, state_dir: str, files_per_trigger: int = 64,
                   compact_every: int = 50) -> DataFrame:
     """Process every order file not yet counted, then return the current counts table.
@@ -57,77 +42,19 @@ def update_counts(spark: SparkSession, orders_path: str, state_dir: str, files_p
     ``state_dir`` holds the checkpoint, the counts log and its snapshots; run
     again with the same folder after new files arrive or after a stop.
     """
-    log_path = f"{state_dir}/counts_log"
-
-    def write_batch(batch: DataFrame, batch_id: int) -> None:
-        (
-            batch.withColumn("batch_id", F.lit(batch_id))
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("batch_id")
-            .parquet(log_path)
-        )
-
-    query = (
-        counts_stream(spark, orders_path, files_per_trigger)
-        .writeStream.outputMode("update")
-        .option("checkpointLocation", f"{state_dir}/checkpoint")
-        .foreachBatch(write_batch)
-        .trigger(availableNow=True)
-        .start()
-    )
-    query.awaitTermination()
+    _log(spark, state_dir).follow(counts_stream(spark, orders_path, files_per_trigger), output_mode="update")
     compact_counts(spark, state_dir, compact_every)
     return current_counts(spark, state_dir)
 
 
-def _latest_snapshot(spark: SparkSession, state_dir: str) -> tuple[int, str] | None:
-    """The last batch that the newest finished snapshot covers, and the snapshot's path."""
-    finished = read_if_stored(spark, f"{state_dir}/finished_snapshots")
-    return finished and finished.agg(F.max(F.struct("upto", "path"))).first()[0]
-
-
-def _log(spark: SparkSession, state_dir: str) -> DataFrame | None:
-    return read_if_stored(spark, f"{state_dir}/counts_log")
-
-
 def current_counts(spark: SparkSession, state_dir: str) -> DataFrame:
-    """The latest count of every customer: the newest snapshot and the log batches after it."""
-    upto, path = _latest_snapshot(spark, state_dir) or (None, None)
-    log = _log(spark, state_dir)
-    parts = []
-    if path is not None:
-        parts.append(spark.read.schema("customer_id string, order_count bigint").parquet(path))
-    if log is not None:
-        recent = log if upto is None else log.where(F.col("batch_id") > upto)
-        parts.append(recent.select("customer_id", "order_count"))
-    if not parts:
-        return spark.range(0).select(F.lit(None).cast("string").alias("customer_id"),
-                                     F.lit(None).cast("bigint").alias("order_count"))
-    counts = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
-    return counts.groupBy("customer_id").agg(F.max("order_count").cast("bigint").alias("order_count"))
+    """The latest count of every customer."""
+    return _log(spark, state_dir).current()
 
 
 def compact_counts(spark: SparkSession, state_dir: str, every: int = 50) -> int | None:
-    """Write a snapshot of the current counts once ``every`` log batches follow the last one.
-
-    A snapshot counts only once it is recorded as finished; one that a stop left half written is
-    ignored, and the next run writes another. Returns the batch the new snapshot covers, or
-    ``None`` when none was due.
-    """
-    log = _log(spark, state_dir)
-    if log is None:
-        return None
-    upto, _ = _latest_snapshot(spark, state_dir) or (None, None)
-    recent = log if upto is None else log.where(F.col("batch_id") > upto)
-    stats = recent.agg(F.count_distinct("batch_id").alias("n"), F.max("batch_id").alias("top")).first()
-    if not stats["n"] or stats["n"] < every:
-        return None
-    path = f"{state_dir}/snapshots/{stats['top']}-{uuid.uuid4().hex[:8]}"
-    current_counts(spark, state_dir).write.parquet(path)
-    record = literal_rows(spark, [(stats["top"], path)], "upto bigint, path string")
-    record.write.mode("append").parquet(f"{state_dir}/finished_snapshots")
-    return stats["top"]
+    """Write a snapshot of the counts if it is due, see :meth:`BatchLog.compact`."""
+    return _log(spark, state_dir).compact(every)
 
 
 def run_streaming_customer_order_counts(spark: SparkSession, source_dir: str, state_dir: str | None = None) -> DataFrame:

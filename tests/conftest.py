@@ -14,7 +14,7 @@ from pyspark.sql import SparkSession
 
 TABLES = [
     "employees", "products", "pricelist", "customers", "sales_orders", "order_details",
-    "invoice", "library_loan", "developers", "assignments",
+    "invoice", "library_loan", "developers", "assignments", "events",
 ]
 
 

@@ -9,8 +9,8 @@ from __future__ import annotations
 import pytest
 
 from conftest import assert_same_bag, data_dir
-from tableworks.plans import checks, exports, loads, maintenance, reports, workflows
-from tableworks.streaming import order_counts
+from tableworks.plans import checks, exports, loads, maintenance, pairs, pricing, reports, workflows
+from tableworks.streaming import order_counts, sessions
 
 CASES = {
     "employee_customer_volume": (reports.run_employee_customer_volume, reports.EMPLOYEE_CUSTOMER_VOLUME_SQL),
@@ -61,6 +61,11 @@ CASES = {
     "assignment_lifecycle": (workflows.run_assignment_lifecycle, workflows.ASSIGNMENT_LIFECYCLE_SQL),
     "streaming_customer_order_counts": (order_counts.run_streaming_customer_order_counts,
                                         order_counts.STREAMING_CUSTOMER_ORDER_COUNTS_SQL),
+    "streaming_user_sessions": (sessions.run_streaming_user_sessions, sessions.STREAMING_USER_SESSIONS_SQL),
+    "pricelist_without_overlaps": (pricing.run_pricelist_without_overlaps, pricing.PRICELIST_WITHOUT_OVERLAPS_SQL),
+    "spread_order_discount": (pricing.run_spread_order_discount, pricing.SPREAD_ORDER_DISCOUNT_SQL),
+    "invoice_key_gaps": (checks.run_invoice_key_gaps, checks.INVOICE_KEY_GAPS_SQL),
+    "products_bought_together": (pairs.run_products_bought_together, pairs.PRODUCTS_BOUGHT_TOGETHER_SQL),
 }
 
 
