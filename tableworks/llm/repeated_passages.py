@@ -29,7 +29,7 @@ from tableworks.session import new_run_dir
 from tableworks.sources.parquet import scan_table, table_path, write_table
 
 _PLACE_BITS = 20  # a text is cut in stretches of this many bytes, as a place stands beside each hash
-_MOST_FORMS = 5_000  # different pieces with one anchor that are compared by columns in one task
+_MOST_FORMS = 1_000  # different pieces with one anchor that are compared by columns in one task
 _BATCH_BYTES = 8 << 20  # text compared at once
 
 _FORM = ["anchor", "back", "starts", "digest"]  # what tells pieces apart: anchor, its distance, starts, hash of the text

@@ -162,26 +162,29 @@ def write_archives(
     equal page that has one. Rows that repeat the largest id are all responses.
     """
     payload = F.coalesce(F.col(payload_column).cast("binary"), F.lit(b""))
+    urn = f"urn:{id_column}:"
     pages = pages.select(
         F.col(id_column).alias("id"), F.col(url_column).cast("string").alias("url"), payload.alias("payload")
-    ).withColumn("digest", F.sha1("payload"))
+    ).withColumn("digest", F.sha1("payload")).withColumn("row", F.struct("id", "url", "digest"))
     long_enough = F.length("payload") >= least_shared
-    stored = pages.where(long_enough).groupBy("digest").agg(F.max("id").alias("stored"), F.count("*").alias("copies"))
-    stored = stored.where("copies > 1").drop("copies")
 
-    urn = f"urn:{id_column}:"
-    revisit = long_enough & F.col("stored").isNotNull() & ~F.col("id").eqNullSafe(F.col("stored"))
-    records = pages.join(stored, "digest", "left").select(
+    # What revisits what is settled without payloads. These then cross the network once, dealt into archives by the
+    # same key that joins them to the outcome.
+    narrow = pages.where(long_enough).select("row", "id", "digest")
+    stored = narrow.groupBy("digest").agg(F.max("id").alias("stored"), F.count("*").alias("copies")).where("copies > 1")
+    revisits = narrow.join(stored, "digest").where(~F.col("id").eqNullSafe(F.col("stored")))
+    revisits = revisits.where("stored is not null").groupBy("row").agg(F.first("stored").cast("string").alias("stored"))
+
+    total = pages.agg(F.sum(F.length("payload"))).first()[0] or 0
+    dealt = pages.repartition(total // ARCHIVE_BYTES + 1, "row").join(revisits, "row", "left")
+    records = dealt.select(
         F.concat(F.lit(urn), F.coalesce(F.col("id").cast("string"), F.lit("none"))).alias("record_id"),
         "url",
         "payload",
         "digest",
-        F.when(revisit, F.concat(F.lit(urn), F.col("stored").cast("string"))).alias("refers_to"),
+        F.concat(F.lit(urn), "stored").alias("refers_to"),
     )
-    total = pages.agg(F.sum(F.length("payload"))).first()[0] or 0
-    archives = total // ARCHIVE_BYTES + 1
-    archive = F.pmod(F.xxhash64("record_id", "url"), F.lit(archives)).cast("int")
-    frames = records.repartitionById(archives, archive).mapInPandas(_frames, "frame binary")
+    frames = records.mapInPandas(_frames, "frame binary")
     frames.select(F.col("frame").cast("string")).write.option("lineSep", SEPARATOR).text(path)
 
 
