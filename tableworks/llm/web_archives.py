@@ -9,6 +9,8 @@ skippable frame, which readers pass over.
 
 from __future__ import annotations
 
+import base64
+import binascii
 import hashlib
 import struct
 from collections.abc import Iterator
@@ -77,8 +79,11 @@ def parse_record(record: bytes) -> dict:
     if not length.isdecimal() or len(rest) != int(length) + 4 or rest[-4:] != b"\r\n\r\n":
         raise ArchiveError(f"a record's block is not of the stated {length} bytes")
     block = rest[:-4]
-    kind, digest = headers["warc-type"], headers.get("warc-payload-digest", "").removeprefix("sha1:") or None
-    if kind == "response" and digest and hashlib.sha1(block).hexdigest() != digest:
+    kind, payload = headers["warc-type"], block
+    if headers.get("content-type", "").lower().startswith("application/http"):
+        payload = block.partition(b"\r\n\r\n")[2]  # HTTP headers come before the payload
+    digest = payload_digest(headers.get("warc-payload-digest"))
+    if kind == "response" and digest and ":" not in digest and hashlib.sha1(payload).hexdigest() != digest:
         raise ArchiveError(f"the payload of {headers['warc-record-id']} does not match its digest")
     return {
         "record_id": headers["warc-record-id"].strip("<>"),
@@ -86,11 +91,25 @@ def parse_record(record: bytes) -> dict:
         "url": headers.get("warc-target-uri"),
         "refers_to": headers["warc-refers-to"].strip("<>") if "warc-refers-to" in headers else None,
         "payload_digest": digest,
-        "payload_bytes": int(headers.get("warc-payload-length", len(block))),
-        "payload": None if kind == "revisit" else block,
+        "payload_bytes": int(headers.get("warc-payload-length", len(payload))),
+        "payload": None if kind == "revisit" else payload,
     }
 
 
+def payload_digest(header: str | None) -> str | None:
+    """A SHA-1 digest as lower-case hex, whether the header has it in hex or, as most crawlers write it, in base 32.
+
+    Digests of other kinds stay as they are, with their name.
+    """
+    name, _, value = (header or "").partition(":")
+    if name.lower() != "sha1":
+        return header
+    try:
+        return base64.b32decode(value.upper()).hex() if len(value) == 32 else value.lower()
+    except binascii.Error as error:
+        raise ArchiveError(f"not a digest: {header!r}") from error
+
+
 def read_archive(content: bytes) -> Iterator[dict]:
     """Every record of one archive, in order."""
     at, dictionary = 0, None
@@ -104,7 +123,10 @@ def read_archive(content: bytes) -> Iterator[dict]:
             if at + 8 + size > len(content):
                 raise ArchiveError("the archive ends within a skippable frame")
             if at == 0 and magic == DICTIONARY_FRAME:
-                dictionary = zstandard.ZstdCompressionDict(content[8 : 8 + size])
+                words = content[8 : 8 + size]
+                if words[:4] == struct.pack("<I", FRAME):  # the dictionary may itself be compressed
+                    words = zstandard.ZstdDecompressor().decompressobj().decompress(words)
+                dictionary = zstandard.ZstdCompressionDict(words)
                 reader = zstandard.ZstdDecompressor(dict_data=dictionary)
             at += 8 + size
         elif magic == FRAME:

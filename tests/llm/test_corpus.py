@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+import base64
 import hashlib
 import math
 import random
+import struct
 from collections import Counter
 
 import numpy as np
 import pytest
+import zstandard
 from pyspark.sql import functions as F
 
 from corpus_rows import documents  # a fixture
@@ -123,14 +126,41 @@ def test_archives_round_trip(spark, tmp_path):
         assert r["record_type"] == ("revisit" if revisit else "response")
         assert r["refers_to"] == ("urn:page_id:8" if revisit else None)
         assert r["payload"] == (None if revisit else payload)
-    (archive,) = (f for f in (tmp_path / "w").iterdir() if f.name.startswith("part-"))
-    content = archive.read_bytes()
+    archives = (f for f in (tmp_path / "w").iterdir() if f.name.startswith("part-"))
+    content = max((f.read_bytes() for f in archives), key=len)
     assert content[:4] == b"\x5d\x2a\x4d\x18"  # the dictionary comes first
-    for broken in (content[:-20], content[:9000] + b"damaged" + content[9007:]):
+    middle = len(content) * 3 // 4
+    for broken in (content[:-20], content[:middle] + b"damaged" + content[middle + 7 :]):
         with pytest.raises(ArchiveError):
             list(read_archive(broken))
 
 
+def test_archives_of_other_crawlers_are_read():
+    """A made-up response as crawlers store it: HTTP headers, a digest in base 32, and a compressed dictionary."""
+    body = b"<html>Hello</html>"
+    block = b"HTTP/1.1 200 OK\r\nContent-Type: text/html\r\n\r\n" + body
+
+    def record(digest):
+        head = ["WARC/1.0", "WARC-Type: response", "WARC-Record-ID: <urn:uuid:1>", "Content-Type: application/http; msgtype=response",
+                f"WARC-Payload-Digest: {digest}", f"Content-Length: {len(block)}"]
+        return "\r\n".join(head).encode() + b"\r\n\r\n" + block + b"\r\n\r\n"
+
+    words = zstandard.train_dictionary(2048, [record(f"sha1:{i}") + prose(random.Random(i), 50).encode() for i in range(200)])
+    packed = zstandard.ZstdCompressor().compress(words.as_bytes())
+    writer = zstandard.ZstdCompressor(dict_data=words)
+    base32 = base64.b32encode(hashlib.sha1(body).digest()).decode()
+
+    def archive(digest):
+        return struct.pack("<II", 0x184D2A5D, len(packed)) + packed + writer.compress(record(digest))
+
+    for digest, want in ((f"sha1:{base32}", hashlib.sha1(body).hexdigest()), ("md5:unchecked", "md5:unchecked")):
+        (found,) = read_archive(archive(digest))
+        assert (found["payload"], found["payload_digest"], found["payload_bytes"]) == (body, want, len(body))
+    for wrong in (f"sha1:{base32[::-1]}", "sha1:" + "1" * 32):
+        with pytest.raises(ArchiveError):
+            list(read_archive(archive(wrong)))
+
+
 def test_mix_reaches_its_targets_without_overusing_any_document(spark, documents, tmp_path):
     rnd = random.Random(6)
     texts = [*ODD, *(prose(rnd, rnd.randint(1, 200)) for _ in range(600))]
