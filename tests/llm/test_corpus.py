@@ -195,6 +195,37 @@ def test_small_sources_of_a_mix_get_their_words_and_places(spark, documents, tmp
             assert sum(p < end for p in places) == pytest.approx(end * len(places), abs=5)
 
 
+def test_mix_takes_the_blocks_that_its_schedule_names(spark, documents, tmp_path):
+    """Against a plain walk over the slots, with every source's words as one list."""
+    rnd = random.Random(9)
+    texts = [prose(rnd, rnd.randint(0, 40)) for _ in range(300)] + [None, "same words", "same words", prose(rnd, 3000)]
+    docs = documents(texts, ["big" if i % 3 else None if i % 2 else f"s{i % 5}" for i in range(len(texts))])
+    rows = mix_sources(docs, str(tmp_path)).withColumn("key", F.xxhash64(F.lit(23), "doc_id", "text")).collect()
+    block = round(sum({r["source"]: r["target"] for r in rows}.values()) ** (1 / 3))
+    blocks = {}
+    for source in sorted({r["source"] for r in rows}, key=lambda s: (s is None, s)):
+        own = sorted((r for r in rows if r["source"] == source), key=lambda r: r["key"])
+        words = [(r["doc_id"], at) for r in own for at in range(r["size"])]
+        words = (words * 2)[: math.ceil(own[0]["target"])]
+        blocks[source] = [words[at : at + block] for at in range(0, len(words), block)]
+    line = [source for source, own in blocks.items() for _ in own]
+    order, bits = [], 16
+    for slot in range(1 << bits):
+        point = int(f"{slot:0{bits}b}"[::-1], 2)
+        if point < len(line):
+            order.append(blocks[line[point]].pop(0))
+    taken = Counter(doc for words in order for doc, _ in words)
+    assert {r["doc_id"]: r["taken"] for r in rows} == {r["doc_id"]: taken[r["doc_id"]] for r in rows}
+    places = {}
+    for number, words in enumerate(order):
+        for doc, at in words:
+            if at == 0:
+                places.setdefault(doc, []).append(number)
+    found = sorted({p for r in rows for p in r["places"]})
+    held = sorted({n for numbers in places.values() for n in numbers})
+    assert {r["doc_id"]: [held[found.index(p)] for p in r["places"]] for r in rows if r["places"]} == places
+
+
 def test_nearest_vectors(spark, tmp_path):
     rng = np.random.default_rng(2)
     vectors = rng.normal(size=(3000, 16)).astype(np.float32)
