@@ -141,7 +141,9 @@ def _has_letter(text: pa.Scalar) -> bool:
 def _label(model, texts: pa.Array) -> list[pa.Array]:
     field: LanguageField = model.value
     names, scores, words = [], [], []
-    for part in slices(texts):
+    if not field.languages:  # nothing was learned
+        names, scores, words = ["und"] * len(texts), [0.0] * len(texts), [[]] * len(texts)
+    for part in slices(texts) if field.languages else ():
         first, number, buckets, begins = word_features(part)
         start, length = chains(first)
         marginal, _ = forward_backward(field.emissions(buckets, begins)[number], field.transition, start, length)
@@ -159,7 +161,7 @@ def _label(model, texts: pa.Array) -> list[pa.Array]:
 def identify_languages(docs: DataFrame, model: LanguageField, keep: list[str] | None = None) -> DataFrame:
     """``docs`` with ``lang_pred``, its share ``score`` of the text, and ``lang_words``: words of each language.
 
-    Texts that are null or have no letter are ``und``, with score 0. Chains end after
+    Texts that are null or have no letter are ``und``, with score 0, and so are all if ``model`` has no language. Chains end after
     ``CHAIN_WORDS`` words; every word of a text is labelled.
     """
     field = docs.sparkSession.sparkContext.broadcast(model)

@@ -3,7 +3,8 @@
 A document's set of word shingles is hashed by several random permutations, and
 both the smallest and the largest value under each are kept: two signature
 entries for one evaluation. Documents that agree in a whole band of entries are
-candidates. The groups that candidates form are then compared on their full
+candidates. Small sets, whose few shingles decide too much, are also candidates if they are
+equal once one or two shingles are taken out. The groups that candidates form are then compared on their full
 sets, so every link in the result is exact.
 """
 
@@ -22,8 +23,9 @@ from tableworks.llm.texts import LOWER, NON_SPACE, Hasher, Slice, annotate, mix,
 from tableworks.session import new_run_dir
 from tableworks.sources.parquet import scan_table, table_path, write_table
 
-# 48 bands of 7 entries: a pair of similarity 0.8 shares no band once in 80,000 times.
-BANDS, ROWS = 48, 7
+# 80 bands of 8 entries: a pair of similarity 0.8 shares no band once in two million times.
+BANDS, ROWS = 80, 8
+SMALL = 14  # of sets up to this size, similar ones differ by two shingles each at most, if similar means 0.8
 BLOCK_SHINGLES = 1_000_000
 
 
@@ -76,23 +78,49 @@ def min_max_bands(values: np.ndarray, first: np.ndarray, seed: int) -> np.ndarra
     return mix(keys + np.arange(BANDS, dtype=np.uint64)[:, None]).T
 
 
-def _sketch(width: int, seed: int, texts: pa.Array) -> list[pa.Array]:
-    sizes, digests, bands = [], [], []
+def reduced_keys(values: np.ndarray, first: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
+    """Keys of small sets less every choice of up to two shingles, and the set that each key belongs to.
+
+    What two sets share is either one less the rest, so similar small sets always have a common key.
+    """
+    sizes, keys, owners = np.diff(first), [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
+    for size in range(1, min(SMALL, 299 // max(1, 100 - percent)) + 1):
+        owner = np.flatnonzero(sizes == size)
+        shingles = mix(values[first[owner][:, None] + np.arange(size)])
+        whole = shingles.sum(axis=1, keepdims=True)
+        out = [whole]
+        less = size * (100 - percent) // 100
+        if less >= 1:
+            out.append(whole - shingles)
+        if less >= 2:
+            one, other = np.triu_indices(size, 1)
+            out.append(whole - shingles[:, one] - shingles[:, other])
+        found = np.concatenate(out, axis=1)
+        keys.append(mix(found + np.uint64(BANDS)).reshape(-1))
+        owners.append(np.repeat(owner, found.shape[1]))
+    return np.concatenate(keys), np.concatenate(owners)
+
+
+def _sketch(width: int, percent: int, seed: int, texts: pa.Array) -> list[pa.Array]:
+    sizes, digests, bands, counts = [], [], [], []
     for part in slices(texts):
         values, first = shingle_sets(part, width)
         size = np.diff(first)
         full = size > 0
         sizes.append(size)
         digests += [d.tobytes() if f else None for d, f in zip(set_digests(values, first), full)]
+        keys, owner = reduced_keys(values, first, percent)
         if full.any():
-            keys = min_max_bands(values, np.append(first[:-1][full], len(values)), seed).view(np.int64)
-            bands.append(np.ascontiguousarray(keys).reshape(-1))
-    size = np.concatenate(sizes)
-    ends = np.concatenate([[0], np.cumsum(np.where(size > 0, BANDS, 0))]).astype(np.int32)
+            banded = min_max_bands(values, np.append(first[:-1][full], len(values)), seed)
+            keys = np.concatenate([keys, banded.reshape(-1)])
+            owner = np.concatenate([owner, np.repeat(np.flatnonzero(full), BANDS)])
+        bands.append(keys[np.argsort(owner, kind="stable")].view(np.int64))
+        counts.append(np.bincount(owner, minlength=len(size)))
+    ends = np.concatenate([[0], np.cumsum(np.concatenate(counts))]).astype(np.int32)
     return [
-        pa.array(size, pa.int64()),
+        pa.array(np.concatenate(sizes), pa.int64()),
         pa.array(digests, pa.binary()),
-        pa.ListArray.from_arrays(ends, pa.array(np.concatenate(bands) if bands else [], pa.int64())),
+        pa.ListArray.from_arrays(ends, pa.array(np.concatenate(bands), pa.int64())),
     ]
 
 
@@ -155,7 +183,7 @@ def near_duplicate_groups(
     name = docs.schema[id_column].name
     docs = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
     sketches = write_table(
-        annotate(docs, "n_shingles bigint, digest binary, bands array<bigint>", partial(_sketch, width, seed), keep=["id"]),
+        annotate(docs, "n_shingles bigint, digest binary, bands array<bigint>", partial(_sketch, width, percent, seed), keep=["id"]),
         f"{folder}/sketches",
     )
 

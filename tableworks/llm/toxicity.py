@@ -24,6 +24,7 @@ BUCKET_BITS = 20
 SENTENCE_BYTES = np.array([chr(b) not in ".!?\n" for b in range(256)])
 START_BIAS = -5.0
 PREFIX_BYTES = (4, 5, 6, 7, 8)
+TRAINING_BYTES = 64 << 10
 
 
 def sentence_features(part: Slice) -> tuple[Words, np.ndarray, np.ndarray]:
@@ -109,8 +110,11 @@ def score_toxicity(docs: DataFrame, model: SentenceModel, keep: list[str] | None
 
 
 def train_toxicity(docs: DataFrame, labels: DataFrame, per_label: int = 3000) -> SentenceModel:
-    """Fit on at most ``per_label`` documents of each label in ``labels (doc_id, label)``."""
-    sample = labelled_sample(docs, labels, per_label)
+    """Fit on at most ``per_label`` documents of each label in ``labels (doc_id, label)``.
+
+    They are learned whole, as the offending sentence may be the last. Those above :data:`TRAINING_BYTES` are left out.
+    """
+    sample = labelled_sample(docs.where(F.octet_length("text") <= TRAINING_BYTES), labels, per_label, TRAINING_BYTES)
     return SentenceModel().fit(sample["text"].tolist(), sample["label"].to_numpy(dtype=int))
 
 

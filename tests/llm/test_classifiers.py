@@ -69,3 +69,18 @@ def test_samples_hold_texts_and_pieces_of_long_ones(documents):
     docs = documents([None, None, None, "ß" * 20_000, "short"])
     sample = labelled_sample(docs, docs.select("doc_id", F.lit("x").alias("label")), per_label=2, most_bytes=1000)
     assert sorted(sample["text"]) == ["short", "ß" * 250]
+
+
+def test_without_labels_every_language_is_undetermined(spark, documents):
+    docs = documents(["some text", None, "", "more text"])
+    labels = docs.select("doc_id", F.col("lang").alias("label"))
+    rows = identify_languages(docs, train_languages(docs, labels)).collect()
+    assert [(r["lang_pred"], r["score"], r["lang_words"]) for r in rows] == [("und", 0.0, {})] * 4
+
+
+def test_a_sample_has_one_text_per_id_and_takes_each_label(spark):
+    rows = [(i, f"text {i}", "rare" if i % 100 == 0 else "common") for i in range(5000)] + [(100, "repeated", "rare")] * 50
+    docs = spark.createDataFrame(rows, "doc_id long, text string, label string")
+    sample = labelled_sample(docs, docs.select("doc_id", "label"), per_label=200)
+    assert sample["label"].value_counts().to_dict() == {"common": 200, "rare": 50}
+    assert sample["text"].is_unique

@@ -10,6 +10,7 @@ import struct
 from collections import Counter
 
 import numpy as np
+import pandas as pd
 import pytest
 import zstandard
 from pyspark.sql import functions as F
@@ -20,7 +21,7 @@ from tableworks.llm.components import connected_components
 from tableworks.llm.contamination import find_passages
 from tableworks.llm.licenses import find_licenses, template_words
 from tableworks.llm.mixing import mix_sources
-from tableworks.llm.near_duplicates import near_duplicate_groups
+from tableworks.llm.near_duplicates import min_max_bands, near_duplicate_groups, reduced_keys
 from tableworks.llm.shards import shuffle_into_shards, write_shards
 from tableworks.llm.vector_search import nearest_vectors
 from tableworks.llm.web_archives import ArchiveError, read_archive, read_archives, write_archives
@@ -161,6 +162,23 @@ def test_archives_of_other_crawlers_are_read():
             list(read_archive(archive(wrong)))
 
 
+@pytest.mark.parametrize("common, one, other", [(4, 1, 0), (8, 1, 1), (8, 0, 2), (12, 0, 3), (12, 1, 2), (16, 2, 2), (40, 5, 5)])
+def test_sets_at_the_limit_of_similarity_share_a_key(common, one, other):
+    """Sets of random shingles, built so that exactly 80 per cent of their union is common."""
+    pairs, rng = 20_000, np.random.default_rng(common + other)
+    shingles = rng.integers(0, 1 << 63, (pairs, common + one + other), dtype=np.uint64)
+
+    def keys(sets):
+        values, first = sets.reshape(-1), np.arange(pairs + 1) * sets.shape[1]
+        reduced, owner = reduced_keys(values, first, 80)
+        bands = min_max_bands(values, first, 11)
+        return pd.DataFrame({"set": np.concatenate([owner, np.repeat(np.arange(pairs), bands.shape[1])]),
+                             "key": np.concatenate([reduced, bands.reshape(-1)])})
+
+    shared = keys(shingles[:, : common + one]).merge(keys(np.delete(shingles, np.s_[common : common + one], axis=1)))
+    assert shared["set"].nunique() == pairs
+
+
 def test_mix_reaches_its_targets_without_overusing_any_document(spark, documents, tmp_path):
     rnd = random.Random(6)
     texts = [*ODD, *(prose(rnd, rnd.randint(1, 200)) for _ in range(600))]
