@@ -2,6 +2,7 @@
 
 Each stage takes the documents the one before has kept. All but the last return
 the columns of ``documents``; the last adds each document's shard and slot.
+Further columns are kept, whatever their names, but for ``shard`` and ``slot``, which the last stage replaces.
 """
 
 from __future__ import annotations
@@ -18,10 +19,19 @@ from tableworks.session import new_run_dir
 from tableworks.sources.parquet import scan_table, table_path, write_table
 
 
+def _packed(docs: DataFrame) -> DataFrame:
+    """``docs`` as ``text`` and ``rest``, which holds all other columns, so that no added column replaces one."""
+    return docs.select("text", F.struct(*(F.col(f"`{c}`") for c in docs.columns if c != "text")).alias("rest"))
+
+
+def _unpacked(packed: DataFrame, columns: list[str]) -> DataFrame:
+    return packed.select(*(F.col("text" if c == "text" else f"rest.`{c}`") for c in columns))
+
+
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that are not likelier toxic than not."""
     model = train_toxicity(scan_table(spark, table_path(sf_dir, "documents")), training_labels(spark, sf_dir))
-    return score_toxicity(docs, model).where("score < 0.5").select(*docs.columns)
+    return _unpacked(score_toxicity(_packed(docs), model).where("score < 0.5"), docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -30,24 +40,24 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     Ids may be null or repeated, so rows are told apart by a number that is stored with them.
     """
     folder = new_run_dir(spark, "near-duplicates")
-    rows = write_table(docs.withColumn("row_id", F.monotonically_increasing_id()), f"{folder}/rows")
+    rows = write_table(_packed(docs).withColumn("row_id", F.monotonically_increasing_id()), f"{folder}/rows")
     groups = near_duplicate_groups(rows, folder, id_column="row_id").select("row_id", "component_id")
     first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row_id")).alias("first")
-    kept = rows.select("row_id", "doc_id").join(groups, "row_id").groupBy("component_id").agg(first)
-    return rows.join(kept.select("first.row_id"), "row_id", "left_semi").select(*docs.columns)
+    kept = rows.select("row_id", "rest.doc_id").join(groups, "row_id").groupBy("component_id").agg(first)
+    return _unpacked(rows.join(kept.select("first.row_id"), "row_id", "left_semi"), docs.columns)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents without any passage of the benchmark."""
-    found = find_passages(docs, scan_table(spark, table_path(sf_dir, "benchmark")))
-    return found.where("n_hit = 0").select(*docs.columns)
+    found = find_passages(_packed(docs), scan_table(spark, table_path(sf_dir, "benchmark")))
+    return _unpacked(found.where("n_hit = 0"), docs.columns)
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Every document as often as the mix of sources begins to take it: not at all, once or twice."""
-    mixed = mix_sources(docs, new_run_dir(spark, "source-mix"))
-    times = F.ceil(F.col("taken") / F.greatest("size", F.lit(1))).cast("int")
-    return mixed.select(*docs.columns, F.explode(F.array_repeat(F.lit(0), times))).select(*docs.columns)
+    folder = new_run_dir(spark, "source-mix")
+    mixed = mix_sources(_packed(docs), folder, id_column="rest.doc_id", source_column="rest.source")
+    return _unpacked(mixed.select("text", "rest", F.explode("places")), docs.columns)
 
 
 def shard(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
