@@ -20,9 +20,11 @@ def connected_components(edges: DataFrame, folder: str) -> DataFrame:
     """
     down = edges.select(F.greatest("a", "b").alias("node"), F.least("a", "b").alias("root")).where("node > root")
     down = write_table(down.distinct(), f"{folder}/links-0")
+    state = _fingerprint(down)
     for step in count(1):
         moved = write_table(_small_star(_large_star(down)).distinct(), f"{folder}/links-{step}")
-        if _fingerprint(moved) == _fingerprint(down):
+        before, state = state, _fingerprint(moved)
+        if state == before:
             break
         down = moved
     roots = down.select(F.col("root").alias("node"), "root").distinct()

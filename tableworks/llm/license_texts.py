@@ -32,6 +32,9 @@ This program is distributed in the hope that it will be useful, but WITHOUT ANY
 warranty of MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE. See the GNU General Public License for more details.
 """
 
+LGPL = GPL.replace("General Public", "Lesser General Public")
+AGPL = GPL.replace("General Public", "Affero General Public")
+
 MPL = """
 This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL was not
 distributed with this file, You can obtain one at http://mozilla.org/MPL/2.0/.
@@ -51,13 +54,21 @@ This work is licensed under the Creative Commons Attribution-NonCommercial 4.0 I
 this license, visit http://creativecommons.org/licenses/by-nc/4.0/
 """
 
+CC_BY = CC_BY_NC.replace("-NonCommercial", "").replace("by-nc", "by")
+CC_BY_SA = CC_BY_NC.replace("NonCommercial", "ShareAlike").replace("by-nc", "by-sa")
+CC_BY_NC_SA = CC_BY_NC.replace("NonCommercial", "NonCommercial-ShareAlike").replace("by-nc", "by-nc-sa")
+
 # Short names stand beside the notices: many texts only name their licence.
 TEMPLATES = {
     "mit": (MIT, MIT_GRANT, "under the MIT license", "MIT license"),
     "apache-2": (APACHE_2, "Apache License, Version 2", "Apache 2 license"),
-    "cc-by-nc": (CC_BY_NC, "CC BY-NC", "Creative Commons Attribution-NonCommercial"),
+    "cc-by-nc": (CC_BY_NC, "CC BY-NC", "Creative Commons Attribution-NonCommercial", "Creative Commons Attribution Non-Commercial"),
     "gpl": (GPL, "GNU General Public License", "GPL", "GPLv2", "GPLv3"),
+    "lgpl": (LGPL, "GNU Lesser General Public License", "LGPL"),
+    "agpl": (AGPL, "GNU Affero General Public License", "AGPL"),
     "mpl": (MPL, "Mozilla Public License", "MPL 2.0"),
     "bsd": (BSD, "Redistribution and use in source and binary forms", "BSD license", "BSD 2-Clause", "BSD 3-Clause"),
-    "cc-by": ("Creative Commons Attribution",),
+    "cc-by": (CC_BY, "Creative Commons Attribution"),
+    "cc-by-sa": (CC_BY_SA, "CC BY-SA", "Creative Commons Attribution-ShareAlike"),
+    "cc-by-nc-sa": (CC_BY_NC_SA, "CC BY-NC-SA", "Creative Commons Attribution-NonCommercial-ShareAlike"),
 }

@@ -299,3 +299,41 @@ def test_license_words_match_brute_force(documents):
         words = text.split()
         most = max((len(set(words[k : k + 13]) & set(template)) for k in range(len(words))), default=0)
         assert [m["containment"] for m in got[i]] == ([most / 7] if most >= 6 else [])
+
+
+def test_license_blocks_match_brute_force(documents):
+    rnd = random.Random(4)
+    template, reach, least = "a b c d e f".split(), 8, 5
+    texts = [" ".join(rnd.choice("abcdefxyz") for _ in range(rnd.randint(0, 60))) for _ in range(200)]
+    got = {r["doc_id"]: r["blocks"] for r in find_licenses(documents(texts), {"t": [" ".join(template)]}).collect()}
+    for i, text in enumerate(texts):
+        words, expected = text.split(), []
+        for begin in range(1 - reach, len(words)):
+            block = range(max(begin, 0), min(begin + reach, len(words)))
+            inside = [k for k in block if words[k] in template and words[k] not in words[block[0] : k]]
+            held = len(inside)
+            if held < least:
+                continue
+            if expected and inside[0] <= expected[-1][1]:
+                expected[-1] = expected[-1][0], max(expected[-1][1], inside[-1]), max(expected[-1][2], held)
+            else:
+                expected.append((inside[0], inside[-1], held))
+        assert [(b["first_word"], b["last_word"], round(b["containment"] * 6)) for b in got[i]] == expected
+
+
+def test_more_specific_licenses_win(documents):
+    names = {
+        "Creative Commons Attribution-NonCommercial 4.0": ["cc-by-nc"],
+        "Creative Commons Attribution 4.0 International": ["cc-by"],
+        "Creative Commons Attribution-NonCommercial-ShareAlike": ["cc-by-nc-sa"],
+        "the GNU Lesser General Public License": ["lgpl"],
+        "the GNU General Public License": ["gpl"],
+        license_texts.GPL: ["gpl"],
+        license_texts.LGPL: ["lgpl"],
+        license_texts.AGPL: ["agpl"],
+        license_texts.CC_BY: ["cc-by"],
+        license_texts.CC_BY_NC: ["cc-by-nc"],
+        "GNU General Public License, and for the library " + "x " * 20 + "GNU Lesser General Public License": ["gpl", "lgpl"],
+    }
+    found = {r["doc_id"]: sorted(m["label"] for m in r["matches"]) for r in find_licenses(documents(list(names))).collect()}
+    assert [found[i] for i in range(len(names))] == list(names.values())
