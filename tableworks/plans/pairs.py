@@ -26,15 +26,19 @@ def similar_names(names: DataFrame, name: str, folder: str) -> DataFrame:
     on what deletions leave of them, and only those that meet are measured. Each name has about half its length squared
     such keys, made one deletion at a time. Values of ``name`` must differ; they are numbered and kept in ``folder``.
     """
+    tasks = int(names.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     numbered = write_table(names.select(F.monotonically_increasing_id().alias("id"), F.col(name).alias("name")), folder)
     length = F.char_length("text")
-    once = numbered.withColumn("text", F.col("name")).withColumn("cut", F.explode(F.sequence(F.lit(0), length))).select(
+    texts = numbered.repartition(tasks).select("id", F.col("name").alias("text"))
+    once = texts.withColumn("cut", F.explode(F.sequence(F.lit(0), length))).select(
         "id", "cut", _without(F.col("text"), F.col("cut")).alias("text"))
     # A second deletion lies at or after the first, so each pair of places is tried once.
     later = F.when((F.col("cut") > 0) & (F.col("cut") <= length), F.sequence("cut", length)).otherwise(F.array().cast("array<int>"))
     twice = once.withColumn("then", F.explode(F.concat(F.array(F.lit(0)), later)))
     keys = twice.select("id", F.xxhash64(_without(F.col("text"), F.col("then"))).alias("key")).distinct()
-    met = keys.alias("a").join(keys.alias("b"), (F.col("a.key") == F.col("b.key")) & (F.col("a.id") < F.col("b.id")))
+    # Keys are hundreds of times the names that Spark judges their size by, so a broadcast of them is ruled out.
+    met = keys.alias("a").join(keys.alias("b").hint("merge"),
+                               (F.col("a.key") == F.col("b.key")) & (F.col("a.id") < F.col("b.id")))
     pairs = met.select(F.col("a.id").alias("id_a"), F.col("b.id").alias("id_b")).distinct()
     named = pairs.join(numbered.select(F.col("id").alias("id_a"), F.col("name").alias("a")), "id_a").join(
         numbered.select(F.col("id").alias("id_b"), F.col("name").alias("b")), "id_b")

@@ -124,6 +124,13 @@ def test_similar_names_are_found_wherever_they_differ(spark, tmp_path):
     assert len(out) == len(want) and {tuple(r) for r in out} == want
 
 
+def test_keys_of_similar_names_are_never_sent_to_every_worker(spark, tmp_path, capsys):
+    df = spark.createDataFrame([("x" * 90,), ("x" * 89,), ("Acme",)], "name string")
+    pairs.similar_names(df, "name", str(tmp_path / "names")).explain()
+    joins = [line for line in capsys.readouterr().out.splitlines() if "Join [key#" in line]
+    assert len(joins) == 1 and "SortMergeJoin" in joins[0]
+
+
 def test_similar_company_names_count_customers_ignoring_case_and_outer_spaces(spark):
     folder = data_dir("odd")
     stored = duck(folder).execute("SELECT company_name FROM customers WHERE company_name IS NOT NULL").fetchall()
