spread_order_discount: share each order's discount with windows instead of joins

Symptom: Spreading a discount over 5.4 million order lines (0.03 GB) wrote 732 MB of shuffle data and read 1164 MB.
Evidence: The plan had 14 exchanges and 5 sort-merge joins; totals, missing cents and ranks were each joined back to all lines, and the largest task held 659 MB of execution memory in a local run.
Fix: Identical lines are still counted before they move; then they move once more, to their order, where windows give the total, the missing cents and the ranks.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1314 -> 735 s, shuffle 7.93 -> 2.31 GB, spill 0.00 -> 0.00 GB, read 0.84 -> 0.72 GB, longest task 16 -> 22 s, peak JVM execution memory of a task 738 -> 805 MB; at 6 GB of input CPU 7141 -> 3197 s, shuffle 49.50 -> 14.25 GB, spill 0.00 -> 0.00 GB, read 5.14 -> 4.36 GB, longest task 21 -> 23 s, peak JVM execution memory of a task 981 -> 839 MB; with hot keys, at 1 GB of input CPU 1239 -> 630 s, shuffle 6.65 -> 1.97 GB, spill 0.00 -> 0.00 GB, read 0.76 -> 0.66 GB, longest task 15 -> 28 s, peak JVM execution memory of a task 738 -> 872 MB.

@@ -57,30 +57,28 @@ def spread_discount(lines: DataFrame, discount: Decimal = Decimal("10.00")) -> D
     discount gets its value, truncated to cents. Shares are truncated, and the cents still missing go to the lines
     that lost most, one each; among equals to the lower product, price and quantity.
 
-    Identical lines are counted, not told apart. At most as many cents are missing as the discount has, so only
-    that many lines per order are ranked: Spark drops the others before they move, also in an order that holds
-    most lines. All joins are by whole lines or against totals per order.
+    Identical lines are counted before they move, not told apart. All that an order's lines must know of each other
+    comes from windows over the order, so its lines meet once. A line without a product gets no missing cent.
     """
     line = ["order_id", "product_id", "unit_price", "quantity"]
     most = int(discount * 100)
+    # Moved to their order before anything is computed, as Spark would move what the windows sum as well.
+    counted = lines.where("order_id IS NOT NULL").groupBy(*line).agg(F.count("*").alias("n")).repartition("order_id")
+    in_order = Window.partitionBy("order_id")
     worth = F.greatest(F.coalesce(F.col("unit_price") * F.col("quantity"), F.lit(0)), F.lit(0)).cast("decimal(25,4)")
-    counted = lines.groupBy(*line).agg(F.count("*").alias("n")).withColumn("worth", worth)
-    totals = counted.groupBy("order_id").agg(F.sum(F.col("worth") * F.col("n")).cast("decimal(32,4)").alias("total")).select(
-        "order_id", "total", F.least(F.floor(F.col("total") * 100), F.lit(most)).cast("int").alias("cents"))
+    valued = counted.withColumn("total", F.sum(worth * F.col("n")).over(in_order).cast("decimal(32,4)")).withColumn(
+        "cents", F.least(F.floor(F.col("total") * 100), F.lit(most)).cast("int"))
     # Divided as whole numbers of 0.0001, so nothing is rounded.
-    total, worth = [(F.col(c) * 10000).cast("decimal(38,0)") for c in ("total", "worth")]
-    shared = counted.join(totals, "order_id").select(
-        *line, "n", "cents", total.alias("total"), (F.col("cents") * worth).cast("decimal(38,0)").alias("due"))
-    shares = shared.select(*line, "n", "cents", F.when(F.col("total") > 0, F.expr("due div total")).otherwise(0).alias("share"),
-                           F.when(F.col("total") > 0, F.col("due") % F.col("total")).otherwise(0).alias("lost"))
-    missing = shares.groupBy("order_id").agg((F.first("cents") - F.sum(F.col("share") * F.col("n"))).alias("missing"))
-    order = [F.col("lost").desc(), "product_id", "unit_price", "quantity"]
-    ranked = Window.partitionBy("order_id").orderBy(*order)
-    first = shares.where("lost > 0").withColumn("rank", F.row_number().over(ranked)).where(F.col("rank") <= most)
+    total, worth = [(c * 10000).cast("decimal(38,0)") for c in (F.col("total"), worth)]
+    due = valued.select(*line, "n", "cents", total.alias("total"), (F.col("cents") * worth).cast("decimal(38,0)").alias("due"))
+    shares = due.select(*line, "n", "cents", F.when(F.col("total") > 0, F.expr("due div total")).otherwise(0).alias("share"),
+                        F.when(F.col("total") > 0, F.col("due") % F.col("total")).otherwise(0).alias("lost"))
+    ranked = in_order.orderBy(F.col("lost").desc(), "product_id", "unit_price", "quantity")
+    whole = ranked.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    missing = F.col("cents") - F.sum(F.col("share") * F.col("n")).over(whole)
     before = F.coalesce(F.sum("n").over(ranked.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
-    raised = first.withColumn("before", before).join(missing, "order_id").where("before < missing").select(
-        *line, F.least("n", F.col("missing") - F.col("before")).alias("raised"))
-    copies = repeat_rows(shares.join(raised, line, "left"), F.col("n"), "copy")
+    raised = shares.select(*line, "n", "share", F.when(F.col("product_id").isNotNull(), missing - before).alias("raised"))
+    copies = repeat_rows(raised, F.col("n"), "copy")
     cents = F.col("share") + F.when(F.col("copy") <= F.col("raised"), 1).otherwise(0)
     return copies.select(*line, (cents / 100).cast("decimal(10,2)").alias("discount"))
 

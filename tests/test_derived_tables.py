@@ -61,6 +61,23 @@ def test_shares_of_a_discount_add_up_also_in_an_order_with_thousands_of_lines(sp
         1: Decimal("3.34"), 2: Decimal("3.33"), 3: Decimal("3.33")}
 
 
+LINE = "order_id long, product_id long, unit_price decimal(19,4), quantity short"
+
+
+def test_a_discount_leaves_out_lines_without_order_and_gives_lines_without_product_no_missing_cent(spark):
+    five = Decimal("5.0000")
+    rows = [(1, None, five, 1), (1, 2, five, 1), (1, 3, five, 1), (1, 4, None, 1), (1, 4, None, 1), (None, 5, five, 1)]
+    out = pricing.spread_discount(spark.createDataFrame(rows, LINE)).collect()
+    shares = {None: Decimal("3.33"), 2: Decimal("3.33"), 3: Decimal("3.33"), 4: Decimal("0.00")}
+    assert Counter(map(tuple, out)) == Counter((*r, shares[r[1]]) for r in rows[:5])
+    assert pricing.spread_discount(spark.createDataFrame([], LINE)).count() == 0
+
+
+def test_lines_move_only_twice_to_share_a_discount(spark, capsys):
+    pricing.spread_discount(spark.createDataFrame([(1, 1, Decimal("5.0000"), 1)], LINE)).explain()
+    assert capsys.readouterr().out.count("Exchange ") == 2  # once to count identical lines, once to their order
+
+
 @pytest.mark.parametrize("keys", [
     [], [1], [3], [0, -5, 2, 2, 4, 9], [5, 2**21 - 1, 2**21, 2**22 + 7, 2**43 + 1, 2**62 + 3],
 ])
