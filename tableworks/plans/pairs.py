similar_company_names: move the keys of names once and join only shared ones

Symptom: Comparing 24,545 names wrote 501 MB of shuffle data and read 762 MB.
Evidence: All 19.7 million keys were shuffled once to drop a name's repeated keys and again for the join, which read and sorted them twice, though few keys belong to more than one name.
Fix: A name's keys now differ as they are made, so nothing is compared to drop repeats, and keys with a single name are dropped before the join.
Effect: at 1 GB of input CPU 952 -> 781 s, shuffle 3.79 -> 1.79 GB, spill 0.00 -> 0.00 GB, read 0.01 -> 0.01 GB, longest task 10 -> 11 s, peak JVM execution memory of a task 470 -> 436 MB; at 6 GB of input CPU 4278 -> 3549 s, shuffle 20.72 -> 9.46 GB, spill 0.00 -> 0.00 GB, read 0.06 -> 0.06 GB, longest task 17 -> 18 s, peak JVM execution memory of a task 571 -> 268 MB; with hot keys, at 1 GB of input CPU 842 -> 754 s, shuffle 3.17 -> 1.50 GB, spill 0.00 -> 0.00 GB, read 0.01 -> 0.01 GB, longest task 10 -> 10 s, peak JVM execution memory of a task 470 -> 403 MB.

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tableworks.plans.output import save_result
@@ -18,6 +18,11 @@ def _without(text: Column, place: Column) -> Column:
         F.concat(F.substring(text, F.lit(1), place - 1), F.substring(text, place + 1, F.char_length(text))))
 
 
+def _at(place: Column) -> Column:
+    """The character of ``text`` at ``place``, from 1; empty beyond its end."""
+    return F.substring("text", place, F.lit(1))
+
+
 def similar_names(names: DataFrame, name: str, folder: str) -> DataFrame:
     """Pairs of different values of ``name`` that one or two inserted, deleted or replaced characters turn into
     each other, as ``name_a`` (the lesser), ``name_b`` and ``distance``.
@@ -28,17 +33,26 @@ def similar_names(names: DataFrame, name: str, folder: str) -> DataFrame:
     """
     tasks = int(names.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     numbered = write_table(names.select(F.monotonically_increasing_id().alias("id"), F.col(name).alias("name")), folder)
-    length = F.char_length("text")
-    texts = numbered.repartition(tasks).select("id", F.col("name").alias("text"))
-    once = texts.withColumn("cut", F.explode(F.sequence(F.lit(0), length))).select(
-        "id", "cut", _without(F.col("text"), F.col("cut")).alias("text"))
-    # A second deletion lies at or after the first, so each pair of places is tried once.
-    later = F.when((F.col("cut") > 0) & (F.col("cut") <= length), F.sequence("cut", length)).otherwise(F.array().cast("array<int>"))
-    twice = once.withColumn("then", F.explode(F.concat(F.array(F.lit(0)), later)))
-    keys = twice.select("id", F.xxhash64(_without(F.col("text"), F.col("then"))).alias("key")).distinct()
+    # Often several deletions leave the same text. Just one of them takes no character equal to the next one that stays,
+    # and only that one is made, so a name's keys differ without being compared.
+    cut, then = F.col("cut"), F.col("then")
+    places = F.sequence(F.lit(1), F.char_length("text"))
+    texts = numbered.repartition(tasks).select("id", F.col("name").alias("text")).withColumn(
+        "ends", F.filter(places, lambda place: _at(place) != _at(place + 1)))
+    once = texts.withColumn("cut", F.explode(F.sequence(F.lit(0), F.char_length("text")))).select(
+        "id", "cut", "ends", ((cut == 0) | (_at(cut) != _at(cut + 1))).alias("apart"), (_at(cut) != _at(cut + 2)).alias("joined"),
+        _without(F.col("text"), cut).alias("text"))
+    # A second deletion lies after the first, so each pair of places is tried once.
+    later = F.filter("ends", lambda place: (cut > 0) & (place > cut))
+    twice = once.withColumn("then", F.explode(F.concat(F.array(F.lit(0)), later))).where(
+        F.when(then == cut + 1, F.col("joined")).otherwise(F.col("apart")))
+    keys = twice.select("id", F.xxhash64(_without(F.col("text"), F.greatest(then - 1, F.lit(0)))).alias("key"))
+    # Most keys have one name only and go before the join. Joined by their number of names too, the others move once more,
+    # and both sides of the join read that.
+    shared = keys.withColumn("names", F.count("*").over(Window.partitionBy("key"))).where("names > 1")
     # Keys are hundreds of times the names that Spark judges their size by, so a broadcast of them is ruled out.
-    met = keys.alias("a").join(keys.alias("b").hint("merge"),
-                               (F.col("a.key") == F.col("b.key")) & (F.col("a.id") < F.col("b.id")))
+    met = shared.alias("a").join(shared.alias("b").hint("merge"), (F.col("a.key") == F.col("b.key"))
+                                 & (F.col("a.names") == F.col("b.names")) & (F.col("a.id") < F.col("b.id")))
     pairs = met.select(F.col("a.id").alias("id_a"), F.col("b.id").alias("id_b")).distinct()
     named = pairs.join(numbered.select(F.col("id").alias("id_a"), F.col("name").alias("a")), "id_a").join(
         numbered.select(F.col("id").alias("id_b"), F.col("name").alias("b")), "id_b")

@@ -148,6 +148,22 @@ def test_keys_of_similar_names_are_never_sent_to_every_worker(spark, tmp_path, c
     assert len(joins) == 1 and "SortMergeJoin" in joins[0]
 
 
+def test_keys_of_similar_names_move_once_and_only_shared_ones_are_joined(spark, tmp_path, capsys):
+    df = spark.createDataFrame([("x" * 90,), ("x" * 89,), ("Acme",)], "name string")
+    pairs.similar_names(df, "name", str(tmp_path / "names")).explain()
+    lines = capsys.readouterr().out.splitlines()
+    assert not [line for line in lines if "hashpartitioning(id#" in line]  # a name's keys differ as they are made
+    assert [line for line in lines if "Filter" in line and "> 1)" in line]
+
+
+def test_similar_names_may_be_empty_missing_or_repeated(spark, tmp_path):
+    df = spark.createDataFrame([(n,) for n in (None, "", "A", "A", "AB", "ABC", None)], "name string")
+    out = pairs.similar_names(df, "name", str(tmp_path / "names")).collect()
+    assert Counter(map(tuple, out)) == {
+        ("", "A", 1): 2, ("", "AB", 2): 1, ("A", "AB", 1): 2, ("A", "ABC", 2): 2, ("AB", "ABC", 1): 1}
+    assert pairs.similar_names(df.limit(0), "name", str(tmp_path / "none")).count() == 0
+
+
 def test_similar_company_names_count_customers_ignoring_case_and_outer_spaces(spark):
     folder = data_dir("odd")
     stored = duck(folder).execute("SELECT company_name FROM customers WHERE company_name IS NOT NULL").fetchall()
