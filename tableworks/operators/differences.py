@@ -46,14 +46,19 @@ def repeat_rows(df: DataFrame, copies: Column, number: str | None = None) -> Dat
 def apply_differences(table: DataFrame, differences: DataFrame) -> DataFrame:
     """``table`` after ``differences``, as :func:`table_differences` returns them.
 
-    Only rows that the differences name are counted and written out anew; all others pass through a join
-    that Spark broadcasts while the differences are small. Removing more copies than there are fails.
+    While Spark broadcasts the differences, only rows that they name are counted and written out anew, and all others
+    pass where they are. Beyond that every row moves in any case, so all are counted together, with no join to sort for.
+    Removing more copies than there are fails.
     """
     columns = table.columns
     other = differences.select(*[F.col(c).alias(f"_d_{c}") for c in columns])
     same = reduce(lambda a, b: a & b, (F.col(c).eqNullSafe(F.col(f"_d_{c}")) for c in columns))
-    named = signed(table.join(other, same, "left_semi"), 1).unionByName(differences.select(*columns, CHANGE))
-    left = named.groupBy(*columns).agg(F.sum(CHANGE).alias("_left"))
+    others = table.join(other, same, "left_anti")
+    plan = table.sparkSession.sql("EXPLAIN SELECT * FROM {others}", others=others).first()[0]
+    in_place = "BroadcastHashJoin" in plan
+    counted = table.join(other, same, "left_semi") if in_place else table
+    left = signed(counted, 1).unionByName(differences.select(*columns, CHANGE)).groupBy(*columns).agg(F.sum(CHANGE).alias("_left"))
     checked = F.when(F.col("_left") < 0, F.raise_error(F.lit("differences remove more copies of a row than the table holds")).cast("bigint")
                      ).otherwise(F.col("_left"))
-    return table.join(other, same, "left_anti").unionByName(repeat_rows(left, checked).select(*columns))
+    followed = repeat_rows(left, checked).select(*columns)
+    return others.unionByName(followed) if in_place else followed

@@ -15,6 +15,7 @@ from tableworks.operators.differences import apply_differences, repeat_rows, sig
 from tableworks.plans import cascades, reports
 from tableworks.plans.batches import TableStore
 from tableworks.plans.volume_upkeep import VolumeReport
+from tableworks.sources.parquet import write_table
 from tableworks.spec import CUSTOMERS, EMPLOYEES, ORDER_DETAILS, SALES_ORDERS, ColumnSpec, ForeignKey, TableSpec
 
 
@@ -39,6 +40,24 @@ def test_differences_lead_from_one_state_to_the_other_and_back(spark, old, new):
     assert rows_of(apply_differences(after, back)) == Counter(old)
 
 
+@pytest.mark.parametrize("threshold, joins", [("10m", 2), ("-1", 0)])
+def test_rows_stay_in_place_only_while_differences_are_broadcast(spark, tmp_path, capsys, threshold, joins):
+    old = [(1, "a"), (1, "a"), (None, None), (None, None), (2, None), (5, "e")]
+    new = [(1, "a"), (None, None), (2, None), (2, None), (3, "c"), (5, "e")]
+    before = write_table(bag(spark, old), str(tmp_path / "before"))
+    there = write_table(table_differences(before, bag(spark, new)), str(tmp_path / "there"))
+    usual = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    try:
+        followed = apply_differences(before, there)
+        followed.explain()
+        plan = capsys.readouterr().out
+        assert plan.count("BroadcastHashJoin") == joins and "SortMergeJoin" not in plan
+        assert rows_of(followed) == Counter(new)
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", usual)
+
+
 def test_removing_more_copies_than_there_are_fails(spark):
     with pytest.raises(Exception, match="more copies of a row than the table holds"):
         apply_differences(bag(spark, [(1, "a")]), signed(bag(spark, [(1, "a"), (1, "a")]), -1)).collect()
